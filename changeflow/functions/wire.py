@@ -1,7 +1,6 @@
 """The record format: flat UTF-8 JSON, with money as doubles and times as epoch milliseconds."""
 
 import sys
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +12,17 @@ from changeflow.functions.times import epoch_millis_to_timestamp, floor_div, wal
 OP_FIELD = "__op"
 CHANGE_TIME_FIELD = "__ts_ms"
 DELETED_FIELD = "__deleted"
-CHANGE_FIELDS = (OP_FIELD, CHANGE_TIME_FIELD, DELETED_FIELD)
+CHANGE_FIELDS = (
+    T.StructType()
+    .add(OP_FIELD, T.StringType())
+    .add(CHANGE_TIME_FIELD, T.LongType())
+    .add(DELETED_FIELD, T.BooleanType())
+)
 
 # Spark's casts also take blanks, "NaN" and "1d" for numbers, so the spelling is checked first.
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _ANY_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+_QUOTED_NUMBER = r'":"-?[0-9]'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,19 +36,34 @@ def decode_value(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def text_fields(names: Iterable[str]) -> T.StructType:
-    """The type under which ``parse_json`` returns the named fields of an object as text."""
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+def wire_type(data_type: T.DataType) -> T.DataType:
+    """The type under which a record carries a column: an integer, a double or text."""
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return T.LongType()
+    if isinstance(data_type, T.FractionalType):
+        return T.DoubleType()
+    if isinstance(data_type, T.IntegralType):
+        return data_type
+    if isinstance(data_type, (T.StringType, T.BooleanType, T.DateType, T.BinaryType)):
+        return T.StringType()
+    raise TypeError(f"a flat record cannot hold a column of type {data_type.simpleString()}")
 
 
-def parse_json(text: Column, data_type: T.DataType) -> Column:
-    """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
+def wire_schema(schema: T.StructType) -> T.StructType:
+    """The columns of ``schema``, each under its ``wire_type``."""
+    return T.StructType([T.StructField(each.name, wire_type(each.dataType)) for each in schema])
+
+
+def text_schema(schema: T.StructType) -> T.StructType:
+    """The columns of ``schema``, each as text."""
+    return T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+
+
+def _parse_whole(text: Column, data_type: T.DataType) -> Column:
+    """An array of one element: the parsed value, or null unless the text is exactly one such.
 
     ``from_json`` alone stops at the end of the first value and keeps what it read of a damaged
     one. Framing the text in a list makes it read to the end and report any damage.
-
-    The result comes from a one-row generator and must be selected on its own. That stops Spark
-    from copying the parse into later filters, so every record is parsed once.
     """
     frame = T.StructType().add("items", T.ArrayType(data_type)).add("unreadable", T.StringType())
     framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
@@ -52,31 +72,60 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
         items = parsed["items"]
         return F.when(parsed["unreadable"].isNull() & (F.size(items) == 2), items[0])
 
-    return F.explode(F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), whole_value))
+    return F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), whole_value)
 
 
-def from_wire(text: Column, data_type: T.DataType) -> Column:
-    """A field's text as ``data_type``, or null if it is no value of that type."""
-    if isinstance(data_type, T.StringType):
+def parse_json(text: Column, data_type: T.DataType) -> Column:
+    """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
+
+    The result comes from a one-row generator and must be selected on its own. That stops Spark
+    from copying the parse into later filters, so every record is parsed once.
+    """
+    return F.explode(_parse_whole(text, data_type))
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse a JSON object into two structs, ``typed`` and ``texts``, of which at most one is set.
+
+    A sound record is read straight into its wire types, which is twice as fast as casting. Only
+    where that fails, or is bound to because a number is quoted, are the fields read as text.
+    Like ``parse_json``, this is a generator.
+    """
+    typed = _parse_whole(F.when(~text.rlike(_QUOTED_NUMBER), text), wire_schema(schema))
+    texts = _parse_whole(text, text_schema(schema))[0]
+
+    def with_fallback(row: Column) -> Column:
+        return F.struct(row.alias("typed"), F.when(row.isNull(), texts).alias("texts"))
+
+    return F.inline(F.transform(typed, with_fallback))
+
+
+def text_to_wire(text: Column, data_type: T.DataType) -> Column:
+    """A field's text under the ``wire_type`` of its column, or null if it does not fit that."""
+    target = wire_type(data_type)
+    if isinstance(target, T.StringType):
         return text
+    spelling = _ANY_NUMBER if isinstance(target, T.DoubleType) else _WHOLE_NUMBER
+    return F.when(text.rlike(spelling), text).try_cast(target)
+
+
+def from_wire(value: Column, data_type: T.DataType) -> Column:
+    """A value of the ``wire_type`` as ``data_type``, or null if it is no value of that type."""
     if isinstance(data_type, T.TimestampType):
-        return epoch_millis_to_timestamp(from_wire(text, T.LongType()))
-    if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_WHOLE_NUMBER), text).try_cast(data_type)
+        return epoch_millis_to_timestamp(value)
     if isinstance(data_type, T.FractionalType):
-        number = F.when(text.rlike(_ANY_NUMBER), text).try_cast(data_type)
-        return F.when(F.abs(number) <= sys.float_info.max, number)
+        return F.when(F.abs(value) <= sys.float_info.max, value).try_cast(data_type)
     if isinstance(data_type, T.BooleanType):
-        return F.when(text.isin("true", "false"), text == "true")
+        return F.when(value.isin("true", "false"), value == "true")
     if isinstance(data_type, T.DateType):
-        return text.try_cast(data_type)
+        return value.try_cast(data_type)
     if isinstance(data_type, T.BinaryType):
-        return F.try_to_binary(text, F.lit("base64"))
-    raise TypeError(f"a flat record cannot hold a column of type {data_type.simpleString()}")
+        return F.try_to_binary(value, F.lit("base64"))
+    return value
 
 
 def to_wire(value: Column, data_type: T.DataType) -> Column:
-    """A source value of ``data_type`` in the form in which records carry it."""
+    """A value of ``data_type``, ready to be written as JSON."""
     if isinstance(data_type, T.DecimalType):
         return value.cast("double")
     if isinstance(data_type, T.TimestampNTZType):

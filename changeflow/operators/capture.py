@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions import wire
-from changeflow.functions.rows import differs, fields_of
+from changeflow.functions.rows import differs
 from changeflow.functions.times import epoch_millis_to_timestamp, epoch_ms
 from changeflow.spec import TableSpec, schema_of
 
@@ -128,7 +128,7 @@ def encode_json(changes: DataFrame, key: str) -> DataFrame:
         return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")
 
     return changes.withColumns(
-        {"record_key": as_json(key), "record_value": as_json("row.*", *wire.CHANGE_FIELDS)}
+        {"record_key": as_json(key), "record_value": as_json("row.*", *wire.CHANGE_FIELDS.names)}
     )
 
 
@@ -146,9 +146,4 @@ def to_records(envelopes: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def record_value_schema(table: TableSpec) -> T.StructType:
     """The fields of a table's records as they are written, with times still in milliseconds."""
-    written = {
-        each.name: T.LongType() if isinstance(each.dataType, T.TimestampType) else each.dataType
-        for each in table.lake_schema
-    }
-    change_types = (T.StringType(), T.LongType(), T.StringType())
-    return schema_of(**written, **dict(zip(wire.CHANGE_FIELDS, change_types)))
+    return wire.wire_schema(T.StructType([*table.source_schema, *wire.CHANGE_FIELDS]))

@@ -1,6 +1,6 @@
 """From topic records to typed rows. Everything here works on streams and batches alike."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,12 @@ from changeflow.functions import wire
 from changeflow.functions.rows import listed_names
 from changeflow.spec import TableSpec, schema_of
 
-# What a record says of the change itself.
-CHANGE_SCHEMA = schema_of(op=T.StringType(), change_ms=T.LongType(), deleted=T.BooleanType())
+# What a record says of the change itself: the column that each field becomes.
+CHANGE_COLUMNS = {
+    "op": wire.CHANGE_FIELDS[wire.OP_FIELD],
+    "change_ms": wire.CHANGE_FIELDS[wire.CHANGE_TIME_FIELD],
+    "deleted": wire.CHANGE_FIELDS[wire.DELETED_FIELD],
+}
 
 
 def drop_tombstones(records: DataFrame) -> DataFrame:
@@ -24,32 +28,44 @@ def record_text() -> Column:
     return wire.decode_value(F.col("record_value"))
 
 
-def parse_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``fields``: the text of the named top-level fields, or null without a JSON object."""
-    return records.withColumn("fields", wire.parse_json(record_text(), wire.text_fields(names)))
+def parse_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add each record's ``text``, and its fields in the form that ``cast_field`` reads."""
+    parsed = wire.parse_object(F.col("text"), schema)
+    return records.withColumn("text", record_text()).select("*", parsed)
+
+
+def is_object() -> Column:
+    """Whether a parsed record holds exactly one JSON object."""
+    return F.col("typed").isNotNull() | F.col("texts").isNotNull()
+
+
+def cast_field(field: T.StructField) -> Column:
+    """A parsed record's field under its type; null if it is missing or does not fit."""
+    from_text = wire.text_to_wire(F.col("texts")[field.name], field.dataType)
+    return wire.from_wire(F.coalesce(F.col("typed")[field.name], from_text), field.dataType)
 
 
 def cast_columns(schema: T.StructType) -> list[Column]:
-    """The parsed ``fields`` as the columns of ``schema``; what does not fit its type is null."""
-    fields = F.col("fields")
-    return [wire.from_wire(fields[each.name], each.dataType).alias(each.name) for each in schema]
+    """A parsed record's fields as the columns of ``schema``."""
+    return [cast_field(field).alias(field.name) for field in schema]
+
 
+def is_given(name: str) -> Column:
+    """Whether a parsed record has any value other than null for a field, fitting or not."""
+    return F.col("typed")[name].isNotNull() | F.col("texts")[name].isNotNull()
 
-def change_columns() -> list[Column]:
-    """The parsed ``fields`` as the columns of ``CHANGE_SCHEMA``."""
-    fields = F.col("fields")
-    return [
-        fields[wire.OP_FIELD].alias("op"),
-        wire.from_wire(fields[wire.CHANGE_TIME_FIELD], T.LongType()).alias("change_ms"),
-        wire.from_wire(fields[wire.DELETED_FIELD], T.BooleanType()).alias("deleted"),
-    ]
+
+def decoded_schema(schema: T.StructType, change: Iterable[str] = ()) -> T.StructType:
+    """The columns that ``decode_records`` reads from the values."""
+    described = schema_of(**{name: CHANGE_COLUMNS[name].dataType for name in change})
+    return T.StructType([*schema, *described])
 
 
 def decode_records(
     records: DataFrame,
     schema: T.StructType,
     keep: Sequence[Column | str] = (),
-    with_change: bool = False,
+    change: Iterable[str] = (),
 ) -> DataFrame:
     """One typed row for every record. An unreadable value gives nulls rather than an error.
 
@@ -57,16 +73,17 @@ def decode_records(
         records: Topic records.
         schema: The columns to read; each is the top-level field of exactly that name.
         keep: Columns of the records themselves, to put first.
-        with_change: Whether to add the columns of ``CHANGE_SCHEMA``.
+        change: Those of the ``CHANGE_COLUMNS`` to put last.
     """
-    names = [*schema.names, *(wire.CHANGE_FIELDS if with_change else ())]
-    change = change_columns() if with_change else []
-    return parse_fields(records, names).select(*keep, *cast_columns(schema), *change)
+    described = {name: CHANGE_COLUMNS[name] for name in change}
+    parsed = parse_fields(records, T.StructType([*schema, *described.values()]))
+    change_columns = [cast_field(field).alias(name) for name, field in described.items()]
+    return parsed.select(*keep, *cast_columns(schema), *change_columns)
 
 
 def change_times(records: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """The ``keep`` columns of every record and its ``change_ms``, null if it states none."""
-    return decode_records(records, T.StructType(), keep, with_change=True).drop("op", "deleted")
+    return decode_records(records, T.StructType(), keep, ["change_ms"])
 
 
 def validate_records(records: DataFrame, table: TableSpec, keep: Sequence[str]) -> DataFrame:
@@ -74,24 +91,23 @@ def validate_records(records: DataFrame, table: TableSpec, keep: Sequence[str])
 
     Adds to the ``keep`` columns and the table's own:
 
+    * ``record_value``: the unchanged payload, for bad records only;
     * ``reason``: ``not_json_object``, ``bad_field``, ``no_<key>``, or null for a good record;
-    * ``bad_fields``: the fields that hold something other than a value of their type;
-    * ``record_value``: the unchanged payload, for bad records only.
+    * ``bad_fields``: the fields that hold something other than a value of their type.
     """
-    parsed = parse_fields(drop_tombstones(records), table.columns)
-    typed = parsed.select(*keep, "record_value", "fields", *cast_columns(table.lake_schema))
-    fields = F.col("fields")
-    unreadable = {name: fields[name].isNotNull() & F.col(name).isNull() for name in table.columns}
+    parsed = parse_fields(drop_tombstones(records), table.lake_schema)
+    unreadable = {name: is_given(name) & F.col(name).isNull() for name in table.columns}
     reason = (
-        F.when(fields.isNull(), "not_json_object")
+        F.when(~is_object(), "not_json_object")
         .when(F.col("bad_fields").isNotNull(), "bad_field")
         .when(F.col(table.key).isNull(), f"no_{table.key}")
     )
+    payload = F.when(F.col("reason").isNotNull(), F.col("record_value")).alias("record_value")
     return (
-        typed.withColumn("bad_fields", listed_names(unreadable))
+        parsed.select(*keep, "record_value", "typed", "texts", *cast_columns(table.lake_schema))
+        .withColumn("bad_fields", listed_names(unreadable))
         .withColumn("reason", reason)
-        .withColumn("record_value", F.when(F.col("reason").isNotNull(), F.col("record_value")))
-        .drop("fields")
+        .select(*keep, *table.columns, payload, "reason", "bad_fields")
     )
 
 
@@ -103,20 +119,17 @@ def repair_records(records: DataFrame, table: TableSpec, keep: Sequence[str]) ->
     and neither does one that lacks the table's key.
     """
     text = F.col("text")
-    row_type = wire.text_fields(table.columns)
     is_string = text.rlike(r'\A\s*"')
-    # Both faults leave an escape or the word "payload", so sound records need not be parsed.
-    suspects = records.withColumn("text", record_text()).where(
-        text.contains("\\") | text.contains("payload")
-    )
-    content = wire.parse_json(F.when(is_string, text), T.StringType())
     has_schema = F.array_contains(F.json_object_keys(text), "schema")
-    wrapper = wire.parse_json(F.when(has_schema, text), T.StructType().add("payload", row_type))
+    wrapper_type = schema_of(payload=wire.text_schema(table.lake_schema))
+    # Both faults leave an escape or the word "payload", so sound records need not be parsed.
     unpacked = (
-        suspects.withColumn("content", content)
-        .withColumn("decoded", wire.parse_json(F.col("content"), row_type))
-        .withColumn("wrapper", wrapper)
-        .withColumn("fields", F.coalesce("decoded", "wrapper.payload"))
+        records.withColumn("text", record_text())
+        .where(text.contains("\\") | text.contains("payload"))
+        .withColumn("wrapper", wire.parse_json(F.when(has_schema, text), wrapper_type))
+        .withColumn("content", wire.parse_json(F.when(is_string, text), T.StringType()))
+        .select("*", wire.parse_object(F.col("content"), table.lake_schema))
+        .withColumn("texts", F.coalesce("texts", "wrapper.payload"))
     )
     repair = F.when(is_string, "double_encoded").otherwise("wrapped").alias("repair")
     repaired = unpacked.select(*keep, repair, *cast_columns(table.lake_schema))

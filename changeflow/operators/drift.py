@@ -6,65 +6,80 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.rows import any_of
+from changeflow.functions.rows import any_of, filled
 from changeflow.functions.wire import parse_json
 from changeflow.operators.decode import record_text
 
 
-def _with_members(records: DataFrame, value_type: T.DataType) -> DataFrame:
-    """Add ``members``, a map of each record's top-level fields; null without a JSON object."""
-    members = parse_json(record_text(), T.MapType(T.StringType(), value_type))
-    return records.withColumn("members", members)
+def field_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per top-level field of each JSON object: ``field_name``, ``value`` and ``kind``.
+
+    The kind is Spark's name for the value's type as written: ``BIGINT``, ``DECIMAL(p,s)``,
+    ``DOUBLE``, ``STRING``, ``BOOLEAN``, ``ARRAY``, ``OBJECT``, or ``VOID`` for null.
+    """
+    members = parse_json(record_text(), T.MapType(T.StringType(), T.VariantType()))
+    return (
+        records.withColumn("members", members)
+        .select(*keep, F.explode("members").alias("field_name", "value"))
+        .withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
+    )
 
 
-def _sightings() -> list[Column]:
-    return [
+def _as_sightings(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.count("*").alias("record_count"),
         F.min("record_ts").alias("first_seen"),
         F.max("record_ts").alias("last_seen"),
-    ]
+    )
+
+
+def _merge_sightings(sightings: DataFrame, *keys: Column | str) -> DataFrame:
+    return sightings.groupBy(*keys).agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def schema_history(records: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
     """When and how often each top-level field was seen in each topic, even as null.
 
+    Records are counted by their list of fields first, of which a topic has only a few.
+
     Args:
         records: Topic records. Those that hold no JSON object are skipped.
         declared: By topic, the fields that its ingest reads.
     """
-    names = F.explode(F.array_distinct(F.map_keys("members"))).alias("field_name")
-    fields = _with_members(records, T.StringType()).select("topic", "record_ts", names)
+    objects = (
+        records.withColumn("text", record_text())
+        .withColumn("object", parse_json(F.col("text"), T.StructType()))
+        .where(filled("object"))
+    )
+    layouts = _as_sightings(objects, "topic", F.json_object_keys("text").alias("names"))
+    fields = layouts.withColumn("field_name", F.explode(F.array_distinct("names")))
     is_declared = any_of(
         (F.col("topic") == topic) & F.col("field_name").isin(*columns)
         for topic, columns in declared.items()
     )
-    history = fields.groupBy("topic", "field_name").agg(*_sightings())
-    return history.withColumn("declared", is_declared)
+    return _merge_sightings(fields, "topic", "field_name").withColumn("declared", is_declared)
 
 
 def field_type_drift(records: DataFrame) -> DataFrame:
     """The fields that arrive with more than one JSON type, with the sightings of each type."""
-    values = _with_members(records, T.VariantType()).select(
-        "topic", "record_ts", F.explode("members").alias("field_name", "value")
-    )
-    kind = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("kind")
-    kinds = values.groupBy("topic", "field_name", kind).agg(*_sightings())
-
-    # Spark tells several kinds of number apart, and calls the kind of null VOID.
-    is_named_alike = F.col("kind").isin("STRING", "BOOLEAN", "ARRAY", "OBJECT")
-    json_type = F.when(is_named_alike, F.lower("kind")).otherwise("number").alias("json_type")
-    types = (
-        kinds.where(F.col("kind") != "VOID")
-        .groupBy("topic", "field_name", json_type)
-        .agg(
-            F.sum("record_count").alias("record_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
+    values = field_values(records, keep=["topic", "record_ts"])
+    kinds = _as_sightings(values, "topic", "field_name", "kind")
+    is_number = ~F.col("kind").isin("STRING", "BOOLEAN", "ARRAY", "OBJECT", "VOID")
+    json_type = F.when(is_number, "number").otherwise(F.lower("kind")).alias("json_type")
+    types = _merge_sightings(kinds, "topic", "field_name", json_type)
+
+    # Nulls are dropped last: Spark would move an earlier filter down and work out each kind twice.
+    is_null = F.col("json_type") == "void"
     field = Window.partitionBy("topic", "field_name")
-    by_frequency = field.orderBy(F.desc("record_count"), "json_type")
+    by_frequency = field.orderBy(is_null, F.desc("record_count"), "json_type")
     ranked = types.withColumns(
-        {"is_usual": F.row_number().over(by_frequency) == 1, "types": F.count("*").over(field)}
+        {
+            "is_usual": F.row_number().over(by_frequency) == 1,
+            "type_count": F.count_if(~is_null).over(field),
+        }
     )
-    return ranked.where(F.col("types") > 1).drop("types")
+    return ranked.where(~is_null & (F.col("type_count") > 1)).drop("type_count")

@@ -19,7 +19,7 @@ from changeflow.spec import TableSpec
 def _timelines(rows: DataFrame, events: DataFrame, table: TableSpec) -> OrderedGroups:
     """Each key's row in the dump, whose null ``log_seq`` sorts first, and then its events."""
     steps = events.unionByName(keyed_states(rows, table), allowMissingColumns=True)
-    return OrderedGroups.of(steps, [table.key], ["log_seq"], drop_copies=True)
+    return OrderedGroups(steps, [table.key], ["log_seq"], drop_copies=True)
 
 
 def version_history(

@@ -32,7 +32,7 @@ def status_transitions(envelopes: DataFrame) -> DataFrame:
         .select("order_id", "log_seq", "ts_ms", "op", *_status_pair())
         .where(~is_move | differs(F.col("from_status"), F.col("to_status")))
     )
-    timed = OrderedGroups.of(milestones, ["order_id"], ["log_seq"], drop_copies=True).scan(
+    timed = OrderedGroups(milestones, ["order_id"], ["log_seq"], drop_copies=True).scan(
         since_ms=latest_before(F.col("ts_ms"))
     )
     stay_ms = (F.col("ts_ms") - F.col("since_ms")).alias("stay_ms")

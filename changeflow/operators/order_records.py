@@ -21,8 +21,8 @@ CHANGE_ORDER = ("change_ms", *POSITION)
 
 def keyed_changes(records: DataFrame, table: TableSpec) -> DataFrame:
     """The records that name a key and a change time: position, row, ``change_ms``, ``deleted``."""
-    changes = decode_records(records, table.lake_schema, keep=POSITION, with_change=True)
-    usable = changes.where(filled(table.key, "change_ms")).drop("op")
+    changes = decode_records(records, table.lake_schema, POSITION, ["change_ms", "deleted"])
+    usable = changes.where(filled(table.key, "change_ms"))
     return usable.withColumn("deleted", F.col("deleted").eqNullSafe(True))
 
 
@@ -50,10 +50,10 @@ def payment_order_as_of(records: DataFrame) -> DataFrame:
         records.where(F.col("topic").isin(ORDERS_TOPIC, PAYMENTS_TOPIC)),
         T.StructType([*payment_fields, *order_fields]),
         keep=[(F.col("topic") == PAYMENTS_TOPIC).alias("is_payment"), *POSITION],
-        with_change=True,
+        change=["change_ms", "deleted"],
     )
     has_key = F.when(is_payment, F.col("payment_id")).otherwise(F.col("order_id")).isNotNull()
-    timeline = materialize(decoded.where(has_key & filled("change_ms")).drop("op"))
+    timeline = materialize(decoded.where(has_key & filled("change_ms")))
 
     version = F.when(~is_payment, F.struct("change_ms", "status", "total_amount", "deleted"))
     matched = scan(

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from copy import copy
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -31,12 +32,14 @@ class Running:
         over: Computes the result from values in an ordered window.
         summarise: Reduces a whole slice's values, given their positions, to one.
         merge: Combines the result from the row's own slice with that from the others.
+        ignores_copies: Whether a repeated row leaves a slice's summary as it is.
     """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
     summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
+    ignores_copies: bool = True
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -70,6 +73,7 @@ def sum_before(value: Column) -> Running:
         over=lambda item, window: F.coalesce(F.sum(item).over(_earlier(window)), F.lit(0)),
         summarise=lambda item, _: F.sum(item),
         merge=lambda own, others: own + F.coalesce(others, F.lit(0)),
+        ignores_copies=False,
     )
 
 
@@ -83,32 +87,33 @@ def in_next_row(value: Column) -> Running:
     )
 
 
-@dataclass(frozen=True)
 class OrderedGroups:
-    """Rows shuffled into slices once, so that several scans can follow each other."""
-
-    _sliced: DataFrame
-    _keys: Sequence[str]
-    _order: Sequence[str]
-    _hot_groups: Sequence[int]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
-    ) -> OrderedGroups:
-        """Arrange rows in groups. They are read more than once, so they should be cheap to read.
-
-        Args:
-            rows: The rows.
-            keys: The columns that form a group.
-            order: Integer or text columns that give a group's rows one definite order.
-            drop_copies: Whether rows that are equal in every column count once.
-        """
+    """Rows shuffled into slices once, so that several scans can follow each other.
+
+    Args:
+        rows: The rows. They are read more than once, so they should be cheap to read.
+        keys: The columns that form a group.
+        order: Integer or text columns that give a group's rows one definite order.
+        drop_copies: Whether rows that are equal in every column count once.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
+    ):
         cuts = find_cuts(rows, keys, order)
-        rows = rows.distinct() if drop_copies else rows
-        sliced = rows.withColumn(_SLICE, _slice_number(rows, keys, order, cuts))
+        self._keys = keys
+        self._order = order
+        self._hot_groups = list(cuts)
+        self._has_copies = drop_copies
+        self._unshuffled = rows.withColumn(_SLICE, _slice_number(rows, keys, order, cuts))
+
+        # No cut can part the copies of a row. If they fill a slice, they are merged beforehand.
+        copies_fill_a_slice = any(len(set(found)) < len(found) for found in cuts.values())
+        sliced = self._unshuffled
+        sliced = sliced.distinct() if drop_copies and copies_fill_a_slice else sliced
         # Spark would be content with an existing partitioning by the keys alone.
-        return cls(sliced.repartition(*keys, _SLICE), keys, order, list(cuts))
+        sliced = sliced.repartition(*keys, _SLICE)
+        self._sliced = sliced.distinct() if drop_copies else sliced
 
     @property
     def rows(self) -> DataFrame:
@@ -117,34 +122,37 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """The same groups with fewer rows."""
-        return replace(self, _sliced=self._sliced.where(condition))
+        return self._with_rows(self._sliced.where(condition))
 
     def scan(self, **running: Running) -> OrderedGroups:
-        """Add a column for each running value."""
+        """The same groups with a column for each running value."""
         window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         scanned = self._sliced.withColumns(
             {name: each.over(each.value, window) for name, each in running.items()}
         )
         if self._hot_groups:
-            same_slice = all_of(
-                F.col(name).eqNullSafe(F.col("_handed")[name]) for name in (*self._keys, _SLICE)
-            )
-            merged = {
-                name: each.merge(F.col(name), F.col("_handed")[name])
-                for name, each in running.items()
-            }
+            handed = F.col("_handed")
+            same_slice = all_of(F.col(key).eqNullSafe(handed[key]) for key in (*self._keys, _SLICE))
+            merged = {name: each.merge(F.col(name), handed[name]) for name, each in running.items()}
             # One row per slice of a hot group, and find_cuts bounds the number of slices.
             handed_over = F.broadcast(self._handed_over(running))
             scanned = scanned.join(handed_over, same_slice, "left").withColumns(merged)
-        return replace(self, _sliced=scanned.drop("_handed"))
+        return self._with_rows(scanned.drop("_handed"))
+
+    def _with_rows(self, sliced: DataFrame) -> OrderedGroups:
+        groups = copy(self)
+        groups._sliced, groups._unshuffled, groups._has_copies = sliced, sliced, False
+        return groups
 
     def _handed_over(self, running: dict[str, Running]) -> DataFrame:
         """For each slice of a hot group, the running values over the group's other slices."""
+        copies_matter = self._has_copies and not all(run.ignores_copies for run in running.values())
+        rows = self._sliced if copies_matter else self._unshuffled
         position = F.struct(*self._order)
         summaries = (
-            self._sliced.where(group_hash(self._keys).isin(self._hot_groups))
+            rows.where(group_hash(self._keys).isin(self._hot_groups))
             .groupBy(*self._keys, _SLICE)
-            .agg(*[each.summarise(each.value, position).alias(n) for n, each in running.items()])
+            .agg(*[run.summarise(run.value, position).alias(name) for name, run in running.items()])
         )
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         handed = [each.over(F.col(name), slices).alias(name) for name, each in running.items()]
@@ -181,8 +189,8 @@ def _array_literal(items: list, item_type: T.DataType) -> Column:
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running
 ) -> DataFrame:
-    """``rows`` with a column for each running value; see ``OrderedGroups.of``."""
-    return OrderedGroups.of(rows, keys, order).scan(**running).rows
+    """``rows`` with a column for each running value; see ``OrderedGroups``."""
+    return OrderedGroups(rows, keys, order).scan(**running).rows
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -76,13 +76,25 @@ def revenue_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """
     axes = ["order_month", "status_name", "method_name"]
     named = with_members(facts, dimensions).withColumn("order_month", month_label("full_date"))
-    cube = named.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    order_cells = named.groupBy("order_id", *axes).agg(
         F.count("*").alias("fact_rows"),
-        F.count_distinct("order_id").alias("order_count"),
         sum_or_zero("quantity").alias("units"),
         sum_or_zero("total_amount").alias("amount"),
     )
+    # A cube repeats its input eight times. Orders that lie in a single cell can simply be added
+    # up beforehand, so only the few that span cells keep their ids for the distinct count.
+    sums = [F.sum(name).alias(name) for name in ("fact_rows", "units", "amount")]
+    cells = F.col("cells")
+    reduced = (
+        order_cells.withColumn("cells", F.count("order_id").over(Window.partitionBy("order_id")))
+        .groupBy(*axes, F.when(cells > 1, F.col("order_id")).alias("spanning_order"))
+        .agg(F.count_if(cells == 1).alias("single_orders"), *sums)
+    )
+    cube = reduced.cube(*axes).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        (F.sum("single_orders") + F.count_distinct("spanning_order")).alias("order_count"),
+        *sums,
+    )
     return cube.select("rolled_up", *axes, "fact_rows", "order_count", "units", "amount")
 
 

@@ -24,7 +24,8 @@ def transaction_summary(envelopes: DataFrame, database: str) -> DataFrame:
         F.count_if(op == CREATE).alias("creates"),
         F.count_if(op == UPDATE).alias("updates"),
         F.count_if(op == DELETE).alias("deletes"),
-        F.count_distinct("source_table").alias("table_count"),
+        # A database has few tables, and a second distinct count would triple the shuffled rows.
+        F.size(F.collect_set("source_table")).cast("bigint").alias("table_count"),
         F.count_distinct("order_id").alias("order_count"),
         F.min("log_seq").alias("first_log_seq"),
         F.max("log_seq").alias("last_log_seq"),

@@ -17,14 +17,14 @@ from changeflow.sources.topics import FolderTopics, Topics
 def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the change log as flat JSON records, one topic per table, and read them back."""
     topics = FolderTopics(spark, work_path(spark, "topics"))
-    Capture(topics).publish_changes(Dataset(spark, data_dir).read("change_envelopes"))
+    Capture(topics).publish_changes(Dataset(spark, data_dir).read_spread("change_envelopes"))
     return _published(topics)
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str, at: datetime = SOURCE_DUMP_AT) -> DataFrame:
     """Publish every existing order as a snapshot record, and read the records back."""
     topics = FolderTopics(spark, work_path(spark, "topics"))
-    Capture(topics).publish_snapshot(Dataset(spark, data_dir).read("source_orders"), at)
+    Capture(topics).publish_snapshot(Dataset(spark, data_dir).read_spread("source_orders"), at)
     return _published(topics).drop("log_seq")
 
 
@@ -59,9 +59,9 @@ def changes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "flow")
     warehouse = data.warehouse(with_facts=False)
     cold_start(
-        data.read("base_orders"),
+        data.read_spread("base_orders"),
         BASE_DUMP_AT,
-        data.read("change_envelopes"),
+        data.read_spread("change_envelopes"),
         Capture(FolderTopics(spark, f"{path}/topics")),
         f"{path}/lake",
         f"{path}/checkpoint",

@@ -48,16 +48,15 @@ class Dataset:
         """A table's rows as a stream."""
         return file_stream(self.spark, self.path(table), _SCHEMAS[table])
 
+    def read_spread(self, table: str) -> DataFrame:
+        """A table's rows, spread over all cores for work that costs much per row."""
+        rows, tasks = self.read(table), self._tasks_wanted(table)
+        return rows.repartition(tasks) if tasks else rows
+
     def topics(self, for_decoding: bool = True) -> FolderTopics:
-        """The archived topics; ``for_decoding``, a file that few tasks can share is spread out."""
-        path = self.path("topic_records")
-        cores = self.spark.sparkContext.defaultParallelism
-        is_narrow = (
-            for_decoding
-            and files.is_file(self.spark, path)
-            and files.row_group_count(self.spark, path) <= cores // 2
-        )
-        return FolderTopics(self.spark, path, min_partitions=cores if is_narrow else None)
+        """The archived topics; ``for_decoding``, their records are spread over all cores."""
+        tasks = self._tasks_wanted("topic_records") if for_decoding else None
+        return FolderTopics(self.spark, self.path("topic_records"), min_partitions=tasks)
 
     def working_copy(self, table: str) -> VersionedTable:
         """A table that starts with the given one's rows and can be changed without harm to it."""
@@ -73,6 +72,13 @@ class Dataset:
         """The rows of every dimension."""
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
+    def _tasks_wanted(self, table: str) -> int | None:
+        """The number of cores, if the table is one file whose scan would leave most of them idle."""
+        path, cores = self.path(table), self.spark.sparkContext.defaultParallelism
+        if files.is_file(self.spark, path) and files.row_group_count(self.spark, path) <= cores // 2:
+            return cores
+        return None
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as a new table in the working space, and return them read back."""

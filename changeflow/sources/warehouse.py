@@ -149,7 +149,7 @@ class SqlWarehouse:
         """Rows, amount and newest order per combination of keys, computed by the database."""
         keys = [dimension.fact_key for dimension in DIMENSIONS]
         totals = self._query(
-            f"SELECT {self._quoted(*keys)}, SUM(CAST(1 AS DECIMAL(18))) AS fact_rows, "
+            f"SELECT {self._quoted(*keys)}, {jdbc.ROW_COUNT} AS fact_rows, "
             f"SUM({self._quoted('total_amount')}) AS amount, "
             f"MAX({self._quoted('created_at')}) AS max_created_at "
             f"FROM {self._fact_table} GROUP BY {self._quoted(*keys)}"

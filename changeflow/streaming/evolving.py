@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.rows import names_that_hold
-from changeflow.functions.wire import from_wire, parse_json
-from changeflow.operators.decode import drop_tombstones, record_text
+from changeflow.functions.rows import any_of, empty_frame
+from changeflow.functions.wire import to_wire
+from changeflow.operators import decode
+from changeflow.operators.drift import field_values
 from changeflow.shop import ORDERS
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA
 from changeflow.sources.versioned import VersionedTable
 from changeflow.spec import TableSpec, schema_of
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import cached
 
 _BOOLEAN, _INT, _BIGINT = T.BooleanType(), T.IntegerType(), T.LongType()
 _DOUBLE, _TEXT, _TIME = T.DoubleType(), T.StringType(), T.TimestampType()
@@ -27,13 +27,9 @@ _WIDER_TYPES = {
     _BIGINT: (_BIGINT, _DOUBLE, _TEXT),
     _DOUBLE: (_DOUBLE, _TEXT),
     _TIME: (_TIME, _TEXT),
-    _TEXT: (_TEXT,),
 }
-_TYPES = [data_type for data_type in _WIDER_TYPES if data_type]
 _COLUMN_NAME = r"\A[A-Za-z_][A-Za-z0-9_]{0,127}\z"
-_BOOKKEEPING = T.StructType(
-    [*POSITION_SCHEMA, *schema_of(rescued=T.StringType(), unreadable=T.BinaryType())]
-)
+_BOOKKEEPING = T.StructType([*POSITION_SCHEMA, T.StructField("rescued_value", T.BinaryType())])
 
 
 class EvolvingIngest(TableJob):
@@ -41,11 +37,11 @@ class EvolvingIngest(TableJob):
 
     A new field becomes a column. A column takes a wider type once more than ``stray_share`` of a
     batch's values need it, and at least ``min_strays`` of them, so that a few damaged records do
-    not turn a number into text for good. What has no place in a column is kept too: stray values
-    and fields with unusable names as JSON in ``rescued``, and a value that is no JSON object in
-    ``unreadable``.
+    not turn a number into text for good. A record with anything that has no place in a column,
+    such as a stray value or a name that differs from another only in case, keeps its whole
+    payload in ``rescued_value``. The same goes for fields beyond ``max_columns``.
 
-    Each schema has its own table below ``path``. Old files are never rewritten; ``result`` reads
+    Each schema has its own table below ``path``. Old files are never converted; ``result`` reads
     them as they are and widens them on the way.
     """
 
@@ -76,37 +72,27 @@ class EvolvingIngest(TableJob):
         return T.StructType([each for each in stored if each.name not in _BOOKKEEPING.names])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Read every record's top-level fields as text, whatever their names."""
-        members = parse_json(record_text(), T.MapType(_TEXT, _TEXT))
-        parsed = drop_tombstones(stream).withColumn("members", members)
-        unreadable = F.when(F.col("members").isNull(), F.col("record_value"))
-        return parsed.select(*POSITION, "members", unreadable.alias("unreadable"))
+        """Drop tombstones. Decoding has to wait until the batch has shown its schema."""
+        return decode.drop_tombstones(stream).select(*POSITION, "record_value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Widen the schema as far as the batch needs, and land the batch under it."""
         if self._generations and self._generations[-1].has_batch(batch_id):
             return
-        with cached(batch):
-            schema = self._widened(batch)
-            if self._generations and schema == self.schema:
-                self._generations[-1].compact()
-                self._generations[-1].append_batch(_typed_rows(batch, schema), batch_id)
-            else:
-                generation = VersionedTable(self.spark, self._next_path())
-                generation.append_batch(_typed_rows(batch, schema), batch_id)
-                self._generations.append(generation)
+        schema = self._widened(batch)
+        if self._generations and schema == self.schema:
+            self._generations[-1].compact()
+            self._generations[-1].append_batch(_typed_rows(batch, schema), batch_id)
+        else:
+            generation = VersionedTable(self.spark, self._next_path())
+            generation.append_batch(_typed_rows(batch, schema), batch_id)
+            self._generations.append(generation)
 
     def result(self) -> DataFrame:
         """The whole lake under its current schema."""
         schema = T.StructType([*self.schema, *_BOOKKEEPING])
-
-        def widen(rows: DataFrame) -> DataFrame:
-            stored = {name: F.col(name) for name in rows.columns}
-            values = [stored.get(each.name, F.lit(None)).cast(each.dataType) for each in schema]
-            return rows.select(*values).toDF(*schema.names)
-
-        tables = self._generations or [VersionedTable(self.spark, self._next_path(), schema)]
-        return reduce(DataFrame.union, (widen(table.read()) for table in tables))
+        generations = (_read_as(table.read(), schema) for table in self._generations)
+        return reduce(DataFrame.union, generations, empty_frame(self.spark, schema))
 
     def _next_path(self) -> str:
         return f"{self.path}/schema-{len(self._generations) + 1}"
@@ -114,7 +100,7 @@ class EvolvingIngest(TableJob):
     def _widened(self, batch: DataFrame) -> T.StructType:
         types = {each.name: each.dataType for each in self.schema}
         taken = {name.lower() for name in (*types, *_BOOKKEEPING.names)}
-        for name, fitting in sorted(self._fitting_counts(batch).items()):
+        for name, fitting in self._fitting_counts(batch).items():
             is_new = name not in types
             if is_new and (name.lower() in taken or len(types) >= self._max_columns):
                 continue
@@ -127,33 +113,55 @@ class EvolvingIngest(TableJob):
         return schema_of(**types)
 
     def _fitting_counts(self, batch: DataFrame) -> dict[str, dict[T.DataType, int]]:
-        """For the known fields and the most frequent new ones: how many values fit each type."""
-        name, text = F.col("name"), F.col("text")
+        """For the known fields and then the most frequent new ones: the values that fit each type."""
+        name, kind = F.col("field_name"), F.col("kind")
+        is_whole = kind == "BIGINT"
+        is_small = F.when(is_whole, F.col("value").cast("bigint").between(-(2**31), 2**31 - 1))
+        fits = {
+            _BOOLEAN: kind == "BOOLEAN",
+            _INT: F.col("is_small"),
+            _BIGINT: is_whole,
+            _TIME: is_whole,
+            _DOUBLE: is_whole | (kind == "DOUBLE") | kind.startswith("DECIMAL"),
+            _TEXT: kind != "VOID",
+        }
         counts = (
-            batch.select(F.explode("members").alias("name", "text"))
-            .where(text.isNotNull())
+            field_values(batch)
+            .groupBy(name, kind, is_small.alias("is_small"))
+            .count()
             .groupBy(name)
-            .agg(*[F.count(from_wire(text, each)).alias(each.typeName()) for each in _TYPES])
-            .where(name.rlike(_COLUMN_NAME))
-            .orderBy(~name.isin(self.schema.names), F.desc(_TEXT.typeName()), name)
+            .agg(*[_count_where(fit).alias(each.typeName()) for each, fit in fits.items()])
         )
-        found = counts.take(self._max_columns)
-        return {field: dict(zip(_TYPES, numbers)) for field, *numbers in found}
-
-
-def _typed_rows(batch: DataFrame, schema: T.StructType) -> DataFrame:
-    members = F.col("members")
-    values = {each.name: from_wire(members[each.name], each.dataType) for each in schema}
-    typed = batch.withColumn("row", F.struct(*[each.alias(name) for name, each in values.items()]))
-    placed = names_that_hold({name: F.col("row")[name].isNotNull() for name in values})
-    # A record may repeat a name, which a new map would refuse, so the rest is kept as a list.
-    rest = F.filter(
-        F.map_entries(members),
-        lambda entry: entry["value"].isNotNull() & ~F.array_contains("placed", entry["key"]),
-    )
-    rescued = F.when(F.size("rest") > 0, F.to_json("rest")).alias("rescued")
-    return (
-        typed.withColumn("placed", placed)
-        .withColumn("rest", rest)
-        .select("row.*", *POSITION, rescued, "unreadable")
+        values = F.col(_TEXT.typeName())
+        usable = counts.where(F.when(values > 0, name).rlike(_COLUMN_NAME))
+        ranked = usable.orderBy(~name.isin(self.schema.names), values.desc(), name)
+        return {field: dict(zip(fits, found)) for field, *found in ranked.take(self._max_columns)}
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def _typed_rows(records: DataFrame, schema: T.StructType) -> DataFrame:
+    rows = decode.parse_fields(records, schema).withColumn(
+        "row", F.struct(*decode.cast_columns(schema))
     )
+    has_stray = any_of(decode.is_given(name) & F.col("row")[name].isNull() for name in schema.names)
+    other_fields = F.array_except(F.json_object_keys("text"), F.lit(schema.names))
+    is_incomplete = ~decode.is_object() | has_stray | (F.size(other_fields) > 0)
+    rescued = F.when(is_incomplete, F.col("record_value")).alias("rescued_value")
+    return rows.select("row.*", *POSITION, rescued)
+
+
+def _read_as(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of an older schema under a wider one; a time that became text shows its milliseconds."""
+    stored = {each.name: each.dataType for each in rows.schema}
+
+    def widened(column: T.StructField) -> Column:
+        if column.name not in stored:
+            return F.lit(None)
+        if stored[column.name] == column.dataType:
+            return F.col(column.name)
+        return to_wire(F.col(column.name), stored[column.name])
+
+    return rows.select(*[widened(each).cast(each.dataType).alias(each.name) for each in schema])

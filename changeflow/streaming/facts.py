@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.rows import filled
-from changeflow.operators.decode import decode_records
+from changeflow.operators.decode import CHANGE_COLUMNS, decode_records
 from changeflow.operators.star import to_facts
 from changeflow.shop import FACT_SCHEMA, FACT_TABLE, ORDERS, Dimensions
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA
@@ -58,7 +58,7 @@ class DirectFactLoad(TableJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode every record, with its position and what it says of its change."""
-        return decode_records(stream, ORDERS.lake_schema, keep=POSITION, with_change=True)
+        return decode_records(stream, ORDERS.lake_schema, keep=POSITION, change=CHANGE_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land the batch, and make its facts from the landed files rather than decode it again."""

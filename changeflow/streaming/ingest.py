@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.functions.rows import filled
 from changeflow.functions.times import derive_date
 from changeflow.operators.decode import (
-    CHANGE_SCHEMA,
+    CHANGE_COLUMNS,
     decode_records,
+    decoded_schema,
     drop_tombstones,
     validate_records,
 )
@@ -34,7 +35,7 @@ def lake_rows(records: DataFrame, table: TableSpec, with_metadata: bool = False)
     if not with_metadata:
         return decode_records(records, table.lake_schema)
     keep = [*POSITION, derive_date("record_ts").alias("landed_date")]
-    return decode_records(drop_tombstones(records), table.lake_schema, keep, with_change=True)
+    return decode_records(drop_tombstones(records), table.lake_schema, keep, CHANGE_COLUMNS)
 
 
 def lake_schema(table: TableSpec, with_metadata: bool = False) -> T.StructType:
@@ -42,7 +43,8 @@ def lake_schema(table: TableSpec, with_metadata: bool = False) -> T.StructType:
     if not with_metadata:
         return table.lake_schema
     landed = schema_of(landed_date=T.DateType())
-    return T.StructType([*POSITION_SCHEMA, *landed, *table.lake_schema, *CHANGE_SCHEMA])
+    decoded = decoded_schema(table.lake_schema, CHANGE_COLUMNS)
+    return T.StructType([*POSITION_SCHEMA, *landed, *decoded])
 
 
 def start_ingest(
@@ -129,16 +131,18 @@ class DeduplicatingIngest(TableJob):
     Two records are the same change if they agree in the row, the operation and its time.
     """
 
+    _CHANGE = ("op", "change_ms")
+
     def __init__(self, spark: SparkSession, path: str, table: TableSpec = ORDERS):
         super().__init__(spark, path)
         self._spec = table
-        schema = T.StructType([*table.lake_schema, CHANGE_SCHEMA["op"], CHANGE_SCHEMA["change_ms"]])
+        schema = decoded_schema(table.lake_schema, self._CHANGE)
         self._lake = SeenRows(spark, f"{path}/lake", schema, "change_ms", DAY_BLOCK)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode the topic's records and drop those without a key."""
-        changes = decode_records(stream, self._spec.lake_schema, with_change=True)
-        return changes.where(filled(self._spec.key)).drop("deleted")
+        changes = decode_records(stream, self._spec.lake_schema, change=self._CHANGE)
+        return changes.where(filled(self._spec.key))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append the changes that the lake lacks."""

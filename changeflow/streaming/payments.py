@@ -35,7 +35,7 @@ class OrderPayments(TableJob):
         topic = F.col("topic")
         order_schema = ORDERS.narrowed("created_at").lake_schema
         orders = (
-            decode_records(stream.where(topic == ORDERS_TOPIC), order_schema, with_change=True)
+            decode_records(stream.where(topic == ORDERS_TOPIC), order_schema, change=["op"])
             .where((F.col("op") == CREATE) & filled("order_id", "created_at"))
             .select(*order_schema.names)
         )

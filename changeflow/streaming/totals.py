@@ -81,7 +81,7 @@ class SlidingRevenue(TableJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode the orders topic and keep the creates."""
-        changes = decode_records(stream, self._schema, with_change=True)
+        changes = decode_records(stream, self._schema, change=["op"])
         creates = changes.where((F.col("op") == CREATE) & filled("order_id", "created_at"))
         return creates.select(*self._schema.names)
 
