@@ -1,15 +1,6 @@
-WITH flat AS (
-    SELECT log_seq,
-           concat_ws('.', 'ecommerce', source_db, source_table) AS topic,
-           '{"order_id":' || envelope.order_id || '}' AS record_key,
-           @wire_columns,
-           op AS __op, ts_ms AS __ts_ms, if(op = 'd', 'true', 'false') AS __deleted
-    FROM (SELECT *, if(op = 'd', before_row, after_row) AS image FROM change_envelopes) envelope
-    WHERE op IN ('r', 'c', 'u', 'd')
-      AND regexp_full_match(source_db, 'ecommerce')
-      AND regexp_full_match(source_db || '.' || source_table, 'ecommerce.*')
-)
-SELECT log_seq, topic, record_key,
-       to_json(struct_pack(@order_columns, __op, __ts_ms, __deleted))::VARCHAR AS record_value,
-       @order_columns, __op, __ts_ms, __deleted
-FROM flat
+SELECT log_seq,
+       concat_ws('.', 'ecommerce', source_db, source_table) AS topic,
+       * EXCLUDE (log_seq, source_db, source_table)
+FROM (@flat_changes)
+WHERE regexp_full_match(source_db, 'ecommerce')
+  AND regexp_full_match(source_db || '.' || source_table, 'ecommerce.*')

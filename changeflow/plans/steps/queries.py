@@ -1 +1,226 @@
-"""Placeholder."""
+"""Queries that show the rows after one step of capture, ingest or load."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changeflow.functions import times, wire
+from changeflow.functions.rows import fields_of, filled
+from changeflow.operators import capture, decode, rules, star
+from changeflow.plans.dataset import SOURCE_DUMP_AT, Dataset
+from changeflow.shop import (
+    DATABASE,
+    DIM_DATE,
+    DIM_PAYMENT,
+    DIM_STATUS,
+    FACT_TABLE,
+    ORDERS,
+    ORDERS_TOPIC,
+    TOPIC_PREFIX,
+    Dimension,
+)
+from changeflow.sources import lake, warehouse
+from changeflow.sources.scratch import materialize, work_path
+from changeflow.streaming import runner
+
+
+def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read("change_envelopes")
+
+
+def _order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).topics().read(ORDERS_TOPIC)
+
+
+def _completed_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.apply_defaults(Dataset(spark, data_dir).read("order_inserts"), ORDERS)
+
+
+def _through_sink(stream: DataFrame) -> DataFrame:
+    spark = stream.sparkSession
+    path = work_path(spark, "sink")
+    runner.wait_for(runner.lake_sink(stream, f"{path}/rows", f"{path}/checkpoint"))
+    return lake.lake_scan(spark, f"{path}/rows", stream.schema)
+
+
+def _looked_up(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    keyed = star.lookup_key(data.read("lake_orders"), dimension, data.read(dimension.table))
+    value = star.lookup_value(dimension).alias("lookup_value")
+    return keyed.select("order_id", value, dimension.fact_key)
+
+
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the insert requests with the defaults of their omitted columns filled in."""
+    given = [field.name for field in ORDERS.fields if not field.generated]
+    return _completed_inserts(spark, data_dir).select("request_id", *given)
+
+
+def generated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the exact total of each insert request, before its range is checked."""
+    computed = rules.generated_columns(_completed_inserts(spark, data_dir), ORDERS)
+    return computed.select("request_id", "quantity", "price", "total_amount")
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the ids that the insert requests without one would get if all were accepted."""
+    unnumbered = _completed_inserts(spark, data_dir).where(~filled("order_id")).select("request_id")
+    orders = Dataset(spark, data_dir).read("source_orders")
+    return rules.assign_ids(unnumbered, orders, "order_id", ["request_id"])
+
+
+def touch_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each order's update time and total as the pending updates would leave them."""
+    data = Dataset(spark, data_dir)
+    orders = data.read("source_orders")
+    checked = rules.check_updates(data.read("order_updates"), orders, ORDERS)
+    updated = rules.apply_updates(orders, materialize(checked.where(~rules.has_reasons())), ORDERS)
+    return updated.select("order_id", "total_amount", "updated_at")
+
+
+def snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the read event that a snapshot emits for every order."""
+    orders = Dataset(spark, data_dir).read("source_orders")
+    events = capture.snapshot_events(orders, ORDERS, SOURCE_DUMP_AT)
+    return events.select("op", "ts_ms", "source_db", "source_table", "after_row.*")
+
+
+def filter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the envelopes that the include lists let through."""
+    included = capture.filter_tables(_envelopes(spark, data_dir), [DATABASE], [f"{DATABASE}.*"])
+    return included.select("log_seq", "source_db", "source_table", "op")
+
+
+def route_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the topic of every envelope."""
+    return capture.route_topic(_envelopes(spark, data_dir), TOPIC_PREFIX).select("log_seq", "topic")
+
+
+def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the row that each change leaves, which for a delete is all null."""
+    return capture.unwrap_envelope(_envelopes(spark, data_dir)).select("log_seq", "row.*")
+
+
+def rewrite_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each change's row, with deletes as their last row and a flag."""
+    rewritten = capture.rewrite_deletes(capture.unwrap_envelope(_envelopes(spark, data_dir)))
+    return rewritten.select("log_seq", "row.*", wire.DELETED_FIELD)
+
+
+def add_change_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the operation and time that each change's record will carry."""
+    described = capture.add_change_fields(capture.unwrap_envelope(_envelopes(spark, data_dir)))
+    return described.select("log_seq", "order_id", wire.OP_FIELD, wire.CHANGE_TIME_FIELD)
+
+
+def encode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each change's row with money as doubles and times as epoch milliseconds."""
+    return capture.flatten_changes(_envelopes(spark, data_dir)).select("log_seq", "row.*")
+
+
+def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the key and value of each change's record as JSON text."""
+    changes = capture.flatten_changes(Dataset(spark, data_dir).read_spread("change_envelopes"))
+    texts = [wire.decode_value(F.col(name)).alias(name) for name in ("record_key", "record_value")]
+    return capture.encode_json(changes, ORDERS.key).select("log_seq", *texts)
+
+
+def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the orders topic and archive its records unchanged."""
+    return _through_sink(Dataset(spark, data_dir).topics(for_decoding=False).stream(ORDERS_TOPIC))
+
+
+def drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the records of all topics that have a value."""
+    return decode.drop_tombstones(Dataset(spark, data_dir).topics(for_decoding=False).read())
+
+
+def decode_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each order record's value as text, which is null if it is not UTF-8."""
+    text = decode.record_text().alias("value_text")
+    return _order_records(spark, data_dir).select("record_partition", "record_offset", text)
+
+
+def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the declared fields of each order record as text, before any of them is cast."""
+    fields = wire.parse_json(decode.record_text(), wire.text_schema(ORDERS.lake_schema))
+    parsed = _order_records(spark, data_dir).withColumn("fields", fields)
+    return parsed.select("record_partition", "record_offset", "fields.*")
+
+
+def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the typed columns of each order record next to its position."""
+    parsed = decode.parse_fields(_order_records(spark, data_dir), ORDERS.lake_schema)
+    columns = decode.cast_columns(ORDERS.lake_schema)
+    return parsed.select("record_partition", "record_offset", *columns)
+
+
+def epoch_millis_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the instant of every envelope's change time."""
+    changed_at = times.epoch_millis_to_timestamp(F.col("ts_ms")).alias("changed_at")
+    return _envelopes(spark, data_dir).select("log_seq", "ts_ms", changed_at)
+
+
+def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show both images of every envelope as plain columns."""
+    return _envelopes(spark, data_dir).select(
+        "log_seq",
+        *fields_of("before_row", ORDERS.columns, "before_"),
+        *fields_of("after_row", ORDERS.columns, "after_"),
+    )
+
+
+def lake_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the lake to another folder through the exactly-once sink, and return the mirror."""
+    return _through_sink(Dataset(spark, data_dir).stream("lake_orders"))
+
+
+def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every committed row of the lake."""
+    return Dataset(spark, data_dir).read("lake_orders")
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the fact table's mark: its greatest creation time."""
+    return warehouse.high_water_mark(Dataset(spark, data_dir).read(FACT_TABLE))
+
+
+def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the creation time by which each lake row is compared with the mark."""
+    return star.normalize_timestamp(lake_scan(spark, data_dir)).select("order_id", "created_at")
+
+
+def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the lake rows that the next incremental load will take."""
+    mark = Dataset(spark, data_dir).warehouse().high_water_mark()
+    return star.incremental_filter(lake_scan(spark, data_dir), mark)
+
+
+def empty_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the next incremental load has nothing to do, and so will write nothing."""
+    return incremental_filter(spark, data_dir).agg((F.count("*") == 0).alias("nothing_new"))
+
+
+def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the UTC date on which each lake row's order was created."""
+    order_date = times.derive_date("created_at").alias("order_date")
+    return lake_scan(spark, data_dir).select("order_id", "created_at", order_date)
+
+
+def lookup_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the date key that each lake row gets."""
+    return _looked_up(spark, data_dir, DIM_DATE)
+
+
+def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the status key that each lake row gets."""
+    return _looked_up(spark, data_dir, DIM_STATUS)
+
+
+def lookup_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the payment method keys that each lake row gets."""
+    return _looked_up(spark, data_dir, DIM_PAYMENT)
+
+
+def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the fact rows that the next incremental load will append, without appending them."""
+    return star.to_facts(incremental_filter(spark, data_dir), Dataset(spark, data_dir).dimensions())

@@ -101,6 +101,9 @@ class VersionedTable:
         if newest:
             self.version = self._load(newest)
             self.schema = self.schema or T.StructType.fromJson(self.version.schema)
+        elif files.last_match(self.spark, f"{self.path}/{{*.parquet,*=*}}"):
+            # Taking such a folder for an empty table would hide its rows behind the first commit.
+            raise ValueError(f"{self.path} holds plain Parquet files; make a working copy of them")
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the handle's version, or of the earlier version ``number``."""
