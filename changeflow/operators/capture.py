@@ -39,10 +39,11 @@ def envelope_schema(table: TableSpec) -> T.StructType:
     )
 
 
-def _envelopes(images: DataFrame, table: TableSpec, op: Column, at: datetime) -> DataFrame:
-    """Envelopes that no log stands behind, so that they have no position."""
+def _envelopes(
+    images: DataFrame, table: TableSpec, op: Column, at: datetime, log_seq: int
+) -> DataFrame:
     return images.select(
-        F.lit(None).cast("bigint").alias("log_seq"),
+        F.lit(log_seq).cast("bigint").alias("log_seq"),
         table.key,
         op.alias("op"),
         F.lit(epoch_ms(at)).cast("bigint").alias("ts_ms"),
@@ -58,20 +59,23 @@ def _as_image(rows: DataFrame, table: TableSpec, name: str) -> DataFrame:
 
 
 def snapshot_events(rows: DataFrame, table: TableSpec, at: datetime) -> DataFrame:
-    """A read event, without a before image, for every row that exists when capture starts."""
+    """A read event without a before image for every row, placed before the whole log."""
     no_image = F.lit(None).cast(table.source_schema)
     images = _as_image(rows, table, "after_row").withColumn("before_row", no_image)
-    return _envelopes(images, table, F.lit(READ), at)
+    return _envelopes(images, table, F.lit(READ), at, log_seq=0)
 
 
 def capture_changes(old: DataFrame, new: DataFrame, table: TableSpec, at: datetime) -> DataFrame:
-    """The events that turn one version of a table into another, for sources without a log."""
+    """The events that turn one version of a table into another, for sources without a log.
+
+    Their position is the time of the capture, so the events of several captures replay in order.
+    """
     before, after = F.col("before_row"), F.col("after_row")
     paired = _as_image(old, table, "before_row").join(
         _as_image(new, table, "after_row"), table.key, "full"
     )
     op = F.when(before.isNull(), CREATE).when(after.isNull(), DELETE).otherwise(UPDATE)
-    return _envelopes(paired.where(differs(before, after)), table, op, at)
+    return _envelopes(paired.where(differs(before, after)), table, op, at, log_seq=epoch_ms(at))
 
 
 def filter_tables(

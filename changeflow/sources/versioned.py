@@ -166,14 +166,14 @@ class VersionedTable:
         replacement = change(self._scan(sorted(touched), self.schema))
         self._commit([*sorted(all_files - touched), self._write(replacement)])
 
-    def compact(self, combine: Transform = lambda rows: rows, max_parts: int = MAX_PARTS) -> None:
-        """Fold the newest parts into one through ``combine``, if there are over ``max_parts``.
+    def compact(self, combine: Transform = lambda rows: rows) -> None:
+        """Fold the newest parts into one through ``combine``, if there are over ``MAX_PARTS``.
 
         A part joins the fold only once the parts after it have outgrown it, so a row is
         rewritten a logarithmic number of times however long a stream runs.
         """
         parts = self.version.parts
-        if len(parts) <= max_parts:
+        if len(parts) <= MAX_PARTS:
             return
         sizes = [files.size_in_bytes(self.spark, location) for location in self.locations()]
         start, newer = len(parts) - 2, 0

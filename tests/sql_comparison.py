@@ -3,10 +3,10 @@
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from changeflow.plans.catalog import Query, expected_sql
+from tests.helpers import without_zones
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -20,19 +20,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
-    """Instants as UTC wall-clock times, which is how the SQL states them."""
-    types = [
-        pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(zip(table.column_names, types)))
-
-
 def assert_matches_sql(rows: DataFrame, query: Query, data_dir: str) -> None:
     """Check that ``rows`` have the columns, types and rows of the query's SQL, in any order."""
     with connect(data_dir) as connection:
-        connection.register("spark_rows", _without_zones(rows.toArrow()))
+        connection.register("spark_rows", without_zones(rows))
         connection.execute("CREATE TABLE actual AS SELECT * FROM spark_rows")
         connection.execute(f"CREATE TABLE expected AS {expected_sql(query)}")
         actual, expected = connection.table("actual"), connection.table("expected")
