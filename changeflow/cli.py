@@ -84,6 +84,7 @@ _ARGUMENTS = {
 _TOPICS = ("--topics", "--topic-option")
 _CAPTURE = (*_TOPICS, "--prefix", "--include-database", "--include-table")
 _ANY_WAREHOUSE = ("--warehouse", "--namespace", "--jdbc-property")
+_TABLE_JOB = ("--output", "--interval", "--save")
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -102,7 +103,12 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
 
 
 def _capture(spark: SparkSession, args: Namespace) -> flow.Capture:
-    return flow.Capture(_topics(spark, args), args.prefix, args.include_database, args.include_table)
+    included = (args.include_database, args.include_table)
+    return flow.Capture(_topics(spark, args), args.prefix, *included)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return file_stream(spark, args.changes, envelope_schema(ORDERS))
 
 
 def _lake(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,10 +135,10 @@ def _publish_snapshot(spark: SparkSession, args: Namespace) -> None:
     _capture(spark, args).publish_snapshot(lake_scan(spark, args.dump), args.dumped_at)
 
 
-@_command("publish", "--changes", *_CAPTURE)
+@_command("publish", "--changes", "--checkpoint", "--interval", *_CAPTURE)
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish change envelopes as flat JSON records, one topic per table."""
-    _capture(spark, args).publish_changes(lake_scan(spark, args.changes))
+    """Publish new change envelopes as flat JSON records, one topic per table."""
+    wait_for(_capture(spark, args).follow(_changes(spark, args), args.checkpoint, args.interval))
 
 
 @_command(
@@ -215,14 +221,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     lake_care.compact_lake(_lake(spark, args), args.output)
 
 
-@_command("stream", "job", *_TOPICS, "--output", "--interval")
+@_command("stream", "job", *_TOPICS, *_TABLE_JOB)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs that keep a table current from topics."""
     job, names = _TOPIC_JOBS[args.job]
     _run(job(spark, args.output), _topics(spark, args).stream(*names), args)
 
 
-@_command("stream-facts", *_TOPICS, *_ANY_WAREHOUSE, "--output", "--interval")
+@_command("stream-facts", *_TOPICS, *_ANY_WAREHOUSE, *_TABLE_JOB)
 def _stream_facts(spark: SparkSession, args: Namespace) -> None:
     """Keep a lake and a fact table straight from the topic, with a warehouse's dimensions."""
     job = facts.DirectFactLoad(spark, args.output, _warehouse(spark, args).dimensions)
@@ -236,29 +242,36 @@ def _load_new_files(spark: SparkSession, args: Namespace) -> None:
     job.catch_up(file_stream(spark, args.lake, ORDERS.lake_schema))
 
 
-@_command("stream-sessions", "--lake", "--output", "--interval")
+@_command("stream-sessions", "--lake", *_TABLE_JOB)
 def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep buying sessions current as lake files arrive."""
     _run(UserSessions(spark, args.output), file_stream(spark, args.lake, ORDERS.lake_schema), args)
 
 
-@_command("stream-totals", "--dump", "--changes", "--output", "--interval")
+@_command("stream-totals", "--dump", "--changes", *_TABLE_JOB)
 def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep totals per product and status current from the change log."""
     job = totals.LiveTotals(spark, args.output)
     job.seed(lake_scan(spark, args.dump))
-    _run(job, file_stream(spark, args.changes, envelope_schema(ORDERS)), args)
+    _run(job, _changes(spark, args), args)
 
 
-@_command("stream-alerts", "--changes", "--output", "--interval")
+@_command("stream-alerts", "--changes", *_TABLE_JOB)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Keep alerts for stuck orders current from the change log."""
-    envelopes = file_stream(spark, args.changes, envelope_schema(ORDERS))
-    _run(StuckOrders(spark, args.output), envelopes, args)
+    _run(StuckOrders(spark, args.output), _changes(spark, args), args)
 
 
 def _run(job: TableJob, stream: DataFrame, args: Namespace) -> None:
     wait_for(job.start(stream, interval=args.interval))
+    _report(job.result(), args)
+
+
+def _report(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
 
 
 @_command("query", "name", "--data", "--save")
@@ -267,11 +280,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     query = named_queries().get(args.name)
     if query is None:
         raise SystemExit(f"there is no query named {args.name!r}")
-    result = query(spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    _report(query(spark, args.data), args)
 
 
 def _parser() -> ArgumentParser:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.jobs.load import incremental_load
 from changeflow.operators.capture import filter_tables, snapshot_events, to_records
@@ -14,7 +15,7 @@ from changeflow.sources.topics import Topics
 from changeflow.sources.warehouse import Warehouse
 from changeflow.spec import TableSpec
 from changeflow.streaming.ingest import start_ingest
-from changeflow.streaming.runner import wait_for
+from changeflow.streaming.runner import stream_writer, wait_for
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,17 @@ class Capture:
         included = filter_tables(envelopes, self.databases, self.tables)
         self.topics.publish(to_records(included, key, self.prefix))
 
+    def follow(
+        self,
+        envelopes: DataFrame,
+        checkpoint: str,
+        interval: str | None = None,
+        key: str = ORDERS.key,
+    ) -> StreamingQuery:
+        """Publish a stream of envelopes, at least once: a batch that is replayed is sent again."""
+        writer = stream_writer(envelopes, checkpoint, interval)
+        return writer.foreachBatch(lambda batch, _: self.publish_changes(batch, key)).start()
+
     def publish_snapshot(self, rows: DataFrame, at: datetime, table: TableSpec = ORDERS) -> None:
         """Publish every row of a dump taken ``at`` the moment from which the log is followed."""
         self.publish_changes(snapshot_events(rows, table, at), table.key)

@@ -10,6 +10,7 @@ from changeflow.functions.times import derive_date
 from changeflow.operators.decode import decode_records, repair_records
 from changeflow.operators.lake_rows import missing_rows
 from changeflow.operators.order_records import deleted_keys
+from changeflow.operators.ordered import OrderedGroups
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import ORDERS
 from changeflow.sources.lake import write_in_folders
@@ -22,17 +23,19 @@ from changeflow.spec import TableSpec
 def compact_lake(lake: DataFrame, path: str) -> DataFrame:
     """Write the lake's distinct rows to a new one with a folder per ``created_date``.
 
-    Rebalancing gives a small day one file and splits a large one, aiming at files of
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    A small day becomes one file, and a large one is cut into ranges of order ids. Equal rows fall
+    into the same range, so one shuffle both drops the repeats and arranges the files.
 
     Returns:
         Per day, the rows before and after, and the orders and amount in the written files.
     """
     dated = lake.withColumn("created_date", derive_date("created_at"))
-    by_day = dated.distinct().hint("rebalance", "created_date")
-    written = write_in_folders(by_day, "created_date", path)
+    hashed = dated.withColumn("row_hash", F.xxhash64(*lake.columns))
+    days = OrderedGroups(hashed, ["created_date"], ["order_id", "row_hash"], drop_copies=True)
+    in_order = days.rows.drop("row_hash").sortWithinPartitions("created_date", "order_id")
+    written = write_in_folders(in_order, "created_date", path)
 
-    before = dated.groupBy(F.col("created_date").alias("day")).agg(F.count("*").alias("rows_before"))
+    before = dated.groupBy("created_date").count().toDF("day", "rows_before")
     after = written.groupBy("created_date").agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("order_id").alias("order_count"),

@@ -114,6 +114,5 @@ def export_warehouse(warehouse: Warehouse, path: str) -> DataFrame:
     never sees half of one. Returns the export, read back.
     """
     wide = wide_facts(warehouse.facts(), warehouse.dimensions())
-    by_month = wide.hint("rebalance", "order_month")
     export = VersionedTable(wide.sparkSession, path)
-    return export.replace(by_month, ["order_month"], "json", **_EXPORT_OPTIONS)
+    return export.replace(wide, ["order_month"], "json", **_EXPORT_OPTIONS)

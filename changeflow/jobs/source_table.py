@@ -12,7 +12,7 @@ from changeflow.spec import TableSpec
 def screen_inserts(
     requests: DataFrame, existing: DataFrame, path: str, spec: TableSpec = ORDERS
 ) -> tuple[DataFrame, DataFrame]:
-    """Complete and check insert requests, and write the valid and the rejected apart at ``path``."""
+    """Complete and check insert requests, and write the valid and the rejected ones apart."""
     checked = rules.check_constraints(requests, existing, spec)
     return write_apart(checked, rules.has_reasons(), path)
 

@@ -81,7 +81,8 @@ class DeliveryTimeModel:
         rows = _with_bands(orders).withColumn("hours", F.lit(self.typical_hours))
         for factor, levels in self.effects.items():
             rows = _shifted(rows, factor, levels, 1)
-        return rows.select(*orders.columns, F.greatest("hours", F.lit(0.0)).alias("estimated_hours"))
+        estimate = F.greatest("hours", F.lit(0.0)).alias("estimated_hours")
+        return rows.select(*orders.columns, estimate)
 
 
 def _shifted(rows: DataFrame, factor: str, levels: DataFrame, sign: int) -> DataFrame:

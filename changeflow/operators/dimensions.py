@@ -44,7 +44,7 @@ def status_coverage(dim_status: DataFrame, lake: DataFrame) -> DataFrame:
 
 def new_payment_methods(dim_payment: DataFrame, lake: DataFrame) -> DataFrame:
     """The lake's unseen payment methods, keyed in name order above the dimension's last key."""
-    names = lake.where(filled("payment_method")).select(F.col("payment_method").alias("method_name"))
+    names = lake.select(F.col("payment_method").alias("method_name")).dropna()
     unseen = materialize(names.distinct().join(dim_payment, "method_name", "left_anti"))
     keyed = assign_ids(unseen, dim_payment, "payment_method_key", ["method_name"])
     return keyed.select("payment_method_key", "method_name")

@@ -168,7 +168,9 @@ def _slice_number(
     position = F.struct(group_hash(keys).alias("_group"), *order)
     position_type = rows.select(position).schema[0].dataType
     ascending = [
-        dict(zip(position_type.names, (group, *cut))) for group in sorted(cuts) for cut in cuts[group]
+        dict(zip(position_type.names, (group, *cut)))
+        for group in sorted(cuts)
+        for cut in cuts[group]
     ]
     bounds = _array_literal(ascending, position_type)
     strides = [2**power for power in reversed(range(len(ascending).bit_length()))]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.rows import differs, fields_of, listed_names
-from changeflow.functions.times import epoch_ms, instant
+from changeflow.functions.times import epoch_ms, floor_div, instant
 from changeflow.operators.capture import ALL_OPS, CREATE, DELETE, WRITE_OPS
 from changeflow.spec import TableSpec
 
@@ -108,9 +108,42 @@ def compare_tables(source: DataFrame, replica: DataFrame, table: TableSpec) -> D
         keyed_states(replica, table, "found"), table.key, "full"
     )
     problem = F.when(found.isNull(), "missing").when(wanted.isNull(), "extra")
-    columns = listed_names({name: differs(wanted[name], found[name]) for name in table.value_columns})
+    columns = listed_names(
+        {name: differs(wanted[name], found[name]) for name in table.value_columns}
+    )
     return paired.where(differs(wanted, found)).select(
         table.key,
         problem.otherwise("different").alias("problem"),
         F.when(problem.isNull(), columns).alias("differing_columns"),
     )
+
+
+def differing_ranges(
+    source: DataFrame, replica: DataFrame, table: TableSpec, range_size: int
+) -> DataFrame:
+    """The ranges of an integer key in which a replica differs from its source, by checksums.
+
+    Unlike ``compare_tables`` this shuffles one row per range and task rather than both tables,
+    so it suits a frequent check that narrows down where the full comparison has to look.
+    """
+
+    def hashed(rows: DataFrame, in_source: bool) -> DataFrame:
+        # The hash skips nulls, so which columns are null is hashed too.
+        nulls = [F.col(name).isNull() for name in table.columns]
+        return rows.select(
+            (floor_div(F.col(table.key), range_size) * range_size).alias("range_start"),
+            F.lit(in_source).alias("in_source"),
+            F.xxhash64(*table.columns, *nulls).alias("row_hash"),
+        )
+
+    ranges = (
+        hashed(source, in_source=True)
+        .union(hashed(replica, in_source=False))
+        .groupBy("range_start")
+        .agg(
+            F.count_if("in_source").alias("source_rows"),
+            F.count_if(~F.col("in_source")).alias("replica_rows"),
+            F.bit_xor("row_hash").alias("difference"),
+        )
+    )
+    return ranges.where(F.col("difference") != 0).drop("difference")

@@ -54,18 +54,22 @@ def daily_revenue(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         .groupBy("full_date")
         .agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
     )
-    calendar = dimensions[DIM_DATE].select("full_date").where(filled("full_date")).distinct()
-    days = calendar.join(sold, "full_date", "left")
-
-    week = Window.orderBy(F.unix_date("full_date")).rangeBetween(-6, 0)
-    month = Window.partitionBy(F.trunc("full_date", "month")).orderBy("full_date")
-    return days.select(
-        "full_date",
-        F.coalesce("order_count", F.lit(0)).alias("order_count"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum("revenue").over(week), F.lit(0.0)).alias("revenue_7d"),
-        F.coalesce(F.sum("revenue").over(month), F.lit(0.0)).alias("revenue_month_to_date"),
+    # Each day's revenue is handed on to the days whose week or month includes it.
+    later, revenue = F.col("later"), F.col("revenue")
+    receiver = F.date_add("full_date", later)
+    days = (
+        sold.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .withColumn("same_month", receiver <= F.last_day("full_date"))
+        .groupBy(receiver.alias("full_date"))
+        .agg(
+            F.sum(F.when(later == 0, F.col("order_count"))).alias("order_count"),
+            F.sum(F.when(later == 0, revenue)).alias("revenue"),
+            F.sum(F.when(later < 7, revenue)).alias("revenue_7d"),
+            F.sum(F.when(F.col("same_month"), revenue)).alias("revenue_month_to_date"),
+        )
     )
+    calendar = dimensions[DIM_DATE].select("full_date").where(filled("full_date")).distinct()
+    return calendar.join(days, "full_date", "left").fillna(0)
 
 
 def revenue_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:

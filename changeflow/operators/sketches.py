@@ -35,7 +35,9 @@ def active_buyers(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> D
     age = F.col("age")
     reaching = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
     estimates = {
-        f"buyers_{days}d": F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch"))))
+        f"buyers_{days}d": F.hll_sketch_estimate(
+            F.hll_union_agg(F.when(age < days, F.col("sketch")))
+        )
         for days in periods
     }
     days = reaching.groupBy(F.date_add("order_date", age).alias("order_date")).agg(
@@ -84,5 +86,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> D
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(summary, {math.ceil(2 / cut)})"))
-    found = merged.select("key_column", frequent.alias("key_value", "estimated_rows"), "filled_rows")
+    found = merged.select(
+        "key_column", frequent.alias("key_value", "estimated_rows"), "filled_rows"
+    )
     return found.where(F.col("estimated_rows") >= cut * F.col("filled_rows"))

@@ -49,7 +49,8 @@ def lookup_key(
     """
     keys = members.select(dimension.value, F.col(dimension.key).alias(dimension.fact_key))
     if one_key:
-        keys = keys.groupBy(dimension.value).agg(F.min(dimension.fact_key).alias(dimension.fact_key))
+        smallest = F.min(dimension.fact_key).alias(dimension.fact_key)
+        keys = keys.groupBy(dimension.value).agg(smallest)
     asking = rows.withColumn(dimension.value, lookup_value(dimension))
     return lookup_join(asking, keys, [dimension.value]).drop(dimension.value)
 
@@ -85,37 +86,44 @@ def with_members(facts: DataFrame, dimensions: Dimensions, *chosen: Dimension) -
     return facts
 
 
-def rows_by_hourly_run(landed: DataFrame, mark: int | None) -> DataFrame:
-    """The lake rows that a load at every full hour would take, each with that hour as ``run_at``.
+def with_hourly_marks(landed: DataFrame, mark: int | None) -> DataFrame:
+    """Add ``run_at``, the first full hour after a row's landing, and the ``mark`` at that hour.
 
-    Each run raises the mark to the newest ``created_at`` it has seen, so the marks of all runs
-    are a running maximum over one row per hour, and no run has to be carried out by itself. A
-    row is loaded by the first run after its landing or never. Only while there is no mark at all
-    does each run take everything again.
+    Each hourly load raises the mark to the newest ``created_at`` it has seen. The marks of all
+    loads are therefore a running maximum, and no load has to be carried out to know the next.
 
     Args:
         landed: Lake rows with the time ``landed_at``. They are read twice.
-        mark: The fact table's mark before the first run, in epoch microseconds.
+        mark: The fact table's mark before the first load, in epoch microseconds.
     """
-    rows = landed.withColumn("run", period_number("landed_at", HOUR) + 1).drop("landed_at")
-    hours = rows.groupBy("run").agg(F.max("created_at").alias("newest"))
-    in_order = Window.orderBy("run")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = landed.withColumn("run_at", period_start(period_number("landed_at", HOUR) + 1, HOUR))
+    hours = materialize(rows.groupBy("run_at").agg(F.max("created_at").alias("newest")))
+    # This window is not partitioned, and need not be: a year has fewer than 9,000 hours.
+    earlier = Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
     first_mark = F.timestamp_micros(F.lit(mark).cast("bigint"))
-    first_run_with_time = F.min(F.when(F.col("newest").isNotNull(), F.col("run"))).over(overall)
-    marks = hours.select(
-        "run",
-        F.greatest(first_mark, F.max("newest").over(earlier)).alias("mark"),
-        F.coalesce(first_run_with_time, F.max("run").over(overall)).alias("last_unmarked_run"),
-    )
-    unmarked = F.col("mark").isNull()
-    taken = lookup_join(rows, materialize(marks), ["run"], "inner").where(
-        unmarked | (F.col("created_at") > F.col("mark"))
-    )
-    last_run = F.when(unmarked, F.col("last_unmarked_run")).otherwise(F.col("run"))
-    runs = taken.withColumn("run", F.explode(F.sequence("run", last_run)))
-    return runs.select(period_start(F.col("run"), HOUR).alias("run_at"), *ORDERS.columns)
+    raised = F.greatest(first_mark, F.max("newest").over(earlier)).alias("mark")
+    return lookup_join(rows, hours.select("run_at", raised), ["run_at"], "inner")
+
+
+def is_after_mark() -> Column:
+    """Whether a row of ``with_hourly_marks`` is taken by its hour's load."""
+    return F.col("mark").isNull() | (F.col("created_at") > F.col("mark")).eqNullSafe(True)
+
+
+def rows_by_hourly_run(landed: DataFrame, mark: int | None) -> DataFrame:
+    """The lake rows that a load at every full hour would take, each with that hour as ``run_at``.
+
+    A row is loaded by the first run after its landing or never. Only while there is no mark at
+    all does each run take everything again. Takes the arguments of ``with_hourly_marks``.
+    """
+    taken = with_hourly_marks(landed, mark).where(is_after_mark())
+    if mark is None:
+        run, unmarked = period_number("run_at", HOUR), F.col("mark").isNull()
+        last_unmarked_run = taken.where(unmarked).agg(F.max(run)).first()[0]
+        runs = F.sequence(run, F.when(unmarked, last_unmarked_run).otherwise(run))
+        repeated = taken.withColumn("run", F.explode(runs))
+        taken = repeated.withColumn("run_at", period_start(F.col("run"), HOUR))
+    return taken.select("run_at", *ORDERS.columns)
 
 
 def repair_keys(facts: DataFrame, lake: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -9,7 +9,7 @@ from changeflow.functions.rows import differs, filled, sum_or_zero
 from changeflow.functions.times import derive_date, wall_clock_micros
 from changeflow.operators.lake_rows import MONEY_TOLERANCE
 from changeflow.operators.skew import lookup_join
-from changeflow.operators.star import lookup_value, with_members
+from changeflow.operators.star import is_after_mark, lookup_value, with_hourly_marks, with_members
 from changeflow.shop import DIM_STATUS, DIMENSIONS, Dimensions
 
 
@@ -106,3 +106,32 @@ def reconcile_facts(
     return orders.groupBy(order_date.alias("order_date"), verdict.alias("verdict")).agg(
         F.count("*").alias("order_count"), sum_or_zero("fact_rows").alias("fact_rows")
     )
+
+
+def hourly_load_coverage(landed: DataFrame, facts: DataFrame, mark: int | None) -> DataFrame:
+    """For each hourly load, how many of the rows landed in its hour it takes, and what it loses.
+
+    A row that is not after the mark is usually a later version of an order that is loaded. An
+    order is lost when none of its rows is ever loaded; it counts for the hour of its first row.
+
+    Args:
+        landed: Lake rows with the time ``landed_at``. They are read more than once.
+        facts: The fact table before the first of those loads.
+        mark: Its mark in epoch microseconds.
+    """
+    rows = with_hourly_marks(landed, mark).withColumn("loaded", is_after_mark())
+    sightings = rows.select("order_id", "run_at", "loaded").unionByName(
+        facts.select("order_id", F.lit(True).alias("loaded")), allowMissingColumns=True
+    )
+    lost = (
+        sightings.where(filled("order_id"))
+        .groupBy("order_id")
+        .agg(F.min("run_at").alias("run_at"), F.bool_or("loaded").alias("ever_loaded"))
+        .where(~F.col("ever_loaded"))
+        .groupBy("run_at")
+        .agg(F.count("*").alias("lost_orders"))
+    )
+    runs = rows.groupBy("run_at", "mark").agg(
+        F.count("*").alias("landed_rows"), F.count_if("loaded").alias("loaded_rows")
+    )
+    return runs.join(lost, "run_at", "left").fillna(0, ["lost_orders"])

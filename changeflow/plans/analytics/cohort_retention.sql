@@ -10,6 +10,7 @@ WITH activity AS (
     GROUP BY ALL
 )
 SELECT *,
-       first_value(active_users) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cohort_size,
+       first_value(active_users) OVER (PARTITION BY cohort_month ORDER BY months_since)
+           AS cohort_size,
        active_users / cohort_size AS retention
 FROM months

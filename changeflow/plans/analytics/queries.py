@@ -70,7 +70,9 @@ def cancellation_risk(spark: SparkSession, data_dir: str, day: date = SCORED_FRO
     return scored.select("order_id", cancellation_label().alias("label"), "risk")
 
 
-def delivery_time_estimate(spark: SparkSession, data_dir: str, day: date = SCORED_FROM) -> DataFrame:
+def delivery_time_estimate(
+    spark: SparkSession, data_dir: str, day: date = SCORED_FROM
+) -> DataFrame:
     """Learn from the orders before a day how long each later one will take to arrive."""
     past, new = _past_and_new(spark, data_dir, day)
     estimated = DeliveryTimeModel.fit(past).estimate(new)

@@ -8,7 +8,7 @@ WITH products AS (
     GROUP BY order_month, product_id
 )
 SELECT order_month,
-       CAST(row_number() OVER (PARTITION BY order_month ORDER BY revenue DESC, product_id) AS INTEGER)
+       row_number() OVER (PARTITION BY order_month ORDER BY revenue DESC, product_id)::INTEGER
            AS product_rank,
        product_id, revenue, units, buyer_count
 FROM products

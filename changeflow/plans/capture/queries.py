@@ -12,6 +12,7 @@ from changeflow.plans.dataset import BASE_DUMP_AT, SOURCE_DUMP_AT, Dataset
 from changeflow.shop import ORDERS
 from changeflow.sources.scratch import work_path
 from changeflow.sources.topics import FolderTopics, Topics
+from changeflow.streaming.runner import wait_for
 
 
 def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,18 @@ def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(topics)
 
 
-def publish_snapshot(spark: SparkSession, data_dir: str, at: datetime = SOURCE_DUMP_AT) -> DataFrame:
+def stream_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the change log as a stream with a checkpoint, publish it, and read it back."""
+    path = work_path(spark, "capture")
+    topics = FolderTopics(spark, f"{path}/topics")
+    envelopes = Dataset(spark, data_dir).stream("change_envelopes")
+    wait_for(Capture(topics).follow(envelopes, f"{path}/checkpoint"))
+    return _published(topics)
+
+
+def publish_snapshot(
+    spark: SparkSession, data_dir: str, at: datetime = SOURCE_DUMP_AT
+) -> DataFrame:
     """Publish every existing order as a snapshot record, and read the records back."""
     topics = FolderTopics(spark, work_path(spark, "topics"))
     Capture(topics).publish_snapshot(Dataset(spark, data_dir).read_spread("source_orders"), at)

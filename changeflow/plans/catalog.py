@@ -41,4 +41,5 @@ def expected_sql(query: Query) -> str | None:
 def _expanded(path: Path) -> str:
     template = _SqlTemplate(path.read_text(encoding="utf-8"))
     names = template.get_identifiers()
-    return template.substitute({name: _expanded(_HERE / "shared" / f"{name}.sql") for name in names})
+    shared = {name: _expanded(_HERE / "shared" / f"{name}.sql") for name in names}
+    return template.substitute(shared)

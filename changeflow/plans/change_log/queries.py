@@ -47,12 +47,21 @@ def undo_changes(
     return orders.replace(replay.undo_changes(orders.read(), log, ORDERS, start, end))
 
 
-def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders in which the table rebuilt from the log disagrees with the later dump."""
+def _source_and_replica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     dump, log = _dump_and_log(spark, data_dir)
     until_later_dump = log.where(F.col("ts_ms") < epoch_ms(SOURCE_DUMP_AT))
     replica = replay.apply_changes(dump, until_later_dump, ORDERS)
-    return replay.compare_tables(Dataset(spark, data_dir).read("source_orders"), replica, ORDERS)
+    return Dataset(spark, data_dir).read("source_orders"), replica
+
+
+def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders in which the table rebuilt from the log disagrees with the later dump."""
+    return replay.compare_tables(*_source_and_replica(spark, data_dir), ORDERS)
+
+
+def replica_range_checksums(spark: SparkSession, data_dir: str, range_size: int = 64) -> DataFrame:
+    """Find by checksums the ranges of order ids in which the rebuilt table and the dump differ."""
+    return replay.differing_ranges(*_source_and_replica(spark, data_dir), ORDERS, range_size)
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,10 @@ class Dataset:
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
     def _tasks_wanted(self, table: str) -> int | None:
-        """The number of cores, if the table is one file whose scan would leave most of them idle."""
+        """The number of cores, if the table is one file whose scan would leave most idle."""
         path, cores = self.path(table), self.spark.sparkContext.defaultParallelism
-        if files.is_file(self.spark, path) and files.row_group_count(self.spark, path) <= cores // 2:
+        is_file = files.is_file(self.spark, path)
+        if is_file and files.row_group_count(self.spark, path) <= cores // 2:
             return cores
         return None
 

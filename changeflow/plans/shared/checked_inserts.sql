@@ -7,7 +7,8 @@ WITH completed AS (
            if(list_contains(named_columns, 'quantity'), quantity, 1) AS quantity,
            if(list_contains(named_columns, 'price'), price, NULL) AS price,
            if(list_contains(named_columns, 'status'), status, 'pending') AS status,
-           if(list_contains(named_columns, 'payment_method'), payment_method, NULL) AS payment_method,
+           if(list_contains(named_columns, 'payment_method'), payment_method, NULL)
+               AS payment_method,
            if(list_contains(named_columns, 'created_at'), created_at, requested_at) AS created_at,
            if(list_contains(named_columns, 'updated_at'), updated_at, requested_at) AS updated_at
     FROM order_inserts

@@ -1,18 +1,4 @@
-WITH landed AS (
-    SELECT record_ts, @order_columns FROM (@order_records)
-), hours AS (
-    SELECT unnest(generate_series(date_trunc('hour', min(record_ts)), max(record_ts),
-                                  INTERVAL 1 HOUR)) + INTERVAL 1 HOUR AS run_at
-    FROM landed
-), runs AS (
-    -- A run finds the mark at the newest order that the run before it could see.
-    SELECT run_at, greatest(
-        (@mark),
-        (SELECT max(created_at) FROM landed WHERE record_ts < run_at - INTERVAL 1 HOUR)
-    ) AS mark
-    FROM hours
-)
 SELECT run_at, @fact_columns
-FROM runs
-JOIN landed ON record_ts < run_at AND (mark IS NULL OR created_at > mark)
+FROM (@hourly_runs)
+JOIN (@order_records) ON record_ts < run_at AND (mark IS NULL OR created_at > mark)
 @every_matching_key

@@ -14,6 +14,7 @@ from changeflow.plans.dataset import Dataset, stored
 from changeflow.shop import DIM_PAYMENT, FACT_TABLE, ORDERS, ORDERS_TOPIC
 from changeflow.sources.jdbc import Database, embedded_database
 from changeflow.sources.warehouse import SqlWarehouse
+from changeflow.spec import TableSpec
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,24 @@ def initial_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the orders topic, catch up on the loads of every hour, and return what each added."""
     data = Dataset(spark, data_dir)
-    landed_at = F.col("record_ts").alias("landed_at")
-    rows = decode_records(data.topics().read(ORDERS_TOPIC), ORDERS.lake_schema, keep=[landed_at])
     at_once = load.Retry(delay=timedelta(0))
-    return load.catch_up_schedule(stored(rows, "lake"), data.warehouse(), at_once)
+    return load.catch_up_schedule(_landed(data, ORDERS), data.warehouse(), at_once)
+
+
+def hourly_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many landed rows each hourly load takes, and how many orders it loses for good."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse()
+    mark = warehouse.high_water_mark()
+    landed = _landed(data, ORDERS.narrowed("created_at"))
+    return star_checks.hourly_load_coverage(landed, warehouse.facts(), mark)
+
+
+def _landed(data: Dataset, table: TableSpec) -> DataFrame:
+    """A new lake of the orders topic, in which each row has its record's time as ``landed_at``."""
+    landed_at = F.col("record_ts").alias("landed_at")
+    rows = decode_records(data.topics().read(ORDERS_TOPIC), table.lake_schema, keep=[landed_at])
+    return stored(rows, "lake")
 
 
 def warehouse_sql_load(

@@ -46,6 +46,7 @@ class Version:
         parts: The files and folders that hold the rows, oldest first.
         schema: The table's columns, in Spark's JSON form.
         file_format: The format of the files.
+        partial_rows: Whether the rows are shares of a result, which readers must combine.
         batch_id: The last micro-batch that a stream has committed.
         batch_part: The folder to which that micro-batch was written.
         notes: Small values that a job commits together with its rows.
@@ -55,6 +56,7 @@ class Version:
     parts: Sequence[str] = ()
     schema: Mapping[str, Any] | None = None
     file_format: str = "parquet"
+    partial_rows: bool = False
     batch_id: int | None = None
     batch_part: str | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -68,15 +70,25 @@ class VersionedTable:
         path: The table's folder, which need not exist yet.
         schema: The table's columns; by default those stored, or those of the first write.
             Rows may bring more columns, which are kept in their files as an audit trail.
+        partial_rows: Whether the caller knows that the rows must be combined. Nobody else can
+            open such a table, and so nobody can mistake its rows for the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str | None = None,
+        partial_rows: bool = False,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.version = Version()
+        self.version = Version(partial_rows=partial_rows)
         set_where_unset(spark, PRUNABLE_TIMESTAMPS)
         self.refresh()
+        if self.version.partial_rows and not partial_rows:
+            raise ValueError(f"{path} holds partial rows; read it as its streaming job's result")
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:

@@ -113,7 +113,7 @@ class EvolvingIngest(TableJob):
         return schema_of(**types)
 
     def _fitting_counts(self, batch: DataFrame) -> dict[str, dict[T.DataType, int]]:
-        """For the known fields and then the most frequent new ones: the values that fit each type."""
+        """For the known and then the most frequent new fields: the values that fit each type."""
         name, kind = F.col("field_name"), F.col("kind")
         is_whole = kind == "BIGINT"
         is_small = F.when(is_whole, F.col("value").cast("bigint").between(-(2**31), 2**31 - 1))

@@ -12,9 +12,11 @@ from changeflow.operators.decode import decode_records
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS, PAYMENTS_TOPIC
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows
+from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, only_near
 
-_COLUMNS = "order_id bigint, created_at timestamp, payment_id bigint, amount double, paid_at timestamp"
+_COLUMNS = (
+    "order_id bigint, created_at timestamp, payment_id bigint, amount double, paid_at timestamp"
+)
 
 
 class OrderPayments(TableJob):
@@ -50,7 +52,7 @@ class OrderPayments(TableJob):
         """Match again the orders that are new, or that a new payment could belong to."""
         fresh = self._arrivals.add(batch, batch_id)
         if self._matches.is_new:
-            self._matches.revise(self._matches.read(), self._matched(fresh), batch_id)
+            self._matches.revise(batch_id, self._matched(fresh))
             return
 
         within = self._within // MICROSECOND
@@ -65,11 +67,12 @@ class OrderPayments(TableJob):
         )
 
         def concerned(rows: DataFrame) -> DataFrame:
-            spanned = lookup_join(rows, spans, ["order_id"], "inner")
+            nearby = only_near(rows, fresh, "order_id", ID_BLOCK)
+            spanned = lookup_join(nearby, spans, ["order_id"], "inner")
             return spanned.where(is_concerned).drop("earliest", "latest")
 
-        new = self._matched(concerned(self._arrivals.read_near(fresh)))
-        self._matches.revise(self._matches.read(concerned), new, batch_id)
+        new = self._matched(concerned(self._arrivals.read()))
+        self._matches.revise(batch_id, new, self._matches.read(concerned))
 
     def result(self) -> DataFrame:
         """The matches and the unpaid orders."""

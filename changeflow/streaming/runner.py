@@ -17,20 +17,23 @@ class CheckpointMismatchError(RuntimeError):
     """A stream's checkpoint does not belong to the output that it is to continue."""
 
 
-def _writer(stream: DataFrame, checkpoint: str, interval: str | None, log: str) -> DataStreamWriter:
-    """A writer for an output that records its batches in the files matching ``log``.
+def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    """A writer that runs every ``interval`` or, without one, until it has caught up."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+def _refuse_new_checkpoint(spark: SparkSession, checkpoint: str, output_pattern: str) -> None:
+    """Raise if the checkpoint is new although the stream's output is not.
 
     A new checkpoint numbers its batches from 0 again. An existing output would take them for
     batches that it has already, and silently skip their rows.
     """
-    spark = stream.sparkSession
     is_new = not files.last_match(spark, f"{checkpoint}/offsets/[0-9]*")
-    if is_new and (found := files.last_match(spark, log)):
+    if is_new and (found := files.last_match(spark, output_pattern)):
         raise CheckpointMismatchError(
             f"checkpoint {checkpoint} is new, but its output exists already: {found}"
         )
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def lake_sink(
@@ -50,9 +53,10 @@ def lake_sink(
             caught up.
         partition_by: The columns that get subfolders.
     """
-    set_where_unset(stream.sparkSession, PRUNABLE_TIMESTAMPS)
-    contents = f"{path}/{{_spark_metadata/[0-9]*,[!_.]*}}"
-    writer = _writer(stream, checkpoint, interval, contents).format("parquet")
+    spark = stream.sparkSession
+    _refuse_new_checkpoint(spark, checkpoint, f"{path}/{{_spark_metadata/[0-9]*,[!_.]*}}")
+    set_where_unset(spark, PRUNABLE_TIMESTAMPS)
+    writer = stream_writer(stream, checkpoint, interval).format("parquet")
     return (writer.partitionBy(*partition_by) if partition_by else writer).start(path)
 
 
@@ -98,9 +102,9 @@ class TableJob(ABC):
         self, stream: DataFrame, checkpoint: str | None = None, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job; see ``lake_sink``. The checkpoint defaults to its own folder."""
-        writer = _writer(
-            self.prepare(stream), checkpoint or f"{self.path}/_checkpoint", interval, self._marker
-        )
+        checkpoint = checkpoint or f"{self.path}/_checkpoint"
+        _refuse_new_checkpoint(self.spark, checkpoint, self._marker)
+        writer = stream_writer(self.prepare(stream), checkpoint, interval)
         return writer.foreachBatch(self._apply).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:

@@ -46,8 +46,11 @@ class UserSessions(TableJob):
         # first leaves even a guest account with no more than one row per period.
         period = period_number("session_start", self._gap).alias("run")
         runs = _as_sessions(singles.groupBy("user_id", period))
+        if self._sessions.is_new:
+            self._sessions.revise(batch_id, self._joined(runs))
+            return
         old = self._sessions.read(lambda sessions: self._within_reach(sessions, fresh))
-        self._sessions.revise(old, self._joined(runs.unionByName(old)), batch_id)
+        self._sessions.revise(batch_id, self._joined(runs.unionByName(old)), old)
 
     def result(self) -> DataFrame:
         """The sessions."""
@@ -63,7 +66,10 @@ class UserSessions(TableJob):
             & (F.unix_micros("last_order_at") >= F.col("earliest"))
             & (F.unix_micros("session_start") <= F.col("latest"))
         )
-        return sessions.join(reach, overlaps, "left_semi")
+        # As a literal, this bound lets Parquet skip the sessions that ended before the batch.
+        earliest = purchases.agg(F.min(time) - gap).first()[0]
+        horizon = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        return sessions.where(F.col("last_order_at") >= horizon).join(reach, overlaps, "left_semi")
 
     def _joined(self, runs: DataFrame) -> DataFrame:
         """Join the runs of a user that overlap or lie within the gap of each other."""

@@ -5,7 +5,7 @@ parts are folded together from time to time, so the cost of a batch follows the
 the table.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from changeflow.functions.rows import any_of
 from changeflow.functions.times import DAY, MILLISECOND, floor_div
 from changeflow.operators.lake_rows import missing_rows
+from changeflow.operators.skew import fits_broadcast, lookup_join
 from changeflow.sources.versioned import Transform, VersionedTable
 
 MAX_RANGES = 64
@@ -55,6 +56,19 @@ def near(rows: DataFrame, column: str, block: int) -> Column:
     )
 
 
+def only_near(stored: DataFrame, batch: DataFrame, column: str, block: int) -> DataFrame:
+    """At least the stored rows that share their value of ``column`` with a row of the batch.
+
+    Files far from the batch are skipped. If the batch is small enough to broadcast, the rest is
+    thinned out as it is read, so that a later join does not shuffle the stream's history.
+    """
+    values = batch.select(column)
+    stored = stored.where(near(values, column, block))
+    if not fits_broadcast(values):
+        return stored
+    return lookup_join(stored, values.distinct(), [column], "left_semi", null_matches_null=True)
+
+
 class SeenRows:
     """The distinct rows that a stream has delivered, by which it knows a copy however late.
 
@@ -89,7 +103,7 @@ class SeenRows:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """At least those rows seen that share their locality value with one of ``rows``."""
-        return self.read().where(near(rows, self._locality, self._block))
+        return only_near(self.read(), rows, self._locality, self._block)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self._locality)
@@ -109,7 +123,7 @@ class MergedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: T.StructType | str, combine: Transform
     ):
-        self._table = VersionedTable(spark, path, schema)
+        self._table = VersionedTable(spark, path, schema, partial_rows=True)
         self._combine = combine
 
     @property
@@ -157,14 +171,16 @@ class RevisedTable(MergedTable):
 
     def revise(
         self,
-        old: DataFrame,
-        new: DataFrame,
         batch_id: int,
+        new: DataFrame,
+        old: DataFrame | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace the stored rows ``old`` by ``new``. Rows in both cancel and are not written."""
-        withdrawn = old.withColumn("weight", F.lit(-1))
-        self.merge(new.withColumn("weight", F.lit(1)).unionByName(withdrawn), batch_id, notes)
+        weighted = new.withColumn("weight", F.lit(1))
+        if old is not None:
+            weighted = weighted.unionByName(old.withColumn("weight", F.lit(-1)))
+        self.merge(weighted, batch_id, notes)
 
     def read(self, select: Transform = lambda rows: rows) -> DataFrame:
         """The rows that stand. ``select`` may filter them before the parts are combined."""

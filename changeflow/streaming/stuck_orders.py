@@ -13,7 +13,7 @@ from changeflow.operators.replay import table_events
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import OPEN_STATUSES, ORDERS
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, cached
+from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, cached, only_near
 
 
 class StuckOrders(TableJob):
@@ -49,7 +49,7 @@ class StuckOrders(TableJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge again the events whose successor or deadline the batch may have changed."""
+        """Look again at the events whose successor or deadline the batch may have changed."""
         fresh = self._events.add(batch, batch_id)
         if self._alerts.has_batch(batch_id):
             return
@@ -58,11 +58,20 @@ class StuckOrders(TableJob):
             return
         before_ms = self._alerts.notes.get("clock_ms", newest_ms)
         clock_ms = max(before_ms, newest_ms)
-        in_doubt = fresh if self._alerts.is_new else self._in_doubt(fresh, before_ms, clock_ms)
+        notes = {"clock_ms": clock_ms}
+        if self._alerts.is_new:
+            self._alerts.revise(batch_id, self._raise_alerts(fresh, clock_ms), notes=notes)
+            return
+
+        in_doubt = self._in_doubt(fresh, before_ms, clock_ms)
+
+        def doubted(alerts: DataFrame) -> DataFrame:
+            nearby = only_near(alerts, in_doubt, "order_id", ID_BLOCK)
+            return nearby.join(in_doubt, "log_seq", "left_semi")
+
         with cached(in_doubt):
-            old = self._alerts.read(lambda alerts: alerts.join(in_doubt, "log_seq", "left_semi"))
             new = self._raise_alerts(in_doubt, clock_ms)
-            self._alerts.revise(old, new, batch_id, notes={"clock_ms": clock_ms})
+            self._alerts.revise(batch_id, new, self._alerts.read(doubted), notes)
 
     def result(self) -> DataFrame:
         """The alerts, each with the time at which its order moved again, if it did."""

@@ -58,7 +58,7 @@ def test_a_delete_is_published_as_its_last_row_and_tombstones_are_not(spark):
 
 
 def test_include_lists_match_whole_names(spark):
-    names = [("shop", "orders"), ("shop", "orders_old"), ("shop_test", "orders"), ("Shop", "orders")]
+    names = [("shop", "orders"), ("shop", "orders_old"), ("shop2", "orders"), ("Shop", "orders")]
     tables = frame(spark, "source_db string, source_table string", [*names, ("crm", "leads")])
     included = capture.filter_tables(tables, ["shop", "crm"], [r".*\.orders", "crm.*"])
     assert_rows(included, [("shop", "orders"), ("crm", "leads")])
@@ -74,7 +74,8 @@ def test_history_opens_a_version_only_when_a_tracked_column_changes(spark):
         ("d", 1, order(1), None),
         ("c", 1, None, order(1, status=None)),
     )
-    versions = history.version_history(orders(spark, order(1)), log, ORDERS.narrowed("status"), START)
+    tracked = ORDERS.narrowed("status")
+    versions = history.version_history(orders(spark, order(1)), log, tracked, START)
     assert_rows(
         versions,
         [

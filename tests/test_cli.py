@@ -42,8 +42,10 @@ def test_orders_travel_from_a_dump_to_the_fact_table(spark, tmp_path):
 
     cancelled = second | {"status": "cancelled", "updated_at": at(hours=2)}
     third = order(3, created_at=at(hours=1))
-    deliver(envelopes(spark, ("u", 2, second, cancelled), ("c", 3, None, third)), tmp_path / "changes")
-    run("publish --changes --topics", tmp_path)
+    log = envelopes(spark, ("u", 2, second, cancelled), ("c", 3, None, third))
+    deliver(log, tmp_path / "changes")
+    for _ in range(2):
+        run("publish --changes --topics", tmp_path, checkpoint=tmp_path / "published")
     run("ingest --topics --lake --checkpoint", tmp_path)
     run("load --lake --warehouse", tmp_path, retries=0)
     assert_rows(facts().select("order_id", "status_key"), [(1, 4), (2, 1), (3, 1)])
@@ -51,8 +53,10 @@ def test_orders_travel_from_a_dump_to_the_fact_table(spark, tmp_path):
     run("upsert --lake --warehouse", tmp_path)
     assert_rows(facts().select("order_id", "status_key"), [(1, 4), (2, 5), (3, 1)])
 
-    run("stream replica --topics --output", tmp_path)
-    replica = lake_scan(spark, f"{tmp_path}/output/rows").select("order_id", "status")
+    run("stream replica --topics --output --save", tmp_path)
+    with pytest.raises(ValueError, match="partial rows"):
+        lake_scan(spark, f"{tmp_path}/output/rows")
+    replica = lake_scan(spark, f"{tmp_path}/save").select("order_id", "status")
     assert_rows(replica, [(1, "delivered"), (2, "cancelled"), (3, "pending")])
 
 

@@ -155,5 +155,10 @@ def test_type_drift_tells_quoted_numbers_from_numbers(spark):
     found = drift.field_type_drift(records(spark, values))
     assert_rows(
         found.select("field_name", "json_type", "record_count", "is_usual"),
-        [("a", "number", 2, True), *[("a", kind, 1, False) for kind in ("string", "array", "object")]],
+        [
+            ("a", "number", 2, True),
+            ("a", "string", 1, False),
+            ("a", "array", 1, False),
+            ("a", "object", 1, False),
+        ],
     )

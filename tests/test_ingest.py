@@ -67,7 +67,9 @@ def test_a_first_start_on_an_empty_topic_counts_as_the_first(pipe):
     assert pipe.landed() == [1]
 
 
-@pytest.mark.parametrize("lost", [["checkpoint/commits"], ["checkpoint/commits", "lake/_spark_metadata"]])
+@pytest.mark.parametrize(
+    "lost", [["checkpoint/commits"], ["checkpoint/commits", "lake/_spark_metadata"]]
+)
 def test_an_interrupted_batch_lands_once(pipe, lost):
     for order_id in (1, 2):
         pipe.send(order_id)
@@ -173,7 +175,8 @@ def test_compacting_a_compacted_lake_removes_nothing(spark, tmp_path):
 
 def test_a_purge_spares_an_order_that_was_created_again(spark, tmp_path):
     changes = [(1, 5, "true"), (1, 4, "false"), (2, 5, "true"), (2, 6, "false"), (3, 5, "true")]
-    topic = records(spark, [dict(zip(("order_id", "__ts_ms", "__deleted"), each)) for each in changes])
+    fields = ("order_id", "__ts_ms", "__deleted")
+    topic = records(spark, [dict(zip(fields, change)) for change in changes])
     lake = VersionedTable(spark, str(tmp_path))
     lake.append(frame(spark, ORDERS.lake_schema, [lake_row(1), lake_row(1), lake_row(2), {}]))
     assert_rows(lake_care.purge_deleted(topic, {"lake": lake}), [(1, 5, 2), (3, 5, 0)])

@@ -53,11 +53,13 @@ def area_under_curve(scores, labels):
 def test_cancellation_risk_ranks_better_than_the_payment_method_alone(spark, data_dir, orders):
     scored = with_baseline(queries.cancellation_risk(spark, data_dir), orders, "cancelled", "mean")
     assert (scored.label == scored.cancelled).all() and scored.risk.between(0, 1).all()
-    assert area_under_curve(scored.risk, scored.label) > area_under_curve(scored.baseline, scored.label)
+    baseline = area_under_curve(scored.baseline, scored.label)
+    assert area_under_curve(scored.risk, scored.label) > baseline
 
 
 def test_delivery_estimates_beat_the_payment_methods_median(spark, data_dir, orders):
-    scored = with_baseline(queries.delivery_time_estimate(spark, data_dir), orders, "hours", "median")
+    estimates = queries.delivery_time_estimate(spark, data_dir)
+    scored = with_baseline(estimates, orders, "hours", "median")
     assert np.allclose(scored.actual_hours, scored.hours)
     errors = scored[["estimated_hours", "baseline"]].sub(scored.hours, axis="index").abs().mean()
     assert errors.estimated_hours < 0.9 * errors.baseline
@@ -81,7 +83,7 @@ def test_predictions_repeat_and_ignore_the_outcome(data, column):
 @pytest.mark.parametrize("statuses", [[], ["delivered"], ["delivered", "cancelled"]])
 def test_odd_orders_get_a_prediction_from_hardly_any_past(spark, column, statuses):
     past = frame(spark, ORDERS.source_schema, [order(1, status=status) for status in statuses])
-    odd = [order(2, payment_method="unseen", quantity=-1, total_amount=Decimal(-5)), {"order_id": 3}]
+    odd = [order(2, payment_method="unseen", quantity=-1, total_amount=Decimal(-5)), {}]
     predicted = tuples(PREDICTORS[column](past, frame(spark, ORDERS.source_schema, odd)), column)
     assert len(predicted) == 2 and all(0 <= value <= 1 for (value,) in predicted)
 
@@ -113,7 +115,8 @@ def test_buyer_figures_are_exact(spark, data_dir, orders):
 def test_as_many_segments_are_used_as_the_buyers_allow(spark, different):
     amounts = [Decimal(amount) for amount in range(different)] * 2
     rows = [order(user, user_id=user, total_amount=amount) for user, amount in enumerate(amounts)]
-    found = set(tuples(buyer_segments(frame(spark, ORDERS.source_schema, rows)), "spend", "segment"))
+    segments = buyer_segments(frame(spark, ORDERS.source_schema, rows))
+    found = set(tuples(segments, "spend", "segment"))
     assert len(found) == different
     assert {segment for _, segment in found} == set(range(min(different, 5)))
 
@@ -133,4 +136,5 @@ def test_the_forecast_beats_last_week_and_never_sees_the_future(spark, data):
     assert (forecast.forecast_records - counts(0)).abs().sum() < (counts(7) - counts(0)).abs().sum()
 
     past = records.where(F.col("record_ts") < instant(start))
-    assert_rows(forecast_volume(past, start).drop("actual_records"), tuples(result.drop("actual_records")))
+    blind = forecast_volume(past, start)
+    assert_rows(blind.drop("actual_records"), tuples(result.drop("actual_records")))

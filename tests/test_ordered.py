@@ -44,7 +44,8 @@ def test_running_values_match_a_walk_through_each_group(spark, copies):
         known = []
         for (seq, value), (following, _) in zip(members, [*members[1:], (None, None)]):
             latest = known[-1] if known else None
-            expected.append((key, seq, value, latest, max(known, default=None), sum(known), following))
+            greatest = max(known, default=None)
+            expected.append((key, seq, value, latest, greatest, sum(known), following))
             known += [] if value is None else [value]
 
     repeated = next(row for row in rows if row[0] == 0 and row[2])
@@ -60,7 +61,7 @@ def test_running_values_match_a_walk_through_each_group(spark, copies):
 
 
 def test_a_hot_group_is_scanned_by_many_tasks(spark):
-    rows = spark.range(40_000).select(F.lit(1).alias("key"), (F.col("id") * F.col("id")).alias("seq"))
+    rows = spark.range(40_000).selectExpr("1 AS key", "id * id AS seq")
     with settings(spark, UNCOALESCED):
         scanned = ordered.scan(
             rows.repartition("key"), ["key"], ["seq"], before=ordered.latest_before(F.col("seq"))
@@ -69,7 +70,8 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark):
 
 
 def test_numbers_are_consecutive_in_code_point_order(spark):
-    names = [f"{letter}{number}" for letter in ("", "a", "Z", "é", "￿", "📦") for number in range(200)]
+    letters = ("", "a", "Z", "é", "￿", "📦")
+    names = [f"{letter}{number}" for letter in letters for number in range(200)]
     numbered = ordered.number_rows(frame(spark, "name string", zip(names)), ["name"], "no", 2**40)
     assert_rows(numbered, [(name, no) for no, name in enumerate(sorted(names), start=2**40)])
 
@@ -80,7 +82,7 @@ def test_no_rows_need_no_numbers(spark):
 
 def test_medians_are_exact(spark):
     chance = random.Random(3)
-    rows = [(key, seq, chance.choice([None, 4, chance.randrange(99)])) for key, seq, _ in skewed_rows()]
+    rows = [(*row[:2], chance.choice([None, 4, chance.randrange(99)])) for row in skewed_rows()]
     values = defaultdict(list)
     for key, _, value in rows:
         if value is not None:

@@ -31,7 +31,8 @@ def insert(spark, tmp_path, existing, *statements):
 
 
 def test_omitted_columns_take_defaults_and_named_nulls_stay(spark, tmp_path):
-    inserted, _ = insert(spark, tmp_path, [], {}, {"quantity": None, "status": None}, {"quantity": 3})
+    named_nulls = {"quantity": None, "status": None}
+    inserted, _ = insert(spark, tmp_path, [], {}, named_nulls, {"quantity": 3})
     assert_rows(
         inserted.select("order_id", "quantity", "total_amount", "status", "updated_at"),
         [

@@ -48,7 +48,8 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data):
 
 
 def test_an_extreme_lag_stays_within_the_true_range(spark):
-    (day,) = tuples(sketches.delivery_lag(records(spark, [{"__ts_ms": 2**63 - 2}, {"__ts_ms": -1}])))
+    extremes = records(spark, [{"__ts_ms": 2**63 - 2}, {"__ts_ms": -1}])
+    (day,) = tuples(sketches.delivery_lag(extremes))
     assert day[2:] == (1, *[ms() - (2**63 - 2)] * 4)
 
 
