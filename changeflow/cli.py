@@ -21,6 +21,7 @@ from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPIC_PREFIX
 from changeflow.sources.jdbc import Database
 from changeflow.sources.lake import file_stream, lake_scan
 from changeflow.sources.topics import Topics, topic_source
+from changeflow.sources.versioned import VersionedTable
 from changeflow.sources.warehouse import ParquetWarehouse, SqlWarehouse, Warehouse
 from changeflow.spec import TableSpec
 from changeflow.streaming import evolving, facts, ingest, totals
@@ -211,8 +212,9 @@ def _repair_keys(spark: SparkSession, args: Namespace) -> None:
 
 @_command("export", *_ANY_WAREHOUSE, "--output")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the star schema as one wide table in monthly JSON files."""
+    """Export the star schema as one wide table in monthly JSON files, and print their folder."""
     maintenance.export_warehouse(_warehouse(spark, args), args.output)
+    print(*VersionedTable(spark, args.output).locations())
 
 
 @_command("compact", "--lake", "--output")

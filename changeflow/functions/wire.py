@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.rows import any_of
 from changeflow.functions.times import epoch_millis_to_timestamp, floor_div, wall_clock_micros
 
 # The fields that follow a row's own columns in every record.
@@ -22,7 +23,6 @@ CHANGE_FIELDS = (
 # Spark's casts also take blanks, "NaN" and "1d" for numbers, so the spelling is checked first.
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _ANY_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
-_QUOTED_NUMBER = r'":"-?[0-9]'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -88,10 +88,10 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object into two structs, ``typed`` and ``texts``, of which at most one is set.
 
     A sound record is read straight into its wire types, which is twice as fast as casting. Only
-    where that fails, or is bound to because a number is quoted, are the fields read as text.
+    where that fails, or is bound to because numbers are quoted, are the fields read as text.
     Like ``parse_json``, this is a generator.
     """
-    typed = _parse_whole(F.when(~text.rlike(_QUOTED_NUMBER), text), wire_schema(schema))
+    typed = _parse_whole(F.when(~_quotes_numbers(text, schema), text), wire_schema(schema))
     texts = _parse_whole(text, text_schema(schema))[0]
 
     def with_fallback(row: Column) -> Column:
@@ -100,6 +100,13 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.inline(F.transform(typed, with_fallback))
 
 
+def _quotes_numbers(text: Column, schema: T.StructType) -> Column:
+    """A cheap guess: a writer that quotes one number of a type usually quotes them all."""
+    probes = {each.dataType: each.name for each in wire_schema(schema)}
+    probes.pop(T.StringType(), None)
+    return any_of(text.contains(f'{name}":"') for name in probes.values())
+
+
 def text_to_wire(text: Column, data_type: T.DataType) -> Column:
     """A field's text under the ``wire_type`` of its column, or null if it does not fit that."""
     target = wire_type(data_type)

@@ -1,7 +1,7 @@
 """How orders move through their statuses."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,24 +136,33 @@ def status_outcome_odds(envelopes: DataFrame) -> DataFrame:
     )
 
     # Nested, so that it travels to executors that do not have this package installed.
-    def solve_chain(key: tuple, moves: pd.DataFrame) -> pd.DataFrame:
-        seen = moves.pivot(index="from_status", columns="to_status", values="count").fillna(0)
-        totals = seen.sum(axis="columns")
-        chances = seen.div(totals, axis="index")
-        onward = chances.reindex(columns=chances.index, fill_value=0.0).to_numpy()
-        result = pd.DataFrame({"status": totals.index, "move_count": totals.to_numpy("int64")})
-        for outcome, direct in chances.reindex(columns=outcomes, fill_value=0.0).items():
+    def solve_chain(moves: pa.Table) -> pa.Table:
+        statuses = moves["from_status"].unique().to_pylist()
+        index = {status: place for place, status in enumerate([*statuses, *outcomes])}
+        # The last column takes the moves into statuses that no move leaves.
+        seen = np.zeros((len(statuses), len(index) + 1), dtype=np.int64)
+        for move in moves.to_pylist():
+            seen[index[move["from_status"]], index.get(move["to_status"], -1)] += move["count"]
+        chances = seen / seen.sum(axis=1, keepdims=True)
+        onward = chances[:, : len(statuses)]
+        result = {
+            "payment_method": pa.repeat(moves["payment_method"][0], len(statuses)),
+            "status": statuses,
+            "move_count": seen.sum(axis=1),
+        }
+        for outcome in outcomes:
+            direct = chances[:, index[outcome]]
             # Statuses that cannot reach the outcome stay at 0, which keeps the system regular.
-            reaches = direct.to_numpy() > 0
-            for _ in range(len(reaches)):
+            reaches = direct > 0
+            for _ in statuses:
                 reaches = reaches | (onward @ reaches > 0)
             system = np.eye(reaches.sum()) - onward[np.ix_(reaches, reaches)]
-            odds = np.zeros(len(reaches))
-            odds[reaches] = np.linalg.solve(system, direct.to_numpy()[reaches])
+            odds = np.zeros(len(statuses))
+            odds[reaches] = np.linalg.solve(system, direct[reaches])
             result[f"p_{outcome}"] = odds.clip(0.0, 1.0)
-        return result.assign(payment_method=key[0])
+        return pa.table(result)
 
-    return counts.groupBy("payment_method").applyInPandas(
+    return counts.groupBy("payment_method").applyInArrow(
         solve_chain,
         "payment_method string, status string, move_count bigint, "
         "p_delivered double, p_cancelled double",

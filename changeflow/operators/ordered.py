@@ -105,7 +105,7 @@ class OrderedGroups:
         self._order = order
         self._hot_groups = list(cuts)
         self._has_copies = drop_copies
-        self._unshuffled = rows.withColumn(_SLICE, _slice_number(rows, keys, order, cuts))
+        self._unshuffled = _with_slice(rows, keys, order, cuts)
 
         # No cut can part the copies of a row. If they fill a slice, they are merged beforehand.
         copies_fill_a_slice = any(len(set(found)) < len(found) for found in cuts.values())
@@ -159,29 +159,29 @@ class OrderedGroups:
         return summaries.select(F.struct(*self._keys, _SLICE, *handed).alias("_handed"))
 
 
-def _slice_number(
+def _with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]]
-) -> Column:
-    """How many cuts lie at or before a hot group's row, found by bisection; 0 for other rows."""
+) -> DataFrame:
+    """Add the number of cuts at or before a hot group's row as its slice; 0 for other rows."""
+    rows = rows.withColumn(_SLICE, F.lit(0))
     if not cuts:
-        return F.lit(0)
-    position = F.struct(group_hash(keys).alias("_group"), *order)
-    position_type = rows.select(position).schema[0].dataType
-    ascending = [
-        dict(zip(position_type.names, (group, *cut)))
-        for group in sorted(cuts)
-        for cut in cuts[group]
-    ]
-    bounds = _array_literal(ascending, position_type)
-    strides = [2**power for power in reversed(range(len(ascending).bit_length()))]
-    passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda low, stride: F.when(
-            F.get(bounds, low + stride - 1) <= position, low + stride
-        ).otherwise(low),
+        return rows
+    group = group_hash(keys)
+    rows = rows.withColumn(
+        "_position", F.when(group.isin(list(cuts)), F.struct(group.alias("_group"), *order))
     )
-    return F.when(group_hash(keys).isin(list(cuts)), passed).otherwise(0)
+    position_type = rows.schema["_position"].dataType
+    ascending = [(hot, *cut) for hot in sorted(cuts) for cut in cuts[hot]]
+    named = [dict(zip(position_type.names, cut)) for cut in ascending]
+    bounds = _array_literal(named, position_type)
+
+    # A bisection, written as one projection per step so that it stays inside generated code.
+    position, passed = F.col("_position"), F.col(_SLICE)
+    for power in reversed(range(len(ascending).bit_length())):
+        further = passed + 2**power
+        has_passed = position >= F.get(bounds, further - 1)
+        rows = rows.withColumn(_SLICE, F.when(has_passed, further).otherwise(passed))
+    return rows.drop("_position")
 
 
 def _array_literal(items: list, item_type: T.DataType) -> Column:
@@ -197,7 +197,7 @@ def scan(
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows consecutively from ``first``, without sorting them in one task."""
-    sliced = rows.withColumn(_SLICE, _slice_number(rows, [], order, find_cuts(rows, [], order)))
+    sliced = _with_slice(rows, [], order, find_cuts(rows, [], order))
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     starts = _array_literal(list(accumulate(in_order, initial=first)), T.LongType())

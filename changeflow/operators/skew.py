@@ -14,7 +14,8 @@ from changeflow.functions.rows import all_of
 from changeflow.session import shuffle_partitions
 
 SLICES_PER_TASK = 4
-ROWS_PER_SLICE = 2_000_000
+MIN_SLICE_ROWS = 100
+MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
@@ -40,11 +41,12 @@ def find_cuts(
         By ``group_hash`` of each hot group, the ascending ``order`` values that start a slice.
     """
     row_count = rows.count()
-    if row_count == 0:
+    tasks = shuffle_partitions(rows.sparkSession)
+    wanted = max(SLICES_PER_TASK * tasks, row_count // MAX_SLICE_ROWS)
+    slices = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES)
+    if slices <= 1:
         return {}
-    wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    slices = min(max(wanted, row_count // ROWS_PER_SLICE), MAX_SLICES)
-    share = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
+    share = slices * SAMPLES_PER_SLICE / row_count
 
     positions = defaultdict(list)
     for group, *position in rows.select(group_hash(keys), *order).sample(share, seed=0).collect():

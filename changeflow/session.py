@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession
 
 # Spark's default Parquet timestamps carry no statistics, so time filters could skip no file.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Decoding a wide table generates methods too long for the JVM to compile, unless they are split.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _SQL_DEFAULTS = {
     **PRUNABLE_TIMESTAMPS,
+    **COMPILABLE_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

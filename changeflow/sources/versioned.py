@@ -13,9 +13,11 @@ is overwritten or removed, so earlier versions stay readable.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -30,6 +32,7 @@ from changeflow.sources import files
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_PARTS = 24
+LARGE_PART_BYTES = 2**30
 _OWN_DATA = "data/"
 
 
@@ -122,6 +125,10 @@ class VersionedTable:
         version = self.version if number is None else self._load(self._version_file(number))
         return self._scan(version.parts, self.schema, version.file_format)
 
+    def read_last_part(self) -> DataFrame:
+        """The rows that were written last."""
+        return self._scan(self.version.parts[-1:], self.schema)
+
     def locations(self) -> list[str]:
         """The files and folders that hold the rows, for readers other than this class."""
         return [self._location(part) for part in self.version.parts]
@@ -182,19 +189,22 @@ class VersionedTable:
         """Fold the newest parts into one through ``combine``, if there are over ``MAX_PARTS``.
 
         A part joins the fold only once the parts after it have outgrown it, so a row is
-        rewritten a logarithmic number of times however long a stream runs.
+        rewritten a logarithmic number of times however long a stream runs. Large parts are left
+        for good, unless they hold partial rows, which folding makes fewer.
         """
         parts = self.version.parts
         if len(parts) <= MAX_PARTS:
             return
-        sizes = [files.size_in_bytes(self.spark, location) for location in self.locations()]
-        start, newer = len(parts) - 2, 0
-        for index in reversed(range(len(parts))):
-            if sizes[index] <= newer:
-                start = min(start, index)
-            newer += sizes[index]
-        folded = combine(self._scan(parts[start:], self.schema))
-        self._commit([*parts[:start], self._write(folded)])
+        own = takewhile(lambda part: part.startswith(_OWN_DATA), reversed(parts))
+        sizes = (files.size_in_bytes(self.spark, self._location(part)) for part in own)
+        limit = math.inf if self.version.partial_rows else LARGE_PART_BYTES
+        newest_first = list(takewhile(lambda size: size < limit, sizes))
+        if len(newest_first) <= MAX_PARTS:
+            return
+        outgrown = [age for age, size in enumerate(newest_first) if size <= sum(newest_first[:age])]
+        count = max([1, *outgrown]) + 1
+        folded = combine(self._scan(parts[-count:], self.schema))
+        self._commit([*parts[:-count], self._write(folded)])
 
     def _write(
         self,

@@ -74,8 +74,15 @@ class ParquetWarehouse:
         If another job commits facts after this call, the next write fails instead of acting on
         a mark that no longer holds.
         """
-        self.table().refresh()
-        return _micros(high_water_mark(self.facts()))
+        table = self.table()
+        table.refresh()
+        facts = table.read()
+        if len(table.version.parts) > 1:
+            # The last load usually holds the mark, and then no other file is read past its footer.
+            at_least = _micros(high_water_mark(table.read_last_part()))
+            if at_least is not None:
+                facts = facts.where(F.col("created_at") >= F.timestamp_micros(F.lit(at_least)))
+        return _micros(high_water_mark(facts))
 
     def dimensions(self) -> Dimensions:
         """The current rows of every dimension."""
@@ -87,6 +94,7 @@ class ParquetWarehouse:
 
     def append_facts(self, rows: DataFrame) -> DataFrame:
         """Add all of ``rows`` or, on a failure, none. Returns them as they were stored."""
+        self.table().compact()
         return self.table().append(rows)
 
     def _location(self, name: str) -> str:

@@ -10,6 +10,7 @@ from changeflow.functions.rows import any_of, empty_frame
 from changeflow.functions.wire import to_wire
 from changeflow.operators import decode
 from changeflow.operators.drift import field_values
+from changeflow.session import COMPILABLE_CODE, set_where_unset
 from changeflow.shop import ORDERS
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA
 from changeflow.sources.versioned import VersionedTable
@@ -55,6 +56,7 @@ class EvolvingIngest(TableJob):
         max_columns: int = 200,
     ):
         super().__init__(spark, path)
+        set_where_unset(spark, COMPILABLE_CODE)
         self._declared = table.lake_schema
         self._stray_share = stray_share
         self._min_strays = min_strays
@@ -116,7 +118,8 @@ class EvolvingIngest(TableJob):
         """For the known and then the most frequent new fields: the values that fit each type."""
         name, kind = F.col("field_name"), F.col("kind")
         is_whole = kind == "BIGINT"
-        is_small = F.when(is_whole, F.col("value").cast("bigint").between(-(2**31), 2**31 - 1))
+        is_int_column = name.isin([each.name for each in self.schema if each.dataType == _INT])
+        is_small = F.when(is_int_column & is_whole, F.col("value").try_cast(_INT).isNotNull())
         fits = {
             _BOOLEAN: kind == "BOOLEAN",
             _INT: F.col("is_small"),

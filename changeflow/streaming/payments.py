@@ -12,7 +12,7 @@ from changeflow.operators.decode import decode_records
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS, PAYMENTS_TOPIC
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, only_near
+from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, cached, only_near
 
 _COLUMNS = (
     "order_id bigint, created_at timestamp, payment_id bigint, amount double, paid_at timestamp"
@@ -71,8 +71,9 @@ class OrderPayments(TableJob):
             spanned = lookup_join(nearby, spans, ["order_id"], "inner")
             return spanned.where(is_concerned).drop("earliest", "latest")
 
-        new = self._matched(concerned(self._arrivals.read()))
-        self._matches.revise(batch_id, new, self._matches.read(concerned))
+        arrivals = concerned(self._arrivals.read())
+        with cached(arrivals):
+            self._matches.revise(batch_id, self._matched(arrivals), self._matches.read(concerned))
 
     def result(self) -> DataFrame:
         """The matches and the unpaid orders."""
@@ -80,21 +81,15 @@ class OrderPayments(TableJob):
 
     def _matched(self, arrivals: DataFrame) -> DataFrame:
         """Join on the period as well as the key, so a busy key pairs only rows close in time."""
-        orders = arrivals.where(filled("created_at")).select(
-            "order_id", "created_at", period_number("created_at", self._within).alias("period")
-        )
-        period = period_number("paid_at", self._within)
-        payments = arrivals.where(filled("paid_at")).select(
-            F.col("order_id").alias("paid_order"),
-            F.explode(F.array(period - 1, period)).alias("order_period"),
-            "payment_id",
-            "amount",
-            "paid_at",
-        )
+        orders = arrivals.where(filled("created_at")).select("order_id", "created_at")
+        payments = arrivals.where(filled("paid_at")).drop("created_at")
+        paid_in = period_number("paid_at", self._within)
         delay = F.unix_micros("paid_at") - F.unix_micros("created_at")
-        belongs = (
-            (F.col("order_id") == F.col("paid_order"))
-            & (F.col("period") == F.col("order_period"))
-            & delay.between(0, self._within // MICROSECOND)
-        )
-        return orders.join(payments, belongs, "left").drop("period", "paid_order", "order_period")
+        paid = lookup_join(
+            payments.withColumn("period", F.explode(F.array(paid_in - 1, paid_in))),
+            orders.withColumn("period", period_number("created_at", self._within)),
+            ["order_id", "period"],
+            "inner",
+        ).where(delay.between(0, self._within // MICROSECOND))
+        unpaid = orders.join(paid.select(*orders.columns).distinct(), orders.columns, "left_anti")
+        return paid.drop("period").unionByName(unpaid, allowMissingColumns=True)

@@ -19,6 +19,7 @@ from tests.helpers import (
     fail_commit_once,
     frame,
     lake_row,
+    ms,
     plan_of,
     small_warehouse,
     tuples,
@@ -68,6 +69,12 @@ def test_later_loads_take_only_rows_strictly_after_the_mark(spark, warehouse):
     assert maintenance.backfill_late_orders(rows, warehouse).isEmpty()
 
 
+def test_the_mark_need_not_lie_in_the_last_load(spark, warehouse):
+    for time in (at(days=1), START, None):
+        warehouse.append_facts(frame(spark, FACT_SCHEMA, [{"created_at": time}]))
+        assert warehouse.high_water_mark() == ms(days=1) * 1000
+
+
 def test_nothing_new_reads_no_dimension_and_writes_nothing(spark, warehouse, tmp_path):
     rows = lake(spark, lake_row(1))
     load.incremental_load(rows, warehouse)

@@ -107,6 +107,16 @@ def test_compaction_folds_small_parts_and_spares_a_large_one(spark, path, monkey
     assert stored_ids(spark, path) == [*range(4), *range(10, 50_000)]
 
 
+def test_compaction_leaves_large_parts_for_good(spark, path, monkeypatch):
+    table = VersionedTable(spark, path)
+    for number in range(3):
+        table.append(ids(spark, number))
+    monkeypatch.setattr(versioned, "MAX_PARTS", 1)
+    monkeypatch.setattr(versioned, "LARGE_PART_BYTES", 1)
+    table.compact()
+    assert table.version.number == 3
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     (file,) = materialize(ids(spark, 1)).inputFiles()
     assert Path(shared_root(spark)).name in file
