@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.times import utc
 from changeflow.jobs import flow, lake_care, load, maintenance
+from changeflow.jobs.source_table import bulk_insert, bulk_update
 from changeflow.operators.capture import envelope_schema
+from changeflow.operators.replay import apply_changes
 from changeflow.plans.catalog import named_queries
 from changeflow.session import build_session
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPIC_PREFIX
@@ -63,6 +65,9 @@ _ARGUMENTS = {
     "--changes": {"required": True, "help": "a Parquet folder of change envelopes"},
     "--dump": {"required": True, "help": "a Parquet dump of the orders table"},
     "--dumped-at": {"required": True, "type": utc, "help": "when the dump was taken"},
+    "--requests": {"required": True, "help": "a Parquet folder of requests"},
+    "--source": {"required": True, "help": "the Parquet folder or versioned table to read"},
+    "--table": {"required": True, "help": "the folder of a versioned table"},
     "--lake": {"required": True, "help": "the lake's folder"},
     "--checkpoint": {"required": True, "help": "where the stream keeps its progress"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest"},
@@ -130,6 +135,31 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return SqlWarehouse(spark, database, args.namespace)
 
 
+@_command("copy", "--source", "--table")
+def _copy(spark: SparkSession, args: Namespace) -> None:
+    """Start a versioned table from Parquet files, which it shares and never changes."""
+    VersionedTable.working_copy(lake_scan(spark, args.source), args.table)
+
+
+@_command("insert", "--requests", "--table", "--output")
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Run insert requests against the orders table; the checked requests go to the output."""
+    bulk_insert(lake_scan(spark, args.requests), VersionedTable(spark, args.table), args.output)
+
+
+@_command("update", "--requests", "--table", "--output")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Run update requests against the orders table; the checked requests go to the output."""
+    bulk_update(lake_scan(spark, args.requests), VersionedTable(spark, args.table), args.output)
+
+
+@_command("apply", "--changes", "--table")
+def _apply(spark: SparkSession, args: Namespace) -> None:
+    """Merge a change log into the orders table."""
+    orders = VersionedTable(spark, args.table, ORDERS.source_schema)
+    orders.replace(apply_changes(orders.read(), lake_scan(spark, args.changes), ORDERS))
+
+
 @_command("publish-snapshot", "--dump", "--dumped-at", *_CAPTURE)
 def _publish_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish every row of a dump as a snapshot record."""
@@ -223,6 +253,26 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     lake_care.compact_lake(_lake(spark, args), args.output)
 
 
+@_command("catch-up", *_TOPICS, "--table")
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Append to a versioned lake the rows of the orders topic that it lacks."""
+    lake = VersionedTable(spark, args.table, ORDERS.lake_schema)
+    lake_care.catch_up_lake(_topics(spark, args).read(ORDERS_TOPIC), lake)
+
+
+@_command("replay", "--source", "--table")
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Append to a versioned table those of the dead letters at the source that can be repaired."""
+    lake_care.replay_dead_letters(lake_scan(spark, args.source), VersionedTable(spark, args.table))
+
+
+@_command("purge", *_TOPICS, "--table", "--save")
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Remove the deleted orders from a versioned lake or fact table."""
+    targets = {"table": VersionedTable(spark, args.table)}
+    _report(lake_care.purge_deleted(_topics(spark, args).read(ORDERS_TOPIC), targets), args)
+
+
 @_command("stream", "job", *_TOPICS, *_TABLE_JOB)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs that keep a table current from topics."""

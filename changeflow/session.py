@@ -20,6 +20,8 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for all the code of a job that runs the same plans in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -49,6 +49,7 @@ class Version:
         parts: The files and folders that hold the rows, oldest first.
         schema: The table's columns, in Spark's JSON form.
         file_format: The format of the files.
+        partition_by: The columns that have subfolders. Such a table can only be replaced whole.
         partial_rows: Whether the rows are shares of a result, which readers must combine.
         batch_id: The last micro-batch that a stream has committed.
         batch_part: The folder to which that micro-batch was written.
@@ -59,6 +60,7 @@ class Version:
     parts: Sequence[str] = ()
     schema: Mapping[str, Any] | None = None
     file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
     partial_rows: bool = False
     batch_id: int | None = None
     batch_part: str | None = None
@@ -102,12 +104,17 @@ class VersionedTable:
     def working_copy(cls, scan: DataFrame, path: str) -> VersionedTable:
         """Start a table with the files that ``scan``, a plain read of Parquet, covers.
 
-        The copy shares those files instead of duplicating them, and never changes them.
+        The copy shares those files instead of duplicating them, and never changes them. Only if
+        a column lies in folder names rather than in the files are the rows written anew.
         """
         table = cls(scan.sparkSession, path, scan.schema)
         if table.version.number:
             raise FileExistsError(f"there is a table at {path} already")
-        table._commit(sorted(map(_plain_path, scan.inputFiles())))
+        shared = sorted(map(_plain_path, scan.inputFiles()))
+        if shared and any(f"/{name}=" in shared[0] for name in scan.columns):
+            table.append(scan)
+        else:
+            table._commit(shared)
         return table
 
     def refresh(self) -> None:
@@ -115,7 +122,7 @@ class VersionedTable:
         newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
         if newest:
             self.version = self._load(newest)
-            self.schema = self.schema or T.StructType.fromJson(self.version.schema)
+            self.schema = self.schema or self._stored_schema()
         elif files.last_match(self.spark, f"{self.path}/{{*.parquet,*=*}}"):
             # Taking such a folder for an empty table would hide its rows behind the first commit.
             raise ValueError(f"{self.path} holds plain Parquet files; make a working copy of them")
@@ -166,7 +173,7 @@ class VersionedTable:
     ) -> DataFrame:
         """Commit a version that holds only ``rows``, and return them read back."""
         part = self._write(rows, partition_by, file_format, **options)
-        self._commit([part], file_format=file_format)
+        self._commit([part], file_format=file_format, partition_by=partition_by)
         return self._scan([part], rows.schema)
 
     def rewrite(self, affected: Transform, change: Transform) -> None:
@@ -180,6 +187,7 @@ class VersionedTable:
         all_files = set(map(_plain_path, current.inputFiles()))
         touched = set()
         if all_files:
+            # These are no more names than Spark lists anyway to plan the scan.
             located = affected(current.withColumn("_file", F.col("_metadata.file_path")))
             touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
         replacement = change(self._scan(sorted(touched), self.schema))
@@ -206,6 +214,10 @@ class VersionedTable:
         folded = combine(self._scan(parts[-count:], self.schema))
         self._commit([*parts[:-count], self._write(folded)])
 
+    def _stored_schema(self) -> T.StructType:
+        """All of the table's columns; a handle that was opened with fewer must not drop any."""
+        return T.StructType.fromJson(self.version.schema) if self.version.schema else self.schema
+
     def _write(
         self,
         rows: DataFrame,
@@ -214,7 +226,7 @@ class VersionedTable:
         **options: str,
     ) -> str:
         self.schema = self.schema or rows.schema
-        columns = {(column.name, column.dataType.simpleString()) for column in self.schema}
+        columns = {(each.name, each.dataType.simpleString()) for each in self._stored_schema()}
         if lacking := columns.difference(rows.dtypes):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
         part = _OWN_DATA + uuid.uuid4().hex
@@ -223,9 +235,11 @@ class VersionedTable:
         return part
 
     def _commit(self, parts: Sequence[str], **changes: Any) -> None:
+        if self.version.partition_by and "partition_by" not in changes:
+            raise ValueError(f"{self.path} has subfolders, so it can only be replaced whole")
         number = self.version.number + 1
         entry = asdict(self.version) | changes
-        entry.update(number=number, parts=parts, schema=self.schema.jsonValue())
+        entry.update(number=number, parts=parts, schema=self._stored_schema().jsonValue())
         try:
             files.create_text(self.spark, self._version_file(number), json.dumps(entry))
         except FileExistsError as error:

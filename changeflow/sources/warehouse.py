@@ -103,7 +103,10 @@ class ParquetWarehouse:
         return path if has_version else self._origins.get(name, path)
 
     def _read(self, name: str) -> DataFrame:
-        return lake_scan(self.spark, self._location(name), WAREHOUSE_SCHEMAS[name])
+        location = self._location(name)
+        if not files.exists(self.spark, location):
+            raise FileNotFoundError(f"there is no {name} at {location}; a refresh creates it")
+        return lake_scan(self.spark, location, WAREHOUSE_SCHEMAS[name])
 
 
 class SqlWarehouse:

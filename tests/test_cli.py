@@ -60,6 +60,24 @@ def test_orders_travel_from_a_dump_to_the_fact_table(spark, tmp_path):
     assert_rows(replica, [(1, "delivered"), (2, "cancelled"), (3, "pending")])
 
 
+def test_dead_letters_can_be_replayed(spark, tmp_path):
+    twice_encoded = json.dumps(json.dumps({"order_id": 2}))
+    deliver(records(spark, [{"order_id": 1}, twice_encoded]), tmp_path / "topics")
+    run("stream validate --topics --output --save", tmp_path)
+    run("replay --table", tmp_path, source=tmp_path / "output" / "dead_letters")
+    assert tuples(lake_scan(spark, f"{tmp_path}/output/lake"), "order_id") == [(1,)]
+    assert tuples(lake_scan(spark, f"{tmp_path}/table"), "order_id") == [(2,)]
+
+
+def test_a_log_is_applied_to_a_copy_of_a_dump(spark, tmp_path):
+    deliver(frame(spark, ORDERS.source_schema, [order(1), order(2)]), tmp_path / "source")
+    deliver(envelopes(spark, ("d", 1, order(1), None)), tmp_path / "changes")
+    run("copy --source --table", tmp_path)
+    run("apply --changes --table", tmp_path)
+    assert tuples(lake_scan(spark, f"{tmp_path}/table"), "order_id") == [(2,)]
+    assert lake_scan(spark, f"{tmp_path}/source").count() == 2
+
+
 def test_a_new_table_needs_only_a_description(spark, tmp_path):
     fields = [{"name": "sku", "type": "string"}, {"name": "units", "type": "int"}]
     table = {"database": "depot", "name": "stock", "key": "sku", "fields": fields}

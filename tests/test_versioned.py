@@ -70,6 +70,12 @@ def test_rows_must_have_the_tables_columns(spark, path):
         VersionedTable(spark, path, "id int").append(ids(spark, 1))
 
 
+def test_a_handle_with_fewer_columns_cannot_drop_the_others(spark, path):
+    VersionedTable(spark, path).append(frame(spark, "id bigint, name string", [(1, "a")]))
+    with pytest.raises(ValueError, match="lack the columns"):
+        VersionedTable(spark, path, SCHEMA).append(ids(spark, 2))
+
+
 def test_plain_files_are_not_taken_for_an_empty_table(spark, path):
     deliver(ids(spark, 1), path)
     with pytest.raises(ValueError, match="plain Parquet"):
@@ -95,6 +101,15 @@ def test_a_rewrite_touches_only_affected_files_and_never_the_original(spark, tmp
     assert stored_ids(spark, original) == [1, 2, 3, 4]
 
 
+def test_columns_in_folder_names_are_never_lost(spark, tmp_path, path):
+    rows = frame(spark, "id bigint, day string", [(1, "monday")])
+    by_day = VersionedTable(spark, str(tmp_path / "by_day"))
+    stored = by_day.replace(rows, partition_by=["day"])
+    assert tuples(VersionedTable.working_copy(stored, path).read()) == [(1, "monday")]
+    with pytest.raises(ValueError, match="replaced whole"):
+        by_day.append(rows)
+
+
 def test_compaction_folds_small_parts_and_spares_a_large_one(spark, path, monkeypatch):
     table = VersionedTable(spark, path)
     table.append(spark.range(10, 50_000))
