@@ -20,7 +20,7 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 
-def group_hash(keys: Sequence[str]) -> Column:
+def group_hash(keys: Sequence[Column | str]) -> Column:
     """One number that stands for a group. Groups that share it are merely split alike."""
     return F.xxhash64(F.lit(0), *keys)
 
@@ -83,7 +83,7 @@ def lookup_join(
 
     Args:
         rows: The large side; its columns come first in the result.
-        lookup: The other side. It has the ``keys`` under the same names and types.
+        lookup: The other side. It has the ``keys`` under the same names.
         keys: The columns to match.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         null_matches_null: Whether null is a key like any other.
@@ -92,7 +92,9 @@ def lookup_join(
     cuts = {} if fits_broadcast(lookup) else find_cuts(rows, keys)
     if cuts:
         ways = max(map(len, cuts.values())) + 1
-        salts = F.when(group_hash(keys).isin(list(cuts)), ways).otherwise(1)
+        # Equal values hash alike only under the same type.
+        group = group_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        salts = F.when(group.isin(list(cuts)), ways).otherwise(1)
         # A task's number spreads even identical rows, and stays the same when the task is rerun.
         rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -73,7 +73,9 @@ class FolderTopics:
         """The topics' records as a stream, which always begins with the oldest file."""
         if start != "earliest":
             raise ValueError("a folder cannot be read from its latest position")
-        records = file_stream(self.spark, self.path, RECORD_SCHEMA, self.options)
+        # Spark moves the topic to the end once it has subfolders, which may be after the start.
+        topic_last = T.StructType(sorted(RECORD_SCHEMA, key=lambda column: column.name == "topic"))
+        records = file_stream(self.spark, self.path, topic_last, self.options)
         return self._of_topics(records, names)
 
     def publish(self, records: DataFrame) -> None:

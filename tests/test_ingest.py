@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from changeflow.jobs import lake_care
+from changeflow.jobs.flow import Capture
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, TABLES
 from changeflow.sources.lake import lake_scan
 from changeflow.sources.topics import RECORD_SCHEMA, FolderTopics, topic_source
@@ -12,7 +13,7 @@ from changeflow.sources.versioned import VersionedTable
 from changeflow.streaming.evolving import EvolvingIngest
 from changeflow.streaming.ingest import start_ingest, start_tables
 from changeflow.streaming.runner import CONTINUOUSLY, CheckpointMismatchError, wait_for
-from tests.helpers import assert_rows, deliver, frame, lake_row, records, tuples
+from tests.helpers import START, assert_rows, deliver, frame, lake_row, order, records, tuples
 
 
 class Pipe:
@@ -67,6 +68,17 @@ def test_a_first_start_on_an_empty_topic_counts_as_the_first(pipe):
     assert pipe.landed() == [1]
 
 
+def test_an_ingest_may_be_running_before_anything_is_published(spark, pipe):
+    running = pipe.start(interval=CONTINUOUSLY)
+    try:
+        running.processAllAvailable()
+        Capture(pipe.topics).publish_snapshot(frame(spark, ORDERS.source_schema, [order(1)]), START)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert pipe.landed() == [1]
+
+
 @pytest.mark.parametrize(
     "lost", [["checkpoint/commits"], ["checkpoint/commits", "lake/_spark_metadata"]]
 )

@@ -115,3 +115,10 @@ def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark):
         joined = lookup_join(rows, frame(spark, "key int, name string", [(1, "a")]), ["key"])
         assert "Broadcast" not in plan_of(joined)
         assert largest_task_share(joined) < 0.3
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_hot_key_finds_its_match_under_a_wider_type(spark):
+    rows = spark.range(4000, numPartitions=8).select(F.lit(1).alias("key"))
+    lookup = frame(spark, "key bigint, name string", [(1, "a"), (2**40, "b")])
+    assert lookup_join(rows, lookup, ["key"], "inner").count() == 4000
