@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.times import utc
 from changeflow.jobs import flow, lake_care, load, maintenance
-from changeflow.jobs.source_table import bulk_insert, bulk_update
+from changeflow.jobs.source_table import bulk_insert, bulk_update, merge_log
 from changeflow.operators.capture import envelope_schema
-from changeflow.operators.replay import apply_changes
 from changeflow.plans.catalog import named_queries
 from changeflow.session import build_session
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPIC_PREFIX
@@ -157,7 +156,7 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 def _apply(spark: SparkSession, args: Namespace) -> None:
     """Merge a change log into the orders table."""
     orders = VersionedTable(spark, args.table, ORDERS.source_schema)
-    orders.replace(apply_changes(orders.read(), lake_scan(spark, args.changes), ORDERS))
+    merge_log(lake_scan(spark, args.changes), orders)
 
 
 @_command("publish-snapshot", "--dump", "--dumped-at", *_CAPTURE)

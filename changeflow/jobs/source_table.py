@@ -1,11 +1,16 @@
-"""Bulk inserts and updates of a source table, with a quarantine for what its rules refuse."""
+"""Changing a keyed table: by requests under its rules, or by its change log.
+
+Each job commits a new version in which only the files that hold a changed key are written again.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from changeflow.operators import rules
+from changeflow.operators import replay, rules
 from changeflow.shop import ORDERS
 from changeflow.sources.lake import write_apart
-from changeflow.sources.versioned import VersionedTable
+from changeflow.sources.versioned import Transform, VersionedTable
 from changeflow.spec import TableSpec
 
 
@@ -43,4 +48,30 @@ def bulk_update(
     existing = table.read()
     checked = rules.check_updates(requests, existing, spec)
     valid, _ = write_apart(checked, rules.has_reasons(), requests_path)
-    return table.replace(rules.apply_updates(existing, valid, spec))
+    keys = valid.select(spec.key)
+    return _rewrite_keys(table, keys, lambda rows: rules.apply_updates(rows, valid, spec))
+
+
+def merge_log(envelopes: DataFrame, table: VersionedTable, spec: TableSpec = ORDERS) -> DataFrame:
+    """Commit a version of the table with its change log applied, and return it."""
+    keys = replay.table_events(envelopes, spec).select(spec.key)
+    return _rewrite_keys(table, keys, lambda rows: replay.apply_changes(rows, envelopes, spec))
+
+
+def roll_back(
+    envelopes: DataFrame,
+    table: VersionedTable,
+    start: datetime,
+    end: datetime,
+    spec: TableSpec = ORDERS,
+) -> DataFrame:
+    """Commit a version without the changes from ``start`` until before ``end``, and return it."""
+    keys = replay.writes_between(envelopes, spec, start, end).select(spec.key)
+    return _rewrite_keys(
+        table, keys, lambda rows: replay.undo_changes(rows, envelopes, spec, start, end)
+    )
+
+
+def _rewrite_keys(table: VersionedTable, keys: DataFrame, change: Transform) -> DataFrame:
+    table.rewrite(lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi"), change)
+    return table.read()

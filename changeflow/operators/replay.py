@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.rows import differs, fields_of, listed_names
+from changeflow.functions.rows import differs, listed_names
 from changeflow.functions.times import epoch_ms, floor_div, instant
 from changeflow.operators.capture import ALL_OPS, CREATE, DELETE, WRITE_OPS
 from changeflow.spec import TableSpec
@@ -48,12 +48,12 @@ def keyed_states(rows: DataFrame, table: TableSpec, name: str = "state") -> Data
 
 
 def _overlay(rows: DataFrame, states: DataFrame, table: TableSpec) -> DataFrame:
-    """``rows`` with the keys of ``states`` set to their ``state``, or removed where it is null."""
-    decided = states.select(table.key, "state", F.lit(True).alias("decided"))
-    joined = keyed_states(rows, table, "kept").join(decided, table.key, "full")
-    final = F.when(F.col("decided"), F.col("state")).otherwise(F.col("kept"))
-    present = joined.select(table.key, final.alias("final")).where(F.col("final").isNotNull())
-    return present.select(table.key, "final.*").select(*table.columns)
+    """``rows`` with the keys of ``states`` set to their ``state``, or removed where it is null.
+
+    Only the keys meet the table, so a short log is broadcast and the table is not shuffled.
+    """
+    kept = rows.join(states.select(table.key), table.key, "left_anti").select(*table.columns)
+    return kept.unionByName(states.where(F.col("state").isNotNull()).select(table.key, "state.*"))
 
 
 def apply_changes(rows: DataFrame, envelopes: DataFrame, table: TableSpec) -> DataFrame:
@@ -65,40 +65,47 @@ def apply_changes(rows: DataFrame, envelopes: DataFrame, table: TableSpec) -> Da
     return _overlay(rows, table_events(envelopes, table).groupBy(table.key).agg(last_state), table)
 
 
+def writes_between(
+    envelopes: DataFrame, table: TableSpec, start: datetime, end: datetime
+) -> DataFrame:
+    """The table's creates, updates and deletes from ``start`` until before ``end``."""
+    in_period = (F.col("ts_ms") >= epoch_ms(start)) & (F.col("ts_ms") < epoch_ms(end))
+    return table_events(envelopes.where(in_period), table, WRITE_OPS)
+
+
 def undo_changes(
     rows: DataFrame, envelopes: DataFrame, table: TableSpec, start: datetime, end: datetime
 ) -> DataFrame:
     """The table with every row that changed from ``start`` until before ``end`` put back."""
-    in_period = (F.col("ts_ms") >= epoch_ms(start)) & (F.col("ts_ms") < epoch_ms(end))
-    events = table_events(envelopes.where(in_period), table, WRITE_OPS)
     first_state = F.min_by(F.when(F.col("op") != CREATE, F.col("before")), "log_seq")
+    events = writes_between(envelopes, table, start, end)
     return _overlay(rows, events.groupBy(table.key).agg(first_state.alias("state")), table)
 
 
 def table_as_of(
     rows: DataFrame, envelopes: DataFrame, table: TableSpec, moments: Sequence[datetime]
 ) -> DataFrame:
-    """The table as it stood just before each of ``moments``, from one pass over log and table."""
+    """The table as it stood just before each of ``moments``; more moments take no more passes."""
     cutoffs = [epoch_ms(moment) for moment in moments]
-    outcomes = [
-        F.max_by(
-            F.struct(state_after().alias("state")),
-            F.when(F.col("ts_ms") < cutoff, F.col("log_seq")),
-        )
+    as_of = F.array(*map(instant, moments)).alias("as_of")
+    events = table_events(envelopes.where(F.col("ts_ms") < max(cutoffs)), table).groupBy(table.key)
+
+    last_states = [
+        F.max_by(state_after(), F.when(F.col("ts_ms") < cutoff, F.col("log_seq")))
         for cutoff in cutoffs
     ]
-    events = table_events(envelopes.where(F.col("ts_ms") < max(cutoffs)), table)
-    decided = events.groupBy(table.key).agg(F.array(*outcomes).alias("outcomes"))
-
-    def at(index: int) -> Column:
-        outcome = F.col("outcomes")[index]
-        state = F.when(outcome.isNull(), F.col("kept")).otherwise(outcome["state"])
-        return F.struct(instant(moments[index]).alias("as_of"), state.alias("state"))
-
-    joined = keyed_states(rows, table, "kept").join(decided, table.key, "full")
-    states = joined.select(table.key, F.inline(F.array(*map(at, range(len(moments))))))
-    present = states.where(F.col("state").isNotNull())
-    return present.select("as_of", table.key, *fields_of("state", table.value_columns))
+    changed = (
+        events.agg(F.array(*last_states).alias("state"), as_of)
+        .select(table.key, F.inline(F.arrays_zip("as_of", "state")))
+        .where(F.col("state").isNotNull())
+        .select("as_of", table.key, "state.*")
+    )
+    unchanged = (
+        rows.join(events.agg(F.min("ts_ms").alias("first_change_ms")), table.key, "left")
+        .withColumn("as_of", F.explode(as_of))
+        .where(~(F.col("first_change_ms") < F.unix_millis("as_of")).eqNullSafe(True))
+    )
+    return unchanged.select("as_of", *table.columns).unionByName(changed)
 
 
 def compare_tables(source: DataFrame, replica: DataFrame, table: TableSpec) -> DataFrame:

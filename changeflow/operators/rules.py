@@ -59,6 +59,12 @@ def generated_columns(rows: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
+def _keys_in_use(requests: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """The requested keys that exist, flagged ``in_use``. A small batch shuffles no table."""
+    found = existing.select(key).join(requests.select(key).distinct(), key, "left_semi")
+    return found.withColumn("in_use", F.lit(True))
+
+
 def check_constraints(requests: DataFrame, existing: DataFrame, table: TableSpec) -> DataFrame:
     """Complete insert requests and add ``reasons``, every rule that each of them breaks.
 
@@ -71,14 +77,14 @@ def check_constraints(requests: DataFrame, existing: DataFrame, table: TableSpec
     claims = (
         keyed.groupBy(table.key)
         .agg(F.min("request_id").alias("first_claim"))
-        .join(existing.select(table.key, F.lit(True).alias("taken")), table.key, "left")
+        .join(_keys_in_use(keyed, existing, table.key), table.key, "left")
     )
     # Most requests leave the key to the table, and those need not be shuffled at all.
     checked = lookup_join(keyed, claims, [table.key]).unionByName(
         rows.where(key.isNull()), allowMissingColumns=True
     )
     rules = {name: rule for field in table.fields for name, rule in broken_rules(field).items()}
-    rules["key_exists"] = F.col("taken")
+    rules["key_exists"] = F.col("in_use")
     rules["key_repeated"] = F.col("first_claim") < F.col("request_id")
     reasons = names_that_hold(rules).alias("reasons")
     return checked.select("request_id", "requested_at", *table.columns, "named_columns", reasons)
@@ -106,12 +112,11 @@ def _settable(requests: DataFrame, table: TableSpec) -> list[Field]:
 
 def check_updates(requests: DataFrame, existing: DataFrame, table: TableSpec) -> DataFrame:
     """Add ``reasons`` to update requests: a missing row, or a value that breaks a rule."""
-    known_keys = existing.select(table.key, F.lit(True).alias("known"))
     key = F.col(table.key)
-    rules = {"null_key": key.isNull(), "unknown_key": key.isNotNull() & F.col("known").isNull()}
+    rules = {"null_key": key.isNull(), "unknown_key": key.isNotNull() & F.col("in_use").isNull()}
     for field in _settable(requests, table):
         rules |= {name: _is_named(field.name) & rule for name, rule in broken_rules(field).items()}
-    checked = lookup_join(requests, known_keys, [table.key])
+    checked = lookup_join(requests, _keys_in_use(requests, existing, table.key), [table.key])
     return checked.select(*requests.columns, names_that_hold(rules).alias("reasons"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import epoch_ms, utc
+from changeflow.jobs.source_table import merge_log, roll_back
 from changeflow.operators import history, lifecycle, replay, transactions
 from changeflow.plans.dataset import BASE_DUMP_AT, SOURCE_DUMP_AT, Dataset, stored
 from changeflow.shop import DATABASE, ORDERS
@@ -22,8 +23,7 @@ def _dump_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into the first dump as a new table version, and return that version."""
-    orders = Dataset(spark, data_dir).working_copy("base_orders")
-    return orders.replace(replay.apply_changes(orders.read(), _log(spark, data_dir), ORDERS))
+    return merge_log(_log(spark, data_dir), Dataset(spark, data_dir).working_copy("base_orders"))
 
 
 def table_as_of(
@@ -43,8 +43,7 @@ def undo_changes(
 ) -> DataFrame:
     """Roll the later dump back over a bad period as a new table version, and return it."""
     orders = Dataset(spark, data_dir).working_copy("source_orders")
-    log = _log(spark, data_dir)
-    return orders.replace(replay.undo_changes(orders.read(), log, ORDERS, start, end))
+    return roll_back(_log(spark, data_dir), orders, start, end)
 
 
 def _source_and_replica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

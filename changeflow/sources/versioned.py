@@ -185,8 +185,8 @@ class VersionedTable:
         """
         current = self.read()
         all_files = set(map(_plain_path, current.inputFiles()))
-        touched = set()
-        if all_files:
+        touched = all_files
+        if len(all_files) > 1:
             # These are no more names than Spark lists anyway to plan the scan.
             located = affected(current.withColumn("_file", F.col("_metadata.file_path")))
             touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}

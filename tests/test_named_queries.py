@@ -1,5 +1,8 @@
 """Every named query against the SQL that states its result."""
 
+from pathlib import Path
+
+import pyarrow.parquet
 import pytest
 
 from changeflow.plans.catalog import expected_sql, named_queries
@@ -22,6 +25,35 @@ def test_query_needs_no_broadcast(spark, data_dir, name):
     assert_matches_sql(query(spark, data_dir), query, data_dir)
 
 
+@pytest.fixture(scope="module")
+def split_data_dir(data_dir, tmp_path_factory):
+    """The same tables, each as a folder of several files."""
+    folder = tmp_path_factory.mktemp("split")
+    for table in Path(data_dir).glob("*.parquet"):
+        rows = pyarrow.parquet.read_table(table)
+        size = len(rows) // 12 + 1
+        pyarrow.parquet.write_to_dataset(
+            rows, folder / table.name, max_rows_per_file=size, row_group_size=size
+        )
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "apply_changes",
+        "undo_changes",
+        "bulk_update_orders",
+        "fact_upsert",
+        "fact_reload_range",
+        "incremental_fact_load",
+    ],
+)
+def test_query_that_skips_files_misses_no_row(spark, split_data_dir, name):
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, split_data_dir), query, split_data_dir)
+
+
 def test_only_estimates_and_models_lack_sql():
     assert set(QUERIES) - set(WITH_SQL) == {
         "approx_delivery_lag",
