@@ -11,6 +11,7 @@ from changeflow.operators.decode import decode_records, repair_records
 from changeflow.operators.lake_rows import missing_rows
 from changeflow.operators.order_records import deleted_keys
 from changeflow.operators.ordered import OrderedGroups
+from changeflow.operators.pruning import DAY_BLOCK, near
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import ORDERS
 from changeflow.sources.lake import write_in_folders
@@ -47,9 +48,17 @@ def compact_lake(lake: DataFrame, path: str) -> DataFrame:
 
 
 def catch_up_lake(records: DataFrame, lake: VersionedTable, table: TableSpec = ORDERS) -> DataFrame:
-    """After a lost checkpoint, append the topic's rows that the lake lacks, and return them."""
-    rows = decode_records(records, table.lake_schema).where(filled(table.key))
-    return lake.append(missing_rows(rows, lake.read()), skip_empty=True)
+    """After a lost checkpoint, append the topic's rows that the lake lacks, and return them.
+
+    A topic reaches back far less than a lake, so only the lake's rows from the same days of
+    update are compared.
+    """
+    rows = materialize(decode_records(records, table.lake_schema).where(filled(table.key)))
+    landed = lake.read()
+    for field in table.fields:
+        if field.touch_on_update:
+            landed = landed.where(near(rows, field.name, DAY_BLOCK))
+    return lake.append(missing_rows(rows, landed), skip_empty=True)
 
 
 def replay_dead_letters(

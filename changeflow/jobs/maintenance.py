@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.rows import differs
 from changeflow.functions.times import instant
 from changeflow.jobs.load import append_if_any
-from changeflow.operators.lake_rows import latest_orders
+from changeflow.operators.lake_rows import latest_orders, latest_orders_among
 from changeflow.operators.reports import wide_facts
 from changeflow.operators.skew import lookup_join
 from changeflow.operators.star import incremental_filter, repair_keys, to_facts
@@ -57,7 +57,9 @@ def backfill_late_orders(lake: DataFrame, warehouse: Warehouse) -> DataFrame:
     created_at = F.col("created_at")
     passed = created_at.isNull() | (created_at <= F.timestamp_micros(F.lit(mark)))
     loaded = warehouse.facts().select("order_id").distinct()
-    skipped = latest_orders(lake).where(passed).join(loaded, "order_id", "left_anti")
+    candidates = lake.where(passed).select("order_id").distinct()
+    unloaded = candidates.join(loaded, "order_id", "left_anti")
+    skipped = latest_orders_among(lake, unloaded).where(passed)
     return append_if_any(materialize(skipped), warehouse, one_key=True)
 
 
@@ -76,8 +78,7 @@ def reload_range(
     """
     in_range = created_between(start, end)
     # An order's creation time can be corrected, so its latest row is sought among all its rows.
-    candidates = materialize(lake.where(in_range).select("order_id").distinct())
-    orders = latest_orders(lookup_join(lake, candidates, ["order_id"], "left_semi"))
+    orders = latest_orders_among(lake, lake.where(in_range))
     rebuilt = to_facts(orders.where(in_range), warehouse.dimensions(), one_key=True)
     warehouse.table().rewrite(
         affected=lambda facts: facts.where(in_range),

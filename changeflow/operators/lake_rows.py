@@ -7,7 +7,9 @@ from pyspark.sql import types as T
 from changeflow.functions.rows import all_of, filled, listed_names, numbered_names, sum_or_zero
 from changeflow.operators.ordered import greatest_per_key
 from changeflow.operators.rules import broken_rules
+from changeflow.operators.skew import fits_broadcast
 from changeflow.shop import ORDERS
+from changeflow.sources.scratch import materialize
 
 # Money is a double in the lake, so amounts agree when they are within half a cent.
 MONEY_TOLERANCE = 0.005
@@ -22,6 +24,18 @@ def latest_orders(lake: DataFrame, *extra: Column) -> DataFrame:
     return greatest_per_key(keyed, ["order_id"], ["updated_at"], *extra)
 
 
+def latest_orders_among(lake: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``latest_orders`` for the ``order_id`` values in ``wanted``.
+
+    If those can be broadcast, no other order is shuffled. If not, reducing the lake first keeps
+    a hot order out of the join.
+    """
+    order_ids = materialize(wanted.select("order_id").distinct())
+    if fits_broadcast(order_ids):
+        return latest_orders(lake.join(order_ids, "order_id", "left_semi"))
+    return latest_orders(lake).join(order_ids, "order_id", "left_semi")
+
+
 def missing_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     """The distinct candidates that equal no existing row, where null equals null."""
     new, old = candidates.distinct().alias("new"), existing.distinct().alias("old")

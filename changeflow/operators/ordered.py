@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions.rows import all_of
 from changeflow.operators.skew import find_cuts, group_hash, lookup_join
+from changeflow.sources.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -213,7 +214,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str)
     """
     known = rows.where(F.col(value).isNotNull()).select(*keys, value, row_id)
     ranked = scan(known, keys, [value, row_id], _below=sum_before(F.lit(1)))
-    sizes = known.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes = materialize(known.groupBy(*keys).agg(F.count("*").alias("_size")))
     in_the_middle = F.abs(2 * F.col("_below") + 1 - F.col("_size")) <= 1
     middle = lookup_join(ranked, sizes, keys, "inner", null_matches_null=True).where(in_the_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import HOUR, derive_date, period_number, period_start
-from changeflow.operators.lake_rows import latest_orders
+from changeflow.operators.lake_rows import latest_orders_among
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import (
     DIM_DATE,
@@ -138,8 +138,9 @@ def repair_keys(facts: DataFrame, lake: DataFrame, dimensions: Dimensions) -> Da
 
     # Only the rows with a broken payment key are shuffled to meet the lake.
     is_sound = F.col(f"known_{DIM_PAYMENT.fact_key}")
-    methods = latest_orders(lake).select("order_id", "payment_method")
-    rows = lookup_join(checked.where(~is_sound), methods, ["order_id"]).unionByName(
+    broken = checked.where(~is_sound)
+    methods = latest_orders_among(lake, broken).select("order_id", "payment_method")
+    rows = lookup_join(broken, methods, ["order_id"]).unionByName(
         checked.where(is_sound), allowMissingColumns=True
     )
     for dimension in repairable:

@@ -16,13 +16,14 @@ from changeflow.operators.decode import (
     drop_tombstones,
     validate_records,
 )
+from changeflow.operators.pruning import DAY_BLOCK
 from changeflow.shop import ORDERS, TOPIC_PREFIX
 from changeflow.sources import files
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA, StartPosition, Topics
 from changeflow.sources.versioned import VersionedTable
 from changeflow.spec import TableSpec, schema_of
 from changeflow.streaming.runner import TableJob, lake_sink, wait_for
-from changeflow.streaming.state import DAY_BLOCK, SeenRows, cached
+from changeflow.streaming.state import SeenRows, cached
 
 
 def lake_rows(records: DataFrame, table: TableSpec, with_metadata: bool = False) -> DataFrame:

@@ -9,10 +9,11 @@ from changeflow.functions.rows import filled
 from changeflow.functions.times import HOUR, MICROSECOND, period_number
 from changeflow.operators.capture import CREATE
 from changeflow.operators.decode import decode_records
+from changeflow.operators.pruning import ID_BLOCK, only_near
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS, PAYMENTS_TOPIC
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, cached, only_near
+from changeflow.streaming.state import RevisedTable, SeenRows, cached
 
 _COLUMNS = (
     "order_id bigint, created_at timestamp, payment_id bigint, amount double, paid_at timestamp"

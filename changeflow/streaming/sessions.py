@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.rows import filled
 from changeflow.functions.times import MICROSECOND, period_number
+from changeflow.operators.pruning import ID_BLOCK
 from changeflow.shop import ORDERS
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows
+from changeflow.streaming.state import RevisedTable, SeenRows
 
 
 class UserSessions(TableJob):

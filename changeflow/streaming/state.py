@@ -9,21 +9,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.rows import any_of
-from changeflow.functions.times import DAY, MILLISECOND, floor_div
 from changeflow.operators.lake_rows import missing_rows
-from changeflow.operators.skew import fits_broadcast, lookup_join
+from changeflow.operators.pruning import only_near
 from changeflow.sources.versioned import Transform, VersionedTable
 
-MAX_RANGES = 64
-# Block widths for ``near``: of change times in milliseconds, and of ids that count upwards.
-DAY_BLOCK = DAY // MILLISECOND
-ID_BLOCK = 2**24
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
@@ -35,40 +28,6 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def near(rows: DataFrame, column: str, block: int) -> Column:
-    """A condition that holds for every value of ``column`` in ``rows``, and for few others.
-
-    It is a handful of ranges, by which Parquet skips the stored rows that a batch cannot concern.
-    Values that are scattered over more than ``MAX_RANGES`` blocks give no restriction at all.
-
-    Args:
-        rows: The rows of a batch.
-        column: An integer column.
-        block: Values that share a block of this width are covered by one range.
-    """
-    value = F.col(column)
-    blocks = rows.groupBy(floor_div(value, block)).agg(F.min(value), F.max(value))
-    ranges = blocks.take(MAX_RANGES + 1)
-    if len(ranges) > MAX_RANGES:
-        return F.lit(True)
-    return any_of(
-        value.isNull() if low is None else value.between(low, high) for _, low, high in ranges
-    )
-
-
-def only_near(stored: DataFrame, batch: DataFrame, column: str, block: int) -> DataFrame:
-    """At least the stored rows that share their value of ``column`` with a row of the batch.
-
-    Files far from the batch are skipped. If the batch is small enough to broadcast, the rest is
-    thinned out as it is read, so that a later join does not shuffle the stream's history.
-    """
-    values = batch.select(column)
-    stored = stored.where(near(values, column, block))
-    if not fits_broadcast(values):
-        return stored
-    return lookup_join(stored, values.distinct(), [column], "left_semi", null_matches_null=True)
-
-
 class SeenRows:
     """The distinct rows that a stream has delivered, by which it knows a copy however late.
 
@@ -76,8 +35,8 @@ class SeenRows:
         spark: The session.
         path: The table's folder.
         schema: The rows' columns.
-        locality: An integer column whose values lie close together within a batch.
-        block: What counts as close; see ``near``.
+        locality: A column whose values lie close together within a batch.
+        block: What counts as close; see ``pruning.near``.
     """
 
     def __init__(

@@ -9,11 +9,12 @@ from changeflow.functions.rows import filled
 from changeflow.functions.times import MILLISECOND
 from changeflow.operators.capture import DELETE, WRITE_OPS
 from changeflow.operators.ordered import greatest_per_key, in_next_row, scan
+from changeflow.operators.pruning import ID_BLOCK, only_near
 from changeflow.operators.replay import table_events
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import OPEN_STATUSES, ORDERS
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import ID_BLOCK, RevisedTable, SeenRows, cached, only_near
+from changeflow.streaming.state import RevisedTable, SeenRows, cached
 
 
 class StuckOrders(TableJob):

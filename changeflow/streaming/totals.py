@@ -9,10 +9,11 @@ from changeflow.functions.rows import any_of, filled, sum_or_zero
 from changeflow.functions.times import HOUR, MICROSECOND
 from changeflow.operators.capture import CREATE, DELETE, WRITE_OPS
 from changeflow.operators.decode import decode_records
+from changeflow.operators.pruning import DAY_BLOCK, ID_BLOCK
 from changeflow.operators.replay import is_event_of
 from changeflow.shop import ORDERS
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import DAY_BLOCK, ID_BLOCK, MergedTable, SeenRows
+from changeflow.streaming.state import MergedTable, SeenRows
 
 
 def _in_windows(rows: DataFrame, time: str, length: timedelta, step: timedelta) -> DataFrame:

@@ -14,7 +14,6 @@ from changeflow.streaming.payments import OrderPayments
 from changeflow.streaming.replica import Replica
 from changeflow.streaming.runner import CheckpointMismatchError
 from changeflow.streaming.sessions import UserSessions
-from changeflow.streaming.state import MAX_RANGES, near
 from changeflow.streaming.stuck_orders import StuckOrders
 from changeflow.streaming.totals import Heartbeat, LiveTotals, SlidingRevenue
 from tests.helpers import (
@@ -155,11 +154,3 @@ def test_a_triggered_load_keeps_late_rows_and_survives_a_retry(spark, tmp_path,
     assert run() == [(1, 1), (2, 2)]
     with pytest.raises(CheckpointMismatchError):
         run(checkpoint=f"{tmp_path}/another")
-
-
-def test_a_batch_is_covered_by_a_few_ranges_or_by_everything(spark):
-    stored = frame(spark, "id bigint", zip([None, *range(1000)]))
-    clustered = frame(spark, "id bigint", zip([None, 3, 5, 990]))
-    assert_rows(stored.where(near(clustered, "id", 10)), zip([None, 3, 4, 5, 990]))
-    scattered = spark.range(0, 10 * (MAX_RANGES + 1), 10)
-    assert stored.where(near(scattered, "id", 10)).count() == 1001
