@@ -11,19 +11,35 @@ from changeflow.shop import DIMENSIONS, FACT_TABLE, ORDERS, Dimensions
 from changeflow.sources import files
 from changeflow.sources.lake import file_stream, lake_scan
 from changeflow.sources.scratch import work_path
-from changeflow.sources.topics import FolderTopics
+from changeflow.sources.topics import RECORD_SCHEMA, FolderTopics
 from changeflow.sources.versioned import VersionedTable
 from changeflow.sources.warehouse import WAREHOUSE_SCHEMAS, ParquetWarehouse
+from changeflow.spec import schema_of
 
 # When the dumps base_orders and source_orders were taken. The change log starts at the first.
 BASE_DUMP_AT = utc("2025-06-01")
 SOURCE_DUMP_AT = utc("2025-06-15")
 
-# The tables of requests have no entry: they are not validated yet, so their types are their own.
-_SCHEMAS: dict[str, T.StructType] = {
+
+def _request_schema(*columns: str) -> T.StructType:
+    """Requests are not validated yet, so their prices have room for more than the table allows."""
+    types = {field.name: field.data_type for field in ORDERS.fields}
+    types["price"] = T.DecimalType(16, 2)
+    return schema_of(
+        request_id=T.LongType(),
+        requested_at=T.TimestampNTZType(),
+        **{name: types[name] for name in columns},
+        named_columns=T.ArrayType(T.StringType()),
+    )
+
+
+_SCHEMAS = {
+    "order_inserts": _request_schema(*[each.name for each in ORDERS.fields if not each.generated]),
+    "order_updates": _request_schema("order_id", "quantity", "price", "status", "payment_method"),
     "base_orders": ORDERS.source_schema,
     "source_orders": ORDERS.source_schema,
     "change_envelopes": envelope_schema(ORDERS),
+    "topic_records": RECORD_SCHEMA,
     "lake_orders": ORDERS.lake_schema,
     **WAREHOUSE_SCHEMAS,
 }
@@ -42,7 +58,7 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """A table's rows."""
-        return lake_scan(self.spark, self.path(table), _SCHEMAS.get(table))
+        return lake_scan(self.spark, self.path(table), _SCHEMAS[table])
 
     def stream(self, table: str) -> DataFrame:
         """A table's rows as a stream."""
