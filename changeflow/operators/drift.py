@@ -16,6 +16,9 @@ def field_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     The kind is Spark's name for the value's type as written: ``BIGINT``, ``DECIMAL(p,s)``,
     ``DOUBLE``, ``STRING``, ``BOOLEAN``, ``ARRAY``, ``OBJECT``, or ``VOID`` for null.
+
+    JSON leaves open what a name means that an object repeats. At the top level each occurrence
+    gives a row here; deeper down it makes Spark refuse the value, and the record gives none.
     """
     members = parse_json(record_text(), T.MapType(T.StringType(), T.VariantType()))
     return (

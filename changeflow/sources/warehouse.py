@@ -125,10 +125,10 @@ class SqlWarehouse:
         self._fact_table = self._prefix + FACT_TABLE
 
     def fill_from(self, other: Warehouse) -> None:
-        """Create the four tables with the rows of another warehouse."""
+        """Create the four tables, which must not exist yet, with another warehouse's rows."""
         for dimension, rows in other.dimensions().items():
-            jdbc.jdbc_append(rows, self.database, self._prefix + dimension.table)
-        jdbc.jdbc_append(other.facts(), self.database, self._fact_table)
+            jdbc.jdbc_create(rows, self.database, self._prefix + dimension.table)
+        jdbc.jdbc_create(other.facts(), self.database, self._fact_table)
 
     def high_water_mark(self) -> int | None:
         """The facts' greatest ``created_at`` in epoch microseconds, found by the database."""
