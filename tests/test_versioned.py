@@ -143,3 +143,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
     assert shared_root(named) == "hdfs:///work"
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_root(session) == shared_root(session)
+    assert Path(shared_root(session)).is_dir()
