@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -34,13 +35,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def new_session_path(spark: SparkSession, parent: str) -> str:
-    """An unused path below ``parent``; what is written there lasts until the application ends."""
-    path = f"{parent}/rows-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class SessionFolder:
+    """A new, empty folder below ``parent`` that lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/rows-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Give the space back now. Doing so twice is harmless."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -67,7 +74,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all.
+    """Create a small UTF-8 file; see ``create_file``."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another.
+
+    Of several writers that race for one path, exactly one succeeds on local and mounted disks,
+    and wherever a rename is atomic and refuses to overwrite, as on HDFS. Object stores that
+    rename by copying give no such promise, so they must have one writer at a time.
 
     Raises:
         FileExistsError: If somebody else created it first.
@@ -76,11 +92,23 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    try:
+        if system.getUri().getScheme() == "file":
+            # A POSIX rename would replace the winner's file, whereas a link fails.
+            os.link(system.pathToFile(draft).getPath(), system.pathToFile(location).getPath())
+        elif not system.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        system.delete(draft, False)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same outside this session."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def row_group_count(spark: SparkSession, path: str) -> int:

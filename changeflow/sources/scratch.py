@@ -2,11 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.session import settings
 from changeflow.sources import files
 
+# Nothing can reuse the shuffles of a finished write, yet they would wait for garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, files.SessionFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[files.SessionFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -30,14 +41,44 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/changeflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession) -> files.SessionFolder:
+    """A new folder in the shared one, which is removed when the application ends."""
+    return files.SessionFolder(spark, f"{shared_root(spark)}/changeflow")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them read back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
-    files tell the planner their true size and let later steps read single columns. They are
-    removed when the application ends.
+    files tell the planner their true size and let later steps read single columns. They last
+    until they are released, the enclosing ``scratch_scope`` ends, or the application does.
     """
     spark = rows.sparkSession
-    path = files.new_session_path(spark, f"{shared_root(spark)}/changeflow")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = session_folder(spark)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files that ``materialize`` wrote for these frames; others are left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release everything that is materialized within the block when it ends."""
+    folders: list[files.SessionFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
