@@ -3,7 +3,7 @@
 The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
 (2018). A node of a tree picks a few positions of the MinHash signature, and its documents go on
 to one child for each token that they have there. Small nodes are compared exhaustively, first by
-signature and then on the full sets. All trees descend together, one level per pass.
+signature and then on the full sets. All trees descend together, in a few passes.
 
 Near copies never part, so a large group of them needs another end. A large node is therefore also
 compared in random slices, which soon links the group up. From then on, only the node's other
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from changeflow.sources.scratch import materialize, release
 
 # Up to so many requests for texts, some 30 MB, are broadcast so that the corpus need not move.
 BROADCAST_REQUESTS = 500_000
+# Nodes with less of a group than this may lie far apart, as along a chain, and are not pooled.
+_POOLED_SHARE = 0.125
 
 
 def _longs(*names: str) -> list[tuple[str, pa.DataType]]:
@@ -114,27 +117,32 @@ def _search(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     labels = empty_frame(sets.sparkSession, from_arrow_schema(_LINKS))
     roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees)))
     parents = _labelled(sets, labels).withColumn("node", roots)
-    spent: list[DataFrame] = []
-    for level in range(1, forest.depth + 1):
-        members = materialize(_branch(parents, forest))
+    spent, texts_moved = [], False
+    for above, level in pairwise([0, *forest.stops]):
+        members = materialize(_branch(parents, forest, level - above))
         release(*spent)
-        if level > 1 and members.count() > BROADCAST_REQUESTS:
+        if texts_moved:
+            # Rather than shuffle the whole corpus in every pass, keep the texts still in play.
             wanted = members.select(*DOCUMENT_KEY)
             wider, texts = texts, materialize(texts.join(wanted, list(DOCUMENT_KEY), "left_semi"))
             release(wider)
-        goes_on = (F.col("outsiders") > leaf_size) & F.lit(level < forest.depth)
+        # To end a node costs a pass over it for every slice of outsiders, as a further level does.
+        affordable = leaf_size * (forest.depth - level if above else 1)
+        goes_on = (F.col("outsiders") > affordable) & F.lit(level < forest.depth)
         nodes = materialize(_unsettled_nodes(members).withColumn("goes_on", goes_on))
-        placed = lookup_join(members, nodes, ["node"], "inner")
         spent = [members, nodes]
 
-        sketched = placed.join(sets, list(DOCUMENT_KEY))
-        links = _links(_tiles(sketched, leaf_size), texts, forest, similarity)
-        if not links.isEmpty():
-            labels = connected_components(labels.union(links)).toDF(*_LINKS.names)
-        release(links)
-        if nodes.where("goes_on").isEmpty():
+        sketched = _placed(members, nodes, labels, leaf_size).join(sets, list(DOCUMENT_KEY))
+        requests = materialize(_requests(_tiles(sketched, leaf_size), forest, similarity))
+        texts_moved = (count := requests.count()) > BROADCAST_REQUESTS
+        if count:
+            asking = requests if texts_moved else F.broadcast(requests)
+            labels = _with_links(labels, texts.join(asking, list(DOCUMENT_KEY)), similarity)
+        release(requests)
+        open_nodes = nodes.where("goes_on").select("node")
+        if open_nodes.isEmpty():
             break
-        parents = placed.where("goes_on").select("node", *DOCUMENT_KEY)
+        parents = lookup_join(members.drop("component"), open_nodes, ["node"], "left_semi")
         parents = parents.join(_labelled(sets, labels), list(DOCUMENT_KEY))
     release(*spent)
     return labels
@@ -145,13 +153,15 @@ def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _branch(parents: DataFrame, forest: Forest) -> DataFrame:
-    """Send each member of a node to one child for each position that the node has chosen."""
+def _branch(members: DataFrame, forest: Forest, levels: int) -> DataFrame:
+    """At each level, send a node's members to one child for each position that it has chosen."""
     forks = math.floor(forest.forks) + (uniform("node") < forest.forks % 1).cast("int")
-    forked = parents.withColumn("fork", F.explode(F.sequence(F.lit(1), forks)))
     position = F.pmod(F.xxhash64("node", "fork"), F.lit(SIGNATURE_SIZE)).cast("int")
     child = F.xxhash64("node", "fork", F.substring("tokens", 4 * position + 1, 4))
-    return forked.select(child.alias("node"), *DOCUMENT_KEY, "component")
+    for _ in range(levels):
+        forked = members.withColumn("fork", F.explode(F.sequence(F.lit(1), forks)))
+        members = forked.withColumn("node", child)
+    return members.select("node", *DOCUMENT_KEY, "component")
 
 
 def _unsettled_nodes(members: DataFrame) -> DataFrame:
@@ -170,6 +180,26 @@ def _unsettled_nodes(members: DataFrame) -> DataFrame:
     )
 
 
+def _placed(members: DataFrame, nodes: DataFrame, labels: DataFrame, leaf_size: int) -> DataFrame:
+    """The members of unsettled nodes, each with the figures of the node it is compared in.
+
+    A large group fills a node in every tree, with much the same outsiders. The nodes that end here
+    and hold a good part of one group are pooled, so that these meet the group only once.
+    """
+    majority = F.col("size") - F.col("outsiders")
+    group_sizes = labels.groupBy(F.col("component").alias("major")).count()
+    dominated = nodes.where(~F.col("goes_on") & (majority > leaf_size)).join(group_sizes, "major")
+    pools = materialize(dominated.where(majority >= _POOLED_SHARE * F.col("count")))
+    if pools.isEmpty():
+        return lookup_join(members, nodes, ["node"], "inner")
+
+    in_pool = lookup_join(members, pools.select("node", "major"), ["node"], "inner")
+    pooled = materialize(in_pool.withColumn("node", F.xxhash64("major")).drop("major").distinct())
+    figures = _unsettled_nodes(pooled).withColumn("goes_on", F.lit(False))
+    other_nodes = nodes.join(pools, "node", "left_anti")
+    return lookup_join(members.union(pooled), other_nodes.union(figures), ["node"], "inner")
+
+
 def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
     """Deal the members of nodes into tiles of about ``leaf_size`` to twice as many.
 
@@ -198,19 +228,21 @@ def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
     return members.select(F.explode(tiles).alias("tile"), is_leaf, *carried)
 
 
-def _links(tiles: DataFrame, texts: DataFrame, forest: Forest, similarity: Similarity) -> DataFrame:
-    """Confirmed links between components: few, but enough to connect all that the tiles do."""
+def _requests(tiles: DataFrame, forest: Forest, similarity: Similarity) -> DataFrame:
+    """Which texts have to meet, because their sketches say that they might be linked."""
     screen = partial(_screen, min_agreement=forest.min_agreement, threshold=similarity.threshold)
-    requests = materialize(map_groups(tiles, "tile", screen, _REQUESTS).distinct())
-    count = requests.count()
-    links = empty_frame(tiles.sparkSession, from_arrow_schema(_LINKS))
-    if count:
-        asking = F.broadcast(requests) if count <= BROADCAST_REQUESTS else requests
-        meetings = texts.join(asking, list(DOCUMENT_KEY)).select("meeting", "component", "text")
-        confirm = partial(_confirm, similarity=similarity)
-        links = materialize(map_groups(meetings, "meeting", confirm, _LINKS))
-    release(requests)
-    return links
+    return map_groups(tiles, "tile", screen, _REQUESTS).distinct()
+
+
+def _with_links(labels: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The labels, with the components merged between which the meetings confirm a link."""
+    texts = meetings.select("meeting", "component", "text")
+    confirm = partial(_confirm, similarity=similarity)
+    links = materialize(map_groups(texts, "meeting", confirm, _LINKS))
+    if not links.isEmpty():
+        labels = connected_components(labels.union(links)).toDF(*_LINKS.names)
+    release(links)
+    return labels
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:

@@ -2,10 +2,13 @@
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
 SIGNATURE_SIZE = 128
+# Trees are deep enough to part a whole corpus whose nodes shrink by this factor at each level.
+_SHRINKAGE = 3
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,11 @@ class Forest:
     forks: float
     min_agreement: int
 
+    @property
+    def stops(self) -> list[int]:
+        """The levels at which nodes are looked at. Few are left further down, so strides grow."""
+        return sorted({min(level, self.depth) for level in accumulate(range(1, self.depth + 1))})
+
 
 def plan_forest(sets: int, threshold: float, recall: float, leaf_size: int) -> Forest:
     """The smallest forest that finds a pair exactly at the threshold with chance ``recall``.
@@ -33,7 +41,7 @@ def plan_forest(sets: int, threshold: float, recall: float, leaf_size: int) -> F
     level, and over every number of positions in which its signatures may happen to agree. Pairs
     that are more similar, or that reach a small node sooner, are found more surely.
     """
-    depth = max(2, math.ceil(math.log2(max(sets, 1) / leaf_size)))
+    depth = max(2, math.ceil(math.log(max(sets, 1) / leaf_size, _SHRINKAGE)))
     forks = 1 / threshold
     agreements = np.arange(SIGNATURE_SIZE + 1)
     ways = np.array([math.comb(SIGNATURE_SIZE, count) for count in agreements], float)
