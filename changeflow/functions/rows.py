@@ -1,6 +1,6 @@
 """Expressions over several columns of a row, and the small frames that results start from."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -49,6 +49,11 @@ def fields_of(struct: Column | str, names: Iterable[str], prefix: str = "") -> l
     return [struct[name].alias(prefix + name) for name in names]
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, in which the value is computed once however often it is named."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum in which null counts as zero."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -15,6 +16,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_ZONE_AFTER_SECONDS = r":[0-9]++:[0-9.]++\s*+\S"
 
 
 def utc(text: str) -> datetime:
@@ -50,10 +52,21 @@ def epoch_millis_to_timestamp(millis: Column) -> Column:
 
 def wall_clock_micros(time: Column) -> Column:
     """Epoch microseconds of a wall-clock time that is read as UTC."""
-    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")
     return (seconds * 1_000_000).cast("bigint")
 
 
+def to_instant(time: Column, data_type: T.DataType) -> Column:
+    """A time of any type as an instant. Without a zone it is UTC, and unreadable text is null."""
+    if not isinstance(data_type, (T.StringType, T.DateType, T.TimestampNTZType)):
+        return time.try_cast("timestamp")
+    as_utc = F.timestamp_micros(wall_clock_micros(time.try_cast("timestamp_ntz")))
+    if isinstance(data_type, T.StringType):
+        names_zone = as_utc.isNotNull() & time.rlike(_ZONE_AFTER_SECONDS)
+        return F.when(names_zone, time.try_cast("timestamp")).otherwise(as_utc)
+    return as_utc
+
+
 def period_number(time: Column | str, length: timedelta) -> Column:
     """The number of whole periods of ``length`` between the epoch and an instant."""
     return floor_div(F.unix_micros(time), length // MICROSECOND)

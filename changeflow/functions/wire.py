@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.rows import any_of
+from changeflow.functions.rows import any_of, computed_once
 from changeflow.functions.times import epoch_millis_to_timestamp, floor_div, wall_clock_micros
 
 # The fields that follow a row's own columns in every record.
@@ -24,6 +24,14 @@ CHANGE_FIELDS = (
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _ANY_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
+# The grammar of JSON's numbers and of what stands between the quotes of its strings.
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+# Spark's parser refuses a whole value if one number or name in it is much longer than this.
+LONGEST_NUMBER = 999
+LONGEST_NAME = 24_000
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -59,20 +67,38 @@ def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
 
 
+def _quote_numbers(text: Column, longer_than: int = 0) -> Column:
+    """JSON text with its numbers as strings. Strings are matched too, only to be passed over."""
+    number = rf"(?<=[:,\[\s])(?=[-+.eE0-9]{{{longer_than + 1}}})({JSON_NUMBER})(?=\s*+[,\]}}])"
+    return F.regexp_replace(text, f'"({_STRING_BODY})"|{number}', '"$1$2"')
+
+
+def within_parser_limits(text: Column) -> Column:
+    """JSON text with overlong numbers quoted and overlong names cut. Damaged text stays damaged."""
+    long_name = rf'"({_STRING_CHARACTER}{{{LONGEST_NAME}}}+){_STRING_CHARACTER}++"(?=\s*+:)'
+    names_cut = F.regexp_replace(text, f'{long_name}|"({_STRING_BODY})"', '"$1$2"')
+    is_short = F.octet_length(text) <= LONGEST_NUMBER
+    return F.when(is_short, text).otherwise(_quote_numbers(names_cut, LONGEST_NUMBER))
+
+
 def _parse_whole(text: Column, data_type: T.DataType) -> Column:
     """An array of one element: the parsed value, or null unless the text is exactly one such.
 
     ``from_json`` alone stops at the end of the first value and keeps what it read of a damaged
-    one. Framing the text in a list makes it read to the end and report any damage.
+    one. Framing the text in a list makes it read to the end and report any damage. A text could
+    close that list itself, but no such text also survives being framed in an object.
     """
-    frame = T.StructType().add("items", T.ArrayType(data_type)).add("unreadable", T.StringType())
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    verdict = T.StructType().add("unreadable", T.StringType())
+    frame = T.StructType([T.StructField("items", T.ArrayType(data_type)), *verdict])
+    in_list = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    in_object = F.concat(F.lit('{"item":'), text, F.lit("}"))
+    breakout = F.when(text.contains("]"), F.from_json(in_object, verdict, _STRICT_JSON))
 
     def whole_value(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["unreadable"].isNull() & (F.size(items) == 2), items[0])
+        items, damage = parsed["items"], F.coalesce(parsed["unreadable"], breakout["unreadable"])
+        return F.when(damage.isNull() & (F.size(items) == 2), items[0])
 
-    return F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), whole_value)
+    return F.transform(F.array(F.from_json(in_list, frame, _STRICT_JSON)), whole_value)
 
 
 def parse_json(text: Column, data_type: T.DataType) -> Column:
@@ -81,7 +107,45 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
     The result comes from a one-row generator and must be selected on its own. That stops Spark
     from copying the parse into later filters, so every record is parsed once.
     """
-    return F.explode(_parse_whole(text, data_type))
+    return F.explode(_parse_whole(within_parser_limits(text), data_type))
+
+
+def parse_members(text: Column) -> Column:
+    """The top-level fields of a JSON object, whatever they are; null for any other text.
+
+    Each has its ``name``, its ``json_type`` and its ``text``: a string's content, a number as it
+    is spelled, or the JSON of an array or object. Both are null for null. Of fields that repeat a
+    name, the last counts. Like ``parse_json``, this is a generator.
+    """
+
+    def entries(source: Column) -> Column:
+        texts = T.MapType(T.StringType(), T.StringType())
+        readable = within_parser_limits(source)
+        return computed_once(readable, lambda known: F.map_entries(_parse_whole(known, texts)[0]))
+
+    def member(plain: Column, marked: Column) -> Column:
+        first = F.left(marked["value"], F.lit(1))
+        json_type = (
+            F.when(first == "'", "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .when(first.isNotNull(), "number")
+        )
+        spelled = F.when(json_type == "number", marked["value"]).otherwise(plain["value"])
+        parts = {"name": plain["key"], "json_type": json_type, "text": spelled}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+    # Read as text, a string looks like any other value, and a number loses digits.
+    marked = _quote_numbers(F.regexp_replace(text, f'"({_STRING_BODY})"', '"\'$1"'))
+    found = F.zip_with(entries(text), entries(marked), member)
+    return F.explode(F.transform(F.array(found), _last_of_each_name))
+
+
+def _last_of_each_name(members: Column) -> Column:
+    names, backwards = F.array_distinct(members["name"]), F.reverse(members)
+    last = F.transform(names, lambda name: backwards[F.array_position(backwards["name"], name) - 1])
+    return F.when(F.size(names) < F.size(members), last).otherwise(members)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -92,7 +156,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     Like ``parse_json``, this is a generator.
     """
     typed = _parse_whole(F.when(~_quotes_numbers(text, schema), text), wire_schema(schema))
-    texts = _parse_whole(text, text_schema(schema))[0]
+    texts = _parse_whole(within_parser_limits(text), text_schema(schema))[0]
 
     def with_fallback(row: Column) -> Column:
         return F.struct(row.alias("typed"), F.when(row.isNull(), texts).alias("texts"))
@@ -116,12 +180,16 @@ def text_to_wire(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(spelling), text).try_cast(target)
 
 
+def _if_finite(number: Column) -> Column:
+    return F.when(F.abs(number) <= sys.float_info.max, number)
+
+
 def from_wire(value: Column, data_type: T.DataType) -> Column:
     """A value of the ``wire_type`` as ``data_type``, or null if it is no value of that type."""
     if isinstance(data_type, T.TimestampType):
         return epoch_millis_to_timestamp(value)
     if isinstance(data_type, T.FractionalType):
-        return F.when(F.abs(value) <= sys.float_info.max, value).try_cast(data_type)
+        return _if_finite(value).try_cast(data_type)
     if isinstance(data_type, T.BooleanType):
         return F.when(value.isin("true", "false"), value == "true")
     if isinstance(data_type, T.DateType):
@@ -135,6 +203,8 @@ def to_wire(value: Column, data_type: T.DataType) -> Column:
     """A value of ``data_type``, ready to be written as JSON."""
     if isinstance(data_type, T.DecimalType):
         return value.cast("double")
+    if isinstance(data_type, T.FractionalType):
+        return _if_finite(value)
     if isinstance(data_type, T.TimestampNTZType):
         return floor_div(wall_clock_micros(value), 1000)
     if isinstance(data_type, T.TimestampType):

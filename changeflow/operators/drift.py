@@ -7,25 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.rows import any_of, filled
-from changeflow.functions.wire import parse_json
+from changeflow.functions.wire import parse_json, parse_members, within_parser_limits
 from changeflow.operators.decode import record_text
 
 
 def field_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per top-level field of each JSON object: ``field_name``, ``value`` and ``kind``.
-
-    The kind is Spark's name for the value's type as written: ``BIGINT``, ``DECIMAL(p,s)``,
-    ``DOUBLE``, ``STRING``, ``BOOLEAN``, ``ARRAY``, ``OBJECT``, or ``VOID`` for null.
-
-    JSON leaves open what a name means that an object repeats. At the top level each occurrence
-    gives a row here; deeper down it makes Spark refuse the value, and the record gives none.
-    """
-    members = parse_json(record_text(), T.MapType(T.StringType(), T.VariantType()))
-    return (
-        records.withColumn("members", members)
-        .select(*keep, F.explode("members").alias("field_name", "value"))
-        .withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
-    )
+    """One row per record and top-level field: ``field_name``, ``json_type`` and ``text``."""
+    parsed = records.withColumn("members", parse_members(record_text()))
+    return parsed.select(*keep, F.inline("members").alias("field_name", "json_type", "text"))
 
 
 def _as_sightings(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -58,7 +47,8 @@ def schema_history(records: DataFrame, declared: Mapping[str, Sequence[str]]) ->
         .withColumn("object", parse_json(F.col("text"), T.StructType()))
         .where(filled("object"))
     )
-    layouts = _as_sightings(objects, "topic", F.json_object_keys("text").alias("names"))
+    names = F.coalesce(*map(F.json_object_keys, ("text", within_parser_limits(F.col("text")))))
+    layouts = _as_sightings(objects, "topic", names.alias("names"))
     fields = layouts.withColumn("field_name", F.explode(F.array_distinct("names")))
     is_declared = any_of(
         (F.col("topic") == topic) & F.col("field_name").isin(*columns)
@@ -69,20 +59,11 @@ def schema_history(records: DataFrame, declared: Mapping[str, Sequence[str]]) ->
 
 def field_type_drift(records: DataFrame) -> DataFrame:
     """The fields that arrive with more than one JSON type, with the sightings of each type."""
-    values = field_values(records, keep=["topic", "record_ts"])
-    kinds = _as_sightings(values, "topic", "field_name", "kind")
-    is_number = ~F.col("kind").isin("STRING", "BOOLEAN", "ARRAY", "OBJECT", "VOID")
-    json_type = F.when(is_number, "number").otherwise(F.lower("kind")).alias("json_type")
-    types = _merge_sightings(kinds, "topic", "field_name", json_type)
-
-    # Nulls are dropped last: Spark would move an earlier filter down and work out each kind twice.
-    is_null = F.col("json_type") == "void"
+    values = field_values(records, keep=["topic", "record_ts"]).where(filled("json_type"))
+    types = _as_sightings(values, "topic", "field_name", "json_type")
     field = Window.partitionBy("topic", "field_name")
-    by_frequency = field.orderBy(is_null, F.desc("record_count"), "json_type")
+    by_frequency = field.orderBy(F.desc("record_count"), "json_type")
     ranked = types.withColumns(
-        {
-            "is_usual": F.row_number().over(by_frequency) == 1,
-            "type_count": F.count_if(~is_null).over(field),
-        }
+        {"is_usual": F.row_number().over(by_frequency) == 1, "type_count": F.count("*").over(field)}
     )
-    return ranked.where(~is_null & (F.col("type_count") > 1)).drop("type_count")
+    return ranked.where(F.col("type_count") > 1).drop("type_count")

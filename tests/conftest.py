@@ -1,12 +1,10 @@
 """The session and the sample tables that all tests share."""
 
-import os
-
 import pytest
 
 from changeflow.plans.dataset import Dataset
-from changeflow.session import build_session
-from tests.helpers import settings
+from changeflow.session import build_session, settings
+from tests.helpers import sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +25,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

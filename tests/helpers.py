@@ -2,12 +2,14 @@
 
 import io
 import json
+import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -68,16 +70,35 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def sample_dir(name):
+    """The folder of one set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def stage_totals(spark):
+    """Counts the rows that all stages within the block have ``scanned`` and ``shuffled``."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+
+    def newest_job():
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else jobs.head().jobId()
+
+    before = newest_job()
+    yield totals
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(before + 1, newest_job() + 1))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(scanned=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def forget_batch(folder, batch_id):
+    """Leave a stream's log as if the job had died just before writing that batch's entry."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        (folder / name).unlink()
 
 
 def fail_commit_once(monkeypatch, table_name):

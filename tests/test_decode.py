@@ -59,8 +59,28 @@ def test_anything_but_one_complete_object_gives_a_row_of_nulls(spark):
     values = [None, "", "17", "null", "text", f"[{whole}]", json.dumps(whole), whole[:-1]]
     values += [f"{whole} x", whole * 2, f"{whole},{whole}", f"{whole}}}", "{'order_id':1}"]
     values += ['{"order_id":1,"price":NaN}', b'{"order_id":1,"status":"\xff"}']
+    values += [whole + ",null]}", whole + ',null],"x":[0', whole + ',null],"items":[' + whole]
     rows = decode.decode_records(records(spark, values), ORDERS.lake_schema)
     assert tuples(rows) == [(None,) * 10] * len(values)
+    checked = decode.validate_records(records(spark, values), ORDERS, keep=[])
+    assert set(tuples(checked, "reason")) == {("not_json_object",)}
+
+
+def test_an_overlong_number_or_name_harms_no_other_field(spark):
+    digits, name = "3" * 1200, 'n\\"\\u00e9' * 20_000
+    expected = {
+        f'"quantity":{digits}': (1, None, None, "bad_field"),
+        f'"price": 0.{digits} ': (1, 1 / 3, None, None),
+        f'"{name}":[{digits}],"status":":{digits},"': (1, None, f":{digits},", None),
+        f'"quantity":0{digits}': (None, None, None, "not_json_object"),
+        f"{digits}:1": (None, None, None, "not_json_object"),
+        f'"{name}\\x":1': (None, None, None, "not_json_object"),
+    }
+    values = [f'{{"order_id":1,{member}}}' for member in expected]
+    checked = decode.validate_records(records(spark, values), ORDERS, keep=[])
+    assert tuples(checked, "order_id", "price", "status", "reason") == list(expected.values())
+    history = drift.schema_history(records(spark, values), {}).where("field_name = 'order_id'")
+    assert tuples(history, "record_count") == [(3,)]
 
 
 def test_damaged_values_are_judged_like_a_strict_parser(spark):
@@ -162,3 +182,10 @@ def test_type_drift_tells_quoted_numbers_from_numbers(spark):
             ("a", "object", 1, False),
         ],
     )
+
+
+def test_type_drift_counts_each_record_once_whatever_it_repeats(spark):
+    values = ['{"a":"x","m":{"k":1,"k":2}}', '{"a":1,"a":2}', '{"a":' + "7" * 1200 + "}"]
+    values += ['{"a":[],"b":1,"a":false}', '{"a":"true"}', '{"a":"{}"}']
+    found = drift.field_type_drift(records(spark, values)).select("json_type", "record_count")
+    assert_rows(found, [("string", 3), ("number", 2), ("boolean", 1)])

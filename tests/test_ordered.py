@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import ordered
 from changeflow.operators.skew import lookup_join
-from tests.helpers import assert_rows, frame, plan_of, settings, tuples
+from changeflow.session import settings
+from tests.helpers import assert_rows, frame, plan_of, tuples
 
 SCHEMA = "key int, seq bigint, value int"
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
