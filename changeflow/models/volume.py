@@ -11,21 +11,24 @@ from changeflow.sources.scratch import materialize
 _WEEK_HOURS = 168
 # An hour's own past counts as much as the smoothed pattern once it holds this many records.
 _PRIOR_RECORDS = 200
+# Damps a trend that rests on little history; it has the unit of weighted squared weeks.
+_TREND_PRIOR = 0.25
 
 
-def forecast_volume(records: DataFrame, start: datetime, weeks: int = 4) -> DataFrame:
+def forecast_volume(records: DataFrame, start: datetime, fading: float = 0.85) -> DataFrame:
     """For the 168 hours from ``start``, each topic's ``forecast_records`` and ``actual_records``.
 
-    The forecast is a weekly level times each hour's share of the week, learnt from up to ``weeks``
-    whole weeks before ``start``. The level continues their trend. The share of a busy hour is its
-    median over those weeks, which ignores a single outage or burst. A quiet hour's few records
-    say little, so it leans on the share of its weekday times that of its time of day.
+    The forecast is a weekly level times each hour's share of the week. It is learnt from every
+    record before ``start``, each week weighing ``fading`` times as much as the next. The level
+    continues the weeks' trend. The share of a busy hour is its median over the weeks, which
+    ignores a single outage or burst. A quiet hour's few records say little, so it leans on the
+    share of its weekday times that of its time of day.
     """
     first_hour = epoch_ms(start) // (HOUR // MILLISECOND)
     hour = (period_number("record_ts", HOUR) - first_hour).alias("hour")
     counts = materialize(records.groupBy("topic", hour).agg(F.count("*").alias("records")))
 
-    forecast = _forecast(_history(counts, weeks))
+    forecast = _forecast(_history(counts, fading))
     return forecast.join(counts, ["topic", "hour"], "left").select(
         "topic",
         period_start(F.col("hour") + first_hour, HOUR).alias("hour_start"),
@@ -34,18 +37,18 @@ def forecast_volume(records: DataFrame, start: datetime, weeks: int = 4) -> Data
     )
 
 
-def _history(counts: DataFrame, weeks: int) -> DataFrame:
-    """Each topic's records for every ``hour`` of each past ``week``, idle hours included."""
-    covered = F.floor((F.lit(24) - F.min("hour")) / _WEEK_HOURS)
-    whole_weeks = F.greatest(F.least(covered, F.lit(weeks)), F.lit(1))
-    topics = counts.where(F.col("hour") < 0).groupBy("topic").agg(whole_weeks.alias("weeks"))
-    past = F.explode(F.sequence(-F.col("weeks") * _WEEK_HOURS, F.lit(-1))).alias("hour")
+def _history(counts: DataFrame, fading: float) -> DataFrame:
+    """Each topic's records for every ``hour`` since its first, and for one ``week`` at least."""
+    first = F.least(F.min("hour"), F.lit(-_WEEK_HOURS)).alias("first")
+    topics = counts.where(F.col("hour") < 0).groupBy("topic").agg(first)
+    week = F.floor(F.col("hour") / _WEEK_HOURS)
     return (
-        topics.select("topic", past)
+        topics.select("topic", F.explode(F.sequence("first", F.lit(-1))).alias("hour"))
         .join(counts, ["topic", "hour"], "left")
         .select(
             "topic",
-            F.floor(F.col("hour") / _WEEK_HOURS).alias("week"),
+            week.alias("week"),
+            F.pow(fading, -1 - week).alias("weight"),
             F.pmod("hour", F.lit(_WEEK_HOURS)).alias("hour"),
             F.coalesce("records", F.lit(0)).alias("records"),
         )
@@ -53,31 +56,37 @@ def _history(counts: DataFrame, weeks: int) -> DataFrame:
 
 
 def _forecast(history: DataFrame) -> DataFrame:
-    """Every window here spans at most one topic's few hundred hours."""
-    week, hour = F.col("week"), F.col("hour")
+    """Every window here spans at most one topic's hours, fewer than 9,000 for each year."""
+    week, hour, weight, records = map(F.col, ("week", "hour", "weight", "records"))
 
-    def total(*within: Column) -> Column:
-        return F.sum("records").over(Window.partitionBy("topic", *within))
+    def total(value: Column | str, *within: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("topic", *within))
 
-    def share(part: Column, whole: Column) -> Column:
-        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    def share_within(part: Column) -> Column:
+        return _ratio(total("usual", part), total("usual"))
 
-    hours = history.select(
-        "topic",
-        week,
-        hour,
-        total().alias("all_records"),
-        total(week).alias("week_records"),
-        share(F.col("records"), total(week)).alias("own_share"),
-        (share(total(F.floor(hour / 24)), total()) * share(total(hour % 24), total())).alias(
-            "smooth_share"
-        ),
+    # The oldest week may be partial. Its level is scaled up, and its say in the trend down.
+    hours = (
+        history.withColumn("usual", weight * records / total(weight, hour))
+        .withColumn("smooth_share", share_within(F.floor(hour / 24)) * share_within(hour % 24))
+        .withColumn("week_level", _ratio(total(records, week), total("smooth_share", week)))
+        .withColumn("say", weight * F.col("smooth_share"))
+        .withColumn("mean_week", _ratio(total(F.col("say") * week), total("say")))
     )
+    say, week_level, offset = F.col("say"), F.col("week_level"), week - F.col("mean_week")
+    slope = total(say * offset * week_level) / (total(say * offset * offset) + _TREND_PRIOR)
     # The coming week is week 0, where the trend line meets its axis.
-    level = F.coalesce(F.regr_intercept("week_records", week), F.avg("week_records"))
+    level = _ratio(total(say * week_level), total(say)) - slope * F.col("mean_week")
+
     smooth_share = F.max("smooth_share")
-    evidence = smooth_share * F.max("all_records")
+    evidence = smooth_share * F.sum(weight * week_level)
     trust = evidence / (evidence + _PRIOR_RECORDS)
-    blended = trust * F.median("own_share") + (1 - trust) * smooth_share
-    forecast = F.round(F.greatest(level, F.lit(0.0)) * blended, 3)
-    return hours.groupBy("topic", "hour").agg(forecast.alias("forecast_records"))
+    own_share = F.percentile(_ratio(records, week_level), 0.5, F.ceil(1e6 * weight))
+    blended = trust * own_share + (1 - trust) * smooth_share
+    forecast = F.round(F.greatest(F.max("level"), F.lit(0.0)) * blended, 3)
+    by_hour = hours.withColumn("level", level).groupBy("topic", "hour")
+    return by_hour.agg(forecast.alias("forecast_records"))
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

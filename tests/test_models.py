@@ -14,7 +14,7 @@ from changeflow.models.segments import buyer_segments
 from changeflow.models.volume import forecast_volume
 from changeflow.plans.analytics import queries
 from changeflow.shop import ORDERS
-from tests.helpers import assert_rows, frame, order, tuples, without_zones
+from tests.helpers import START, assert_rows, at, frame, order, tuples, without_zones
 
 IS_PAST = "created_at < TIMESTAMP_NTZ '2025-05-15'"
 
@@ -138,3 +138,14 @@ def test_the_forecast_beats_last_week_and_never_sees_the_future(spark, data):
     past = records.where(F.col("record_ts") < instant(start))
     blind = forecast_volume(past, start)
     assert_rows(blind.drop("actual_records"), tuples(result.drop("actual_records")))
+
+
+def test_every_past_record_has_a_say_in_the_forecast(spark):
+    def weekly_total(*hours_ago):
+        times = [("orders", at(hours=-hour)) for hour in hours_ago]
+        forecast = forecast_volume(frame(spark, "topic string, record_ts timestamp", times), START)
+        return forecast.agg(F.sum("forecast_records")).first()[0]
+
+    steady = range(1, 1100)
+    assert weekly_total(*steady) == pytest.approx(168)
+    assert weekly_total(*steady, *[1099] * 100) < 160
