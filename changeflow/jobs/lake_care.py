@@ -76,12 +76,19 @@ def purge_deleted(
 ) -> DataFrame:
     """Remove from each target all rows of the keys whose newest record is a delete.
 
-    Only the files that hold such a row are written again, as a new version of the target.
-
     Returns:
         Each deleted key with ``deleted_ms`` and, per target, ``<name>_rows_removed``.
     """
-    report = materialize(deleted_keys(records, table))
+    return purge_keys(materialize(deleted_keys(records, table)), targets, table)
+
+
+def purge_keys(
+    report: DataFrame, targets: Mapping[str, VersionedTable], table: TableSpec = ORDERS
+) -> DataFrame:
+    """Remove the keys of a report from each target, and add ``<name>_rows_removed`` to it.
+
+    Only the files that hold such a row are written again, as a new version of the target.
+    """
     keys = report.select(table.key)
 
     def doomed(rows: DataFrame) -> DataFrame:

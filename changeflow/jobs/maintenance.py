@@ -3,22 +3,26 @@
 Each commits a new version of the fact table and leaves the old one intact.
 """
 
+import posixpath
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.rows import differs
+from changeflow.functions.rows import filled
 from changeflow.functions.times import instant
 from changeflow.jobs.load import append_if_any
+from changeflow.jobs.merge import replace_keys
 from changeflow.operators.lake_rows import latest_orders, latest_orders_among
 from changeflow.operators.reports import wide_facts
 from changeflow.operators.skew import lookup_join
-from changeflow.operators.star import incremental_filter, repair_keys, to_facts
+from changeflow.operators.star import REPAIRABLE, incremental_filter, key_repairs, to_facts
+from changeflow.sources import files
 from changeflow.sources.scratch import materialize
-from changeflow.sources.versioned import VersionedTable
 from changeflow.sources.warehouse import ParquetWarehouse, Warehouse
 
+_EXPORT_MARK = "_WAREHOUSE_EXPORT"
 # Unlike Spark's default, this format keeps microseconds.
 _EXPORT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -38,12 +42,11 @@ def upsert_facts(lake: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
     merged = materialize(to_facts(latest_orders(recent), warehouse.dimensions(), one_key=True))
     orders = merged.select("order_id")
     table = warehouse.table()
-    known = table.read().select("order_id", F.lit("updated").alias("merge_action")).distinct()
-    table.rewrite(
-        affected=lambda facts: lookup_join(facts, orders, ["order_id"], "left_semi"),
-        change=lambda facts: lookup_join(facts, orders, ["order_id"], "left_anti").union(merged),
-    )
-    return orders.join(known, "order_id", "left").fillna("inserted", ["merge_action"])
+    loaded = lookup_join(table.read().select("order_id"), orders, ["order_id"], "left_semi")
+    known = loaded.distinct().withColumn("merge_action", F.lit("updated"))
+    actions = orders.join(known, "order_id", "left").fillna("inserted", ["merge_action"])
+    replace_keys(table, merged, "order_id")
+    return materialize(actions)
 
 
 def backfill_late_orders(lake: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -89,31 +92,49 @@ def reload_range(
 def repair_fact_keys(lake: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
     """Look up null and dangling date and payment keys again.
 
+    Only the files that hold a row which changes are written again.
+
     Returns:
         For each row that changed, its order and time and both keys before and after.
     """
     table = warehouse.table()
-    repaired = table.replace(repair_keys(table.read(), lake, warehouse.dimensions()))
-    changed = repaired.where(
-        differs(F.col("old_time_key"), F.col("time_key"))
-        | differs(F.col("old_payment_method_key"), F.col("payment_method_key"))
-    )
-    return changed.selectExpr(
-        "order_id",
-        "created_at",
-        "old_time_key",
-        "time_key AS new_time_key",
-        "old_payment_method_key",
-        "payment_method_key AS new_payment_method_key",
-    )
+    report = materialize(key_repairs(table.read(), lake, warehouse.dimensions()))
+    keys = [dimension.fact_key for dimension in REPAIRABLE]
+    identity = ["order_id", "created_at", *keys]
+    fix = F.struct(*[F.col(f"new_{key}").alias(key) for key in keys]).alias("fix")
+    as_stored = report.withColumnsRenamed({f"old_{key}": key for key in keys})
+    fixes = as_stored.select(*identity, fix).distinct()
+
+    def with_fix(facts: DataFrame, how: str) -> DataFrame:
+        return lookup_join(facts, fixes, identity, how, null_matches_null=True)
+
+    def fixed(facts: DataFrame) -> DataFrame:
+        new = {key: F.when(filled("fix"), F.col("fix")[key]).otherwise(F.col(key)) for key in keys}
+        return with_fix(facts, "left").withColumns(new).drop("fix")
+
+    if not report.isEmpty():
+        table.rewrite(lambda facts: with_fix(facts, "left_semi"), fixed)
+    return report
 
 
 def export_warehouse(warehouse: Warehouse, path: str) -> DataFrame:
     """Export the star schema as one wide table of JSON lines, in a folder per ``order_month``.
 
-    Each export becomes the current version at ``path`` only when it is complete, so a consumer
-    never sees half of one. Returns the export, read back.
+    An export takes its place at ``path`` only when it is complete, so a consumer never sees half
+    of one. The export that it replaces is kept beside it, as ``_<name>.replaced-<id>``. A folder
+    that holds anything but an export is refused. Returns the export, read back.
     """
     wide = wide_facts(warehouse.facts(), warehouse.dimensions())
-    export = VersionedTable(wide.sparkSession, path)
-    return export.replace(wide, ["order_month"], "json", **_EXPORT_OPTIONS)
+    spark, path = wide.sparkSession, path.rstrip("/")
+    is_taken = files.is_file(spark, path) or files.last_match(spark, f"{path}/*")
+    if is_taken and not files.exists(spark, f"{path}/{_EXPORT_MARK}"):
+        raise FileExistsError(f"{path} holds something other than an export")
+    parent, name = posixpath.split(path)
+    beside, number = posixpath.join(parent, f"_{name}"), uuid.uuid4().hex
+    draft = f"{beside}.draft-{number}"
+    wide.write.options(**_EXPORT_OPTIONS).partitionBy("order_month").json(draft)
+    files.create_text(spark, f"{draft}/{_EXPORT_MARK}", "")
+    if files.exists(spark, path):
+        files.move(spark, path, f"{beside}.replaced-{number}")
+    files.move(spark, draft, path)
+    return spark.read.schema(wide.schema).json(path).select(*wide.columns)

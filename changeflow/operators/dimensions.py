@@ -24,9 +24,10 @@ def build_dim_date(lake: DataFrame) -> DataFrame:
 
 
 def new_dates(dim_date: DataFrame, lake: DataFrame) -> DataFrame:
-    """The days that a date dimension lacks to cover the lake without gaps."""
+    """The days that a date dimension lacks to cover the lake, unless another day has their key."""
     missing = build_dim_date(lake).join(dim_date, "full_date", "left_anti")
-    return missing.select("date_key", "full_date")
+    taken = dim_date.where(filled("full_date"))
+    return missing.join(taken, "date_key", "left_anti").select("date_key", "full_date")
 
 
 def build_dim_status(spark: SparkSession, statuses: Sequence[str] = STATUSES) -> DataFrame:

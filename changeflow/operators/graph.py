@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.skew import lookup_join
-from changeflow.sources.scratch import materialize
+from changeflow.sources.scratch import materialize, release
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -53,7 +53,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while not _are_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
+        previous, halfway = stars, materialize(_large_star(stars))
+        stars = materialize(_small_star(halfway))
+        release(previous, halfway)
     return stars.withColumnRenamed("neighbour", "component")
 
 

@@ -45,6 +45,7 @@ def version_history(
         _timelines(rows, events, table)
         .scan(previous=latest_before(F.struct(state)))
         .where(differs(state, F.col("previous.state")))
+        .materialized(table.key, "log_seq", "ts_ms", "state")
         .scan(earlier=sum_before(state.isNotNull().cast("int")), valid_to=in_next_row(valid_from))
     )
     return changes.rows.where(state.isNotNull()).select(

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from changeflow.functions.rows import all_of, filled, listed_names, numbered_names, sum_or_zero
 from changeflow.operators.ordered import greatest_per_key
 from changeflow.operators.rules import broken_rules
-from changeflow.operators.skew import fits_broadcast
+from changeflow.operators.skew import fits_broadcast, lookup_join
 from changeflow.shop import ORDERS
 from changeflow.sources.scratch import materialize
 
@@ -37,7 +37,14 @@ def latest_orders_among(lake: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def missing_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """The distinct candidates that equal no existing row, where null equals null."""
+    """The distinct candidates that equal no existing row, where null equals null.
+
+    Few candidates thin out the existing rows where these are read, so that they are not shuffled.
+    """
+    if fits_broadcast(candidates):
+        existing = lookup_join(
+            existing, candidates, candidates.columns, "left_semi", null_matches_null=True
+        )
     new, old = candidates.distinct().alias("new"), existing.distinct().alias("old")
     same_row = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in new.columns)
     return new.join(old, same_row, "left_anti")

@@ -125,6 +125,10 @@ class OrderedGroups:
         """The same groups with fewer rows."""
         return self._with_rows(self._sliced.where(condition))
 
+    def materialized(self, *columns: str) -> OrderedGroups:
+        """The same groups with these columns, stored so that a next scan repeats no other."""
+        return self._with_rows(materialize(self._sliced.select(*columns, _SLICE)))
+
     def scan(self, **running: Running) -> OrderedGroups:
         """The same groups with a column for each running value."""
         window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.times import HOUR, derive_date, period_number, period_start
+from changeflow.functions.rows import all_of, any_of, differs
+from changeflow.functions.times import HOUR, derive_date, period_number, period_start, to_instant
 from changeflow.operators.lake_rows import latest_orders_among
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import (
@@ -18,6 +19,8 @@ from changeflow.shop import (
 )
 from changeflow.sources.scratch import materialize
 
+REPAIRABLE = (DIM_DATE, DIM_PAYMENT)
+
 
 def lookup_value(dimension: Dimension) -> Column:
     """The value by which a lake row finds its member of a dimension."""
@@ -27,8 +30,9 @@ def lookup_value(dimension: Dimension) -> Column:
 
 
 def normalize_timestamp(lake: DataFrame) -> DataFrame:
-    """Make ``created_at`` an instant, for lakes in which another writer stored it as text."""
-    return lake.withColumn("created_at", F.col("created_at").try_cast("timestamp"))
+    """Make ``created_at`` an instant, where another writer stored text or wall-clock time."""
+    created_at = to_instant(F.col("created_at"), lake.schema["created_at"].dataType)
+    return lake.withColumn("created_at", created_at)
 
 
 def incremental_filter(lake: DataFrame, mark: int | None, column: str = "created_at") -> DataFrame:
@@ -126,26 +130,25 @@ def rows_by_hourly_run(landed: DataFrame, mark: int | None) -> DataFrame:
     return taken.select("run_at", *ORDERS.columns)
 
 
-def repair_keys(facts: DataFrame, lake: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Every fact row, with null and dangling date and payment keys looked up again.
+def key_repairs(facts: DataFrame, lake: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The fact rows that change when null and dangling date and payment keys are looked up again.
+
+    The payment method comes from the order's latest lake row. The facts are scanned once.
 
-    The payment method comes from the order's latest lake row. The former keys are added as
-    ``old_time_key`` and ``old_payment_method_key``.
+    Returns:
+        Each such row's ``order_id`` and ``created_at``, and both keys as ``old_`` and ``new_``.
     """
-    repairable = (DIM_DATE, DIM_PAYMENT)
-    former = {each.fact_key: f"old_{each.fact_key}" for each in repairable}
-    checked = with_members(facts, dimensions, *repairable).withColumnsRenamed(former)
-
-    # Only the rows with a broken payment key are shuffled to meet the lake.
-    is_sound = F.col(f"known_{DIM_PAYMENT.fact_key}")
-    broken = checked.where(~is_sound)
-    methods = latest_orders_among(lake, broken).select("order_id", "payment_method")
-    rows = lookup_join(broken, methods, ["order_id"]).unionByName(
-        checked.where(is_sound), allowMissingColumns=True
-    )
-    for dimension in repairable:
-        key = dimension.fact_key
-        kept_or_found = F.when(F.col(f"known_{key}"), F.col(former[key])).otherwise(F.col(key))
+    keys = [dimension.fact_key for dimension in REPAIRABLE]
+    checked = with_members(facts.select("order_id", "created_at", *keys), dimensions, *REPAIRABLE)
+    broken = materialize(checked.where(~all_of(F.col(f"known_{key}") for key in keys)))
+    unpaid = broken.where(~F.col(f"known_{DIM_PAYMENT.fact_key}"))
+    methods = latest_orders_among(lake, unpaid).select("order_id", "payment_method")
+    rows = lookup_join(broken, methods, ["order_id"])
+    for dimension, key in zip(REPAIRABLE, keys):
+        kept_or_found = F.when(F.col(f"known_{key}"), F.col(f"old_{key}")).otherwise(F.col(key))
+        rows = rows.withColumnRenamed(key, f"old_{key}")
         rows = lookup_key(rows, dimension, dimensions[dimension], one_key=True)
-        rows = rows.withColumn(key, kept_or_found)
-    return rows.select(*FACT_SCHEMA.names, *former.values())
+        rows = rows.withColumn(f"new_{key}", kept_or_found)
+    changes = any_of(differs(F.col(f"old_{key}"), F.col(f"new_{key}")) for key in keys)
+    before_and_after = [f"{age}_{key}" for key in keys for age in ("old", "new")]
+    return rows.where(changes).select("order_id", "created_at", *before_and_after)

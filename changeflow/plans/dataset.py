@@ -7,9 +7,17 @@ from pyspark.sql import types as T
 
 from changeflow.functions.times import utc
 from changeflow.operators.capture import envelope_schema
-from changeflow.shop import DIMENSIONS, FACT_TABLE, ORDERS, Dimensions
+from changeflow.shop import (
+    CUSTOMERS,
+    DIMENSIONS,
+    FACT_TABLE,
+    LINE_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    Dimensions,
+)
 from changeflow.sources import files
-from changeflow.sources.lake import file_stream, lake_scan
+from changeflow.sources.lake import file_stream, lake_scan, working_copy
 from changeflow.sources.scratch import work_path
 from changeflow.sources.topics import RECORD_SCHEMA, FolderTopics
 from changeflow.sources.versioned import VersionedTable
@@ -39,7 +47,11 @@ _SCHEMAS = {
     "base_orders": ORDERS.source_schema,
     "source_orders": ORDERS.source_schema,
     "change_envelopes": envelope_schema(ORDERS),
+    "product_envelopes": envelope_schema(PRODUCTS),
     "topic_records": RECORD_SCHEMA,
+    "migrated_records": RECORD_SCHEMA,
+    CUSTOMERS.name: CUSTOMERS.source_schema,
+    LINE_ITEMS.name: LINE_ITEMS.source_schema,
     "lake_orders": ORDERS.lake_schema,
     **WAREHOUSE_SCHEMAS,
 }
@@ -69,14 +81,15 @@ class Dataset:
         rows, tasks = self.read(table), self._tasks_wanted(table)
         return rows.repartition(tasks) if tasks else rows
 
-    def topics(self, for_decoding: bool = True) -> FolderTopics:
+    def topics(self, for_decoding: bool = True, table: str = "topic_records") -> FolderTopics:
         """The archived topics; ``for_decoding``, their records are spread over all cores."""
-        tasks = self._tasks_wanted("topic_records") if for_decoding else None
-        return FolderTopics(self.spark, self.path("topic_records"), min_partitions=tasks)
+        tasks = self._tasks_wanted(table) if for_decoding else None
+        return FolderTopics(self.spark, self.path(table), min_partitions=tasks)
 
     def working_copy(self, table: str) -> VersionedTable:
         """A table that starts with the given one's rows and can be changed without harm to it."""
-        return VersionedTable.working_copy(self.read(table), work_path(self.spark, table))
+        path = work_path(self.spark, table)
+        return working_copy(self.spark, self.path(table), path, _SCHEMAS[table])
 
     def warehouse(self, with_facts: bool = True) -> ParquetWarehouse:
         """A working copy of the star schema; without facts, its fact table starts empty."""

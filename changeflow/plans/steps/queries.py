@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import times, wire
 from changeflow.functions.rows import fields_of, filled
+from changeflow.jobs.load import nothing_to_load
 from changeflow.operators import capture, decode, rules, star
 from changeflow.plans.dataset import SOURCE_DUMP_AT, Dataset
 from changeflow.shop import (
@@ -197,7 +198,8 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the next incremental load has nothing to do, and so will write nothing."""
-    return incremental_filter(spark, data_dir).agg((F.count("*") == 0).alias("nothing_new"))
+    is_idle = nothing_to_load(incremental_filter(spark, data_dir))
+    return spark.range(1).select(F.lit(is_idle).alias("nothing_new"))
 
 
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:

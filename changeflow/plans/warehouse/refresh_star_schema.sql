@@ -1,5 +1,10 @@
-WITH dates AS (
-    FROM dim_date UNION ALL FROM (@lake_calendar) ANTI JOIN dim_date USING (full_date)
+WITH dated AS (
+    FROM dim_date WHERE full_date IS NOT NULL
+), dates AS (
+    FROM dated
+    UNION ALL
+    FROM (@lake_calendar)
+    WHERE full_date NOT IN (SELECT full_date FROM dated) AND date_key NOT IN (SELECT date_key FROM dated)
 ), methods AS (
     FROM dim_payment_method UNION ALL FROM (@unseen_methods)
 ), keyed AS (

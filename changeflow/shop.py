@@ -59,6 +59,54 @@ ORDER_NOTES = TableSpec(
     ),
 )
 
+PRODUCTS = TableSpec(
+    database=DATABASE,
+    name="products",
+    key="product_id",
+    fields=(
+        Field("product_id", T.LongType()),
+        Field("title", T.StringType()),
+        Field("category", T.StringType()),
+        Field("list_price", T.DecimalType(10, 2)),
+        Field("stock", T.IntegerType()),
+        Field("active", T.BooleanType()),
+        Field("launched_on", T.DateType()),
+        Field("updated_at", T.TimestampNTZType()),
+    ),
+)
+
+CUSTOMERS = TableSpec(
+    database=DATABASE,
+    name="customer",
+    key="c_custkey",
+    fields=(
+        Field("c_custkey", T.LongType()),
+        Field("c_name", T.StringType()),
+        Field("c_nationkey", T.IntegerType()),
+        Field("c_acctbal", T.DoubleType()),
+        Field("c_mktsegment", T.StringType()),
+    ),
+)
+
+LINE_ITEMS = TableSpec(
+    database=DATABASE,
+    name="lineitem",
+    key=("l_orderkey", "l_linenumber"),
+    fields=(
+        Field("l_orderkey", T.LongType()),
+        Field("l_partkey", T.LongType()),
+        Field("l_suppkey", T.LongType()),
+        Field("l_linenumber", T.IntegerType()),
+        Field("l_quantity", T.DoubleType()),
+        Field("l_extendedprice", T.DoubleType()),
+        Field("l_discount", T.DoubleType()),
+        Field("l_tax", T.DoubleType()),
+        Field("l_returnflag", T.StringType()),
+        Field("l_linestatus", T.StringType()),
+        Field("l_shipdate", T.TimestampNTZType()),
+    ),
+)
+
 TABLES = (ORDERS, PAYMENTS, ORDER_NOTES)
 ORDERS_TOPIC = ORDERS.topic(TOPIC_PREFIX)
 PAYMENTS_TOPIC = PAYMENTS.topic(TOPIC_PREFIX)

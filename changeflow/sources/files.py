@@ -105,6 +105,14 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         system.delete(draft, False)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    system, location = _locate(spark, source)
+    _, new_location = _locate(spark, target)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(f"{source} could not be moved to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, so that it means the same outside this session."""
     system, location = _locate(spark, path)

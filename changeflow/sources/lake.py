@@ -20,6 +20,26 @@ def lake_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def working_copy(
+    spark: SparkSession, source: str, path: str, schema: T.StructType | None = None
+) -> VersionedTable:
+    """Start a versioned table at ``path`` with the rows at ``source``, which it never changes.
+
+    The copy shares a plain file or folder, to which nothing may be added afterwards, and the
+    parts of a versioned table. A stream's output, or a folder with subfolders, is written anew.
+    """
+    table = VersionedTable(spark, path, schema or lake_scan(spark, source).schema)
+    if VersionedTable.is_at(spark, source):
+        table.start_from(VersionedTable(spark, source).locations())
+    elif files.last_match(spark, f"{source}/{{_spark_metadata,*=*}}"):
+        if table.version.number:
+            raise FileExistsError(f"there is a table at {path} already")
+        table.append(lake_scan(spark, source, schema))
+    else:
+        table.start_from([source])
+    return table
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import math
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from itertools import takewhile
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -33,6 +34,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MAX_PARTS = 24
 LARGE_PART_BYTES = 2**30
+# A change that touches more files than this writes the whole table anew, so that none is named.
+MAX_TOUCHED_FILES = 10_000
 _OWN_DATA = "data/"
 
 
@@ -48,8 +51,6 @@ class Version:
         number: Counts the commits; 0 is the empty table before the first.
         parts: The files and folders that hold the rows, oldest first.
         schema: The table's columns, in Spark's JSON form.
-        file_format: The format of the files.
-        partition_by: The columns that have subfolders. Such a table can only be replaced whole.
         partial_rows: Whether the rows are shares of a result, which readers must combine.
         batch_id: The last micro-batch that a stream has committed.
         batch_part: The folder to which that micro-batch was written.
@@ -59,8 +60,6 @@ class Version:
     number: int = 0
     parts: Sequence[str] = ()
     schema: Mapping[str, Any] | None = None
-    file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
     partial_rows: bool = False
     batch_id: int | None = None
     batch_part: str | None = None
@@ -100,22 +99,11 @@ class VersionedTable:
         """Whether ``path`` holds a versioned table."""
         return files.exists(spark, f"{path}/_versions")
 
-    @classmethod
-    def working_copy(cls, scan: DataFrame, path: str) -> VersionedTable:
-        """Start a table with the files that ``scan``, a plain read of Parquet, covers.
-
-        The copy shares those files instead of duplicating them, and never changes them. Only if
-        a column lies in folder names rather than in the files are the rows written anew.
-        """
-        table = cls(scan.sparkSession, path, scan.schema)
-        if table.version.number:
-            raise FileExistsError(f"there is a table at {path} already")
-        shared = sorted(map(_plain_path, scan.inputFiles()))
-        if shared and any(f"/{name}=" in shared[0] for name in scan.columns):
-            table.append(scan)
-        else:
-            table._commit(shared)
-        return table
+    def start_from(self, locations: Sequence[str]) -> None:
+        """Begin a new table with Parquet files and folders that it shares and never changes."""
+        if self.version.number:
+            raise FileExistsError(f"there is a table at {self.path} already")
+        self._commit([self._absolute(location) for location in locations])
 
     def refresh(self) -> None:
         """Move the handle to the table's newest version."""
@@ -130,7 +118,7 @@ class VersionedTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the handle's version, or of the earlier version ``number``."""
         version = self.version if number is None else self._load(self._version_file(number))
-        return self._scan(version.parts, self.schema, version.file_format)
+        return self._scan(version.parts, self.schema)
 
     def read_last_part(self) -> DataFrame:
         """The rows that were written last."""
@@ -144,12 +132,14 @@ class VersionedTable:
         """Whether a stream has committed that micro-batch already."""
         return self.version.batch_id is not None and batch_id <= self.version.batch_id
 
-    def append(self, rows: DataFrame, skip_empty: bool = False) -> DataFrame:
+    def append(
+        self, rows: DataFrame, skip_empty: bool = False, notes: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Add ``rows`` and return them read back. With ``skip_empty``, no rows make no version."""
         part = self._write(rows)
         written = self._scan([part], rows.schema)
         if not (skip_empty and written.isEmpty()):
-            self._commit([*self.version.parts, part])
+            self._commit([*self.version.parts, part], notes)
         return written
 
     def append_batch(
@@ -158,23 +148,14 @@ class VersionedTable:
         """Add a micro-batch once, however often it is replayed, and return its stored rows."""
         if not self.has_batch(batch_id):
             part = self._write(rows)
-            self._commit(
-                [*self.version.parts, part], batch_id=batch_id, batch_part=part, notes=notes or {}
-            )
+            self._commit([*self.version.parts, part], notes, batch_id=batch_id, batch_part=part)
         is_last = batch_id == self.version.batch_id
         return self._scan([self.version.batch_part] if is_last else [], rows.schema)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        **options: str,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Commit a version that holds only ``rows``, and return them read back."""
-        part = self._write(rows, partition_by, file_format, **options)
-        self._commit([part], file_format=file_format, partition_by=partition_by)
-        return self._scan([part], rows.schema)
+        self._commit([self._write(rows)])
+        return self._scan(self.version.parts, rows.schema)
 
     def rewrite(self, affected: Transform, change: Transform) -> None:
         """Commit a version in which only the files that need it are written again.
@@ -183,15 +164,26 @@ class VersionedTable:
             affected: Filters the table down to the rows that are to change or go.
             change: Turns all rows of the files that hold such a row into their replacement.
         """
-        current = self.read()
-        all_files = set(map(_plain_path, current.inputFiles()))
-        touched = all_files
-        if len(all_files) > 1:
-            # These are no more names than Spark lists anyway to plan the scan.
-            located = affected(current.withColumn("_file", F.col("_metadata.file_path")))
-            touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
-        replacement = change(self._scan(sorted(touched), self.schema))
-        self._commit([*sorted(all_files - touched), self._write(replacement)])
+        touched, spared = self._split(affected) if self.version.parts else ([], [])
+        self._commit([*spared, self._write(change(self._scan(touched, self.schema)))])
+
+    def _split(self, affected: Transform) -> tuple[Sequence[str], list[str]]:
+        """What holds affected rows, and the rest. Only a folder with both is listed by file."""
+        located = affected(self.read().withColumn("_file", F.col("_metadata.file_path")))
+        found = located.select("_file").distinct().take(MAX_TOUCHED_FILES + 1)
+        if len(found) > MAX_TOUCHED_FILES:
+            return self.version.parts, []
+        touched = {_plain_path(uri) for (uri,) in found}
+        folders, spared = set(map(posixpath.dirname, touched)), []
+        own_folder = self._absolute(self.path)
+        for part in self.version.parts:
+            location = f"{own_folder}/{part}" if part.startswith(_OWN_DATA) else part
+            if location in folders:
+                inside = set(map(_plain_path, self._scan([part], self.schema).inputFiles()))
+                spared += sorted(f"{part}/{posixpath.basename(file)}" for file in inside - touched)
+            elif location not in touched:
+                spared.append(part)
+        return sorted(touched), spared
 
     def compact(self, combine: Transform = lambda rows: rows) -> None:
         """Fold the newest parts into one through ``combine``, if there are over ``MAX_PARTS``.
@@ -218,27 +210,20 @@ class VersionedTable:
         """All of the table's columns; a handle that was opened with fewer must not drop any."""
         return T.StructType.fromJson(self.version.schema) if self.version.schema else self.schema
 
-    def _write(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str | None = None,
-        **options: str,
-    ) -> str:
+    def _write(self, rows: DataFrame) -> str:
         self.schema = self.schema or rows.schema
         columns = {(each.name, each.dataType.simpleString()) for each in self._stored_schema()}
         if lacking := columns.difference(rows.dtypes):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
         part = _OWN_DATA + uuid.uuid4().hex
-        writer = rows.write.format(file_format or self.version.file_format).options(**options)
-        writer.partitionBy(*partition_by).save(self._location(part))
+        rows.write.parquet(self._location(part))
         return part
 
-    def _commit(self, parts: Sequence[str], **changes: Any) -> None:
-        if self.version.partition_by and "partition_by" not in changes:
-            raise ValueError(f"{self.path} has subfolders, so it can only be replaced whole")
+    def _commit(
+        self, parts: Sequence[str], notes: Mapping[str, Any] | None = None, **changes: Any
+    ) -> None:
         number = self.version.number + 1
-        entry = asdict(self.version) | changes
+        entry = asdict(self.version) | changes | {"notes": {**self.version.notes, **(notes or {})}}
         entry.update(number=number, parts=parts, schema=self._stored_schema().jsonValue())
         try:
             files.create_text(self.spark, self._version_file(number), json.dumps(entry))
@@ -246,18 +231,19 @@ class VersionedTable:
             raise ConcurrentWriteError(f"{self.path} has changed since it was opened") from error
         self.version = Version(**entry)
 
-    def _scan(
-        self, parts: Sequence[str], schema: T.StructType | None, file_format: str | None = None
-    ) -> DataFrame:
+    def _scan(self, parts: Sequence[str], schema: T.StructType | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if not parts:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.format(file_format or self.version.file_format).schema(schema)
-        return reader.load([self._location(part) for part in parts]).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
+
+    def _absolute(self, path: str) -> str:
+        return _plain_path(files.qualified(self.spark, path))
 
     def _load(self, version_file: str) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, version_file)))
+        entry = json.loads(files.read_text(self.spark, version_file))
+        return Version(**{each.name: entry[each.name] for each in fields(Version)})
 
     def _location(self, part: str) -> str:
         return f"{self.path}/{part}" if part.startswith(_OWN_DATA) else part

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.shop import DIMENSIONS, FACT_SCHEMA, FACT_TABLE, Dimensions
 from changeflow.sources import files, jdbc
-from changeflow.sources.lake import lake_scan
+from changeflow.sources.lake import lake_scan, working_copy
 from changeflow.sources.scratch import materialize
 from changeflow.sources.versioned import VersionedTable
 
@@ -61,11 +61,11 @@ class ParquetWarehouse:
     def table(self, name: str = FACT_TABLE) -> VersionedTable:
         """The handle through which one of the warehouse's tables is changed."""
         if name not in self._tables:
-            path = f"{self.path}/{name}"
-            if self._location(name) == path:
-                self._tables[name] = VersionedTable(self.spark, path, WAREHOUSE_SCHEMAS[name])
+            path, schema = f"{self.path}/{name}", WAREHOUSE_SCHEMAS[name]
+            if (location := self._location(name)) == path:
+                self._tables[name] = VersionedTable(self.spark, path, schema)
             else:
-                self._tables[name] = VersionedTable.working_copy(self._read(name), path)
+                self._tables[name] = working_copy(self.spark, location, path, schema)
         return self._tables[name]
 
     def high_water_mark(self) -> int | None:

@@ -61,16 +61,25 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A source table: where it lives, its primary key and its columns in table order."""
+    """A source table: where it lives, its primary key and its columns in table order.
+
+    A table whose key has several columns can be published and ingested. The jobs that merge rows
+    by their key need a single one.
+    """
 
     database: str
     name: str
-    key: str
+    key: str | tuple[str, ...]
     fields: tuple[Field, ...]
 
     def __post_init__(self) -> None:
-        if self.key not in self.columns:
-            raise ValueError(f"key {self.key!r} is not a column of table {self.name!r}")
+        if not self.key or not set(self.key_columns) <= set(self.columns):
+            raise ValueError(f"key {self.key!r} is not among the columns of table {self.name!r}")
+
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        """The names of the key's columns, in the key's order."""
+        return (self.key,) if isinstance(self.key, str) else self.key
 
     @property
     def columns(self) -> list[str]:
@@ -80,7 +89,7 @@ class TableSpec:
     @property
     def value_columns(self) -> list[str]:
         """All column names but the key's."""
-        return [name for name in self.columns if name != self.key]
+        return [name for name in self.columns if name not in self.key_columns]
 
     @property
     def source_schema(self) -> T.StructType:
@@ -98,7 +107,7 @@ class TableSpec:
 
     def narrowed(self, *columns: str) -> TableSpec:
         """The table with only its key and ``columns``, so that a job handles no others."""
-        wanted = {self.key, *columns}
+        wanted = {*self.key_columns, *columns}
         if unknown := wanted.difference(self.columns):
             raise ValueError(f"table {self.name!r} has no column {sorted(unknown)}")
         return replace(self, fields=tuple(field for field in self.fields if field.name in wanted))
@@ -107,7 +116,10 @@ class TableSpec:
     def from_dict(cls, description: Mapping[str, Any]) -> TableSpec:
         """Build a table from its JSON description. Needs an active Spark session."""
         fields = tuple(Field.from_dict(field) for field in description["fields"])
-        return cls(description["database"], description["name"], description["key"], fields)
+        key = description["key"]
+        if not isinstance(key, str):
+            key = key[0] if len(key) == 1 else tuple(key)
+        return cls(description["database"], description["name"], key, fields)
 
 
 def schema_of(**types: T.DataType) -> T.StructType:

@@ -7,8 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators import capture, history, lifecycle, replay
+from changeflow.plans.change_log.queries import order_history
 from changeflow.shop import ORDERS
-from tests.helpers import START, assert_rows, at, dicts, envelopes, frame, ms, order, tuples
+from tests.helpers import (
+    START,
+    assert_rows,
+    at,
+    dicts,
+    envelopes,
+    frame,
+    ms,
+    order,
+    plan_of,
+    tuples,
+)
 
 
 def orders(spark, *rows):
@@ -163,3 +175,9 @@ def test_outcome_odds_equal_those_of_walking_step_by_step(data):
                     onward = 1.0 if new == outcome else known.get((method, new), 0.0)
                     chances[method, old] += onward * count / leaving[method, old]
         assert [row[f"p_{outcome}"] for row in odds] == pytest.approx(list(chances.values()))
+
+
+def test_the_second_scan_of_a_history_does_not_repeat_the_first(spark, data_dir):
+    plan = plan_of(order_history(spark, data_dir))
+    assert "change_envelopes" not in plan
+    assert plan.count(") Scan parquet") <= 2 and plan.count(") Exchange") <= 3

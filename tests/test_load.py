@@ -22,6 +22,7 @@ from tests.helpers import (
     ms,
     plan_of,
     small_warehouse,
+    stage_totals,
     tuples,
 )
 
@@ -185,8 +186,69 @@ def test_an_export_loses_nothing_and_replaces_the_one_before(spark, warehouse, t
     load.incremental_load(lake(spark, {}), warehouse)
     maintenance.export_warehouse(warehouse, path)
     load.incremental_load(lake(spark, *rows), warehouse)
-    maintenance.export_warehouse(warehouse, path)
+    export = maintenance.export_warehouse(warehouse, path)
+    assert spark.read.json(path).count() == 4
     assert_rows(
-        lake_scan(spark, path).select("order_month", "method_name", "created_at"),
+        export.select("order_month", "method_name", "created_at"),
         [("unknown", None, None), *[("2025-07", name, at(microseconds=1)) for name in names]],
     )
+
+
+def test_an_export_does_not_take_the_place_of_other_files(warehouse):
+    with pytest.raises(FileExistsError, match="other than an export"):
+        maintenance.export_warehouse(warehouse, warehouse.path)
+
+
+def test_times_without_a_zone_are_read_as_utc(spark):
+    expected = {
+        "2025-07-18": START,
+        " 2025-07-18 01:30 ": at(minutes=90),
+        "2025-07-18T01:30:00.25 ": at(minutes=90, milliseconds=250),
+        "2025-07-18T01:30:00Z": at(minutes=90),
+        "2025-07-18 01:30:00.000+01:30": START,
+        "2025-07-18 02:00:00 Europe/Berlin": START,
+        "01:30:00Z": None,
+        "soon": None,
+        None: None,
+    }
+    texts = frame(spark, "created_at string", zip(expected))
+    assert tuples(star.normalize_timestamp(texts)) == list(zip(expected.values()))
+    instants = star.normalize_timestamp(frame(spark, "created_at timestamp_ntz", [(START,)]))
+    assert instants.dtypes == [("created_at", "timestamp")] and tuples(instants) == [(START,)]
+
+
+@pytest.fixture
+def loaded(spark, warehouse):
+    """The warehouse with 20,000 sound facts in one file, and one without a payment key apart."""
+    sound = lake(spark, lake_row(0)).withColumn("order_id", F.expr("explode(sequence(1, 20000))"))
+    for rows in (sound, lake(spark, lake_row(0, payment_method="unknown"))):
+        load.append_if_any(rows.coalesce(1), warehouse)
+    return warehouse
+
+
+def test_a_repair_reads_the_sound_facts_twice_at_most_and_leaves_them_alone(spark, loaded):
+    sound_part = loaded.table().version.parts[0]
+    with stage_totals(spark) as totals:
+        report = tuples(maintenance.repair_fact_keys(lake(spark, lake_row(0)), loaded))
+    assert report == [(0, START, 20250718, 20250718, None, 1)]
+    assert totals["scanned"] < 41_000 and totals["shuffled"] < 100
+    assert sound_part in loaded.table().version.parts
+    assert tuples(loaded.facts().groupBy("payment_method_key").count()) == [(1, 20_001)]
+
+
+def test_a_small_upsert_shuffles_no_other_facts(spark, loaded):
+    changed = lake(spark, *[lake_row(key, updated_at=at(hours=1)) for key in (5, -1)])
+    with stage_totals(spark) as totals:
+        assert_rows(maintenance.upsert_facts(changed, loaded), [(5, "updated"), (-1, "inserted")])
+    assert totals["shuffled"] < 100
+
+
+def test_a_refresh_never_repeats_a_date_key(spark, warehouse):
+    dates = warehouse.table("dim_date")
+    other_day = at(days=9).date()
+    dates.append(frame(spark, dates.schema, [(20250719, None), (20250720, other_day)]))
+    rows = lake(spark, *[lake_row(day, created_at=at(days=day)) for day in range(4)])
+    facts = load.refresh_star_schema(rows, warehouse).select("order_id", "time_key")
+    assert_rows(facts, enumerate([20250718, 20250719, None, 20250721]))
+    days = [START.date(), at(days=1).date(), other_day, at(days=3).date()]
+    assert_rows(dates.read(), enumerate(days, start=20250718))

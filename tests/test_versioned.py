@@ -1,14 +1,16 @@
 """All-or-nothing tables, and the working space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.sources import versioned
-from changeflow.sources.lake import file_stream, lake_scan
-from changeflow.sources.scratch import materialize, shared_root
+from changeflow.sources import files, versioned
+from changeflow.sources.lake import file_stream, lake_scan, working_copy
+from changeflow.sources.scratch import materialize, release, scratch_scope, shared_root
 from changeflow.sources.versioned import ConcurrentWriteError, VersionedTable
 from tests.helpers import deliver, fail_commit_once, frame, tuples
 
@@ -92,7 +94,7 @@ def test_a_rewrite_touches_only_affected_files_and_never_the_original(spark, tmp
     original = tmp_path / "odd name 100%"
     deliver(ids(spark, 1, 2), original)
     deliver(ids(spark, 3, 4), original)
-    table = VersionedTable.working_copy(spark.read.parquet(str(original)), path)
+    table = working_copy(spark, str(original), path)
     before = set(table.read().inputFiles())
 
     table.rewrite(lambda rows: rows.where("id = 3"), lambda rows: rows.where("id != 3"))
@@ -103,11 +105,38 @@ def test_a_rewrite_touches_only_affected_files_and_never_the_original(spark, tmp
 
 def test_columns_in_folder_names_are_never_lost(spark, tmp_path, path):
     rows = frame(spark, "id bigint, day string", [(1, "monday")])
-    by_day = VersionedTable(spark, str(tmp_path / "by_day"))
-    stored = by_day.replace(rows, partition_by=["day"])
-    assert tuples(VersionedTable.working_copy(stored, path).read()) == [(1, "monday")]
-    with pytest.raises(ValueError, match="replaced whole"):
-        by_day.append(rows)
+    rows.write.partitionBy("day").parquet(by_day := str(tmp_path / "by_day"))
+    assert tuples(working_copy(spark, by_day, path).read()) == [(1, "monday")]
+    with pytest.raises(FileExistsError):
+        working_copy(spark, by_day, path)
+
+
+@pytest.mark.parametrize("most_files, parts", [(10, 3), (0, 1)])
+def test_an_untouched_folder_is_listed_as_a_whole(spark, path, monkeypatch, most_files, parts):
+    monkeypatch.setattr(versioned, "MAX_TOUCHED_FILES", most_files)
+    table = VersionedTable(spark, path)
+    table.append(spark.range(0, 80, numPartitions=8))
+    table.append(spark.range(80, 100, numPartitions=2))
+    table.rewrite(lambda rows: rows.where("id = 99"), lambda rows: rows.where("id != 99"))
+    assert len(table.version.parts) == parts and stored_ids(spark, path) == list(range(99))
+
+
+def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
+    together = Barrier(8)
+
+    def wins(attempt):
+        race, writer = divmod(attempt, 8)
+        together.wait()
+        try:
+            files.create_text(spark, str(tmp_path / str(race)), str(writer))
+        except FileExistsError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(8) as pool:
+        winners = [attempt for attempt, won in enumerate(pool.map(wins, range(160))) if won]
+    assert winners == [8 * race + int((tmp_path / str(race)).read_text()) for race in range(20)]
+    assert len(list(tmp_path.iterdir())) == 20
 
 
 def test_compaction_folds_small_parts_and_spares_a_large_one(spark, path, monkeypatch):
@@ -137,6 +166,16 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert Path(shared_root(spark)).name in file
 
 
+def test_intermediate_rows_are_removed_on_release_and_when_their_scope_ends(spark):
+    outer = materialize(ids(spark, 1))
+    with scratch_scope():
+        written = [*outer.inputFiles(), *materialize(outer).inputFiles()]
+    release(outer.select("id"))
+    assert [files.exists(spark, file) for file in written] == [True, False]
+    release(outer)
+    assert not files.exists(spark, written[0])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
