@@ -14,6 +14,7 @@ from changeflow.sources.lake import lake_scan
 from changeflow.sources.scratch import work_path
 from changeflow.sources.versioned import VersionedTable
 from changeflow.spec import TableSpec
+from changeflow.streaming.evolving import EvolvingIngest
 from changeflow.streaming.ingest import ValidatingIngest, lake_schema, start_ingest, start_tables
 from changeflow.streaming.runner import wait_for
 
@@ -53,10 +54,17 @@ def multi_table_ingest(
     return reduce(DataFrame.union, map(counted, tables))
 
 
+def migration_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic of a table that is altered day by day, in a lake that holds every value."""
+    records = Dataset(spark, data_dir).topics(table="migrated_records").stream(ORDERS_TOPIC)
+    return EvolvingIngest(spark, work_path(spark, "migration")).catch_up(records)
+
+
 def dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the good order records, divert the bad ones, and return those with their reasons."""
     job = ValidatingIngest(spark, work_path(spark, "validated"))
-    return job.catch_up(Dataset(spark, data_dir).topics().stream(ORDERS_TOPIC))
+    wait_for(job.start(Dataset(spark, data_dir).topics().stream(ORDERS_TOPIC)))
+    return job.result()
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """An ingest that follows a source whose fields come and change their types."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.rows import any_of, empty_frame
-from changeflow.functions.wire import to_wire
+from changeflow.functions.rows import differs, empty_frame
+from changeflow.functions.wire import parse_members, to_wire
 from changeflow.operators import decode
-from changeflow.operators.drift import field_values
+from changeflow.operators.widening import TEXT, LakeColumn, exact_value, fitting_types, lake_columns
 from changeflow.session import COMPILABLE_CODE, set_where_unset
 from changeflow.shop import ORDERS
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA
@@ -17,154 +18,109 @@ from changeflow.sources.versioned import VersionedTable
 from changeflow.spec import TableSpec, schema_of
 from changeflow.streaming.runner import TableJob
 
-_BOOLEAN, _INT, _BIGINT = T.BooleanType(), T.IntegerType(), T.LongType()
-_DOUBLE, _TEXT, _TIME = T.DoubleType(), T.StringType(), T.TimestampType()
-
-# The types that a column can take next, narrowest first; None stands for a new column.
-_WIDER_TYPES = {
-    None: (_BOOLEAN, _BIGINT, _DOUBLE, _TEXT),
-    _BOOLEAN: (_BOOLEAN, _TEXT),
-    _INT: (_INT, _BIGINT, _DOUBLE, _TEXT),
-    _BIGINT: (_BIGINT, _DOUBLE, _TEXT),
-    _DOUBLE: (_DOUBLE, _TEXT),
-    _TIME: (_TIME, _TEXT),
-}
-_COLUMN_NAME = r"\A[A-Za-z_][A-Za-z0-9_]{0,127}\z"
-_BOOKKEEPING = T.StructType([*POSITION_SCHEMA, T.StructField("rescued_value", T.BinaryType())])
+_BOOKKEEPING = T.StructType([*POSITION_SCHEMA, *schema_of(rescued_value=T.BinaryType())])
+# By field, the text of each value that its column does not give back letter for letter.
+_SPELLINGS = "_spellings"
 
 
 class EvolvingIngest(TableJob):
     """Lands a topic in a lake whose schema widens with the source, and loses no value.
 
-    A new field becomes a column. A column takes a wider type once more than ``stray_share`` of a
-    batch's values need it, and at least ``min_strays`` of them, so that a few damaged records do
-    not turn a number into text for good. A record with anything that has no place in a column,
-    such as a stray value or a name that differs from another only in case, keeps its whole
-    payload in ``rescued_value``. The same goes for fields beyond ``max_columns``.
+    Every field gets a column of the narrowest type that holds all its values exactly; see
+    ``widening.lake_columns``. A column's metadata names its ``field``. A record that is no JSON
+    object keeps its payload in ``rescued_value``. The same records give the same schema and rows,
+    in whatever order and batches they come.
 
     Each schema has its own table below ``path``. Old files are never converted; ``result`` reads
     them as they are and widens them on the way.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        table: TableSpec = ORDERS,
-        stray_share: float = 0.05,
-        min_strays: int = 10,
-        max_columns: int = 200,
-    ):
+    def __init__(self, spark: SparkSession, path: str, table: TableSpec = ORDERS):
         super().__init__(spark, path)
         set_where_unset(spark, COMPILABLE_CODE)
         self._declared = table.lake_schema
-        self._stray_share = stray_share
-        self._min_strays = min_strays
-        self._max_columns = max_columns
         self._generations: list[VersionedTable] = []
         while (stored := VersionedTable(spark, self._next_path())).version.number:
             self._generations.append(stored)
 
-    @property
-    def schema(self) -> T.StructType:
-        """The lake's current data columns."""
-        if not self._generations:
-            return self._declared
-        stored = self._generations[-1].schema
-        return T.StructType([each for each in stored if each.name not in _BOOKKEEPING.names])
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Drop tombstones. Decoding has to wait until the batch has shown its schema."""
         return decode.drop_tombstones(stream).select(*POSITION, "record_value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Widen the schema as far as the batch needs, and land the batch under it."""
-        if self._generations and self._generations[-1].has_batch(batch_id):
+        current = self._generations[-1] if self._generations else None
+        if current and current.has_batch(batch_id):
             return
-        schema = self._widened(batch)
-        if self._generations and schema == self.schema:
-            self._generations[-1].compact()
-            self._generations[-1].append_batch(_typed_rows(batch, schema), batch_id)
+        fitting = fitting_types(batch, self._fitting)
+        columns = self._columns(fitting)
+        rows, notes = _typed_rows(batch, columns), {"fitting": fitting}
+        if current and columns == _stored_columns(current.schema):
+            current.compact()
+            current.append_batch(rows, batch_id, notes)
         else:
             generation = VersionedTable(self.spark, self._next_path())
-            generation.append_batch(_typed_rows(batch, schema), batch_id)
+            generation.append_batch(rows, batch_id, notes)
             self._generations.append(generation)
 
     def result(self) -> DataFrame:
         """The whole lake under its current schema."""
-        schema = T.StructType([*self.schema, *_BOOKKEEPING])
-        generations = (_read_as(table.read(), schema) for table in self._generations)
-        return reduce(DataFrame.union, generations, empty_frame(self.spark, schema))
+        columns = self._columns(self._fitting)
+        stored = [table.read() for table in self._generations]
+        parts = stored or [empty_frame(self.spark, _BOOKKEEPING)]
+        return reduce(DataFrame.union, [_read_as(rows, columns) for rows in parts])
+
+    @property
+    def _fitting(self) -> dict[str, int]:
+        return self._generations[-1].version.notes["fitting"] if self._generations else {}
+
+    def _columns(self, fitting: dict[str, int]) -> list[LakeColumn]:
+        return lake_columns(self._declared, fitting, [*_BOOKKEEPING.names, _SPELLINGS])
 
     def _next_path(self) -> str:
         return f"{self.path}/schema-{len(self._generations) + 1}"
 
-    def _widened(self, batch: DataFrame) -> T.StructType:
-        types = {each.name: each.dataType for each in self.schema}
-        taken = {name.lower() for name in (*types, *_BOOKKEEPING.names)}
-        for name, fitting in self._fitting_counts(batch).items():
-            is_new = name not in types
-            if is_new and (name.lower() in taken or len(types) >= self._max_columns):
-                continue
-            total = fitting[_TEXT]
-            tolerated = max(self._stray_share * total, 0 if is_new else self._min_strays - 1)
-            choices = _WIDER_TYPES.get(types.get(name), ())
-            fit = (each for each in choices if total - fitting[each] <= tolerated)
-            types[name] = next(fit, types.get(name))
-            taken.add(name.lower())
-        return schema_of(**types)
-
-    def _fitting_counts(self, batch: DataFrame) -> dict[str, dict[T.DataType, int]]:
-        """For the known and then the most frequent new fields: the values that fit each type."""
-        name, kind = F.col("field_name"), F.col("kind")
-        is_whole = kind == "BIGINT"
-        is_int_column = name.isin([each.name for each in self.schema if each.dataType == _INT])
-        is_small = F.when(is_int_column & is_whole, F.col("value").try_cast(_INT).isNotNull())
-        fits = {
-            _BOOLEAN: kind == "BOOLEAN",
-            _INT: F.col("is_small"),
-            _BIGINT: is_whole,
-            _TIME: is_whole,
-            _DOUBLE: is_whole | (kind == "DOUBLE") | kind.startswith("DECIMAL"),
-            _TEXT: kind != "VOID",
-        }
-        counts = (
-            field_values(batch)
-            .groupBy(name, kind, is_small.alias("is_small"))
-            .count()
-            .groupBy(name)
-            .agg(*[_count_where(fit).alias(each.typeName()) for each, fit in fits.items()])
-        )
-        values = F.col(_TEXT.typeName())
-        usable = counts.where(F.when(values > 0, name).rlike(_COLUMN_NAME))
-        ranked = usable.orderBy(~name.isin(self.schema.names), values.desc(), name)
-        return {field: dict(zip(fits, found)) for field, *found in ranked.take(self._max_columns)}
-
-
-def _count_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
-def _typed_rows(records: DataFrame, schema: T.StructType) -> DataFrame:
-    rows = decode.parse_fields(records, schema).withColumn(
-        "row", F.struct(*decode.cast_columns(schema))
-    )
-    has_stray = any_of(decode.is_given(name) & F.col("row")[name].isNull() for name in schema.names)
-    other_fields = F.array_except(F.json_object_keys("text"), F.lit(schema.names))
-    is_incomplete = ~decode.is_object() | has_stray | (F.size(other_fields) > 0)
-    rescued = F.when(is_incomplete, F.col("record_value")).alias("rescued_value")
-    return rows.select("row.*", *POSITION, rescued)
 
+def _stored_columns(schema: T.StructType) -> list[LakeColumn]:
+    own = [each for each in schema if "field" in each.metadata]
+    return [LakeColumn(each.name, each.metadata["field"], each.dataType) for each in own]
+
+
+def _named(value: Column, column: LakeColumn) -> Column:
+    return value.alias(column.name, metadata={"field": column.field})
 
-def _read_as(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows of an older schema under a wider one; a time that became text shows its milliseconds."""
-    stored = {each.name: each.dataType for each in rows.schema}
 
-    def widened(column: T.StructField) -> Column:
-        if column.name not in stored:
-            return F.lit(None)
-        if stored[column.name] == column.dataType:
-            return F.col(column.name)
-        return to_wire(F.col(column.name), stored[column.name])
+def _spelled(column: LakeColumn) -> Column:
+    return to_wire(F.col(column.name), column.data_type).cast("string")
 
-    return rows.select(*[widened(each).cast(each.dataType).alias(each.name) for each in schema])
+
+def _typed_rows(records: DataFrame, columns: Sequence[LakeColumn]) -> DataFrame:
+    members, texts = F.col("members"), F.col(_SPELLINGS)
+    parsed = records.withColumn("members", parse_members(decode.record_text())).select(
+        *POSITION,
+        F.when(members.isNull(), F.col("record_value")).alias("rescued_value"),
+        F.map_from_arrays(members["name"], members["text"]).alias(_SPELLINGS),
+    )
+    values = [_named(exact_value(texts[each.field], each.data_type), each) for each in columns]
+    unusual = [
+        F.when(differs(_spelled(each), text), F.struct(F.lit(each.field), text.alias("text")))
+        for each, text in ((each, texts[each.field]) for each in columns if each.data_type != TEXT)
+    ]
+    entries = F.array_compact(F.array(*unusual).cast("array<struct<field:string,text:string>>"))
+    return parsed.select(*values, "*").withColumn(_SPELLINGS, F.map_from_entries(entries))
+
+
+def _read_as(rows: DataFrame, columns: Sequence[LakeColumn]) -> DataFrame:
+    """Rows of an older schema as they would have landed under the current one."""
+    stored, spellings = _stored_columns(rows.schema), F.col(_SPELLINGS)
+    as_is = {(each.field, each.data_type): F.col(each.name) for each in stored}
+    texts = {each.field: F.coalesce(spellings[each.field], _spelled(each)) for each in stored}
+
+    def widened(column: LakeColumn) -> Column:
+        if (column.field, column.data_type) in as_is:
+            return as_is[column.field, column.data_type]
+        if column.field in texts:
+            return exact_value(texts[column.field], column.data_type)
+        return F.lit(None).cast(column.data_type)
+
+    return rows.select(*[_named(widened(each), each) for each in columns], *_BOOKKEEPING.names)

@@ -19,11 +19,17 @@ from changeflow.operators.decode import (
 from changeflow.operators.pruning import DAY_BLOCK
 from changeflow.shop import ORDERS, TOPIC_PREFIX
 from changeflow.sources import files
-from changeflow.sources.topics import POSITION, POSITION_SCHEMA, StartPosition, Topics
-from changeflow.sources.versioned import VersionedTable
+from changeflow.sources.lake import lake_scan
+from changeflow.sources.topics import (
+    POSITION,
+    POSITION_SCHEMA,
+    RECORD_SCHEMA,
+    StartPosition,
+    Topics,
+)
 from changeflow.spec import TableSpec, schema_of
 from changeflow.streaming.runner import TableJob, lake_sink, wait_for
-from changeflow.streaming.state import SeenRows, cached
+from changeflow.streaming.state import SeenRows
 
 
 def lake_rows(records: DataFrame, table: TableSpec, with_metadata: bool = False) -> DataFrame:
@@ -95,35 +101,43 @@ def start_tables(
     ]
 
 
-class ValidatingIngest(TableJob):
-    """Lands a topic's good records in ``lake`` and diverts the bad ones to ``dead_letters``."""
+class ValidatingIngest:
+    """Lands a topic's good records and diverts the bad ones, in one write and exactly once.
+
+    They go to the subfolders ``verdict=good`` and ``verdict=bad`` of ``<path>/records``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: TableSpec = ORDERS):
-        super().__init__(spark, path)
+        self._spark = spark
+        self._path = path
         self._spec = table
-        self.lake = VersionedTable(spark, f"{path}/lake", table.lake_schema)
-        self.dead_letters = VersionedTable(
-            spark,
-            f"{path}/dead_letters",
-            "topic string, record_partition int, record_offset bigint, record_value binary, "
-            "reason string, bad_fields string",
-        )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Decode the topic's records and give each bad one its reason."""
-        return validate_records(stream, self._spec, keep=["topic", *POSITION])
+    def start(
+        self, stream: DataFrame, checkpoint: str | None = None, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job; see ``lake_sink``. The checkpoint defaults to its own folder."""
+        checkpoint = checkpoint or f"{self._path}/_checkpoint"
+        judged = self._judged(stream)
+        return lake_sink(judged, f"{self._path}/records", checkpoint, interval, ["verdict"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write both outputs from one decoding of the batch."""
-        is_bad = filled("reason")
-        with cached(batch):
-            for table, belongs in ((self.lake, ~is_bad), (self.dead_letters, is_bad)):
-                table.compact()
-                table.append_batch(batch.where(belongs).select(*table.schema.names), batch_id)
+    def lake(self) -> DataFrame:
+        """The good records, typed."""
+        return self._read("good").select(*self._spec.columns)
 
     def result(self) -> DataFrame:
         """The bad records, with their position, payload and reason."""
-        return self.dead_letters.read()
+        return self._read("bad").drop("verdict", *self._spec.columns)
+
+    def _judged(self, records: DataFrame) -> DataFrame:
+        checked = validate_records(records, self._spec, keep=["topic", *POSITION])
+        return checked.withColumn("verdict", F.when(filled("reason"), "bad").otherwise("good"))
+
+    def _read(self, verdict: str) -> DataFrame:
+        kept = [RECORD_SCHEMA[name] for name in ("topic", *POSITION, "record_value")]
+        judgement = schema_of(**dict.fromkeys(("reason", "bad_fields", "verdict"), T.StringType()))
+        schema = T.StructType([*kept, *self._spec.lake_schema, *judgement])
+        stored = lake_scan(self._spark, f"{self._path}/records", schema)
+        return stored.where(F.col("verdict") == verdict)
 
 
 class DeduplicatingIngest(TableJob):

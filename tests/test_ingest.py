@@ -10,10 +10,19 @@ from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, TABLES
 from changeflow.sources.lake import lake_scan
 from changeflow.sources.topics import RECORD_SCHEMA, FolderTopics, topic_source
 from changeflow.sources.versioned import VersionedTable
-from changeflow.streaming.evolving import EvolvingIngest
-from changeflow.streaming.ingest import start_ingest, start_tables
+from changeflow.streaming.ingest import ValidatingIngest, start_ingest, start_tables
 from changeflow.streaming.runner import CONTINUOUSLY, CheckpointMismatchError, wait_for
-from tests.helpers import START, assert_rows, deliver, frame, lake_row, order, records, tuples
+from tests.helpers import (
+    START,
+    assert_rows,
+    deliver,
+    forget_batch,
+    frame,
+    lake_row,
+    order,
+    records,
+    tuples,
+)
 
 
 class Pipe:
@@ -39,10 +48,6 @@ class Pipe:
         lake = lake_scan(self.spark, str(self.folder / "lake"), ORDERS.lake_schema)
         return sorted(order_id for (order_id,) in tuples(lake, "order_id"))
 
-    def evolve(self, **options):
-        job = EvolvingIngest(self.spark, str(self.folder / "evolving"), **options)
-        return job.catch_up(self.topics.stream(ORDERS_TOPIC))
-
 
 @pytest.fixture
 def pipe(spark, tmp_path):
@@ -86,10 +91,8 @@ def test_an_interrupted_batch_lands_once(pipe, lost):
     for order_id in (1, 2):
         pipe.send(order_id)
         wait_for(pipe.start())
-    # Without these entries, the folders look as if the job had died before writing them.
     for log in lost:
-        for name in ("1", ".1.crc"):
-            (pipe.folder / log / name).unlink()
+        forget_batch(pipe.folder / log, 1)
     wait_for(pipe.start())
     assert pipe.landed() == [1, 2]
 
@@ -138,27 +141,19 @@ def test_a_kafka_address_subscribes_with_the_callers_options():
     options().load().select().toDF.assert_called_once_with(*RECORD_SCHEMA.names)
 
 
-def test_the_schema_widens_and_older_files_stay_readable(pipe):
-    pipe.send({"order_id": 1, "quantity": 2, "created_at": 5, "rank": 3})
-    assert dict(pipe.evolve(min_strays=1).dtypes)["rank"] == "bigint"
-    older_files = set(pipe.folder.glob("evolving/schema-1/data/*/*.parquet"))
-
-    pipe.send({"order_id": 2, "quantity": 2**40, "created_at": "today", "rank": 0.5, "gift": True})
-    lake = pipe.evolve(min_strays=1)
-    assert_rows(
-        lake.select("order_id", "quantity", "created_at", "rank", "gift", "rescued_value"),
-        [(1, 2, "5", 3.0, None, None), (2, 2**40, "today", 0.5, True, None)],
-    )
-    assert older_files and all(file.exists() for file in older_files)
-
-
-def test_strays_keep_their_payload_instead_of_widening_a_column(pipe):
+def test_an_interrupted_validation_files_each_record_once(spark, pipe):
+    job = ValidatingIngest(spark, str(pipe.folder / "validated"))
     # The damaged values are made up for this test.
-    strays = [b'{"quantity":"two"}', b'{"Status":"new"}', b'{"odd name":1}', b'{"spare":1}', b"{"]
-    pipe.send(*[{"quantity": 1, "channel": "web"}] * 30, *strays, None)
-    lake = pipe.evolve(max_columns=len(ORDERS.columns) + 1)
-    assert dict(lake.dtypes)["quantity"] == "int" and "channel" in lake.columns
-    assert_rows(lake.select("rescued_value"), [*[(None,)] * 30, *zip(strays)])
+    for values in ([], [1, "{"], [2, "[", None]):
+        if values:
+            pipe.send(*values)
+        wait_for(job.start(pipe.topics.stream(ORDERS_TOPIC)))
+        assert job.result().count() == job.lake().count()
+    for log in ("_checkpoint/commits", "records/_spark_metadata"):
+        forget_batch(pipe.folder / "validated" / log, 1)
+    wait_for(job.start(pipe.topics.stream(ORDERS_TOPIC)))
+    assert_rows(job.lake().select("order_id"), [(1,), (2,)])
+    assert_rows(job.result().select("record_value"), [(b"{",), (b"[",)])
 
 
 def test_a_second_catch_up_or_replay_appends_nothing(spark, data, tmp_path):
