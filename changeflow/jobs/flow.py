@@ -1,21 +1,25 @@
 """Capture, and the whole flow from a source table to the warehouse."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.jobs.load import incremental_load
 from changeflow.operators.capture import filter_tables, snapshot_events, to_records
+from changeflow.operators.decode import decode_records
 from changeflow.shop import DATABASE, ORDERS, TOPIC_PREFIX
+from changeflow.sources import files
 from changeflow.sources.lake import lake_scan
-from changeflow.sources.topics import Topics
+from changeflow.sources.topics import POSITION, Topics
 from changeflow.sources.warehouse import Warehouse
 from changeflow.spec import TableSpec
 from changeflow.streaming.ingest import start_ingest
-from changeflow.streaming.runner import stream_writer, wait_for
+from changeflow.streaming.runner import lake_sink, stream_writer, wait_for
 
 
 @dataclass(frozen=True)
@@ -34,25 +38,68 @@ class Capture:
     databases: Sequence[str] = (DATABASE,)
     tables: Sequence[str] = (f"{DATABASE}.*",)
 
-    def publish_changes(self, envelopes: DataFrame, key: str = ORDERS.key) -> None:
+    def publish_changes(
+        self, envelopes: DataFrame, table: TableSpec = ORDERS, delivery: str | None = None
+    ) -> None:
         """Publish the included tables' changes: no tombstones, and deletes as flagged rows."""
         included = filter_tables(envelopes, self.databases, self.tables)
-        self.topics.publish(to_records(included, key, self.prefix))
+        self.topics.publish(to_records(included, table.key, self.prefix), delivery)
 
     def follow(
         self,
         envelopes: DataFrame,
         checkpoint: str,
         interval: str | None = None,
-        key: str = ORDERS.key,
+        table: TableSpec = ORDERS,
     ) -> StreamingQuery:
-        """Publish a stream of envelopes, at least once: a batch that is replayed is sent again."""
-        writer = stream_writer(envelopes, checkpoint, interval)
-        return writer.foreachBatch(lambda batch, _: self.publish_changes(batch, key)).start()
+        """Publish a stream of envelopes: exactly once to a folder, at least once to Kafka."""
+
+        def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            stream = json.loads(files.read_text(self.topics.spark, f"{checkpoint}/metadata"))["id"]
+            self.publish_changes(batch, table, f"{stream}-{batch_id}")
+
+        return stream_writer(envelopes, checkpoint, interval).foreachBatch(publish_batch).start()
 
     def publish_snapshot(self, rows: DataFrame, at: datetime, table: TableSpec = ORDERS) -> None:
-        """Publish every row of a dump taken ``at`` the moment from which the log is followed."""
-        self.publish_changes(snapshot_events(rows, table, at), table.key)
+        """Publish every row of a dump taken ``at`` the moment from which the log is followed.
+
+        Naming the table includes it. A folder takes one snapshot of a table and ignores others.
+        """
+        records = to_records(snapshot_events(rows, table, at), table.key, self.prefix)
+        self.topics.publish(records, f"snapshot-{table.topic(self.prefix)}")
+
+
+def onboard_tables(
+    capture: Capture, dumps: Mapping[TableSpec, DataFrame], at: datetime, path: str
+) -> list[DataFrame]:
+    """Snapshot each described table to its topic, and land that in a typed lake of its own.
+
+    A second start takes no snapshot of a table that has been landed before, and only catches up.
+
+    Args:
+        capture: Where to publish.
+        dumps: The rows of each table.
+        at: When the dumps were taken.
+        path: The folder for ``lakes/<table>`` and ``checkpoints/<table>``.
+
+    Returns:
+        The lakes. A row has its record's topic, position and key, its ``op`` and ``change_ms``.
+    """
+    spark = capture.topics.spark
+    for table, rows in dumps.items():
+        if not files.exists(spark, f"{path}/checkpoints/{table.name}"):
+            capture.publish_snapshot(rows, at, table)
+
+    origin = ["topic", *POSITION, F.col("record_key").cast("string")]
+    streams, lakes = [], {}
+    for table in dumps:
+        records = capture.topics.stream(table.topic(capture.prefix))
+        rows = decode_records(records, table.lake_schema, origin, ["op", "change_ms"])
+        lake = f"{path}/lakes/{table.name}"
+        streams.append(lake_sink(rows, lake, f"{path}/checkpoints/{table.name}"))
+        lakes[lake] = rows.schema
+    wait_for(*streams)
+    return [lake_scan(spark, lake, schema) for lake, schema in lakes.items()]
 
 
 def land_and_load(capture: Capture, lake: str, checkpoint: str, warehouse: Warehouse) -> DataFrame:

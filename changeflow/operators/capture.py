@@ -20,31 +20,33 @@ from changeflow.spec import TableSpec, schema_of
 READ, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
 WRITE_OPS = (CREATE, UPDATE, DELETE)
 ALL_OPS = (READ, *WRITE_OPS)
+# A log counts from 0, and the rows of a snapshot have so many places before it.
+SNAPSHOT_POSITIONS = 2**56
 
 
 def envelope_schema(table: TableSpec) -> T.StructType:
     """The schema of a table's change log. ``old_<key>`` marks the create of a renumbered row."""
-    key_type = table.source_schema[table.key].dataType
+    key_types = {name: table.source_schema[name].dataType for name in table.key_columns}
     return schema_of(
         log_seq=T.LongType(),
-        **{table.key: key_type},
+        **key_types,
         op=T.StringType(),
         ts_ms=T.LongType(),
         source_db=T.StringType(),
         source_table=T.StringType(),
         txn_id=T.LongType(),
-        **{f"old_{table.key}": key_type},
+        **{f"old_{name}": key_type for name, key_type in key_types.items()},
         before_row=table.source_schema,
         after_row=table.source_schema,
     )
 
 
 def _envelopes(
-    images: DataFrame, table: TableSpec, op: Column, at: datetime, log_seq: int
+    images: DataFrame, table: TableSpec, op: Column, at: datetime, log_seq: Column
 ) -> DataFrame:
     return images.select(
-        F.lit(log_seq).cast("bigint").alias("log_seq"),
-        table.key,
+        log_seq.cast("bigint").alias("log_seq"),
+        *table.key_columns,
         op.alias("op"),
         F.lit(epoch_ms(at)).cast("bigint").alias("ts_ms"),
         F.lit(table.database).alias("source_db"),
@@ -55,14 +57,15 @@ def _envelopes(
 
 
 def _as_image(rows: DataFrame, table: TableSpec, name: str) -> DataFrame:
-    return rows.select(table.key, F.struct(*table.columns).alias(name))
+    return rows.select(*table.key_columns, F.struct(*table.columns).alias(name))
 
 
 def snapshot_events(rows: DataFrame, table: TableSpec, at: datetime) -> DataFrame:
-    """A read event without a before image for every row, placed before the whole log."""
+    """A read event without a before image for every row, each at its own place before the log."""
     no_image = F.lit(None).cast(table.source_schema)
     images = _as_image(rows, table, "after_row").withColumn("before_row", no_image)
-    return _envelopes(images, table, F.lit(READ), at, log_seq=0)
+    place = F.monotonically_increasing_id() - SNAPSHOT_POSITIONS
+    return _envelopes(images, table, F.lit(READ), at, place)
 
 
 def capture_changes(old: DataFrame, new: DataFrame, table: TableSpec, at: datetime) -> DataFrame:
@@ -72,10 +75,10 @@ def capture_changes(old: DataFrame, new: DataFrame, table: TableSpec, at: dateti
     """
     before, after = F.col("before_row"), F.col("after_row")
     paired = _as_image(old, table, "before_row").join(
-        _as_image(new, table, "after_row"), table.key, "full"
+        _as_image(new, table, "after_row"), list(table.key_columns), "full"
     )
     op = F.when(before.isNull(), CREATE).when(after.isNull(), DELETE).otherwise(UPDATE)
-    return _envelopes(paired.where(differs(before, after)), table, op, at, log_seq=epoch_ms(at))
+    return _envelopes(paired.where(differs(before, after)), table, op, at, F.lit(epoch_ms(at)))
 
 
 def filter_tables(
@@ -125,14 +128,15 @@ def encode_wire_types(changes: DataFrame) -> DataFrame:
     return changes.withColumn("row", F.struct(*encoded))
 
 
-def encode_json(changes: DataFrame, key: str) -> DataFrame:
+def encode_json(changes: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Add ``record_key`` and ``record_value``: flat JSON without a schema, nulls written out."""
 
     def as_json(*columns: str) -> Column:
         return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")
 
+    record_key = as_json(key) if isinstance(key, str) else as_json(*key)
     return changes.withColumns(
-        {"record_key": as_json(key), "record_value": as_json("row.*", *wire.CHANGE_FIELDS.names)}
+        {"record_key": record_key, "record_value": as_json("row.*", *wire.CHANGE_FIELDS.names)}
     )
 
 
@@ -141,7 +145,7 @@ def flatten_changes(envelopes: DataFrame) -> DataFrame:
     return encode_wire_types(add_change_fields(rewrite_deletes(unwrap_envelope(envelopes))))
 
 
-def to_records(envelopes: DataFrame, key: str, prefix: str) -> DataFrame:
+def to_records(envelopes: DataFrame, key: str | Sequence[str], prefix: str) -> DataFrame:
     """One record, ready to publish, for every envelope that is not a tombstone."""
     records = encode_json(flatten_changes(route_topic(envelopes, prefix)), key)
     changed_at = epoch_millis_to_timestamp(F.col("ts_ms")).alias("record_ts")

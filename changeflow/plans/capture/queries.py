@@ -1,17 +1,21 @@
 """Queries that publish snapshots and row changes."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.rows import fields_of
+from changeflow.jobs import flow
 from changeflow.jobs.flow import Capture, cold_start
 from changeflow.operators import capture
 from changeflow.plans.dataset import BASE_DUMP_AT, SOURCE_DUMP_AT, Dataset
-from changeflow.shop import ORDERS
+from changeflow.shop import CUSTOMERS, LINE_ITEMS, ORDERS
 from changeflow.sources.scratch import work_path
-from changeflow.sources.topics import FolderTopics, Topics
+from changeflow.sources.topics import POSITION, FolderTopics, Topics
+from changeflow.spec import TableSpec
 from changeflow.streaming.runner import wait_for
 
 
@@ -40,10 +44,23 @@ def publish_snapshot(
     return _published(topics).drop("log_seq")
 
 
+def onboard_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = (CUSTOMERS, LINE_ITEMS)
+) -> DataFrame:
+    """Bring further tables under capture from their descriptions, and return their lakes."""
+    data, path = Dataset(spark, data_dir), work_path(spark, "onboarding")
+    dumps = {table: data.read_spread(table.name) for table in tables}
+    topics = FolderTopics(spark, f"{path}/topics")
+    lakes = flow.onboard_tables(Capture(topics), dumps, SOURCE_DUMP_AT, path)
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), lakes)
+    own = [name for table in tables for name in table.columns]
+    return together.select("topic", *POSITION, "record_key", "op", "change_ms", *own)
+
+
 def _published(topics: Topics) -> DataFrame:
     """The written records as text, each with its value's fields as columns."""
     texts = topics.read().selectExpr(
-        "record_offset AS log_seq",
+        f"record_offset - {capture.SNAPSHOT_POSITIONS} AS log_seq",
         "topic",
         "CAST(record_key AS STRING)",
         "CAST(record_value AS STRING)",

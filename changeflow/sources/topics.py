@@ -3,6 +3,7 @@
 Both kinds give records the columns of ``RECORD_SCHEMA``, so every job runs on either.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal, Protocol
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.operators.capture import SNAPSHOT_POSITIONS
+from changeflow.sources import files
 from changeflow.sources.lake import file_stream
 from changeflow.spec import schema_of
 
@@ -28,6 +31,13 @@ RECORD_SCHEMA = schema_of(
 POSITION = ("record_partition", "record_offset")
 POSITION_SCHEMA = T.StructType([RECORD_SCHEMA[name] for name in POSITION])
 
+# Spark moves the columns with subfolders to the end, which may happen after a stream has started.
+_FOLDER_SCHEMA = schema_of(
+    **{each.name: each.dataType for each in RECORD_SCHEMA if each.name != "topic"},
+    delivery=T.StringType(),
+    topic=T.StringType(),
+)
+
 # The columns of Spark's Kafka source, in the order of RECORD_SCHEMA.
 _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -44,8 +54,11 @@ class Topics(Protocol):
     def stream(self, *names: str, start: StartPosition = "earliest") -> DataFrame:
         """The topics' records as a stream."""
 
-    def publish(self, records: DataFrame) -> None:
-        """Add records that have a topic, record_key, record_value, record_ts and log_seq."""
+    def publish(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Add records that have a topic, record_key, record_value, record_ts and log_seq.
+
+        Topics that can tell add nothing if they have had a ``delivery`` of that name before.
+        """
 
 
 @dataclass(frozen=True)
@@ -67,28 +80,34 @@ class FolderTopics:
 
     def read(self, *names: str) -> DataFrame:
         """The records that the topics hold now."""
-        return self._of_topics(self.spark.read.schema(RECORD_SCHEMA).parquet(self.path), names)
+        return self._of_topics(self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.path), names)
 
     def stream(self, *names: str, start: StartPosition = "earliest") -> DataFrame:
         """The topics' records as a stream, which always begins with the oldest file."""
         if start != "earliest":
             raise ValueError("a folder cannot be read from its latest position")
-        # Spark moves the topic to the end once it has subfolders, which may be after the start.
-        topic_last = T.StructType(sorted(RECORD_SCHEMA, key=lambda column: column.name == "topic"))
-        records = file_stream(self.spark, self.path, topic_last, self.options)
+        records = file_stream(self.spark, self.path, _FOLDER_SCHEMA, self.options)
         return self._of_topics(records, names)
 
-    def publish(self, records: DataFrame) -> None:
-        """Append records in one folder per topic, with their log position as their offset."""
+    def publish(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Add a delivery whole and once, as a folder with a subfolder per topic.
+
+        Offsets follow the log positions, shifted so that those of a snapshot start at 0.
+        """
+        folder = f"{self.path}/delivery={delivery or uuid.uuid4().hex}"
+        if files.exists(self.spark, folder):
+            return
         positioned = records.withColumns(
             {
                 "record_partition": F.lit(0),
-                "record_offset": F.col("log_seq"),
+                "record_offset": F.col("log_seq") + SNAPSHOT_POSITIONS,
                 "record_ts_type": F.lit(0),
             }
         )
-        writer = positioned.select(*RECORD_SCHEMA.names).write.partitionBy("topic")
-        writer.mode("append").parquet(self.path)
+        # Readers pass over names that start with an underscore.
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        positioned.select(*RECORD_SCHEMA.names).write.partitionBy("topic").parquet(draft)
+        files.move(self.spark, draft, folder)
 
     def _of_topics(self, records: DataFrame, names: tuple[str, ...]) -> DataFrame:
         if names:
@@ -123,8 +142,8 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self._subscription(names, start))
         return reader.load().select(*_KAFKA_COLUMNS).toDF(*RECORD_SCHEMA.names)
 
-    def publish(self, records: DataFrame) -> None:
-        """Send records, at least once.
+    def publish(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Send records, at least once: a delivery that is repeated is sent again.
 
         Consumers take offsets for the order of a key's changes, which Kafka keeps only per
         sender. Each key's records therefore leave from one task, sorted by log position.
