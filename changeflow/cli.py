@@ -18,15 +18,17 @@ from changeflow.jobs.source_table import bulk_insert, bulk_update, merge_log
 from changeflow.operators.capture import envelope_schema
 from changeflow.plans.catalog import named_queries
 from changeflow.session import build_session
-from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPIC_PREFIX
+from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC, PRODUCTS, TOPIC_PREFIX
 from changeflow.sources.jdbc import Database
-from changeflow.sources.lake import file_stream, lake_scan
+from changeflow.sources.lake import file_stream, lake_scan, working_copy
 from changeflow.sources.topics import Topics, topic_source
 from changeflow.sources.versioned import VersionedTable
 from changeflow.sources.warehouse import ParquetWarehouse, SqlWarehouse, Warehouse
 from changeflow.spec import TableSpec
 from changeflow.streaming import evolving, facts, ingest, totals
+from changeflow.streaming.order_products import OrderProductView
 from changeflow.streaming.payments import OrderPayments
+from changeflow.streaming.recoverable import RecoverableLake
 from changeflow.streaming.replica import Replica
 from changeflow.streaming.runner import TableJob, wait_for
 from changeflow.streaming.sessions import UserSessions
@@ -35,8 +37,10 @@ from changeflow.streaming.stuck_orders import StuckOrders
 # The environment variables that hold a SQL warehouse's credentials, by connection property.
 CREDENTIALS = {"user": "CHANGEFLOW_JDBC_USER", "password": "CHANGEFLOW_JDBC_PASSWORD"}
 
+StreamJob = TableJob | ingest.ValidatingIngest
+
 # The streaming jobs that need nothing but topics, and which topics each reads; none means all.
-_TOPIC_JOBS: dict[str, tuple[type[TableJob], Sequence[str]]] = {
+_TOPIC_JOBS: dict[str, tuple[type[StreamJob], Sequence[str]]] = {
     "validate": (ingest.ValidatingIngest, [ORDERS_TOPIC]),
     "deduplicate": (ingest.DeduplicatingIngest, [ORDERS_TOPIC]),
     "evolve": (evolving.EvolvingIngest, [ORDERS_TOPIC]),
@@ -62,7 +66,9 @@ _ARGUMENTS = {
     "--include-database": {"nargs": "+", "default": flow.Capture.databases, "metavar": "REGEX"},
     "--include-table": {"nargs": "+", "default": flow.Capture.tables, "metavar": "REGEX"},
     "--changes": {"required": True, "help": "a Parquet folder of change envelopes"},
-    "--dump": {"required": True, "help": "a Parquet dump of the orders table"},
+    "--dump": {"required": True, "help": "a Parquet dump of the table"},
+    "--description": {"type": Path, "help": "a JSON description of the table, if not the orders"},
+    "--product-changes": {"required": True, "help": "a Parquet folder of the products' envelopes"},
     "--dumped-at": {"required": True, "type": utc, "help": "when the dump was taken"},
     "--requests": {"required": True, "help": "a Parquet folder of requests"},
     "--source": {"required": True, "help": "the Parquet folder or versioned table to read"},
@@ -112,8 +118,20 @@ def _capture(spark: SparkSession, args: Namespace) -> flow.Capture:
     return flow.Capture(_topics(spark, args), args.prefix, *included)
 
 
-def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
-    return file_stream(spark, args.changes, envelope_schema(ORDERS))
+def _changes(spark: SparkSession, args: Namespace, table: TableSpec = ORDERS) -> DataFrame:
+    return file_stream(spark, args.changes, envelope_schema(table))
+
+
+def _described(args: Namespace) -> TableSpec:
+    if args.description is None:
+        return ORDERS
+    return TableSpec.from_dict(json.loads(args.description.read_text()))
+
+
+def _listed_tables(args: Namespace) -> list[TableSpec]:
+    if args.tables is None:
+        raise SystemExit("this command needs --tables")
+    return [TableSpec.from_dict(table) for table in json.loads(args.tables.read_text())]
 
 
 def _lake(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -134,10 +152,17 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return SqlWarehouse(spark, database, args.namespace)
 
 
+def _star_schema(spark: SparkSession, args: Namespace) -> tuple[Callable, VersionedTable | None]:
+    """A database cannot commit a batch's number with its rows, so it lends only its dimensions."""
+    warehouse = _warehouse(spark, args)
+    is_folder = isinstance(warehouse, ParquetWarehouse)
+    return warehouse.dimensions, warehouse.table() if is_folder else None
+
+
 @_command("copy", "--source", "--table")
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Start a versioned table from Parquet files, which it shares and never changes."""
-    VersionedTable.working_copy(lake_scan(spark, args.source), args.table)
+    working_copy(spark, args.source, args.table)
 
 
 @_command("insert", "--requests", "--table", "--output")
@@ -159,16 +184,28 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     merge_log(lake_scan(spark, args.changes), orders)
 
 
-@_command("publish-snapshot", "--dump", "--dumped-at", *_CAPTURE)
+@_command("publish-snapshot", "--dump", "--dumped-at", "--description", *_CAPTURE)
 def _publish_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish every row of a dump as a snapshot record."""
-    _capture(spark, args).publish_snapshot(lake_scan(spark, args.dump), args.dumped_at)
+    dump = lake_scan(spark, args.dump)
+    _capture(spark, args).publish_snapshot(dump, args.dumped_at, _described(args))
 
 
-@_command("publish", "--changes", "--checkpoint", "--interval", *_CAPTURE)
+@_command("publish", "--changes", "--checkpoint", "--interval", "--description", *_CAPTURE)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish new change envelopes as flat JSON records, one topic per table."""
-    wait_for(_capture(spark, args).follow(_changes(spark, args), args.checkpoint, args.interval))
+    capture, table = _capture(spark, args), _described(args)
+    wait_for(capture.follow(_changes(spark, args, table), args.checkpoint, args.interval, table))
+
+
+@_command("onboard", "--tables", "--data", "--dumped-at", *_CAPTURE, "--output")
+def _onboard(spark: SparkSession, args: Namespace) -> None:
+    """Snapshot described tables to their topics, and land each in a lake of its own."""
+    dumps = {
+        table: lake_scan(spark, f"{args.data}/{table.name}.parquet")
+        for table in _listed_tables(args)
+    }
+    flow.onboard_tables(_capture(spark, args), dumps, args.dumped_at, args.output)
 
 
 @_command(
@@ -181,12 +218,38 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     places = (_topics(spark, args), args.lake, args.checkpoint)
     options = {name: vars(args)[name] for name in ("prefix", "start", "interval", "with_metadata")}
     if args.tables:
-        tables = [TableSpec.from_dict(table) for table in json.loads(args.tables.read_text())]
-        wait_for(*ingest.start_tables(*places, tables, **options))
+        wait_for(*ingest.start_tables(*places, _listed_tables(args), **options))
     else:
         wait_for(ingest.start_ingest(*places, **options))
 
 
+@_command("land", *_TOPICS, "--lake", "--checkpoint", "--interval")
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Keep a recoverable lake of the orders topic current, from any checkpoint or a new one."""
+    records = _topics(spark, args).stream(ORDERS_TOPIC)
+    wait_for(RecoverableLake(spark, args.lake).start(records, args.checkpoint, args.interval))
+
+
+@_command("recover", *_TOPICS, "--lake", "--save")
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Report what a recoverable lake lacks of each partition, and land it."""
+    records = _topics(spark, args).read(ORDERS_TOPIC)
+    _report(RecoverableLake(spark, args.lake).recover(records), args)
+
+
+@_command("load-landed", "--lake", "--warehouse")
+def _load_landed(spark: SparkSession, args: Namespace) -> None:
+    """Append to the fact table what a recoverable lake has landed since the last such load."""
+    RecoverableLake(spark, args.lake).load(_parquet_warehouse(spark, args))
+
+
+@_command("purge-landed", *_TOPICS, "--lake", "--warehouse", "--save")
+def _purge_landed(spark: SparkSession, args: Namespace) -> None:
+    """Remove the deleted orders from a recoverable lake and the fact table, for good."""
+    records, warehouse = _topics(spark, args).read(ORDERS_TOPIC), _parquet_warehouse(spark, args)
+    _report(RecoverableLake(spark, args.lake).purge(records, warehouse), args)
+
+
 @_command("load", "--lake", *_ANY_WAREHOUSE, "--retries", "--retry-seconds")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Run one scheduled load: append the lake rows that are newer than the fact table."""
@@ -241,9 +304,8 @@ def _repair_keys(spark: SparkSession, args: Namespace) -> None:
 
 @_command("export", *_ANY_WAREHOUSE, "--output")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the star schema as one wide table in monthly JSON files, and print their folder."""
+    """Export the star schema as one wide table in monthly JSON files."""
     maintenance.export_warehouse(_warehouse(spark, args), args.output)
-    print(*VersionedTable(spark, args.output).locations())
 
 
 @_command("compact", "--lake", "--output")
@@ -281,15 +343,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-facts", *_TOPICS, *_ANY_WAREHOUSE, *_TABLE_JOB)
 def _stream_facts(spark: SparkSession, args: Namespace) -> None:
-    """Keep a lake and a fact table straight from the topic, with a warehouse's dimensions."""
-    job = facts.DirectFactLoad(spark, args.output, _warehouse(spark, args).dimensions)
+    """Keep a lake and the fact table current straight from the topic."""
+    job = facts.DirectFactLoad(spark, args.output, *_star_schema(spark, args))
     _run(job, _topics(spark, args).stream(ORDERS_TOPIC), args)
 
 
 @_command("load-new-files", "--lake", *_ANY_WAREHOUSE, "--output")
 def _load_new_files(spark: SparkSession, args: Namespace) -> None:
-    """Load the lake files added since the last run, with a warehouse's dimensions."""
-    job = facts.TriggeredFactLoad(spark, args.output, _warehouse(spark, args).dimensions)
+    """Load the lake files added since the last run into the fact table."""
+    job = facts.TriggeredFactLoad(spark, args.output, *_star_schema(spark, args))
     job.catch_up(file_stream(spark, args.lake, ORDERS.lake_schema))
 
 
@@ -307,13 +369,22 @@ def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     _run(job, _changes(spark, args), args)
 
 
+@_command("stream-products", "--dump", "--changes", "--product-changes", *_TABLE_JOB)
+def _stream_products(spark: SparkSession, args: Namespace) -> None:
+    """Keep the orders joined with their products, from the change logs of both."""
+    job = OrderProductView(spark, args.output)
+    job.seed(lake_scan(spark, args.dump))
+    products = file_stream(spark, args.product_changes, envelope_schema(PRODUCTS))
+    _run(job, job.changes(_changes(spark, args), products), args)
+
+
 @_command("stream-alerts", "--changes", *_TABLE_JOB)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Keep alerts for stuck orders current from the change log."""
     _run(StuckOrders(spark, args.output), _changes(spark, args), args)
 
 
-def _run(job: TableJob, stream: DataFrame, args: Namespace) -> None:
+def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     wait_for(job.start(stream, interval=args.interval))
     _report(job.result(), args)
 

@@ -7,6 +7,7 @@ from changeflow.shop import ORDERS_TOPIC, PAYMENTS_TOPIC
 from changeflow.sources.scratch import work_path
 from changeflow.streaming.facts import DirectFactLoad
 from changeflow.streaming.ingest import DeduplicatingIngest
+from changeflow.streaming.order_products import OrderProductView
 from changeflow.streaming.payments import OrderPayments
 from changeflow.streaming.replica import Replica
 from changeflow.streaming.sessions import UserSessions
@@ -72,3 +73,15 @@ def stream_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match new orders with their payments, and show the orders not paid within an hour."""
     records = Dataset(spark, data_dir).topics().stream(ORDERS_TOPIC, PAYMENTS_TOPIC)
     return OrderPayments(spark, work_path(spark, "order_payments")).catch_up(records)
+
+
+def stream_order_product_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the orders joined with their products, from the change logs of both tables."""
+    data, path = Dataset(spark, data_dir), work_path(spark, "order_products")
+    logs = data.stream("change_envelopes"), data.stream("product_envelopes")
+    changes = OrderProductView.changes(*logs)
+    job = OrderProductView(spark, path)
+    job.seed(data.read("base_orders"))
+    job.catch_up(changes)
+    # The first pass over a backlog is long, so a restart picks up what arrived in the meantime.
+    return OrderProductView(spark, path).catch_up(changes)

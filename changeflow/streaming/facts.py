@@ -4,6 +4,7 @@ They keep the late rows that a mark would skip. Both read the dimensions anew fo
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,64 @@ from changeflow.functions.rows import filled
 from changeflow.operators.decode import CHANGE_COLUMNS, decode_records
 from changeflow.operators.star import to_facts
 from changeflow.shop import FACT_SCHEMA, FACT_TABLE, ORDERS, Dimensions
+from changeflow.sources import files
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA
 from changeflow.sources.versioned import VersionedTable
-from changeflow.streaming.runner import TableJob
+from changeflow.spec import schema_of
+from changeflow.streaming.runner import CheckpointMismatchError, TableJob
 
 
-class TriggeredFactLoad(TableJob):
-    """One run of a load that takes the lake files added since the last run.
+class _FactLoad(TableJob):
+    """A stream that appends fact rows.
 
-    Rows carry ``run_no``, which counts the runs that found something to load.
+    Args:
+        spark: The session.
+        path: The job's folder.
+        dimensions: Reads the current dimensions.
+        facts: A warehouse's own fact table, which one stream at most may load. Without it, the job
+            keeps a fact table in its folder, which also shows the ``extra_columns``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dimensions: Callable[[], Dimensions]):
+    extra_columns: T.StructType
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        dimensions: Callable[[], Dimensions],
+        facts: VersionedTable | None = None,
+    ):
         super().__init__(spark, path)
         self._dimensions = dimensions
-        schema = T.StructType([T.StructField("run_no", T.IntegerType()), *FACT_SCHEMA])
-        self._facts = VersionedTable(spark, f"{path}/{FACT_TABLE}", schema)
-        self._run_no = self._facts.version.notes.get("run_no", 0) + 1
+        schema = T.StructType([*self.extra_columns, *FACT_SCHEMA])
+        self._facts = facts or VersionedTable(spark, f"{path}/{FACT_TABLE}", schema)
+        self._earlier_notes = self._facts.version.notes
+        self._owner = {"stream": files.qualified(spark, path) if facts else None}
+        if self._earlier_notes.get("stream") not in (None, self._owner["stream"]):
+            # The table would take this stream's batch numbers for those that it has had.
+            raise CheckpointMismatchError(f"another stream loads {self._facts.path}")
+
+    def result(self) -> DataFrame:
+        """The fact table."""
+        return self._facts.read()
+
+    def _append(self, facts: DataFrame, batch_id: int, **notes: int) -> None:
+        self._facts.refresh()
+        self._facts.compact()
+        self._facts.append_batch(facts, batch_id, self._owner | notes)
+
+
+class TriggeredFactLoad(_FactLoad):
+    """One run of a load that takes the lake files added since the last run.
+
+    Rows carry ``run_no``, which counts the runs that found something to load.
+    """
+
+    extra_columns = schema_of(run_no=T.IntegerType())
+
+    @property
+    def _run_no(self) -> int:
+        return self._earlier_notes.get("run_no", 0) + 1
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Mark the lake's rows with this run."""
@@ -37,24 +79,18 @@ class TriggeredFactLoad(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's fact rows."""
-        self._facts.compact()
-        facts = to_facts(batch, self._dimensions())
-        self._facts.append_batch(facts, batch_id, notes={"run_no": self._run_no})
-
-    def result(self) -> DataFrame:
-        """The fact table."""
-        return self._facts.read()
+        self._append(to_facts(batch, self._dimensions()), batch_id, run_no=self._run_no)
 
 
-class DirectFactLoad(TableJob):
+class DirectFactLoad(_FactLoad):
     """Lands the orders topic in a lake and loads its facts in the same batch, deletes aside."""
 
-    def __init__(self, spark: SparkSession, path: str, dimensions: Callable[[], Dimensions]):
-        super().__init__(spark, path)
-        self._dimensions = dimensions
-        schema = T.StructType([*POSITION_SCHEMA, *FACT_SCHEMA])
-        self._facts = VersionedTable(spark, f"{path}/{FACT_TABLE}", schema)
-        self.lake = VersionedTable(spark, f"{path}/lake")
+    extra_columns = POSITION_SCHEMA
+
+    @cached_property
+    def lake(self) -> VersionedTable:
+        """The decoded records."""
+        return VersionedTable(self.spark, f"{self.path}/lake")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode every record, with its position and what it says of its change."""
@@ -63,12 +99,7 @@ class DirectFactLoad(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land the batch, and make its facts from the landed files rather than decode it again."""
         self.lake.compact()
-        self._facts.compact()
         landed = self.lake.append_batch(batch, batch_id)
         live = landed.where(filled("order_id") & ~F.col("deleted").eqNullSafe(True))
         facts = to_facts(live.select(*POSITION, *ORDERS.columns), self._dimensions(), one_key=True)
-        self._facts.append_batch(facts, batch_id)
-
-    def result(self) -> DataFrame:
-        """The fact table, in which each row names its record."""
-        return self._facts.read()
+        self._append(facts, batch_id)

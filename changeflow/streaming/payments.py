@@ -12,8 +12,9 @@ from changeflow.operators.decode import decode_records
 from changeflow.operators.pruning import ID_BLOCK, only_near
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS, PAYMENTS_TOPIC
+from changeflow.sources.scratch import materialize
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import RevisedTable, SeenRows, cached
+from changeflow.streaming.state import RevisedTable, SeenRows
 
 _COLUMNS = (
     "order_id bigint, created_at timestamp, payment_id bigint, amount double, paid_at timestamp"
@@ -72,9 +73,8 @@ class OrderPayments(TableJob):
             spanned = lookup_join(nearby, spans, ["order_id"], "inner")
             return spanned.where(is_concerned).drop("earliest", "latest")
 
-        arrivals = concerned(self._arrivals.read())
-        with cached(arrivals):
-            self._matches.revise(batch_id, self._matched(arrivals), self._matches.read(concerned))
+        arrivals = materialize(concerned(self._arrivals.read()))
+        self._matches.revise(batch_id, self._matched(arrivals), self._matches.read(concerned))
 
     def result(self) -> DataFrame:
         """The matches and the unpaid orders."""

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.rows import empty_frame
-from changeflow.operators.order_records import keyed_changes, newest_changes
+from changeflow.jobs.merge import merge_newest
+from changeflow.operators.order_records import CHANGE_ORDER, keyed_changes, newest_changes
 from changeflow.shop import ORDERS
+from changeflow.sources.scratch import materialize
 from changeflow.sources.topics import POSITION, RECORD_SCHEMA
+from changeflow.sources.versioned import VersionedTable
 from changeflow.spec import TableSpec
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import MergedTable
 
 
 class Replica(TableJob):
@@ -16,15 +18,14 @@ class Replica(TableJob):
 
     Each row remembers the change that it came from, so a late or repeated record never overwrites
     a newer one. Deleted rows stay, flagged, so that a late update cannot bring them back.
+    The table in ``<path>/rows`` is always fully merged, so ``lake_scan`` reads it as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: TableSpec = ORDERS):
         super().__init__(spark, path)
         self._spec = table
         schema = self.prepare(empty_frame(spark, RECORD_SCHEMA)).schema.toNullable()
-        self._rows = MergedTable(
-            spark, f"{path}/rows", schema, lambda changes: newest_changes(changes, table.key)
-        )
+        self._rows = VersionedTable(spark, f"{path}/rows", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode the records that name a key and a change time."""
@@ -32,7 +33,8 @@ class Replica(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's newest change of each key into the stored table."""
-        self._rows.merge(batch, batch_id)
+        changes = materialize(newest_changes(batch, self._spec.key))
+        merge_newest(self._rows, changes, self._spec.key, CHANGE_ORDER)
 
     def result(self) -> DataFrame:
         """The table's rows, with ``change_ms`` and ``deleted``."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeflow.session import PRUNABLE_TIMESTAMPS, set_where_unset
 from changeflow.sources import files
+from changeflow.sources.scratch import scratch_scope
 
 # As an interval: start each micro-batch as soon as the one before has ended.
 CONTINUOUSLY = "0 seconds"
@@ -121,4 +122,5 @@ class TableJob(ABC):
             if batch_id > 0:
                 raise CheckpointMismatchError(f"{self.path} lacks the stream's earlier batches")
             files.make_folder(self.spark, self._marker)
-        self.process(batch, batch_id)
+        with scratch_scope():
+            self.process(batch, batch_id)

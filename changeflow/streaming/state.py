@@ -5,8 +5,7 @@ parts are folded together from time to time, so the cost of a batch follows the
 the table.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +14,10 @@ from pyspark.sql import types as T
 
 from changeflow.operators.lake_rows import missing_rows
 from changeflow.operators.pruning import only_near
+from changeflow.sources.scratch import materialize
 from changeflow.sources.versioned import Transform, VersionedTable
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep rows that a batch needs more than once. They are recomputed if an executor is lost."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 class SeenRows:
     """The distinct rows that a stream has delivered, by which it knows a copy however late.
 
@@ -52,9 +42,9 @@ class SeenRows:
         if table.has_batch(batch_id) or not table.version.parts:
             return table.append_batch(self._clustered(batch.distinct()), batch_id)
         table.compact(self._clustered)
-        with cached(batch):
-            unseen = missing_rows(batch, self.read_near(batch))
-            return table.append_batch(self._clustered(unseen), batch_id)
+        batch = materialize(batch)
+        unseen = missing_rows(batch, self.read_near(batch))
+        return table.append_batch(self._clustered(unseen), batch_id)
 
     def read(self) -> DataFrame:
         """All rows seen."""

@@ -13,8 +13,9 @@ from changeflow.operators.pruning import ID_BLOCK, only_near
 from changeflow.operators.replay import table_events
 from changeflow.operators.skew import lookup_join
 from changeflow.shop import OPEN_STATUSES, ORDERS
+from changeflow.sources.scratch import materialize
 from changeflow.streaming.runner import TableJob
-from changeflow.streaming.state import RevisedTable, SeenRows, cached
+from changeflow.streaming.state import RevisedTable, SeenRows
 
 
 class StuckOrders(TableJob):
@@ -70,23 +71,27 @@ class StuckOrders(TableJob):
             nearby = only_near(alerts, in_doubt, "order_id", ID_BLOCK)
             return nearby.join(in_doubt, "log_seq", "left_semi")
 
-        with cached(in_doubt):
-            new = self._raise_alerts(in_doubt, clock_ms)
-            self._alerts.revise(batch_id, new, self._alerts.read(doubted), notes)
+        new = self._raise_alerts(in_doubt, clock_ms)
+        self._alerts.revise(batch_id, new, self._alerts.read(doubted), notes)
 
     def result(self) -> DataFrame:
         """The alerts, each with the time at which its order moved again, if it did."""
         return self._alerts.read()
 
     def _in_doubt(self, fresh: DataFrame, before_ms: int, clock_ms: int) -> DataFrame:
-        """Per order, the stored events from the one before the first new or newly due event on."""
+        """Per order, the stored events from the one before the first new or newly due event on.
+
+        The orders concerned are written out, so that Spark knows how few they are and broadcasts
+        them. The stored events are then thinned out where they are read.
+        """
         just_due = F.col("ts_ms").between(before_ms - self._limit_ms, clock_ms - self._limit_ms)
         due = self._events.read().where(filled("open_status") & just_due)
-        starts = fresh.unionByName(due).groupBy("order_id").agg(F.min("log_seq").alias("start"))
+        first = F.min("log_seq").alias("start")
+        starts = materialize(fresh.unionByName(due).groupBy("order_id").agg(first))
         history = lookup_join(self._events.read_near(starts), starts, ["order_id"], "inner")
         is_earlier = F.col("log_seq") < F.col("start")
         predecessors = greatest_per_key(history.where(is_earlier), ["order_id"], ["log_seq"])
-        return history.where(~is_earlier).unionByName(predecessors).drop("start")
+        return materialize(history.where(~is_earlier).unionByName(predecessors).drop("start"))
 
     def _raise_alerts(self, events: DataFrame, clock_ms: int) -> DataFrame:
         followed = scan(events, ["order_id"], ["log_seq"], next_ms=in_next_row(F.col("ts_ms")))

@@ -8,7 +8,18 @@ import pytest
 from changeflow.cli import main
 from changeflow.shop import ORDERS
 from changeflow.sources.lake import lake_scan
-from tests.helpers import START, assert_rows, at, deliver, envelopes, frame, order, records, tuples
+from tests.helpers import (
+    START,
+    assert_rows,
+    at,
+    deliver,
+    envelopes,
+    frame,
+    order,
+    records,
+    small_warehouse,
+    tuples,
+)
 
 
 def run(command, folder, **values):
@@ -54,18 +65,35 @@ def test_orders_travel_from_a_dump_to_the_fact_table(spark, tmp_path):
     assert_rows(facts().select("order_id", "status_key"), [(1, 4), (2, 5), (3, 1)])
 
     run("stream replica --topics --output --save", tmp_path)
+    for folder in ("output/rows", "save"):
+        replica = lake_scan(spark, f"{tmp_path}/{folder}").select("order_id", "status")
+        assert_rows(replica, [(1, "delivered"), (2, "cancelled"), (3, "pending")])
+
+    run("stream heartbeat --topics", tmp_path, output=tmp_path / "heartbeat")
     with pytest.raises(ValueError, match="partial rows"):
-        lake_scan(spark, f"{tmp_path}/output/rows")
-    replica = lake_scan(spark, f"{tmp_path}/save").select("order_id", "status")
-    assert_rows(replica, [(1, "delivered"), (2, "cancelled"), (3, "pending")])
+        lake_scan(spark, f"{tmp_path}/heartbeat/progress")
+
+
+def test_a_lost_checkpoint_costs_the_warehouse_nothing(spark, tmp_path):
+    small_warehouse(spark, tmp_path / "warehouse")
+    delete = {"order_id": 1, "__ts_ms": 1, "__deleted": "true"}
+    deliver(records(spark, [{"order_id": 1}]), tmp_path / "topics")
+    run("land --topics --lake", tmp_path, checkpoint=tmp_path / "lost")
+    deliver(records(spark, [{"order_id": 2}, delete], first_offset=1), tmp_path / "topics")
+    run("recover --topics --lake --save", tmp_path)
+    run("load-landed --lake --warehouse", tmp_path)
+    run("purge-landed --topics --lake --warehouse", tmp_path)
+    assert tuples(lake_scan(spark, f"{tmp_path}/save")) == [(0, 2, 1, 2)]
+    assert tuples(lake_scan(spark, f"{tmp_path}/warehouse/fact_orders"), "order_id") == [(2,)]
 
 
 def test_dead_letters_can_be_replayed(spark, tmp_path):
     twice_encoded = json.dumps(json.dumps({"order_id": 2}))
     deliver(records(spark, [{"order_id": 1}, twice_encoded]), tmp_path / "topics")
     run("stream validate --topics --output --save", tmp_path)
-    run("replay --table", tmp_path, source=tmp_path / "output" / "dead_letters")
-    assert tuples(lake_scan(spark, f"{tmp_path}/output/lake"), "order_id") == [(1,)]
+    run("replay --table", tmp_path, source=tmp_path / "output" / "records")
+    filed = lake_scan(spark, f"{tmp_path}/output/records").select("verdict", "order_id")
+    assert_rows(filed, [("good", 1), ("bad", None)])
     assert tuples(lake_scan(spark, f"{tmp_path}/table"), "order_id") == [(2,)]
 
 
@@ -87,6 +115,12 @@ def test_a_new_table_needs_only_a_description(spark, tmp_path):
     run("ingest --topics --lake --checkpoint --tables", tmp_path, prefix="shop")
     assert tuples(lake_scan(spark, f"{tmp_path}/lake/stock")) == [("a", 4)]
 
+    (tmp_path / "description").write_text(json.dumps(table))
+    deliver(frame(spark, "sku string, units int", [("b", 5)]), tmp_path / "dump")
+    run("publish-snapshot --dump --description", tmp_path, topics=tmp_path / "new", dumped_at=START)
+    published = tuples(spark.read.parquet(f"{tmp_path}/new"), "topic", "record_key")
+    assert published == [("ecommerce.depot.stock", b'{"sku":"b"}')]
+
 
 def test_named_queries_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys):
     main(["queries"])

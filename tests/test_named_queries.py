@@ -54,7 +54,7 @@ def test_query_that_skips_files_misses_no_row(spark, split_data_dir, name):
     assert_matches_sql(query(spark, split_data_dir), query, split_data_dir)
 
 
-def test_only_estimates_and_models_lack_sql():
+def test_only_queries_with_open_results_lack_sql():
     assert set(QUERIES) - set(WITH_SQL) == {
         "approx_delivery_lag",
         "approx_distinct_buyers",
@@ -62,6 +62,8 @@ def test_only_estimates_and_models_lack_sql():
         "cancellation_risk",
         "change_volume_forecast",
         "delivery_time_estimate",
+        "migration_ingest",
+        "onboard_tables",
         "status_outcome_odds",
         "user_segments",
     }

@@ -1,6 +1,5 @@
 """Queries on tables that are made worse for the test: many nulls, many copies, or no rows."""
 
-import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from changeflow.plans.catalog import named_queries
+from tests.helpers import sample_dir
 from tests.sql_comparison import assert_matches_sql
 
 # By table: the columns that are never null, and whether a row may come more than once.
@@ -17,6 +17,7 @@ TABLES = {
     "base_orders": ({"order_id", "user_id", "product_id", "price"}, False),
     "source_orders": ({"order_id", "user_id", "product_id", "price"}, False),
     "change_envelopes": ({"log_seq", "order_id", "source_db", "source_table", "ts_ms"}, True),
+    "product_envelopes": ({"log_seq", "product_id", "source_db", "source_table", "ts_ms"}, True),
     "topic_records": ({"topic", "record_partition", "record_offset", "record_ts"}, False),
     "lake_orders": (set(), True),
     "fact_orders": (set(), True),
@@ -27,7 +28,7 @@ TABLES = {
 
 
 def sample_table(name):
-    return pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+    return pq.read_table(Path(sample_dir("sf0.001"), f"{name}.parquet"))
 
 
 def roughened(value, chance):
@@ -82,9 +83,11 @@ def empty_dir(tmp_path_factory):
         "order_history",
         "publish_changes",
         "reconcile_warehouse",
+        "refresh_star_schema",
         "revenue_cube",
         "status_transitions",
         "stream_live_totals",
+        "stream_order_product_view",
         "table_as_of",
     ],
 )

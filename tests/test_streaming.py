@@ -5,14 +5,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changeflow.plans.catalog import named_queries
+from changeflow.session import settings
 from changeflow.shop import ORDERS, ORDERS_TOPIC, PAYMENTS_TOPIC
-from changeflow.sources import versioned
-from changeflow.sources.lake import file_stream
+from changeflow.sources import files, versioned
+from changeflow.sources.lake import file_stream, lake_scan
+from changeflow.sources.scratch import shared_root
 from changeflow.streaming.facts import DirectFactLoad, TriggeredFactLoad
 from changeflow.streaming.ingest import DeduplicatingIngest, ValidatingIngest
+from changeflow.streaming.order_products import OrderProductView
 from changeflow.streaming.payments import OrderPayments
 from changeflow.streaming.replica import Replica
-from changeflow.streaming.runner import CheckpointMismatchError
+from changeflow.streaming.runner import CheckpointMismatchError, wait_for
 from changeflow.streaming.sessions import UserSessions
 from changeflow.streaming.stuck_orders import StuckOrders
 from changeflow.streaming.totals import Heartbeat, LiveTotals, SlidingRevenue
@@ -27,8 +30,10 @@ from tests.helpers import (
     lake_row,
     ms,
     order,
+    plan_of,
     records,
     small_warehouse,
+    stage_totals,
     tuples,
 )
 from tests.sql_comparison import assert_matches_sql
@@ -36,7 +41,6 @@ from tests.sql_comparison import assert_matches_sql
 # By the query whose result it must reach: the job, its input, and the table that it writes last.
 JOBS = {
     "heartbeat_progress": (Heartbeat, "topic_records", "progress"),
-    "dead_letter": (ValidatingIngest, ORDERS_TOPIC, "dead_letters"),
     "stream_upsert_replica": (Replica, ORDERS_TOPIC, "rows"),
     "stream_dedupe_records": (DeduplicatingIngest, ORDERS_TOPIC, "lake"),
     "stream_fact_load": (DirectFactLoad, ORDERS_TOPIC, "fact_orders"),
@@ -130,9 +134,74 @@ def test_a_late_payment_withdraws_the_unpaid_row(spark, tmp_path):
 
 def test_good_records_bad_ones_and_tombstones_add_up(spark, data, tmp_path):
     topic = data.topics().read(ORDERS_TOPIC)
-    job = ValidatingIngest(spark, str(tmp_path))
-    bad = feed(job, 0, topic).count()
-    assert bad + job.lake.read().count() == topic.where("record_value IS NOT NULL").count()
+    job = ValidatingIngest(spark, f"{tmp_path}/job")
+    for piece in range(3):
+        deliver(topic.where(F.col("record_offset") % 3 == piece), tmp_path / "input")
+        wait_for(job.start(file_stream(spark, f"{tmp_path}/input", topic.schema)))
+    assert_matches_sql(job.result(), named_queries()["dead_letter"], data.folder)
+    filed = job.result().count() + job.lake().count()
+    assert filed == topic.where("record_value IS NOT NULL").count()
+
+
+def test_a_small_batch_of_events_does_not_shuffle_the_stored_ones(spark, tmp_path):
+    def events(start, end):
+        one = envelopes(spark, ("u", 0, None, order(0)))
+        numbered = one.withColumn("log_seq", F.expr(f"explode(sequence({start}L, {end - 1}L))"))
+        return numbered.withColumn("order_id", F.expr("if(log_seq % 3 = 0, 777L, hash(log_seq))"))
+
+    job = StuckOrders(spark, str(tmp_path))
+    feed(job, 0, events(0, 60_000))
+    deliver(events(60_000, 60_030), tmp_path / "batch")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        with stage_totals(spark) as totals:
+            job.process(job.prepare(spark.read.parquet(f"{tmp_path}/batch")), 1)
+    assert totals["shuffled"] < 1000
+
+
+def test_a_replica_is_a_plain_table_in_which_a_batch_rewrites_little(spark, tmp_path):
+    job = Replica(spark, str(tmp_path))
+    feed(job, 0, records(spark, [{"order_id": key, "__ts_ms": 1} for key in range(100)]))
+    first_files = set(job.result().inputFiles())
+    for time in (2, 3):
+        feed(job, time, records(spark, [{"order_id": 777, "__ts_ms": time}]))
+    replica = lake_scan(spark, f"{tmp_path}/rows")
+    assert replica.count() == 101 and first_files < set(replica.inputFiles())
+    assert "Exchange" not in plan_of(job.result())
+
+
+def test_the_joined_view_follows_either_side_in_any_order(spark, data, tmp_path, monkeypatch):
+    logs = {name: data.read(name) for name in ("change_envelopes", "product_envelopes")}
+    for name in logs:
+        (tmp_path / name).mkdir()
+
+    def restart():
+        job = OrderProductView(spark, f"{tmp_path}/job")
+        job.seed(data.read("base_orders"))
+        streams = [file_stream(spark, f"{tmp_path}/{name}", logs[name].schema) for name in logs]
+        return job.catch_up(job.changes(*streams))
+
+    scratch = f"{shared_root(spark)}/changeflow"
+    files.make_folder(spark, scratch)
+    scratch_before = files.size_in_bytes(spark, scratch)
+    for step, (piece, name) in enumerate((piece, name) for piece in range(2) for name in logs):
+        deliver(logs[name].where(F.pmod(F.hash("log_seq"), 2) == piece), tmp_path / name)
+        if step >= 2:
+            fail_commit_once(monkeypatch, "view")
+            with pytest.raises(StreamingQueryException, match="storage went away"):
+                restart()
+        view = restart()
+    assert_matches_sql(view, named_queries()["stream_order_product_view"], data.folder)
+    assert files.size_in_bytes(spark, scratch) == scratch_before
+
+
+def test_one_stream_at_most_loads_a_warehouses_own_facts(spark, tmp_path):
+    warehouse = small_warehouse(spark, tmp_path / "warehouse")
+    star = warehouse.dimensions, warehouse.table()
+    rows = frame(spark, ORDERS.lake_schema, [lake_row(1)])
+    feed(TriggeredFactLoad(spark, f"{tmp_path}/first", *star), 0, rows)
+    assert tuples(warehouse.facts()) == [(1, 1, 2, 20250718, 1, 5.0, 5.0, 1, 1, START)]
+    with pytest.raises(CheckpointMismatchError):
+        DirectFactLoad(spark, f"{tmp_path}/second", *star)
 
 
 def test_a_triggered_load_keeps_late_rows_and_survives_a_retry(spark, tmp_path, monkeypatch):
