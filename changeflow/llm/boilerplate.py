@@ -11,7 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.documents import DOCUMENT_KEY, column, computed_once, document_key, with_results
+from changeflow.functions.rows import computed_once
+from changeflow.llm.documents import DOCUMENT_KEY, column, document_key, with_results
 from changeflow.operators.skew import lookup_join
 from changeflow.sources.scratch import materialize, release
 

@@ -51,11 +51,6 @@ def with_results(
     return joined.withColumns(dict(columns(result))).drop(hash_name, result_name)
 
 
-def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, without computing the value anew for each element of an array."""
-    return F.transform(F.array(value), lambda known: use(known))[0]
-
-
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on ``values`` alone, so reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

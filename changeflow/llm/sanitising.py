@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.rows import any_of
-from changeflow.llm.documents import DOCUMENT_KEY, computed_once, document_key, with_results
+from changeflow.functions.rows import any_of, computed_once
+from changeflow.llm.documents import DOCUMENT_KEY, document_key, with_results
 from changeflow.llm.entities import (
     PERSONAL_DATA,
     TERM_CHARACTERS,
@@ -27,7 +27,6 @@ from changeflow.llm.entities import (
     find_entities,
     locate_matches,
 )
-from changeflow.operators.skew import lookup_join
 from changeflow.sources.scratch import materialize, release
 
 GENERALISED = "generalised"
