@@ -31,6 +31,8 @@ from changeflow.sources.scratch import materialize, release
 
 GENERALISED = "generalised"
 REMOVED = "removed"
+# A term is common if it has over one in so many occurrences. So fewer than this many are.
+COMMON_TERMS = 20_000
 
 _TERM = f"[{TERM_CHARACTERS}]+"
 _SPANS_TYPE = "array<struct<start:int,end:int,kind:string,replacement:string>>"
@@ -79,11 +81,12 @@ def sanitise(
     entities = materialize(find_entities(sensitive, kinds))
     contexts = materialize(_context_terms(sensitive, entities, policy.context_chars))
     vocabulary = materialize(_term_counts(texts))
-    revealing = materialize(revealing_terms(contexts, vocabulary, policy))
+    corpus_size = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
+    revealing = materialize(revealing_terms(contexts, vocabulary, corpus_size, policy))
 
     terms = locate_matches(_each_once(texts) if policy.everywhere else sensitive, _TERM)
-    # Common terms fill whole partitions of this join, which adaptive execution splits.
-    term_spans = terms.withColumn("term", F.lower("match")).join(revealing, "term")
+    common = vocabulary.where(F.col("occurrences") > corpus_size / COMMON_TERMS).select("term")
+    term_spans = _treated(terms.withColumn("term", F.lower("match")), revealing, common)
     entity_spans = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     columns = [*DOCUMENT_KEY, "start", "end", "kind", "replacement"]
     edits = materialize(_edits(entity_spans.select(columns).union(term_spans.select(columns))))
@@ -92,16 +95,16 @@ def sanitise(
 
 
 def revealing_terms(
-    contexts: DataFrame, vocabulary: DataFrame, policy: DisclosurePolicy
+    contexts: DataFrame, vocabulary: DataFrame, corpus_size: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """Each ``term`` that discloses an entity, with the ``kind`` and ``replacement`` of its spans.
 
     Args:
         contexts: The ``entity``, ``term`` and ``DOCUMENT_KEY`` of every term near an entity.
         vocabulary: Every ``term`` of the corpus with its number of ``occurrences``.
+        corpus_size: The occurrences of all terms together.
         policy: The threshold and the generalisation.
     """
-    corpus_size = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
     prefix = F.substring("term", 1, policy.prefix_chars)
     prefix_counts = vocabulary.groupBy(prefix.alias("term")).agg(
         F.sum("occurrences").alias("occurrences")
@@ -138,6 +141,20 @@ def _disclosing(
     return counted.where(discloses).select("term").distinct()
 
 
+def _treated(terms: DataFrame, revealing: DataFrame, common: DataFrame) -> DataFrame:
+    """The occurrences of revealing terms. Common terms, the hot keys, are settled by broadcast."""
+    treatment = F.struct("kind", "replacement")
+    settled = common.join(revealing, "term", "left").select("term", treatment.alias("settled"))
+    marked = terms.join(F.broadcast(settled), "term", "left")
+    is_rare = F.col("settled").isNull()
+    # A common term that stays joins under its position, which is no term and spreads evenly.
+    key = F.when(is_rare, F.col("term")).otherwise(F.concat_ws(" ", *DOCUMENT_KEY, "start"))
+    staying = marked.where(is_rare | F.col("settled.kind").isNotNull()).withColumn("term", key)
+    looked_up = staying.join(revealing.select("term", treatment.alias("found")), "term", "left")
+    treated = looked_up.withColumn("treatment", F.coalesce("settled", "found"))
+    return treated.select(*DOCUMENT_KEY, "start", "end", "treatment.*").dropna(subset="kind")
+
+
 def _each_once(texts: DataFrame) -> DataFrame:
     return texts.dropDuplicates(list(DOCUMENT_KEY))
 
