@@ -81,3 +81,8 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The lists as an Arrow array."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def matrix(lists: pa.Array) -> np.ndarray:
+    """One or more Arrow lists of numbers, all equally long, as rows of doubles."""
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)

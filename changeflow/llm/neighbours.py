@@ -1,31 +1,31 @@
 """Nearest neighbours by Euclidean distance, through multiprobe cross-polytope hash tables.
 
-The index is cut into shards by id, so a crowded bucket is spread over all of them, and every
-block of queries visits every shard. There it probes the tables, and only the vectors that it finds
-are measured, exactly. How many probes it takes is measured against brute force beforehand.
+Every vector is entered in one bucket of each table. A query probes the buckets nearest to it, and
+only the vectors that it finds there are measured, exactly. How many probes it takes to reach a
+recall is measured against brute force beforehand.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import list_array, ranges
+from changeflow.llm.arrays import list_array, matrix
+from changeflow.llm.buckets import Buckets
 from changeflow.llm.cross_polytope import CrossPolytopeHash
-from changeflow.llm.tasks import Columns, add_columns, each_group, map_groups
+from changeflow.llm.tasks import Columns, add_columns, map_batches
 from changeflow.sources.scratch import materialize, release
 
-# A task holds one shard and one block of queries, each of about this size.
-SHARD_BYTES = 8 << 20
 # Where even so many probes per table miss the recall, comparing everything is cheaper.
 MAX_PROBES = 4096
+_PROBES_AT_ONCE = 1 << 18
 
 _CODES = pa.schema([("codes", pa.list_(pa.int64()))])
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_PROBES = pa.schema([("vec_id", pa.int64()), ("bucket", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,14 @@ class NeighbourIndex:
         self._hash = hashing = CrossPolytopeHash(lengths.first()[0] or 1, tables, seed)
 
         def codes(embeddings: pa.Array) -> Columns:
-            buckets = hashing.codes(_matrix(embeddings, hashing.dimension))
+            buckets = hashing.codes(matrix(embeddings))
             return [list_array(buckets.ravel(), tables * np.arange(len(buckets) + 1))]
 
         self._rows = materialize(add_columns(self._fitting(vectors), ["embedding"], codes, _CODES))
-        self._size = self._rows.count()
+        size = self._rows.count()
+        entries = self._rows.withColumn("bucket", F.explode("codes"))
+        self._tables = Buckets(entries, size * tables, hashing.dimension)
+        self._everything = Buckets(_in_one_bucket(self._rows), size, hashing.dimension)
 
     def nearest(self, queries: DataFrame, k: int = 10, recall: float = 0.97) -> DataFrame:
         """``search`` with as many probes as ``tune`` finds necessary for the recall."""
@@ -74,13 +77,13 @@ class NeighbourIndex:
         their ids. Only those queries and their neighbours' buckets are fetched.
         """
         chosen = materialize(self._fitting(queries).orderBy(F.xxhash64("vec_id")).limit(sample))
-        truth = self._visit_shards(chosen, k, None)
+        truth = materialize(self._brute_force(chosen, k))
         known = self._rows.join(F.broadcast(truth), "vec_id").select("query_id", "codes").collect()
         buckets: dict[int, list[list[int]]] = {}
         for query_id, codes in known:
             buckets.setdefault(query_id, []).append(codes)
         vectors = dict(chosen.collect())
-        release(chosen)
+        release(chosen, truth)
 
         limit = 64
         while known and limit <= MAX_PROBES:
@@ -104,15 +107,16 @@ class NeighbourIndex:
             ``score``. Ties go to the smaller id.
         """
         asked = materialize(self._fitting(queries))
-        found = materialize(self._visit_shards(asked, k, probes))
-        is_served = F.col("rank") == min(k, self._size)
-        served = found.where(is_served).select(F.col("query_id").alias("vec_id"))
-        short = materialize(asked.join(served, "vec_id", "left_anti"))
-        release(asked)
-        if probes is None or short.isEmpty():
+        if probes is None:
+            return self._brute_force(asked, k)
+        probed = materialize(self._probed_buckets(asked, probes))
+        found = materialize(self._tables.nearest(asked, probed, k))
+        served = found.where(F.col("rank") == k).select("query_id")
+        short = materialize(asked.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+        release(asked, probed)
+        if short.isEmpty():
             return found
-        complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
-        return complete.unionByName(self._visit_shards(short, k, None))
+        return found.join(served, "query_id", "left_semi").unionByName(self._brute_force(short, k))
 
     def _fitting(self, vectors: DataFrame) -> DataFrame:
         fitting = _usable(vectors).where(F.size("embedding") == self._hash.dimension)
@@ -124,32 +128,24 @@ class NeighbourIndex:
         hits = (probed == np.array(codes)[:, :, None]).any(axis=1)
         return np.where(hits.any(axis=1), hits.argmax(axis=1), limit) + 1
 
-    def _visit_shards(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
-        hashing = self._hash
-        rows_at_once = max(1, SHARD_BYTES // (8 * (hashing.dimension + hashing.tables)))
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        shards = max(1, math.ceil(self._size / rows_at_once))
-        blocks = max(math.ceil(queries.count() / rows_at_once), math.ceil(cores / shards))
+    def _brute_force(self, queries: DataFrame, k: int) -> DataFrame:
+        return self._everything.nearest(queries, _in_one_bucket(queries.select("vec_id")), k)
 
-        def own(parts: int) -> Column:
-            return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    def _probed_buckets(self, queries: DataFrame, probes: int) -> DataFrame:
+        hashing, step = self._hash, max(1, _PROBES_AT_ONCE // (probes * self._hash.tables))
 
-        def every(parts: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, step):
+                    ids, vectors = batch.slice(first, step).columns
+                    buckets = np.stack([hashing.probes(each, probes) for each in matrix(vectors)])
+                    yield [ids.to_numpy().repeat(buckets[0].size), buckets.ravel()]
 
-        stored = self._rows.select("*", own(shards).alias("shard"), every(blocks).alias("block"))
-        asking = queries.select("*", every(shards).alias("shard"), own(blocks).alias("block"))
-        visit = (F.col("shard") * blocks + F.col("block")).alias("visit")
-        both = stored.unionByName(asking, allowMissingColumns=True)
+        return map_batches(queries.select("vec_id", "embedding"), probe, _PROBES)
 
-        def search_shards(visits: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-            return (_search_shard(rows, hashing, k, probes) for rows in each_group(visits, bounds))
 
-        visits = both.select(visit, "vec_id", "embedding", "codes")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        found = map_groups(visits, "visit", search_shards, _FOUND)
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+def _in_one_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.lit(0).cast("long"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -157,53 +153,3 @@ def _usable(vectors: DataFrame) -> DataFrame:
     is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
     identified = vectors.where(F.col("vec_id").isNotNull() & is_usable)
     return identified.select(F.col("vec_id").cast("long"), "embedding")
-
-
-def _matrix(lists: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(dtype).reshape(-1, width)
-
-
-def _search_shard(
-    rows: pa.RecordBatch, hashing: CrossPolytopeHash, k: int, probes: int | None
-) -> Columns:
-    """The best ``k`` of one shard for each query of one block; queries are rows without codes."""
-    stored = rows.filter(rows["codes"].is_valid()).sort_by("vec_id")
-    asking = rows.filter(rows["codes"].is_null())
-    ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["embedding"], hashing.dimension)
-    look_up = _tables(_matrix(stored["codes"], hashing.tables, np.int64))
-    query_ids, vec_ids, scores = [], [], []
-    queries = _matrix(asking["embedding"], hashing.dimension)
-    for query_id, query in zip(asking["vec_id"].to_pylist(), queries):
-        is_candidate = ids != query_id
-        if probes is not None:
-            is_candidate &= look_up(hashing.probes(query, probes).ravel())
-        candidates = np.flatnonzero(is_candidate)
-        offsets = vectors[candidates] - query
-        distances = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
-        best = _least(distances, k)
-        query_ids += [query_id] * len(best)
-        vec_ids += ids[candidates[best]].tolist()
-        scores += distances[best].tolist()
-    return [query_ids, vec_ids, scores]
-
-
-def _tables(codes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that tells which of the rows with these codes lie in any of some buckets."""
-    order = np.argsort(codes, axis=None)
-    buckets, holders = codes.ravel()[order], order // codes.shape[1]
-
-    def look_up(probed: np.ndarray) -> np.ndarray:
-        probed = np.sort(probed)
-        starts, ends = np.searchsorted(buckets, probed), np.searchsorted(buckets, probed, "right")
-        is_found = np.zeros(len(codes), bool)
-        is_found[holders[ranges(starts, ends - starts)]] = True
-        return is_found
-
-    return look_up
-
-
-def _least(values: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` least values; of equal values, the first."""
-    bound = np.partition(values, k)[k] if len(values) > k else np.inf
-    within = np.flatnonzero(values <= bound)
-    return within[np.argsort(values[within], kind="stable")[:k]]

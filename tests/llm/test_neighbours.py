@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm import neighbours, queries
+from changeflow.llm import buckets, queries
 from changeflow.llm.cross_polytope import CrossPolytopeHash, hadamard
 from changeflow.llm.neighbours import NeighbourIndex
 from tests.helpers import assert_rows, frame, tuples
@@ -42,8 +42,8 @@ def test_probes_start_at_the_own_bucket_and_reach_all():
     assert hashing.probes(vector, 9).tolist() == probed[:, :9].tolist()
 
 
-def test_clustered_vectors_need_few_probes_over_many_shards(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_BYTES", 60_000)
+def test_clustered_vectors_need_few_probes_despite_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "PART_BYTES", 200_000)
     rng = np.random.default_rng(14)
     vectors = rng.normal(size=(60, 50))[rng.integers(60, size=3000)]
     vectors = (vectors + 0.3 * rng.normal(size=vectors.shape)) * rng.uniform(1, 2, (3000, 1))
