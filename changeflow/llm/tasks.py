@@ -95,7 +95,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         last_start = int(run_bounds(batch[key].to_numpy())[-2])
-        if last_start:
+        if last_start or (unfinished and unfinished[0][key][0] != batch[key][0]):
             yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
             unfinished = []
         unfinished.append(batch.slice(last_start))
