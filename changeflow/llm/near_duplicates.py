@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from changeflow.functions.rows import empty_frame
+from changeflow.functions.rows import empty_frame, sum_or_zero
 from changeflow.llm.arrays import binary_array, flat_bytes, least_connected
 from changeflow.llm.documents import DOCUMENT_KEY, document_key, uniform, with_results
 from changeflow.llm.path_forest import SIGNATURE_SIZE, Forest, plan_forest
@@ -33,8 +33,8 @@ from changeflow.operators.graph import connected_components
 from changeflow.operators.skew import lookup_join
 from changeflow.sources.scratch import materialize, release
 
-# Up to so many requests for texts, some 30 MB, are broadcast so that the corpus need not move.
-BROADCAST_REQUESTS = 500_000
+# Up to so many requests, some 30 MB, are broadcast so that texts and signatures need not move.
+BROADCAST_REQUESTS = 250_000
 # Nodes with less of a group than this may lie far apart, as along a chain, and are not pooled.
 _POOLED_SHARE = 0.125
 
@@ -132,22 +132,29 @@ def _search(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         nodes = materialize(_unsettled_nodes(members).withColumn("goes_on", goes_on))
         spent = [members, nodes]
 
-        sketched = _placed(members, nodes, labels, leaf_size).join(sets, list(DOCUMENT_KEY))
+        size = F.col("size")
+        unsettled, going_on = nodes.agg(sum_or_zero(size), F.sum(F.when(goes_on, size))).first()
+        sketched = _fetch(sets, _placed(members, nodes, labels, leaf_size), unsettled)
         requests = materialize(_requests(_tiles(sketched, leaf_size), forest, similarity))
         texts_moved = (count := requests.count()) > BROADCAST_REQUESTS
         if count:
-            asking = requests if texts_moved else F.broadcast(requests)
-            labels = _with_links(labels, texts.join(asking, list(DOCUMENT_KEY)), similarity)
+            labels = _with_links(labels, _fetch(texts, requests, count), similarity)
         release(requests)
-        open_nodes = nodes.where("goes_on").select("node")
-        if open_nodes.isEmpty():
+        if not going_on:
             break
-        parents = lookup_join(members.drop("component"), open_nodes, ["node"], "left_semi")
-        parents = parents.join(_labelled(sets, labels), list(DOCUMENT_KEY))
+        open_nodes = nodes.where("goes_on").select("node")
+        staying = lookup_join(members.drop("component"), open_nodes, ["node"], "left_semi")
+        parents = _fetch(sets, _labelled(staying, labels), going_on)
     release(*spent)
     return labels
 
 
+def _fetch(table: DataFrame, requests: DataFrame, most_requests: int) -> DataFrame:
+    """Give each request its document's row of a large table."""
+    asking = F.broadcast(requests) if most_requests <= BROADCAST_REQUESTS else requests
+    return table.join(asking, list(DOCUMENT_KEY))
+
+
 def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     known = sets.join(labels, "doc_id", "left")
     return known.withColumn("component", F.coalesce("component", "doc_id"))
