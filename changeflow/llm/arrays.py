@@ -1,8 +1,16 @@
 """NumPy building blocks for lists of lists, held as flat values and the bounds between them."""
 
+from collections.abc import Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
+# Working on text takes some thirty times its size, so batches are limited by bytes, not rows.
+BATCH_BYTES = 4 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
@@ -62,6 +70,15 @@ def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return least
 
 
+def in_small_parts(rows: Rows) -> Iterator[Rows]:
+    """The rows, halved until every part is a single row or about a batch's size."""
+    if len(rows) <= 1 or rows.nbytes <= 2 * BATCH_BYTES:
+        yield rows
+    else:
+        yield from in_small_parts(rows.slice(0, len(rows) // 2))
+        yield from in_small_parts(rows.slice(len(rows) // 2))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of Arrow strings or binaries, and their bounds; a null has no bytes."""
     values = values.cast(pa.large_binary()).fill_null(b"")

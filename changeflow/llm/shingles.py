@@ -4,7 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from changeflow.llm.arrays import GOLDEN, bounds_of, owners, ranges, run_bounds, scramble, sums
+from changeflow.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    in_small_parts,
+    owners,
+    ranges,
+    run_bounds,
+    scramble,
+    sums,
+)
 from changeflow.llm.words import Words, run_hashes
 
 _COLUMNS_AT_ONCE = 4096
@@ -23,18 +32,9 @@ class ShingleSets:
     """
 
     def __init__(self, texts: pa.Array, width: int):
-        words = Words(pc.ascii_lower(texts))
-        # Filled up with zeros, a short text has exactly one window.
-        room = bounds_of(np.maximum(words.counts, width))
-        filled = np.zeros(room[-1], np.uint64)
-        filled[ranges(room[:-1], words.counts)] = words.hashes
-        counts = np.where(words.counts > 0, np.diff(room) - width + 1, 0)
-        hashes, bounds = run_hashes(filled, width)[ranges(room[:-1], counts)], bounds_of(counts)
-        for one_text in np.split(hashes, bounds[1:-1]):
-            one_text.sort()
-        distinct = run_bounds(hashes, owners(bounds))[:-1]
-        self.values, self.bounds = hashes[distinct], np.searchsorted(distinct, bounds)
-        self.sizes = np.diff(self.bounds)
+        parts = [_distinct_shingles(part, width) for part in in_small_parts(texts)]
+        self.values, self.sizes = map(np.concatenate, zip(*parts))
+        self.bounds = bounds_of(self.sizes)
 
     def fingerprints(self) -> np.ndarray:
         """Two 64-bit numbers for each set, which only an equal set shares."""
@@ -67,3 +67,17 @@ class ShingleSets:
             has[holders[bounds[0] : bounds[-1]], owners(bounds)] = 1
             overlaps += (has @ has.T).astype(np.int64)
         return overlaps
+
+
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(pc.ascii_lower(texts))
+    # Filled up with zeros, a short text has exactly one window.
+    room = bounds_of(np.maximum(words.counts, width))
+    filled = np.zeros(room[-1], np.uint64)
+    filled[ranges(room[:-1], words.counts)] = words.hashes
+    counts = np.where(words.counts > 0, np.diff(room) - width + 1, 0)
+    hashes, bounds = run_hashes(filled, width)[ranges(room[:-1], counts)], bounds_of(counts)
+    for one_text in np.split(hashes, bounds[1:-1]):
+        one_text.sort()
+    distinct = run_bounds(hashes, owners(bounds))[:-1]
+    return hashes[distinct], np.diff(np.searchsorted(distinct, bounds))

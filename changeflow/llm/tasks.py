@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import changeflow
-from changeflow.llm.arrays import run_bounds
+from changeflow.llm.arrays import BATCH_BYTES, in_small_parts, run_bounds
 from changeflow.llm.documents import column
 from changeflow.session import set_where_unset
 from changeflow.sources import files
 from changeflow.sources.scratch import session_folder
 
-# Working on text takes some thirty times its size, so batches are limited by bytes, not rows.
-BATCH_BYTES = 4 << 20
-
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -43,7 +40,7 @@ def add_columns(
 
     def computed(*arrays: pa.Array) -> pa.Array:
         given = pa.record_batch(list(arrays), names=[str(n) for n in range(len(arrays))])
-        parts = [_batch(compute(*part.columns), schema) for part in _bounded(given)]
+        parts = [_batch(compute(*part.columns), schema) for part in in_small_parts(given)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     results = F.arrow_udf(computed, from_arrow_schema(schema))(*inputs)
@@ -61,7 +58,7 @@ def map_batches(
     _prepare(rows.sparkSession)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches if batch.num_rows for part in _bounded(batch))
+        parts = (part for batch in batches if batch.num_rows for part in in_small_parts(batch))
         return (_batch(columns, schema) for columns in compute(parts))
 
     return rows.mapInArrow(computed, from_arrow_schema(schema))
@@ -103,15 +100,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(unfinished)
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Halve a batch until its parts are small, in case the session asks for large ones."""
-    if batch.num_rows <= 1 or batch.nbytes <= 2 * BATCH_BYTES:
-        yield batch
-    else:
-        yield from _bounded(batch.slice(0, batch.num_rows // 2))
-        yield from _bounded(batch.slice(batch.num_rows // 2))
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema=schema)
 
