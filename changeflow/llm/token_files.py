@@ -8,6 +8,7 @@ an unlisted file behind, but never a wrong or repeated id.
 """
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -74,7 +75,7 @@ def write_token_files(
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("planes have 1 or 8 bits, and a chunk holds at least one id")
     files.make_folder(docs.sparkSession, path)
-    address = files.qualified(docs.sparkSession, path)
+    address = _arrow_address(docs.sparkSession, path)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:
@@ -104,7 +105,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
         Each ``doc_id``, the ``start`` of its ids among those of all documents, ``n_tokens`` and the
         ``ids`` with the end id: as a list, or ``packed`` as little-endian 32-bit integers.
     """
-    address = files.qualified(spark, path)
+    address = _arrow_address(spark, path)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         system, folder = FileSystem.from_uri(address)
@@ -125,6 +126,11 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     return map_batches(spread, read_shards, pa.schema([*counts, ("ids", id_type(packed))]))
 
 
+def _arrow_address(spark: SparkSession, path: str) -> str:
+    """The folder as PyArrow names it, which for S3 is not as Hadoop does."""
+    return re.sub("^s3a:", "s3:", files.qualified(spark, path))
+
+
 class _LibraryEncoder:
     """Encodes with the ``tokenizers`` library, asking it about each distinct word once."""
 
