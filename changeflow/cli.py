@@ -184,11 +184,12 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     merge_log(lake_scan(spark, args.changes), orders)
 
 
-@_command("publish-snapshot", "--dump", "--dumped-at", "--description", *_CAPTURE)
+@_command("publish-snapshot", "--dump", "--dumped-at", "--description", *_TOPICS, "--prefix")
 def _publish_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish every row of a dump as a snapshot record."""
     dump = lake_scan(spark, args.dump)
-    _capture(spark, args).publish_snapshot(dump, args.dumped_at, _described(args))
+    capture = flow.Capture(_topics(spark, args), args.prefix)
+    capture.publish_snapshot(dump, args.dumped_at, _described(args))
 
 
 @_command("publish", "--changes", "--checkpoint", "--interval", "--description", *_CAPTURE)
@@ -198,14 +199,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     wait_for(capture.follow(_changes(spark, args, table), args.checkpoint, args.interval, table))
 
 
-@_command("onboard", "--tables", "--data", "--dumped-at", *_CAPTURE, "--output")
+@_command("onboard", "--tables", "--data", "--dumped-at", *_TOPICS, "--prefix", "--output")
 def _onboard(spark: SparkSession, args: Namespace) -> None:
     """Snapshot described tables to their topics, and land each in a lake of its own."""
     dumps = {
         table: lake_scan(spark, f"{args.data}/{table.name}.parquet")
         for table in _listed_tables(args)
     }
-    flow.onboard_tables(_capture(spark, args), dumps, args.dumped_at, args.output)
+    capture = flow.Capture(_topics(spark, args), args.prefix)
+    flow.onboard_tables(capture, dumps, args.dumped_at, args.output)
 
 
 @_command(

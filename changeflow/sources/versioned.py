@@ -164,19 +164,22 @@ class VersionedTable:
             affected: Filters the table down to the rows that are to change or go.
             change: Turns all rows of the files that hold such a row into their replacement.
         """
-        touched, spared = self._split(affected) if self.version.parts else ([], [])
+        touched, spared = self._split(affected)
         self._commit([*spared, self._write(change(self._scan(touched, self.schema)))])
 
     def _split(self, affected: Transform) -> tuple[Sequence[str], list[str]]:
         """What holds affected rows, and the rest. Only a folder with both is listed by file."""
+        parts = self.version.parts
+        if len(parts) <= 1 and all(files.is_file(self.spark, each) for each in self.locations()):
+            return parts, []
         located = affected(self.read().withColumn("_file", F.col("_metadata.file_path")))
         found = located.select("_file").distinct().take(MAX_TOUCHED_FILES + 1)
         if len(found) > MAX_TOUCHED_FILES:
-            return self.version.parts, []
+            return parts, []
         touched = {_plain_path(uri) for (uri,) in found}
         folders, spared = set(map(posixpath.dirname, touched)), []
         own_folder = self._absolute(self.path)
-        for part in self.version.parts:
+        for part in parts:
             location = f"{own_folder}/{part}" if part.startswith(_OWN_DATA) else part
             if location in folders:
                 inside = set(map(_plain_path, self._scan([part], self.schema).inputFiles()))

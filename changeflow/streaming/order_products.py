@@ -24,7 +24,7 @@ class OrderProductView(TableJob):
 
     Each side's last event per key is kept too, deletes included, so that copies and late events
     change nothing. A batch is merged into both sides, and the view's rows that no longer agree
-    with them are joined anew. A change of a product's stock alone rewrites nothing.
+    with them are joined anew. A change of a product's stock alone leaves the view as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
