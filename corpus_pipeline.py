@@ -1,8 +1,11 @@
 """From raw documents to the token ids of a training mixture, in five stages.
 
 Each stage is written as Parquet and read again, so a failure costs at most one stage. All but the
-last return the columns of ``documents``, with ``n_chars`` kept true to the text. A stage accepts
-whatever its operator does: nulls in any column, repeated rows, further columns, or no rows at all.
+last return the columns of ``documents``, with ``n_chars`` kept true to the text.
+
+Every stage takes texts of any length whole, accepts nulls in any column, gives repeated rows the
+same fate, and makes an empty table of an empty one. Further columns pass through under any name;
+only the last stage replaces those that are named like its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
