@@ -1,5 +1,7 @@
 """One lake for ingest, recovery, purge and load, whose truth is its rows and not a checkpoint."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from changeflow.jobs.merge import with_keys
 from changeflow.operators.decode import decode_records
 from changeflow.operators.order_records import deleted_keys
 from changeflow.operators.pruning import ID_BLOCK, near
+from changeflow.operators.skew import lookup_join
 from changeflow.operators.star import to_facts
 from changeflow.shop import ORDERS
 from changeflow.sources.scratch import materialize, scratch_scope
@@ -19,6 +22,8 @@ from changeflow.sources.warehouse import ParquetWarehouse
 from changeflow.spec import schema_of
 from changeflow.streaming.runner import stream_writer
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = T.StructType([*schema_of(landing=T.LongType()), *POSITION_SCHEMA, *ORDERS.lake_schema])
 
 
@@ -47,17 +52,21 @@ class RecoverableLake:
         return stream_writer(records, checkpoint, interval).foreachBatch(land_batch).start()
 
     def recover(self, records: DataFrame) -> DataFrame:
-        """Land those of the topic's records that the lake lacks, even below landed offsets.
+        """Report and then land the topic's records that the lake lacks, even below its offsets.
 
         Returns:
             For each partition that had any, its ``missing_records`` and their range of offsets.
         """
         missing = materialize(self._missing(records))
-        report = missing.groupBy("record_partition").agg(
-            F.count("*").alias("missing_records"),
-            F.min("record_offset").alias("first_offset"),
-            F.max("record_offset").alias("last_offset"),
+        report = materialize(
+            missing.groupBy("record_partition").agg(
+                F.count("*").alias("missing_records"),
+                F.min("record_offset").alias("first_offset"),
+                F.max("record_offset").alias("last_offset"),
+            )
         )
+        for partition in report.collect():
+            log.info("Partition %d lacks %d records between the offsets %d and %d", *partition)
         self._land(missing)
         return report
 
@@ -93,13 +102,17 @@ class RecoverableLake:
             table.refresh()
 
     def _missing(self, records: DataFrame) -> DataFrame:
-        """Only the positions near the records are read, and mostly there are none to shuffle."""
+        """Only positions from each partition's first record on count. Mostly there are none."""
         self._refresh()
         if not self._rows.version.parts:
             return records
         landed = self._rows.read().select(*POSITION).union(self._purged.read())
         nearby = landed.where(near(records, "record_offset", ID_BLOCK))
-        return records.join(materialize(nearby), list(POSITION), "left_anti")
+        first = F.min("record_offset").alias("start")
+        starts = materialize(records.groupBy("record_partition").agg(first))
+        placed = lookup_join(nearby, starts, ["record_partition"], "inner")
+        overlap = materialize(placed.where(F.col("record_offset") >= F.col("start")))
+        return records.join(overlap, list(POSITION), "left_anti")
 
     def _land(self, records: DataFrame) -> None:
         self._rows.compact()
