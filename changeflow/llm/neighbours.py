@@ -23,6 +23,8 @@ from changeflow.sources.scratch import materialize, release
 # Where even so many probes per table miss the recall, comparing everything is cheaper.
 MAX_PROBES = 4096
 _PROBES_AT_ONCE = 1 << 18
+# Brute force deals the vectors into a few buckets by id, and probes them all.
+_BRUTE_FORCE_BUCKETS = 4
 
 _CODES = pa.schema([("codes", pa.list_(pa.int64()))])
 _PROBES = pa.schema([("vec_id", pa.int64()), ("bucket", pa.int64())])
@@ -64,7 +66,8 @@ class NeighbourIndex:
         size = self._rows.count()
         entries = self._rows.withColumn("bucket", F.explode("codes"))
         self._tables = Buckets(entries, size * tables, hashing.dimension)
-        self._everything = Buckets(_in_one_bucket(self._rows), size, hashing.dimension)
+        dealt = self._rows.withColumn("bucket", F.pmod(F.xxhash64("vec_id"), _BRUTE_FORCE_BUCKETS))
+        self._everything = Buckets(dealt, size, hashing.dimension)
 
     def nearest(self, queries: DataFrame, k: int = 10, recall: float = 0.97) -> DataFrame:
         """``search`` with as many probes as ``tune`` finds necessary for the recall."""
@@ -129,7 +132,8 @@ class NeighbourIndex:
         return np.where(hits.any(axis=1), hits.argmax(axis=1), limit) + 1
 
     def _brute_force(self, queries: DataFrame, k: int) -> DataFrame:
-        return self._everything.nearest(queries, _in_one_bucket(queries.select("vec_id")), k)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_BRUTE_FORCE_BUCKETS - 1)))
+        return self._everything.nearest(queries, queries.select("vec_id", every.alias("bucket")), k)
 
     def _probed_buckets(self, queries: DataFrame, probes: int) -> DataFrame:
         hashing, step = self._hash, max(1, _PROBES_AT_ONCE // (probes * self._hash.tables))
@@ -144,10 +148,6 @@ class NeighbourIndex:
         return map_batches(queries.select("vec_id", "embedding"), probe, _PROBES)
 
 
-def _in_one_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.lit(0).cast("long"))
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
