@@ -77,7 +77,8 @@ def sanitise(
     """
     texts = docs.select(*document_key(), "text")
     has_entity = any_of(kind.occurs_in(F.col("text")) for kind in kinds)
-    sensitive = materialize(_each_once(texts.where(has_entity)))
+    flagged = materialize(docs.where(has_entity))
+    sensitive = _each_once(flagged.select(*document_key(), "text"))
     entities = materialize(find_entities(sensitive, kinds))
     contexts = materialize(_context_terms(sensitive, entities, policy.context_chars))
     vocabulary = materialize(_term_counts(texts))
@@ -90,8 +91,12 @@ def sanitise(
     entity_spans = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     columns = [*DOCUMENT_KEY, "start", "end", "kind", "replacement"]
     edits = materialize(_edits(entity_spans.select(columns).union(term_spans.select(columns))))
-    release(sensitive, entities, contexts, vocabulary, revealing)
-    return with_results(docs, edits, lambda found: _edited(found["edits"]))
+    release(entities, contexts, vocabulary, revealing)
+    if policy.everywhere:
+        return with_results(docs, edits, _edited)
+    # Most texts hold no entity, and these pass by the join without being shuffled.
+    clean = docs.where(~has_entity).withColumn("spans", F.array().cast(_SPANS_TYPE))
+    return with_results(flagged, edits, _edited).union(clean)
 
 
 def revealing_terms(
@@ -219,10 +224,11 @@ def _edits(spans: DataFrame) -> DataFrame:
     )
 
 
-def _edited(edits: Column) -> dict[str, Column]:
+def _edited(found: Column) -> dict[str, Column]:
     def up_to_end_of(between: _Slicer, edit: Column) -> Column:
         return F.concat(between(edit["reach"], edit["start"]), edit["replacement"])
 
+    edits = found["edits"]
     rest = F.substr("text", F.array_max(edits["end"]) + 1)
     text = F.concat(F.array_join(_for_each_span(edits, up_to_end_of), ""), rest)
     spans = F.transform(edits, lambda edit: edit.dropFields("reach"))
