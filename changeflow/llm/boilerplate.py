@@ -32,7 +32,8 @@ def remove_boilerplate(
 
     Lines end at line feeds and are compared by a 64-bit hash, without the blanks around them.
     Blank lines stay. All null sites count as one site. Every row is kept, also if no line is left,
-    and a null text stays null. Repeated rows add no site and are treated alike.
+    and a null text stays null. Repeated rows add no site and are treated alike. Texts of any length
+    are taken whole, and columns named like the results are replaced.
 
     Args:
         docs: The documents; there may be none.

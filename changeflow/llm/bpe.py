@@ -41,7 +41,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, packed: bool = False) ->
 
     No special token is added, but one that is spelled out in a text gets its id. Each row is
     encoded by itself, so repeated rows and null ids need no care. A null text has no ids, like an
-    empty one, and an empty table gives an empty result.
+    empty one, and an empty table gives an empty result. Neither texts nor words are ever cut short.
+    Columns named like the results are replaced.
 
     Args:
         docs: The documents.

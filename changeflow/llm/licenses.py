@@ -59,7 +59,8 @@ def scan_licenses(
     Of templates that fit equally well, the better ranked and then the first listed wins.
 
     Each row is scanned by itself, so repeated rows and null ids need no care. A null or empty
-    text has no findings, and an empty table gives an empty result.
+    text has no findings, and an empty table gives an empty result. A column named ``findings`` is
+    replaced.
 
     Args:
         docs: The documents.

@@ -87,7 +87,7 @@ def mix_to_targets(
     No document is taken twice. A value that cannot supply its share gives all it has, and the
     others make up for it in proportion. Null or negative token counts are zero. The draw depends
     only on the seed and ``doc_id``, so reruns agree, and rows with the same id, null included,
-    share a draw. An empty table gives an empty result.
+    share a draw. An empty table gives an empty result. Columns named like the results are replaced.
 
     Args:
         docs: Rows with a ``doc_id``, the margins' columns and ``tokens``; no text is needed. They

@@ -93,6 +93,7 @@ def evaluate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Each row is judged by itself, so repeated rows and null ids need no care. A null text measures
     as an empty one: all zeros, which is too few words. An empty table gives an empty result.
+    Columns named like the results are replaced.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit <= 62 for bit in bits):

@@ -68,7 +68,7 @@ def sanitise(
     Terms are runs of letters and digits; terms and entities are compared in lower case. Entities
     of different kinds may overlap, and all are reported. A null or empty text stays as it is and
     has no spans. Rows that repeat both id and text get the same result, and their evidence counts
-    once. An empty table gives an empty result.
+    once. An empty table gives an empty result, and a column named ``spans`` is replaced.
 
     Returns:
         ``docs`` with the sanitised ``text`` and its ``spans`` in order of position: the ``start``

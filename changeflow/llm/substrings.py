@@ -34,7 +34,8 @@ def remove_repeated_passages(
 
     Every row is kept. A null text stays null and has no words. Rows with the same id take nothing
     from each other, and rows without an id neither lose words nor take any. An empty table gives
-    an empty result.
+    an empty result. Texts of any length are taken whole, and columns named like the results are
+    replaced.
 
     Args:
         docs: The documents.
