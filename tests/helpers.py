@@ -4,12 +4,13 @@ import io
 import json
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -91,8 +92,11 @@ def stage_totals(spark):
     yield totals
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(before + 1, newest_job() + 1))
     for number in {number for job in jobs for number in job.stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
-        totals.update(scanned=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        # A long session forgets the stages that it skipped, which handled no rows.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(scanned=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    assert totals["scanned"] and totals["shuffled"]
 
 
 def forget_batch(folder, batch_id):
