@@ -91,12 +91,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sets = materialize(
         signed.where(linkable).groupBy("fingerprint").agg(least).select("fingerprint", "least.*")
     )
+    identified = materialize(signed.drop("tokens", "sketch"))
+    release(signed)
     labels = _search(sets, texts, similarity)
 
     classes = _labelled(sets, labels).select("fingerprint", "component")
-    classed = lookup_join(signed.drop("tokens", "sketch"), classes, ["fingerprint"])
+    classed = lookup_join(identified, classes, ["fingerprint"])
     results = materialize(classed.drop("fingerprint").distinct())
-    release(signed, sets, labels)
+    release(identified, sets, labels)
 
     def verdict(found: Column) -> dict[str, Column]:
         own = F.col("doc_id").cast("long")
@@ -164,7 +166,8 @@ def _branch(members: DataFrame, forest: Forest, levels: int) -> DataFrame:
     """At each level, send a node's members to one child for each position that it has chosen."""
     forks = math.floor(forest.forks) + (uniform("node") < forest.forks % 1).cast("int")
     position = F.pmod(F.xxhash64("node", "fork"), F.lit(SIGNATURE_SIZE)).cast("int")
-    child = F.xxhash64("node", "fork", F.substring("tokens", 4 * position + 1, 4))
+    token = F.substring("sketch", position + 1, 1), F.substring("tokens", 2 * position + 1, 2)
+    child = F.xxhash64("node", "fork", *token)
     for _ in range(levels):
         forked = members.withColumn("fork", F.explode(F.sequence(F.lit(1), forks)))
         members = forked.withColumn("node", child)
@@ -253,13 +256,17 @@ def _with_links(labels: DataFrame, meetings: DataFrame, similarity: Similarity)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
-    """The ``tokens`` are the whole signature, and the ``sketch`` is one byte of each."""
+    """The ``sketch`` has the lowest byte of each minimum, and the ``tokens`` have the next two.
+
+    The highest byte of a minimum is nearly always zero.
+    """
     for batch in batches:
         sets = ShingleSets(batch["text"], similarity.shingle_words)
-        tokens = sets.min_hashes(SIGNATURE_SIZE, similarity.seed)
+        least = sets.min_hashes(SIGNATURE_SIZE, similarity.seed)
+        parts = sets.fingerprints(), (least >> 8).astype(np.uint16), least.astype(np.uint8)
         binaries = [
             binary_array(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1)).cast(pa.binary())
-            for rows in (sets.fingerprints(), tokens, tokens.astype(np.uint8))
+            for rows in parts
         ]
         yield [*batch.select(DOCUMENT_KEY).columns, sets.sizes, *binaries]
 
