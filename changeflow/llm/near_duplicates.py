@@ -81,7 +81,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sets of the whole texts; ``ShingleSets`` says what these are. An empty set, as of a null text,
     is linked with nothing. So is a row without an id, which has a null component and is kept.
     Repeated rows all stay and get the same result; different texts under one id may tie their
-    components together. An empty table gives an empty result.
+    components together. An empty table gives an empty result, and columns named like the results
+    are replaced.
     """
     texts = docs.select(*document_key(), "text")
     signed = materialize(map_batches(texts, partial(_sign, similarity=similarity), _SIGNED))
@@ -157,8 +158,8 @@ def _fetch(table: DataFrame, requests: DataFrame, most_requests: int) -> DataFra
     return table.join(asking, list(DOCUMENT_KEY))
 
 
-def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
-    known = sets.join(labels, "doc_id", "left")
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    known = rows.join(labels, "doc_id", "left")
     return known.withColumn("component", F.coalesce("component", "doc_id"))
 
 
