@@ -3,7 +3,8 @@
 A word is held as the boundaries between its parts, beside an array with the rank of the merge
 across each boundary. The least rank is found by scanning, its boundary is deleted, and the two
 neighbouring ranks are looked up anew. For the short words of real text, that beats any cleverer
-structure. The file's normaliser and pre-tokenizer say what a word is.
+structure, and NumPy does it for thousands at once. The file's normaliser and pre-tokenizer say what
+a word is.
 
 The vocabulary file must be readable under the same path on every executor.
 """
@@ -12,7 +13,6 @@ import heapq
 import json
 import re
 import sys
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from changeflow.llm.arrays import bounds_of, list_array
+from changeflow.llm.arrays import binary_array, bounds_of, list_array, ranges
 from changeflow.llm.chunked import (
+    ID_TYPE,
     ChunkedEncoder,
     encodes_by_chunk,
     id_array,
@@ -93,28 +94,53 @@ class MergeTable:
         self._ranks = {
             (token_ids[left], token_ids[right]): rank for rank, (left, right) in enumerate(merges)
         }
-        self._merged = [token_ids[left + right] for left, right in merges]
-
-    def merge(self, parts: list[int]) -> list[int]:
-        """The ids that are left of a word's parts once no merge applies."""
-        return self.merge_by_scan(parts) if len(parts) <= SHORT_WORD else self.merge_by_heap(parts)
-
-    def merge_by_scan(self, parts: list[int]) -> list[int]:
-        """Merge a word's parts in place; ``ranks[i]`` belongs to the boundary after part ``i``."""
-        rank_of = self._ranks.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) != _NO_MERGE:
-            place = ranks.index(least)
-            merged = parts[place] = self._merged[least]
-            del parts[place + 1], ranks[place]
-            if place > 0:
-                ranks[place - 1] = rank_of((parts[place - 1], merged), _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of((merged, parts[place + 1]), _NO_MERGE)
-        return parts
+        self._merged = np.array([token_ids[left + right] for left, right in merges], np.int64)
+        keyed = sorted((left << 32 | right, rank) for (left, right), rank in self._ranks.items())
+        self._keys, self._key_ranks = np.array([*keyed, (_NO_MERGE, _NO_MERGE)]).T.copy()
+
+    def merge(self, parts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts that are left of many words once no merge applies, and their new bounds."""
+        parts, starts, sizes = parts.copy(), bounds[:-1], np.diff(bounds)
+        for word in np.flatnonzero(sizes > SHORT_WORD):
+            ids = self.merge_by_heap(parts[bounds[word] : bounds[word + 1]].tolist())
+            parts[starts[word] :][: len(ids)], sizes[word] = ids, len(ids)
+
+        # Words of one size are the rows of a matrix. A merge hands a word down to the next size.
+        longest = sizes[sizes <= SHORT_WORD].max(initial=1)
+        words, ranks = np.empty(0, np.int64), np.empty((0, longest - 1), np.int64)
+        first_sizes = sizes.copy()
+        for size in range(longest, 1, -1):
+            words = np.concatenate([words, np.flatnonzero(first_sizes == size)])
+            rows = parts[starts[words, None] + np.arange(size)]
+            new_rows = rows[len(ranks) :]
+            ranks = np.concatenate([ranks, self._rank_of(new_rows[:, :-1], new_rows[:, 1:])])
+            can_merge = ranks.min(axis=1) != _NO_MERGE
+            words = words[can_merge]
+            rows, ranks = self._merge_once(rows[can_merge], ranks[can_merge])
+            parts[starts[words, None] + np.arange(size - 1)], sizes[words] = rows, size - 1
+        return parts[ranges(starts, sizes)], bounds_of(sizes)
+
+    def _merge_once(self, rows: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In each row, delete the boundary of least rank and refresh the two ranks beside it."""
+        count, boundaries = ranks.shape
+        each, places = np.arange(count), ranks.argmin(axis=1)
+        rows[each, places + 1] = self._merged[ranks[each, places]]
+        stays = np.arange(boundaries + 1) != places[:, None]
+        rows = rows[stays].reshape(count, boundaries)
+        ranks = ranks[stays[:, :-1]].reshape(count, boundaries - 1)
+        for beside in (places - 1, places):
+            row = np.flatnonzero((beside >= 0) & (beside < boundaries - 1))
+            place = beside[row]
+            ranks[row, place] = self._rank_of(rows[row, place], rows[row, place + 1])
+        return rows, ranks
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        found = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[found] == keys, self._key_ranks[found], _NO_MERGE)
 
     def merge_by_heap(self, parts: list[int]) -> list[int]:
-        """The same for a long word, whose parts form a linked list that ends in a gap."""
+        """Merge one long word, whose parts form a linked list that ends in a gap."""
         slots: list[int | None] = [*parts, None]
         before, after = list(range(-1, len(parts))), list(range(1, len(parts) + 2))
         heap: list[tuple[int, int]] = []
@@ -132,7 +158,7 @@ class MergeTable:
             rank, place = heapq.heappop(heap)
             if rank == rank_after(place):
                 absorbed = after[place]
-                slots[place], slots[absorbed] = self._merged[rank], None
+                slots[place], slots[absorbed] = int(self._merged[rank]), None
                 after[place], before[after[absorbed]] = after[absorbed], place
                 offer(before[place])
                 offer(place)
@@ -147,9 +173,10 @@ class _Codec:
         definition = json.loads(tokenizer.to_str())
         _require_support(definition)
         model = definition["model"]
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._token_ids = model["vocab"]
-        self._word_end = model["end_of_word_suffix"] or ""
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._inner_ids = _character_ids(model["vocab"], "")
+        self._final_ids = _character_ids(model["vocab"], model["end_of_word_suffix"] or "")
         self._merges = MergeTable(model["vocab"], model["merges"])
         self._special_ids = {each["content"]: each["id"] for each in definition["added_tokens"]}
         spellings = map(re.escape, sorted(self._special_ids, key=len, reverse=True))
@@ -175,19 +202,33 @@ class _Codec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        return [array("I", self._ids(chunk.decode(errors="replace"))).tobytes() for chunk in chunks]
-
-    def _ids(self, text: str) -> list[int]:
-        ids = []
-        for place, piece in enumerate(self._around_specials.split(text)):
-            if place % 2:
-                ids.append(self._special_ids[piece])
-                continue
-            piece = self._normalizer.normalize_str(piece) if self._normalizer else piece
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(piece):
-                symbols = map(self._token_ids.get, [*word[:-1], word[-1] + self._word_end])
-                ids += self._merges.merge([symbol for symbol in symbols if symbol is not None])
-        return ids
+        words, special_ids, chunk_bounds = [], {}, [0]
+        for chunk in chunks:
+            pieces = self._around_specials.split(chunk.decode(errors="replace"))
+            for place, piece in enumerate(pieces):
+                if place % 2:
+                    special_ids[len(words)] = self._special_ids[piece]
+                    words.append(piece[0])
+                else:
+                    words += [word for word, _ in self._split(self._normalize(piece))]
+            chunk_bounds.append(len(words))
+        ids, bounds = self._merges.merge(*self._parts(words, special_ids))
+        return binary_array(ids.astype(ID_TYPE), bounds[chunk_bounds]).to_pylist()
+
+    def _parts(self, words: list[str], given: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """One part for each known character. Some words of one character have a ``given`` id."""
+        bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
+        points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        parts, lasts = self._inner_ids.take(points, mode="clip"), bounds[1:] - 1
+        parts[lasts] = self._final_ids.take(points[lasts], mode="clip")
+        parts[lasts[list(given)]] = list(given.values())
+        return parts[parts >= 0], bounds_of(parts >= 0)[bounds]
+
+
+def _character_ids(token_ids: dict[str, int], suffix: str) -> np.ndarray:
+    """By code point, the id of that character with the suffix, or -1; the last entry is -1."""
+    known = {ord(token[0]): number for token, number in token_ids.items() if token[1:] == suffix}
+    return np.array([known.get(point, -1) for point in range(max(known) + 2)])
 
 
 @lru_cache(maxsize=1)

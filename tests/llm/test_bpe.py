@@ -58,7 +58,8 @@ def test_scan_and_heap_merge_alike(word):
     table = bpe.MergeTable({token: number for number, token in enumerate(tokens)}, merges)
     parts = [tokens.index(letter) for letter in word]
     merged = table.merge_by_heap(parts)
-    assert merged == table.merge_by_scan(parts) and "".join(tokens[n] for n in merged) == word
+    scanned, _ = table.merge(np.array(parts * 2, np.int64), len(parts) * np.arange(3))
+    assert scanned.tolist() == merged * 2 and "".join(tokens[n] for n in merged) == word
 
 
 def test_the_sample_corpus_has_the_librarys_digests(spark, data_dir):
