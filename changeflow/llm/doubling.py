@@ -12,19 +12,18 @@ gets back those that are shared. However common a window is, its bucket sees it
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import GOLDEN, bounds_of, owners, run_bounds, scramble
 from changeflow.llm.documents import DOCUMENT_KEY, document_key
-from changeflow.llm.planes import from_planes, to_planes
-from changeflow.llm.tasks import Columns, each_group, map_batches, map_groups
+from changeflow.llm.packets import TABLES, address, ask_buckets, open_replies, pack, table, unpack
+from changeflow.llm.tasks import Columns, each_group, map_groups
 from changeflow.llm.words import Words
 from changeflow.session import shuffle_partitions
 from changeflow.sources.scratch import materialize, release
@@ -36,9 +35,7 @@ _BYTES_PER_WORD = 5
 # The first level carries nearly all the data, so its names have 48 bits rather than 64.
 _SEED_NAME_MASK = np.uint64(2**64 - 2**16)
 
-_TABLES = ("tables", pa.list_(pa.binary()))
-_PACKETS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), _TABLES])
-_BLOCKS = pa.schema([("block", pa.int64()), ("n_windows", pa.int64()), _TABLES])
+_BLOCKS = pa.schema([("block", pa.int64()), ("n_windows", pa.int64()), TABLES])
 
 
 @dataclass(frozen=True)
@@ -95,9 +92,8 @@ def shared_windows(
     while True:
         spread = BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
         buckets = max(spread, windows // BUCKET_WINDOWS)
-        packets = map_batches(source, partial(send, buckets=buckets), _PACKETS)
-        replies = map_groups(packets, "bucket", _answer, _PACKETS)
-        survivors = materialize(map_groups(replies, "block", _gather, _BLOCKS))
+        replies = ask_buckets(source, send, _answer, buckets)
+        survivors = materialize(map_groups(replies, "sender", _gather, _BLOCKS))
         release(source)
         windows = survivors.agg(F.sum("n_windows")).first()[0]
         if not windows:
@@ -113,7 +109,7 @@ def shared_windows(
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks in batches of a level's survivors."""
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        documents, (positions, names) = map(_unpack, row["tables"])
+        documents, (positions, names) = map(unpack, row["tables"])
         yield Block(row["block"], documents.view(np.int64), positions.view(np.int64), names)
 
 
@@ -134,7 +130,7 @@ def _send_extensions(
 
 
 def _packets(block: Block, buckets: int, checks: np.ndarray | None = None) -> Columns:
-    """A block's questions to the buckets, and a note to itself under a negative bucket.
+    """A block's questions to the buckets, and a note to itself.
 
     A question holds a name and its first position, whose lowest bit tells whether two of the
     block's own documents have it. With ``checks`` it also holds the check and the least id. The
@@ -149,82 +145,42 @@ def _packets(block: Block, buckets: int, checks: np.ndarray | None = None) -> Co
     rows = [block.names[heads], 2 * firsts + (doc_ids[firsts] != doc_ids[lasts])]
     if checks is not None:
         rows += [checks[heads], doc_ids[firsts]]
-    questions = _table(*rows)
 
     first_of = np.empty_like(positions)
     first_of[order] = np.repeat(firsts, np.diff(runs))
     is_echo = first_of != block.positions
-    note = [_table(*block.documents), _table(block.positions[is_echo], first_of[is_echo])]
-
-    bucket_of = ((questions[0] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-    cuts = run_bounds(bucket_of)
-    tables = [[_pack(questions[:, start:end])] for start, end in pairwise(cuts)]
-    return [
-        np.append(bucket_of[cuts[:-1]], -1 - block.number),
-        np.full(len(cuts), block.number),
-        [*tables, list(map(_pack, note))],
-    ]
-
-
-def _answer(groups: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """Send each block the positions and names of its shared windows, and pass its note on."""
-    for packets in each_group(groups, bounds):
-        if packets["bucket"][0].as_py() < 0:
-            yield packets.columns
-            continue
-        asked = [_unpack(table) for table in packets["tables"].flatten().to_pylist()]
-        names, places, *last_level = np.concatenate(asked, axis=1)
-        order, runs = _equal_runs([names, *last_level[:1]])
-        sizes = np.diff(runs)
-        is_shared = (places & 1).astype(bool)
-        is_shared[order[np.repeat(sizes > 1, sizes)]] = True
-        if last_level:
-            least_ids = np.minimum.reduceat(last_level[1].view(np.int64)[order], runs[:-1])
-            names[order] = np.repeat(least_ids, sizes).view(np.uint64)
-
-        shared = np.flatnonzero(is_shared)
-        answers = _table(names[shared], places[shared] >> 1)
-        cuts = np.searchsorted(shared, bounds_of([table.shape[1] for table in asked]))
-        answered = np.flatnonzero(np.diff(cuts))
-        tables = [[_pack(answers[:, cuts[number] : cuts[number + 1]])] for number in answered]
-        yield [packets["bucket"].take(answered), packets["block"].take(answered), tables]
+    note = [table(*block.documents), table(block.positions[is_echo], first_of[is_echo])]
+    return address(block.number, table(*rows), note, buckets)
+
+
+def _answer(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that are shared, and their names or at the last level their least ids."""
+    names, places, *last_level = questions
+    order, runs = _equal_runs([names, *last_level[:1]])
+    sizes = np.diff(runs)
+    is_shared = (places & 1).astype(bool)
+    is_shared[order[np.repeat(sizes > 1, sizes)]] = True
+    if last_level:
+        least_ids = np.minimum.reduceat(last_level[1].view(np.int64)[order], runs[:-1])
+        names[order] = np.repeat(least_ids, sizes).view(np.uint64)
+    return np.flatnonzero(is_shared), names[is_shared]
 
 
 def _gather(groups: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
     """Put each block together again from its note and its answers."""
     for replies in each_group(groups, bounds):
-        note, *answers = sorted(replies.to_pylist(), key=lambda reply: reply["bucket"])
-        if not answers:
+        (documents, (echoes, firsts)), (names, places) = open_replies(replies)
+        if not len(names):
             continue
-        documents, (echoes, firsts) = map(_unpack, note["tables"])
-        names, shared = np.concatenate([_unpack(each["tables"][0]) for each in answers], axis=1)
         survives, name_at = (np.zeros(documents[2].sum(), kind) for kind in (bool, np.uint64))
-        survives[shared], name_at[shared] = True, names
+        survives[places >> 1], name_at[places >> 1] = True, names
         survives[echoes], name_at[echoes] = survives[firsts], name_at[firsts]
         positions = np.flatnonzero(survives)
-        tables = [_pack(documents), _pack(_table(positions, name_at[positions]))]
-        yield [[note["block"]], [len(positions)], [tables]]
+        tables = [pack(documents), pack(table(positions, name_at[positions]))]
+        yield [replies["sender"][:1], [len(positions)], [tables]]
 
 
 def _equal_runs(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts by ``keys``, and the bounds of the runs of equals in that order."""
     order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
     return order, run_bounds(*[key[order] for key in keys])
-
-
-def _table(*rows: np.ndarray) -> np.ndarray:
-    return np.stack([row.view(np.uint64) for row in rows])
-
-
-def _pack(table: np.ndarray) -> bytes:
-    """Compress a table whose first row ascends. In byte planes, unused bits cost nothing."""
-    gaps = table.copy()
-    gaps[0, 1:] -= table[0, :-1]
-    return bytes([len(table)]) + zstandard.compress(to_planes(gaps.ravel()), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(8, -1)
-    table = from_planes(planes, planes.shape[1], np.dtype(np.uint64)).reshape(packed[0], -1)
-    np.cumsum(table[0], out=table[0])
-    return table

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from changeflow.llm import packets
 from changeflow.llm.doubling import shared_windows
 from changeflow.llm.substrings import longest_shared_passages, remove_repeated_passages
 from tests.helpers import assert_rows, tuples
@@ -22,8 +23,10 @@ def kept_words(rows, width):
         yield doc_id, [word for at, word in enumerate(words) if at not in gone], len(gone)
 
 
+@pytest.mark.parametrize("max_packets", [packets.MAX_PACKETS, 11], ids=["direct", "relayed"])
 @pytest.mark.parametrize("min_words, seed_words", [(13, 4), (2, 4), (16, 1), (50, 7)])
-def test_removal_equals_brute_force(spark, min_words, seed_words):
+def test_removal_equals_brute_force(spark, monkeypatch, min_words, seed_words, max_packets):
+    monkeypatch.setattr(packets, "MAX_PACKETS", max_packets)
     rng = random.Random(min_words)
     passage = prose(rng, 120)
     texts = [" ".join(prose(rng, rng.randrange(150), 2)) for _ in range(40)]
