@@ -4,13 +4,14 @@ A vector is rotated at random and assigned to the nearest signed axis. Three rou
 and a fast Hadamard transform stand in for the rotation, in O(d log d) instead of O(d²).
 """
 
+import math
 from functools import lru_cache
 
 import numpy as np
 
 _ROTATION_ROUNDS = 3
-# A table's bucket is the pair of the axes under two independent rotations.
-_ROTATIONS_PER_TABLE = 2
+# A table gets a further rotation once that leaves so many vectors in an average bucket.
+_BUCKET_VECTORS = 8
 _VALUES_AT_ONCE = 1 << 18
 
 
@@ -26,14 +27,19 @@ def hadamard(values: np.ndarray) -> None:
 
 
 class CrossPolytopeHash:
-    """The hash functions of several tables, for non-zero vectors of one dimension."""
+    """The hash functions of several tables, for non-zero vectors of one dimension.
 
-    def __init__(self, dimension: int, tables: int, seed: int):
+    A bucket stands for the nearest axes under two or more independent rotations. Their number grows
+    with the ``size``, the number of vectors to be hashed, so that the buckets do not.
+    """
+
+    def __init__(self, dimension: int, tables: int, seed: int, size: int = 0):
         self.dimension = dimension
         self.tables = tables
         self._axes = 1 << (dimension - 1).bit_length()
-        self.buckets = (2 * self._axes) ** _ROTATIONS_PER_TABLE
-        shape = (_ROTATION_ROUNDS, self._axes, 1, tables * _ROTATIONS_PER_TABLE)
+        self._rotations = max(2, int(math.log(max(size, 1) / _BUCKET_VECTORS, 2 * self._axes)))
+        self.buckets = (2 * self._axes) ** self._rotations
+        shape = (_ROTATION_ROUNDS, self._axes, 1, tables * self._rotations)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
@@ -41,20 +47,25 @@ class CrossPolytopeHash:
         step = max(1, _VALUES_AT_ONCE // self._signs[0].size)
         parts = np.split(vectors, range(step, len(vectors), step))
         nearest = np.concatenate([self._closeness(part).argmax(axis=-1) for part in parts])
-        return self._bucket(np.arange(self.tables), nearest[..., 0], nearest[..., 1])
+        buckets = np.arange(self.tables)
+        for rotation in range(self._rotations):
+            buckets = self._refined(buckets, nearest[..., rotation])
+        return buckets
 
     def probes(self, vector: np.ndarray, count: int) -> np.ndarray:
         """For each table, the ``count`` buckets whose axes lie nearest to a vector, best first."""
-        closeness = self._closeness(vector[None])[0]
-        axes = np.argsort(-closeness, kind="stable")
-        ranked = np.take_along_axis(closeness, axes, axis=-1)
-        first, second = _promising_ranks(count, 2 * self._axes)
-        best = np.argsort(-(ranked[:, 0, first] + ranked[:, 1, second]), kind="stable")[:, :count]
-        tables = np.arange(self.tables)[:, None]
-        return self._bucket(tables, axes[tables, 0, first[best]], axes[tables, 1, second[best]])
+        buckets, scores = np.arange(self.tables)[:, None], np.zeros((self.tables, 1), np.float32)
+        for closeness in self._closeness(vector[None])[0].swapaxes(0, 1):
+            so_far, further = _promising_ranks(count, buckets.shape[1], 2 * self._axes)
+            axes = np.argsort(-closeness, kind="stable")[:, further]
+            totals = scores[:, so_far] + np.take_along_axis(closeness, axes, axis=1)
+            best = np.argsort(-totals, kind="stable")[:, :count]
+            scores = np.take_along_axis(totals, best, axis=1)
+            buckets = np.take_along_axis(self._refined(buckets[:, so_far], axes), best, axis=1)
+        return buckets
 
-    def _bucket(self, table: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return table * self.buckets + first * 2 * self._axes + second
+    def _refined(self, buckets: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        return buckets * 2 * self._axes + axes
 
     def _closeness(self, vectors: np.ndarray) -> np.ndarray:
         """By vector, table, rotation and signed axis, how far the unit vector reaches along it."""
@@ -66,11 +77,10 @@ class CrossPolytopeHash:
             rotated *= signs
             hadamard(rotated)
         signed = np.moveaxis(np.concatenate([rotated, -rotated]), 0, -1)
-        return signed.reshape(len(vectors), self.tables, _ROTATIONS_PER_TABLE, 2 * self._axes)
+        return signed.reshape(len(vectors), self.tables, self._rotations, 2 * self._axes)
 
 
-@lru_cache(maxsize=4)
-def _promising_ranks(count: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of the i-th and j-th best axis is beaten by i * j - 1 others, so few can win."""
-    ranks = np.arange(1, min(count, choices) + 1)
-    return np.nonzero(ranks[:, None] * ranks <= count)
+@lru_cache(maxsize=16)
+def _promising_ranks(count: int, buckets: int, axes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The i-th best bucket with the j-th best axis loses to i * j - 1 others, so few can win."""
+    return np.nonzero(np.outer(np.arange(1, buckets + 1), np.arange(1, axes + 1)) <= count)

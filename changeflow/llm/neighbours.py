@@ -8,10 +8,11 @@ recall is measured against brute force beforehand.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import list_array, matrix
@@ -38,6 +39,11 @@ class Tuning:
     recall: float
 
 
+class _Contenders(NamedTuple):
+    hashed: Buckets
+    dealt: Buckets
+
+
 class NeighbourIndex:
     """Hash tables over every usable row of a table with a ``vec_id`` and an ``embedding``.
 
@@ -55,19 +61,16 @@ class NeighbourIndex:
     """
 
     def __init__(self, vectors: DataFrame, tables: int = 16, seed: int = 0):
-        lengths = _usable(vectors).agg(F.mode(F.size("embedding"), deterministic=True))
-        self._hash = hashing = CrossPolytopeHash(lengths.first()[0] or 1, tables, seed)
+        commonest_length = F.mode(F.size("embedding"), deterministic=True)
+        dimension, size = _usable(vectors).agg(commonest_length, F.count("*")).first()
+        self._hash = hashing = CrossPolytopeHash(dimension or 1, tables, seed, size)
 
         def codes(embeddings: pa.Array) -> Columns:
             buckets = hashing.codes(matrix(embeddings))
             return [list_array(buckets.ravel(), tables * np.arange(len(buckets) + 1))]
 
         self._rows = materialize(add_columns(self._fitting(vectors), ["embedding"], codes, _CODES))
-        size = self._rows.count()
-        entries = self._rows.withColumn("bucket", F.explode("codes"))
-        self._tables = Buckets(entries, size * tables, hashing.dimension)
-        dealt = self._rows.withColumn("bucket", F.pmod(F.xxhash64("vec_id"), _BRUTE_FORCE_BUCKETS))
-        self._everything = Buckets(dealt, size, hashing.dimension)
+        self._contenders_by_k: dict[int, _Contenders] = {}
 
     def nearest(self, queries: DataFrame, k: int = 10, recall: float = 0.97) -> DataFrame:
         """``search`` with as many probes as ``tune`` finds necessary for the recall."""
@@ -113,7 +116,7 @@ class NeighbourIndex:
         if probes is None:
             return self._brute_force(asked, k)
         probed = materialize(self._probed_buckets(asked, probes))
-        found = materialize(self._tables.nearest(asked, probed, k))
+        found = materialize(self._contenders(k).hashed.nearest(asked, probed, k))
         served = found.where(F.col("rank") == k).select("query_id")
         short = materialize(asked.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         release(asked, probed)
@@ -125,6 +128,26 @@ class NeighbourIndex:
         fitting = _usable(vectors).where(F.size("embedding") == self._hash.dimension)
         return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
+    def _contenders(self, k: int) -> _Contenders:
+        """The rows that can be among a query's ``k`` nearest, by hash and for brute force.
+
+        Equal vectors tie and ties go to the smaller id. So of any number of copies only the least
+        ``k`` can be returned, or the next where one of these is the query. Each task picks its own
+        least before the shuffle, and a million copies cost a query no more than a dozen.
+        """
+        if k not in self._contenders_by_k:
+            place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+            placed = self._rows.withColumn("place", place)
+            rows = materialize(placed.where(F.col("place") <= k + 1).drop("place"))
+            size, dimension = rows.count(), self._hash.dimension
+            hashed = rows.withColumn("bucket", F.explode("codes"))
+            dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("vec_id"), _BRUTE_FORCE_BUCKETS))
+            self._contenders_by_k[k] = _Contenders(
+                Buckets(hashed, size * self._hash.tables, dimension),
+                Buckets(dealt, size, dimension),
+            )
+        return self._contenders_by_k[k]
+
     def _probes_needed(self, query: list[float], codes: list[list[int]], limit: int) -> np.ndarray:
         """For each neighbour, after how many probes per table it is found; more if it is not."""
         probed = self._hash.probes(np.array(query), limit)
@@ -133,7 +156,8 @@ class NeighbourIndex:
 
     def _brute_force(self, queries: DataFrame, k: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_BRUTE_FORCE_BUCKETS - 1)))
-        return self._everything.nearest(queries, queries.select("vec_id", every.alias("bucket")), k)
+        probed = queries.select("vec_id", every.alias("bucket"))
+        return self._contenders(k).dealt.nearest(queries, probed, k)
 
     def _probed_buckets(self, queries: DataFrame, probes: int) -> DataFrame:
         hashing, step = self._hash, max(1, _PROBES_AT_ONCE // (probes * self._hash.tables))

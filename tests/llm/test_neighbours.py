@@ -33,8 +33,10 @@ def test_the_fast_transform_equals_the_matrix():
     assert values == pytest.approx(expected)
 
 
-def test_probes_start_at_the_own_bucket_and_reach_all():
-    hashing = CrossPolytopeHash(7, tables=3, seed=0)
+@pytest.mark.parametrize("size, bucket_count", [(0, 16**2), (40_000, 16**3), (600_000, 16**4)])
+def test_probes_start_at_the_own_bucket_and_reach_all(size, bucket_count):
+    hashing = CrossPolytopeHash(7, tables=3, seed=0, size=size)
+    assert hashing.buckets == bucket_count
     vector = np.random.default_rng(1).normal(size=7)
     probed = hashing.probes(vector, hashing.buckets)
     assert probed[:, 0].tolist() == hashing.codes(vector[None] * 1e200)[0].tolist()
@@ -42,12 +44,13 @@ def test_probes_start_at_the_own_bucket_and_reach_all():
     assert hashing.probes(vector, 9).tolist() == probed[:, :9].tolist()
 
 
-def test_clustered_vectors_need_few_probes_despite_a_crowded_bucket(spark, monkeypatch):
+@pytest.mark.parametrize("noise", [0, 1e-6], ids=["copies", "near copies"])
+def test_clustered_vectors_need_few_probes_despite_a_crowded_bucket(spark, monkeypatch, noise):
     monkeypatch.setattr(buckets, "PART_BYTES", 200_000)
     rng = np.random.default_rng(14)
     vectors = rng.normal(size=(60, 50))[rng.integers(60, size=3000)]
     vectors = (vectors + 0.3 * rng.normal(size=vectors.shape)) * rng.uniform(1, 2, (3000, 1))
-    vectors[2000:] = vectors[0]
+    vectors[2000:] = vectors[0] + noise * rng.normal(size=(1000, 50))
     rows = frame(spark, SCHEMA, list(enumerate(vectors.tolist())))
     index, asking = NeighbourIndex(rows), rows.where(F.col("vec_id") % 20 == 0)
     tuning = index.tune(asking, k=10, recall=0.97, sample=50)
@@ -55,6 +58,19 @@ def test_clustered_vectors_need_few_probes_despite_a_crowded_bucket(spark, monke
     assert recall_of(index.search(asking, 10, tuning.probes), vectors, range(0, 3000, 20)) >= 0.93
 
 
+def test_of_many_copies_each_query_finds_the_least_others(spark):
+    rows = [(vec_id, [1.0, 0.0]) for vec_id in range(300)] + [(300, [1.0, 0.125])]
+    vectors = frame(spark, SCHEMA, rows).repartition(5)
+    index, query_ids = NeighbourIndex(vectors), [0, 2, 299, 300]
+    for k in (2, 4):
+        expected = [
+            (query_id, rank, vec_id, 0.125 * (query_id == 300))
+            for query_id in query_ids
+            for rank, vec_id in enumerate([n for n in range(k + 1) if n != query_id][:k], start=1)
+        ]
+        assert_rows(index.search(vectors.where(F.col("vec_id").isin(query_ids)), k, 4), expected)
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [-1.0, 0.0]), (2, [3.0, 0.0]), (2, [4.0, 0.0]), (1, [1.0, 0.0])]
