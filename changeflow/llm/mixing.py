@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.documents import BLANKS, column, uniform
 from changeflow.operators.skew import lookup_join
+from changeflow.session import shuffle_partitions
 from changeflow.sources.scratch import materialize, release
 
-SWEEPS_PER_JOB = 4
+SWEEPS_PER_CHECK = 4
 # So few cells are raked faster by one task than with a shuffle for every margin.
 ONE_TASK_CELLS = 50_000
 # The rate of a value that cannot supply its share grows with every sweep, but must stay finite.
@@ -140,18 +141,46 @@ def _probability() -> Column:
 
 
 def _rake(cells: DataFrame, keys: Sequence[str], tolerance: float, max_sweeps: int) -> DataFrame:
-    """Add the fitted ``rate``. A window holds the cells of one value, never its documents."""
-    fitted = materialize(cells.withColumn("rate", F.lit(1.0)))
-    are_few = fitted.count() <= ONE_TASK_CELLS
-    for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
-        raked = (fitted.coalesce(1) if are_few else fitted).withColumn("before", _probability())
-        for key in list(keys) * SWEEPS_PER_JOB:
-            expected = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(key))
-            factor = F.coalesce(F.try_divide(f"{key}_target", expected), F.lit(0.0))
-            raked = raked.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_RATE_CEILING)))
-        previous, fitted = fitted, materialize(raked)
+    """Add the fitted ``rate``."""
+    salt = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(cells.sparkSession)))
+    fitted = materialize(cells.withColumns({"rate": F.lit(1.0), "salt": salt}))
+    sweep = _sweep_in_one_task if fitted.count() <= ONE_TASK_CELLS else _sweep_in_many_tasks
+    for _ in range(0, max_sweeps, SWEEPS_PER_CHECK):
+        marked = fitted.withColumn("before", _probability())
+        previous, fitted = fitted, sweep(marked, list(keys) * SWEEPS_PER_CHECK)
         release(previous)
         if fitted.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
             return fitted
     warnings.warn(f"the mixture still moved after {max_sweeps} sweeps", stacklevel=3)
     return fitted
+
+
+def _sweep_in_one_task(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    raked = cells.coalesce(1)
+    for key in keys:
+        expected = _expected_tokens().over(Window.partitionBy(key))
+        raked = raked.withColumn("rate", _raked_rate(key, expected))
+    return materialize(raked)
+
+
+def _sweep_in_many_tasks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A language may have a cell for each of millions of sites, so its cells meet only by salt."""
+    for key in keys:
+        share = F.struct(key, "salt")
+        sums = cells.groupBy(key, "salt").agg(_expected_tokens().alias("expected"))
+        expected = F.sum("expected").over(Window.partitionBy(key))
+        totals = sums.select(share.alias("share"), expected.alias("expected"))
+        joined = cells.join(totals, share == F.col("share"))
+        raked = joined.withColumn("rate", _raked_rate(key, F.col("expected")))
+        previous, cells = cells, materialize(raked.select(cells.columns))
+        release(previous)
+    return cells
+
+
+def _expected_tokens() -> Column:
+    return F.sum(F.col("tokens") * _probability())
+
+
+def _raked_rate(key: str, expected: Column) -> Column:
+    factor = F.coalesce(F.try_divide(f"{key}_target", expected), F.lit(0.0))
+    return F.least(F.col("rate") * factor, F.lit(_RATE_CEILING))
