@@ -9,6 +9,9 @@ given protected entity. A term ``t`` then discloses the share
 
 of that entity's information. Where this reaches a threshold, the term is generalised to its first
 characters, provided that these disclose less, and otherwise removed. Everything runs in the JVM.
+
+Every term near an entity is judged, even if the two meet in one document only. Since a few meetings
+may be chance, ``p(c | t)`` is smoothed towards ``p(c)``, the more so the rarer the term is.
 """
 
 import codecs
@@ -46,14 +49,14 @@ class DisclosurePolicy:
     Attributes:
         threshold: The share of an entity's information that no term may disclose.
         context_chars: A term is near an entity if it lies wholly within so many characters of it.
-        min_documents: The two must meet in so many documents, since once may be chance.
+        smoothing: Each term is taken to occur so many times more, at random places.
         prefix_chars: How many characters a generalised term keeps.
         everywhere: Whether such terms are also treated in documents that hold no entity.
     """
 
     threshold: float = 0.9
     context_chars: int = 80
-    min_documents: int = 2
+    smoothing: float = 1.0
     prefix_chars: int = 3
     everywhere: bool = False
 
@@ -105,7 +108,7 @@ def revealing_terms(
     """Each ``term`` that discloses an entity, with the ``kind`` and ``replacement`` of its spans.
 
     Args:
-        contexts: The ``entity``, ``term`` and ``DOCUMENT_KEY`` of every term near an entity.
+        contexts: The ``entity`` and ``term`` of every occurrence of a term near an entity.
         vocabulary: Every ``term`` of the corpus with its number of ``occurrences``.
         corpus_size: The occurrences of all terms together.
         policy: The threshold and the generalisation.
@@ -129,18 +132,14 @@ def _disclosing(
     contexts: DataFrame, vocabulary: DataFrame, corpus_size: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """Both joins are of counts: an entity has one row per term, however often it occurs."""
-    pairs = contexts.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct(F.struct(*DOCUMENT_KEY)).alias("documents")
-    )
+    pairs = contexts.groupBy("entity", "term").agg(F.count("*").alias("together"))
     sizes = contexts.groupBy("entity").agg(F.count("*").alias("context_size"))
-    counted = (
-        pairs.where(F.col("documents") >= policy.min_documents)
-        .join(sizes, "entity")
-        .join(vocabulary, "term")
-    )
-    information = -F.log(F.col("context_size") / corpus_size)
+    counted = pairs.join(sizes, "entity").join(vocabulary, "term")
+    chance = F.col("context_size") / corpus_size
+    information = -F.log(chance)
     # A term between two mentions of one entity is counted as near it twice.
-    nearness = F.least(F.col("together") / F.col("occurrences"), F.lit(1.0))
+    together = F.least("together", "occurrences")
+    nearness = (together + policy.smoothing * chance) / (F.col("occurrences") + policy.smoothing)
     mutual_information = F.log(nearness) + information
     discloses = (information > 0) & (mutual_information >= policy.threshold * information)
     return counted.where(discloses).select("term").distinct()
@@ -205,8 +204,8 @@ def _context_terms(texts: DataFrame, entities: DataFrame, width: int) -> DataFra
     span = F.struct(F.xxhash64("kind", F.lower("match")).alias("entity"), "start", "end")
     spans = entities.groupBy(*DOCUMENT_KEY).agg(F.collect_list(span).alias("spans"))
     placed = with_results(texts, spans, lambda found: {"spans": found["spans"]})
-    contexts = placed.select(*DOCUMENT_KEY, F.inline(_for_each_span(F.col("spans"), with_context)))
-    written = contexts.select(*DOCUMENT_KEY, "entity", F.explode(_terms("context")).alias("term"))
+    contexts = placed.select(F.inline(_for_each_span(F.col("spans"), with_context)))
+    written = contexts.select("entity", F.explode(_terms("context")).alias("term"))
     return written.withColumn("term", F.lower("term"))
 
 

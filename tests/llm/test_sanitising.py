@@ -76,11 +76,21 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     rows = sanitised(spark, texts + filler, threshold=0.8)
     assert [row["text"] for row in rows] == [
         f"mar… , write to [EMAIL] {far_off} ",
-        "the  mar… [EMAIL] Onceonly",
+        "the  mar… [EMAIL] ",
         "Qwilp",
         *filler,
     ]
-    assert spans_of(rows[1]) == [("email", 22, 38), ("generalised", 10, 21), ("removed", 4, 9)]
+    removed = [("removed", 4, 9), ("removed", 39, 47)]
+    assert spans_of(rows[1]) == [("email", 22, 38), ("generalised", 10, 21), *removed]
+
+
+def test_a_name_beside_an_address_is_treated_though_one_document_holds_them(spark):
+    texts = ["Qwilp ann@mail.example " * 10, "Zorv bob@mail.example", "filler " * 5000]
+    rows = sanitised(spark, texts)
+    assert [row["text"] for row in rows[:2]] == [" [EMAIL] " * 10, " [EMAIL]"]
+    # A single meeting is weaker evidence than ten.
+    rows = sanitised(spark, texts, threshold=0.95)
+    assert [row["text"] for row in rows[:2]] == [" [EMAIL] " * 10, "Zorv [EMAIL]"]
 
 
 def test_the_terms_treated_are_those_over_the_threshold(spark, without_broadcast):
@@ -90,18 +100,18 @@ def test_the_terms_treated_are_those_over_the_threshold(spark, without_broadcast
         words[10:13] = [f"hint{rng.randrange(9)}", "Night Owl", f"w{rng.randrange(12)}x"]
     texts = [" ".join(words) for words in texts]
 
-    everywhere, near, meetings = Counter(" ".join(texts).lower().split()), Counter(), Counter()
+    everywhere, near = Counter(" ".join(texts).lower().split()), Counter()
     for text in texts[:40]:
         start, end = re.search("Night Owl", text).span()
         terms = [m for m in re.finditer(r"\w+", text) if not start <= m.start() < end]
         close = [m[0] for m in terms if start - 20 <= m.start() and m.end() <= end + 20]
         near.update(close)
-        meetings.update(set(close))
-    information = -math.log(near.total() / everywhere.total())
+    chance = near.total() / everywhere.total()
+    information = -math.log(chance)
     expected = {
         term
         for term, count in near.items()
-        if meetings[term] > 1 and math.log(count / everywhere[term]) >= -0.4 * information
+        if math.log((count + chance) / (everywhere[term] + 1)) >= -0.4 * information
     }
 
     kinds = [named_entities("project", ["night owl"])]
