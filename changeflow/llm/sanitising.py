@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.rows import any_of, computed_once
-from changeflow.llm.documents import DOCUMENT_KEY, document_key, with_results
+from changeflow.llm.bloom import bloom_filter, may_contain
+from changeflow.llm.documents import DOCUMENT_KEY, document_key, unused_name, with_results
 from changeflow.llm.entities import (
     PERSONAL_DATA,
     TERM_CHARACTERS,
@@ -51,14 +52,12 @@ class DisclosurePolicy:
         context_chars: A term is near an entity if it lies wholly within so many characters of it.
         smoothing: Each term is taken to occur so many times more, at random places.
         prefix_chars: How many characters a generalised term keeps.
-        everywhere: Whether such terms are also treated in documents that hold no entity.
     """
 
     threshold: float = 0.9
     context_chars: int = 80
     smoothing: float = 1.0
     prefix_chars: int = 3
-    everywhere: bool = False
 
 
 def sanitise(
@@ -68,6 +67,8 @@ def sanitise(
 ) -> DataFrame:
     """Replace the protected entities and the revealing terms of every whole ``text``.
 
+    A revealing term is treated wherever it stands, also in a text that holds no entity.
+
     Terms are runs of letters and digits; terms and entities are compared in lower case. Entities
     of different kinds may overlap, and all are reported. A null or empty text stays as it is and
     has no spans. Rows that repeat both id and text get the same result, and their evidence counts
@@ -88,18 +89,24 @@ def sanitise(
     corpus_size = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
     revealing = materialize(revealing_terms(contexts, vocabulary, corpus_size, policy))
 
-    terms = locate_matches(_each_once(texts) if policy.everywhere else sensitive, _TERM)
+    bloom = unused_name(docs, "_bloom")
+    sieve = F.broadcast(materialize(bloom_filter(revealing, "term")).toDF(bloom))
+    has_hit = F.exists(_terms("text"), lambda term: may_contain(F.col(bloom), F.lower(term)))
+    # In this form, only the texts with a hit are searched for entities again.
+    suspects = materialize(docs.join(sieve, F.when(has_hit, ~has_entity), "semi"))
+    affected = flagged.union(suspects)
+
+    terms = locate_matches(_each_once(affected.select(*document_key(), "text")), _TERM)
     common = vocabulary.where(F.col("occurrences") > corpus_size / COMMON_TERMS).select("term")
     term_spans = _treated(terms.withColumn("term", F.lower("match")), revealing, common)
     entity_spans = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     columns = [*DOCUMENT_KEY, "start", "end", "kind", "replacement"]
     edits = materialize(_edits(entity_spans.select(columns).union(term_spans.select(columns))))
     release(entities, contexts, vocabulary, revealing)
-    if policy.everywhere:
-        return with_results(docs, edits, _edited)
-    # Most texts hold no entity, and these pass by the join without being shuffled.
-    clean = docs.where(~has_entity).withColumn("spans", F.array().cast(_SPANS_TYPE))
-    return with_results(flagged, edits, _edited).union(clean)
+    # Most texts hold neither an entity nor a hit, and these pass by without being shuffled.
+    clean = docs.where(~has_entity).join(sieve, has_hit, "anti")
+    no_spans = F.array().cast(_SPANS_TYPE)
+    return with_results(affected, edits, _edited).union(clean.withColumn("spans", no_spans))
 
 
 def revealing_terms(

@@ -4,9 +4,11 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-from changeflow.llm import queries
+import pytest
+
+from changeflow.llm import bloom, queries
 from changeflow.llm.entities import named_entities
 from changeflow.llm.sanitising import DisclosurePolicy, sanitise
 from tests.helpers import dicts, tuples
@@ -37,6 +39,30 @@ def personal_spans(text):
     ]
 
 
+def terms_of(text):
+    return [(match[0].lower(), *match.span()) for match in re.finditer(r"[^\W_]+", text)]
+
+
+def revealing_in(texts):
+    counts, near = Counter(), defaultdict(Counter)
+    for text in texts:
+        terms = terms_of(text)
+        counts.update(term for term, *_ in terms)
+        for kind, start, end in personal_spans(text):
+            near[kind, text[start:end].lower()].update(
+                term
+                for term, left, right in terms
+                if start - 80 <= left and right <= end + 80 and (right < start or end < left)
+            )
+    chances = {entity: terms.total() / counts.total() for entity, terms in near.items()}
+    return {
+        term
+        for entity, chance in chances.items()
+        for term, together in near[entity].items()
+        if (min(together, counts[term]) + chance) / (counts[term] + 1) >= chance**0.1
+    }
+
+
 def sanitised(spark, texts, *arguments, **policy):
     rows = dicts(sanitise(documents(spark, texts), *arguments, policy=DisclosurePolicy(**policy)))
     return sorted(rows, key=lambda row: row["doc_id"])
@@ -77,7 +103,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [row["text"] for row in rows] == [
         f"mar… , write to [EMAIL] {far_off} ",
         "the  mar… [EMAIL] ",
-        "Qwilp",
+        "",
         *filler,
     ]
     removed = [("removed", 4, 9), ("removed", 39, 47)]
@@ -93,6 +119,25 @@ def test_a_name_beside_an_address_is_treated_though_one_document_holds_them(spar
     assert [row["text"] for row in rows[:2]] == [" [EMAIL] " * 10, "Zorv [EMAIL]"]
 
 
+@pytest.mark.parametrize("max_words", [bloom.MAX_WORDS, 1], ids=["roomy filter", "full filter"])
+def test_a_revealing_term_is_treated_in_a_text_without_an_entity(spark, monkeypatch, max_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    names = [f"Q{number}" for number in range(40)]
+    texts = [f"😀 ask {name}!" for name in names] + ["ask filler " * 5000, None]
+    texts += [f"{name} user{name}@mail.example " * 5 for name in names]
+    rows = sanitised(spark, texts)
+    assert [row["text"] for row in rows] == ["😀 ask !"] * 40 + texts[40:42] + [" [EMAIL] " * 5] * 40
+    assert [spans_of(rows[at]) for at in (0, 40, 41)] == [[("removed", 6, 8)], [], []]
+
+
+def test_the_filter_keeps_every_member_and_few_other_values(spark):
+    sieve = bloom.bloom_filter(spark.range(30_000), "id")
+    values = spark.range(230_000)
+    passed = values.join(sieve, bloom.may_contain(sieve["filter"], values["id"]), "semi")
+    found = {value for (value,) in tuples(passed)}
+    assert found >= set(range(30_000)) and len(found) < 30_010
+
+
 def test_the_terms_treated_are_those_over_the_threshold(spark, without_broadcast):
     rng = random.Random(6)
     texts = [prose(rng, 30, 400) for _ in range(150)]
@@ -115,7 +160,7 @@ def test_the_terms_treated_are_those_over_the_threshold(spark, without_broadcast
     }
 
     kinds = [named_entities("project", ["night owl"])]
-    rows = sanitised(spark, texts, kinds, threshold=0.6, context_chars=20, everywhere=True)
+    rows = sanitised(spark, texts, kinds, threshold=0.6, context_chars=20)
     assert len(expected) > 9
     for row, text in zip(rows, texts, strict=True):
         treated = [text[start:end] for kind, start, end in spans_of(row) if kind != "project"]
@@ -129,12 +174,20 @@ def test_overlapping_entities_are_both_masked(spark):
 
 def test_the_sample_corpus_is_reported_in_full(spark, data_dir):
     found = {row["doc_id"]: row for row in dicts(queries.sanitised_spans(spark, data_dir))}
-    with_terms = 0
+    revealing = revealing_in(document["text"] for document in sample_rows(data_dir))
+    with_terms = with_terms_only = 0
     for document in sample_rows(data_dir):
         row, spans = found.pop(document["doc_id"]), personal_spans(document["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_card"] == sum(kind == "card" for kind, *_ in spans)
-        assert row["spans"].startswith(listed) and bool(row["spans"]) == bool(spans)
+        assert row["spans"].startswith(listed)
+        treated = re.findall(r":(\d+):(\d+)", row["spans"].removeprefix(listed))
+        assert sorted((int(start), int(end)) for start, end in treated) == [
+            (left, right)
+            for term, left, right in terms_of(document["text"])
+            if term in revealing and not any(a <= left and right <= b for _, a, b in spans)
+        ]
         with_terms += row["spans"] != listed
-    assert with_terms and not found
+        with_terms_only += bool(treated) and not spans
+    assert with_terms > with_terms_only > 0 and not found
