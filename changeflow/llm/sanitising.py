@@ -85,7 +85,8 @@ def sanitise(
     sensitive = _each_once(flagged.select(*document_key(), "text"))
     entities = materialize(find_entities(sensitive, kinds))
     contexts = materialize(_context_terms(sensitive, entities, policy.context_chars))
-    vocabulary = materialize(_term_counts(texts))
+    repeated = materialize(texts.groupBy(*DOCUMENT_KEY).count().where(F.col("count") > 1))
+    vocabulary = materialize(_term_counts(_without_repeats(texts, repeated)))
     corpus_size = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
     revealing = materialize(revealing_terms(contexts, vocabulary, corpus_size, policy))
 
@@ -102,7 +103,7 @@ def sanitise(
     entity_spans = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     columns = [*DOCUMENT_KEY, "start", "end", "kind", "replacement"]
     edits = materialize(_edits(entity_spans.select(columns).union(term_spans.select(columns))))
-    release(entities, contexts, vocabulary, revealing)
+    release(entities, contexts, repeated, vocabulary, revealing)
     # Most texts hold neither an entity nor a hit, and these pass by without being shuffled.
     clean = docs.where(~has_entity).join(sieve, has_hit, "anti")
     no_spans = F.array().cast(_SPANS_TYPE)
@@ -170,6 +171,14 @@ def _each_once(texts: DataFrame) -> DataFrame:
     return texts.dropDuplicates(list(DOCUMENT_KEY))
 
 
+def _without_repeats(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Like ``_each_once``, but while few keys are ``repeated``, only their texts are shuffled."""
+    if repeated.isEmpty():
+        return texts
+    marked = with_results(texts, repeated, lambda found: {"is_repeated": found.isNotNull()})
+    return marked.where(~F.col("is_repeated")).unionByName(_each_once(marked.where("is_repeated")))
+
+
 def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 

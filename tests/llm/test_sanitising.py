@@ -138,6 +138,13 @@ def test_the_filter_keeps_every_member_and_few_other_values(spark):
     assert found >= set(range(30_000)) and len(found) < 30_010
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(1, "Qwilp ann@mail.example")] * 10 + [(2, "Qwilp, ann@mail.example")]
+    rows += [(None, "ask Qwilp")] * 10 + [(3, "filler " * 5000)]
+    found = Counter(tuples(sanitise(documents(spark, rows)), "doc_id", "text"))
+    assert found == {(1, " [EMAIL]"): 10, (2, ", [EMAIL]"): 1, (None, "ask "): 10, rows[-1]: 1}
+
+
 def test_the_terms_treated_are_those_over_the_threshold(spark, without_broadcast):
     rng = random.Random(6)
     texts = [prose(rng, 30, 400) for _ in range(150)]
