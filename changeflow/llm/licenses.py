@@ -4,6 +4,7 @@ A block of text that holds a license compresses much better once the compressor
 license. So each block around a cue word is compressed with every template as a raw zstandard
 dictionary, and the templates are ranked by what they save. Compression is blind to the one word
 that changes a license's meaning, so the best few are then compared with the block word by word.
+So are all short templates, since the few bytes that they save can be lost in the text around them.
 """
 
 import re
@@ -21,9 +22,11 @@ from changeflow.llm.license_templates import TEMPLATES, Template
 from changeflow.llm.tasks import Columns, add_columns
 
 CUES = r"licen[cs]|rights\W+reserved|copyright\W+notice|public\W+domain"
-# The share of its own compressed size that a template must save to be compared word by word.
+# The share of its own compressed size that a long template must save to be compared word by word.
 MIN_SAVING = 0.3
-# The words that differ may be this share of a template's, but none of them a decisive one.
+# However short a template, a statement that differs in so many words is still reported.
+REPORTED_DIFFERENCE = 3
+# A confirmed one may differ in this share of a template's words, but in no decisive one.
 MAX_DIFFERENCE = 0.15
 DECISIVE_WORDS = frozenset(
     "no non nor not never only except unless lesser affero nc nd sa "
@@ -56,6 +59,8 @@ def scan_licenses(
     ``end`` in code points, the ``license``, the ``saving`` by which it was ranked, and the
     ``missing_words`` and ``added_words`` that set it apart from the template. It ``is_confirmed``
     unless one of these is a number or among the ``DECISIVE_WORDS``; then a person should read it.
+    So too if they exceed ``MAX_DIFFERENCE`` of a short template: while most of its words are there,
+    up to ``REPORTED_DIFFERENCE`` missing and as many added words make an unconfirmed finding.
     Of templates that fit equally well, the better ranked and then the first listed wins.
 
     Each row is scanned by itself, so repeated rows and null ids need no care. A null or empty
@@ -109,6 +114,8 @@ class _Dictionary:
         own = _Block(template.wording, 0, len(template.wording))
         self._matcher = SequenceMatcher(b=own.words, autojunk=False)
         self.words = own.words
+        self._harmless = int(MAX_DIFFERENCE * len(own.words))
+        self.is_short = self._harmless < REPORTED_DIFFERENCE
         self.compressor = _compressor(own.content)
         self.best_saving = _size(_compressor(), own) - _size(self.compressor, own)
 
@@ -117,7 +124,7 @@ class _Dictionary:
         self._matcher.set_seq1(block.words)
         # Aligned around the longest common run, the template cannot stray to a second statement.
         anchor = self._matcher.find_longest_match()
-        allowed = int(MAX_DIFFERENCE * len(self.words))
+        allowed = max(self._harmless, REPORTED_DIFFERENCE)
         first = max(0, anchor.a - anchor.b - allowed)
         nearby = block.words[first : anchor.a - anchor.b + len(self.words) + allowed]
         self._matcher.set_seq1(nearby)
@@ -129,9 +136,11 @@ class _Dictionary:
         in_template = {run.b + step for run in runs for step in range(run.size)}
         added = [nearby[place] for place in range(start, end) if place not in in_block]
         missing = [word for place, word in enumerate(self.words) if place not in in_template]
-        if max(len(added), len(missing)) > allowed:
+        difference = max(len(added), len(missing))
+        if difference > allowed or len(missing) >= len(in_template):
             return None
-        is_confirmed = not any(w in DECISIVE_WORDS or w[0].isdigit() for w in added + missing)
+        is_decisive = any(w in DECISIVE_WORDS or w[0].isdigit() for w in added + missing)
+        is_confirmed = difference <= self._harmless and not is_decisive
         span = block.spans[first + start][0], block.spans[first + end - 1][1]
         score = len(in_template) - len(added) - len(missing)
         return score, _Finding(*span, self._license, saving, is_confirmed, missing, added)
@@ -184,7 +193,7 @@ class _Scanner:
             for each in self._dictionaries
         }
         ranked = sorted(savings, key=savings.get, reverse=True)
-        winners = [each for each in ranked if savings[each] >= MIN_SAVING]
+        winners = [each for each in ranked if each.is_short or savings[each] >= MIN_SAVING]
         fits = [fit for each in winners if (fit := each.compare(block, savings[each]))]
         return max(fits, key=lambda fit: fit[0])[1] if fits else None
 

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from itertools import pairwise
 
 from changeflow.llm import queries
 from changeflow.llm.license_templates import TEMPLATES
@@ -42,6 +43,28 @@ def test_differences_are_listed_and_a_decisive_one_withholds_confirmation(spark)
     assert one["is_confirmed"] and not other["is_confirmed"] and other["added_words"] == ["not"]
 
 
+def test_a_short_notice_that_differs_is_reported_unconfirmed(spark):
+    expected = {
+        "under the terms of the MIT License": [("MIT", False, [], ["of", "terms", "the"])],
+        "Licensed under the CC BY-NC 4.0": [("CC-BY-NC-4.0", False, [], ["the"])],
+        "Licensed under CC BY-NC 3.0": [("CC-BY-NC-4.0", False, ["4.0"], [])],
+        "My driving licence is under the mat.": [],
+    }
+    for text, findings in zip(expected, findings_of(spark, expected), strict=True):
+        assert expected[text] == [
+            (one["license"], one["is_confirmed"], one["missing_words"], sorted(one["added_words"]))
+            for one in findings
+        ]
+
+
+def test_short_notices_are_found_amid_any_prose(spark, data_dir):
+    around = [row["text"][:700] for row in sample_rows(data_dir)[:200]]
+    for notice in ("under the MIT License", "under the terms of the MIT License"):
+        texts = [f"{before} {notice} {after}" for before, after in pairwise(around)]
+        for text, findings in zip(texts, findings_of(spark, texts), strict=True):
+            assert notice in [text[one["start"] : one["end"]] for one in findings]
+
+
 def test_talk_of_licenses_and_other_versions_confirm_nothing(spark):
     texts = ["My driving licence is under the mat.", "Licensed under CC BY-NC 3.0."]
     texts += ["Licensed under the Apache License, Version 1.1.", *ODD_TEXTS]
