@@ -27,7 +27,8 @@ _ANY_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 # The grammar of JSON's numbers and of what stands between the quotes of its strings.
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING_CHARACTER = rf'(?:[^"\\\x00-\x1F]|{_ESCAPE})'
 # Spark's parser refuses a whole value if one number or name in it is much longer than this.
 LONGEST_NUMBER = 999
 LONGEST_NAME = 24_000
@@ -111,35 +112,71 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """The top-level fields of a JSON object, whatever they are; null for any other text.
+    """The top-level fields of a JSON object as a map by name; null for any other text.
 
-    Each has its ``name``, its ``json_type`` and its ``text``: a string's content, a number as it
-    is spelled, or the JSON of an array or object. Both are null for null. Of fields that repeat a
-    name, the last counts. Like ``parse_json``, this is a generator.
+    ``member_text`` and ``member_type`` read the map's values. Of fields that repeat a name, the
+    last counts. Like ``parse_json``, this is a generator.
     """
+    return F.explode(F.array(F.coalesce(_flat_members(text), _any_members(text))))
 
+
+def member_text(value: Column) -> Column:
+    """A string's content, a number as it is spelled, or any other value's JSON; null for null."""
+    return F.when(value.startswith('"'), F.substr(value, F.lit(2))).when(value != "null", value)
+
+
+def member_type(value: Column) -> Column:
+    """The name of a value's JSON type; null for null."""
+    return (
+        F.when(value.startswith('"'), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value != "null", "number")
+    )
+
+
+def _flat_members(text: Column) -> Column:
+    """The members of a sound object without nested values or repeated names; otherwise null.
+
+    Cutting these out of the text takes a fraction of the time of ``_any_members``. In both, a
+    string keeps its opening quote, which tells it from other values.
+    """
+    blank, plain = r"[ \t\n\r]*", r'[^"\\\x00-\x1F]*'
+    string = f'"{plain}(?:{_ESCAPE}{plain})*+'
+    value = rf'(?:{JSON_NUMBER}|{string}"|null|true|false)'
+    sound = f'{blank}{string}"{blank}:{blank}{value}{blank}'
+    is_flat = text.rlike(rf"\A{blank}\{{{sound}(?:,{sound})*+\}}{blank}\z")
+    written = F.regexp_extract_all(text, F.lit(rf'{string}"[\s:]*([-+.\w]+|{string})"?,?'))
+
+    def unescaped(value: Column) -> Column:
+        content = F.from_json(F.concat(F.lit("["), value, F.lit('"]')), "array<string>")[0]
+        return F.when(value.contains("\\"), F.concat(F.lit('"'), content)).otherwise(value)
+
+    def by_name(names: Column) -> Column:
+        values = F.when(text.contains("\\"), F.transform(written, unescaped)).otherwise(written)
+        are_distinct = F.size(F.array_distinct(names)) == F.size(names)
+        return F.when(are_distinct, F.map_from_arrays(names, values))
+
+    members = computed_once(F.json_object_keys(text), by_name)
+    return F.when((F.octet_length(text) <= LONGEST_NAME) & is_flat, members)
+
+
+def _any_members(text: Column) -> Column:
     def entries(source: Column) -> Column:
         texts = T.MapType(T.StringType(), T.StringType())
-        readable = within_parser_limits(source)
+        readable = computed_once(source, within_parser_limits)
         return computed_once(readable, lambda known: F.map_entries(_parse_whole(known, texts)[0]))
 
     def member(plain: Column, marked: Column) -> Column:
-        first = F.left(marked["value"], F.lit(1))
-        json_type = (
-            F.when(first == "'", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .when(first.isNotNull(), "number")
-        )
-        spelled = F.when(json_type == "number", marked["value"]).otherwise(plain["value"])
-        parts = {"name": plain["key"], "json_type": json_type, "text": spelled}
-        return F.struct(*[part.alias(name) for name, part in parts.items()])
+        is_nested = F.left(marked["value"], F.lit(1)).isin("{", "[")
+        value = F.when(is_nested, plain["value"]).otherwise(marked["value"])
+        return F.struct(plain["key"].alias("name"), value.alias("value"))
 
     # Read as text, a string looks like any other value, and a number loses digits.
-    marked = _quote_numbers(F.regexp_replace(text, f'"({_STRING_BODY})"', '"\'$1"'))
+    marked = _quote_numbers(F.regexp_replace(text, f'"({_STRING_BODY})"', r'"\\"$1"'))
     found = F.zip_with(entries(text), entries(marked), member)
-    return F.explode(F.transform(F.array(found), _last_of_each_name))
+    return F.map_from_entries(computed_once(found, _last_of_each_name))
 
 
 def _last_of_each_name(members: Column) -> Column:

@@ -34,6 +34,12 @@ def parse_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
     return records.withColumn("text", record_text()).select("*", parsed)
 
 
+def with_members(records: DataFrame) -> DataFrame:
+    """Add each record's ``text``, and all its ``members`` as ``wire.parse_members`` gives them."""
+    members = wire.parse_members(F.col("text"))
+    return records.withColumn("text", record_text()).withColumn("members", members)
+
+
 def is_object() -> Column:
     """Whether a parsed record holds exactly one JSON object."""
     return F.col("typed").isNotNull() | F.col("texts").isNotNull()

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.rows import any_of, filled
-from changeflow.functions.wire import parse_json, parse_members, within_parser_limits
-from changeflow.operators.decode import record_text
+from changeflow.functions.wire import member_text, member_type, parse_json, within_parser_limits
+from changeflow.operators.decode import record_text, with_members
 
 
 def field_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and top-level field: ``field_name``, ``json_type`` and ``text``."""
-    parsed = records.withColumn("members", parse_members(record_text()))
-    return parsed.select(*keep, F.inline("members").alias("field_name", "json_type", "text"))
+    fields = with_members(records).select(*keep, F.explode("members").alias("field_name", "member"))
+    member = F.col("member")
+    described = member_type(member).alias("json_type"), member_text(member).alias("text")
+    return fields.select(*keep, "field_name", *described)
 
 
 def _as_sightings(rows: DataFrame, *keys: Column | str) -> DataFrame:

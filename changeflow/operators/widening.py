@@ -21,14 +21,21 @@ from changeflow.operators.drift import field_values
 MAX_FIELDS = 10_000
 TEXT = T.StringType()
 
-_NUMBERS = (T.IntegerType(), T.LongType(), T.DoubleType(), T.DecimalType(38, 18))
-_TYPES = (*_NUMBERS, T.BooleanType(), T.TimestampType())
+_INT, _LONG, _DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
+_DECIMAL, _TIME = T.DecimalType(38, 18), T.TimestampType()
+_NUMBERS = (_INT, _LONG, _DOUBLE, _DECIMAL)
+_TYPES = (*_NUMBERS, T.BooleanType(), _TIME)
 _BITS = {data_type: 1 << place for place, data_type in enumerate(_TYPES)}
 _NUMBER_BITS = (1 << len(_NUMBERS)) - 1
 # Above those bits, the numeric types are judged once more, on the values that are numbers at all.
 _AMONG_NUMBERS = len(_TYPES)
 ONLY_NULLS = -1
 
+_WHOLE = r"\A-?(?:0|[1-9][0-9]*)\z"
+# Whole numbers that a double is sure to hold, and fractions that the decimal is sure to hold.
+_SHORT_WHOLE = r"\A-?(?:0|[1-9][0-9]{0,14})\z"
+_SHORT_FRACTION = r"\A-?(?:0|[1-9][0-9]{0,19})\.[0-9]{1,18}\z"
+
 
 @dataclass(frozen=True)
 class LakeColumn:
@@ -41,16 +48,18 @@ class LakeColumn:
 
 def exact_value(text: Column, data_type: T.DataType) -> Column:
     """A field's text as a value of that type, or null if the type cannot hold all its digits."""
+    if not isinstance(data_type, T.NumericType):
+        return wire.from_wire(wire.text_to_wire(text, data_type), data_type)
+    # Leading zeros, as in a postcode, are no part of a number.
+    if isinstance(data_type, T.IntegralType):
+        return F.when(text.rlike(_WHOLE), text.try_cast(data_type))
     if isinstance(data_type, T.DecimalType):
         value = text.try_cast(data_type)
     else:
-        value = wire.from_wire(wire.text_to_wire(text, data_type), data_type)
-    if isinstance(data_type, T.FractionalType):
-        value = F.when(_digits(value.cast("string")) == _digits(text), value)
-    if isinstance(data_type, T.NumericType):
-        # Leading zeros, as in a postcode, are no part of a number.
-        return F.when(text.rlike(rf"\A{wire.JSON_NUMBER}\z"), value)
-    return value
+        value = wire.from_wire(text.try_cast(_DOUBLE), data_type)
+    shown = value.cast("string")
+    exact = F.when((shown == text) | (_digits(shown) == _digits(text)), value)
+    return F.when(text.rlike(rf"\A{wire.JSON_NUMBER}\z"), exact)
 
 
 def fitting_types(records: DataFrame, known: Mapping[str, int]) -> dict[str, int]:
@@ -60,11 +69,7 @@ def fitting_types(records: DataFrame, known: Mapping[str, int]) -> dict[str, int
         ValueError: If there are more than ``MAX_FIELDS`` fields.
     """
     text, holds = F.col("text"), F.col("holds")
-    holding = sum(
-        F.when(exact_value(text, data_type).isNotNull(), bit).otherwise(0)
-        for data_type, bit in _BITS.items()
-    )
-    judged = field_values(records).withColumn("holds", F.when(text.isNotNull(), holding))
+    judged = field_values(records).withColumn("holds", F.when(text.isNotNull(), _holding(text)))
     as_number = F.coalesce(F.nullifzero(holds.bitwiseAND(_NUMBER_BITS)), F.lit(_NUMBER_BITS))
     bits = F.bit_and(holds + F.shiftleft(as_number, _AMONG_NUMBERS))
     fields = judged.groupBy("field_name").agg(F.coalesce(bits, F.lit(ONLY_NULLS)))
@@ -111,6 +116,35 @@ def lake_columns(
     return wanted
 
 
+def _holding(text: Column) -> Column:
+    """The bits of the types that hold a text's value.
+
+    A cast that fails costs as much as parsing a whole record, so only those types are tried that
+    the spelling leaves in doubt.
+    """
+
+    def bit(data_type: T.DataType, holds: Column) -> Column:
+        return F.when(holds, _BITS[data_type]).otherwise(0)
+
+    def tried(*types: T.DataType) -> Column:
+        return sum(bit(each, exact_value(text, each).isNotNull()) for each in types)
+
+    whole = text.try_cast(_LONG)
+    of_whole = (
+        bit(_INT, whole.between(-(2**31), 2**31 - 1))
+        + bit(_TIME, wire.from_wire(whole, _TIME).isNotNull())
+        + (_BITS[_LONG] + _BITS[_DOUBLE] + _BITS[_DECIMAL])
+    )
+    # Every text that starts with a minus or a digit sorts between these two.
+    may_be_number = text.between("-", ":")
+    return (
+        F.when(~may_be_number, tried(T.BooleanType()))
+        .when(text.rlike(_SHORT_WHOLE), of_whole)
+        .when(text.rlike(_SHORT_FRACTION), tried(_DOUBLE) + _BITS[_DECIMAL])
+        .otherwise(tried(*_TYPES))
+    )
+
+
 def _first_holding(choices: tuple[T.DataType, ...], bits: int, otherwise: T.DataType) -> T.DataType:
     return next((data_type for data_type in choices if bits & _BITS[data_type]), otherwise)
 

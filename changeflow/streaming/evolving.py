@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.rows import differs, empty_frame
-from changeflow.functions.wire import parse_members, to_wire
+from changeflow.functions.wire import member_text, to_wire
 from changeflow.operators import decode
 from changeflow.operators.widening import TEXT, LakeColumn, exact_value, fitting_types, lake_columns
 from changeflow.session import COMPILABLE_CODE, set_where_unset
@@ -95,19 +95,25 @@ def _spelled(column: LakeColumn) -> Column:
 
 
 def _typed_rows(records: DataFrame, columns: Sequence[LakeColumn]) -> DataFrame:
-    members, texts = F.col("members"), F.col(_SPELLINGS)
-    parsed = records.withColumn("members", parse_members(decode.record_text())).select(
+    members = F.col("members")
+    # Each field is looked up once. The blank keeps these names apart from those of the lake.
+    texts = {each.field: f"text {place}" for place, each in enumerate(columns)}
+    parsed = decode.with_members(records).select(
         *POSITION,
         F.when(members.isNull(), F.col("record_value")).alias("rescued_value"),
-        F.map_from_arrays(members["name"], members["text"]).alias(_SPELLINGS),
+        *[member_text(members[field]).alias(name) for field, name in texts.items()],
     )
-    values = [_named(exact_value(texts[each.field], each.data_type), each) for each in columns]
+    sources = [(each, F.col(texts[each.field])) for each in columns]
+    values = [_named(exact_value(text, each.data_type), each) for each, text in sources]
     unusual = [
         F.when(differs(_spelled(each), text), F.struct(F.lit(each.field), text.alias("text")))
-        for each, text in ((each, texts[each.field]) for each in columns if each.data_type != TEXT)
+        for each, text in sources
+        if each.data_type != TEXT
     ]
-    entries = F.array_compact(F.array(*unusual).cast("array<struct<field:string,text:string>>"))
-    return parsed.select(*values, "*").withColumn(_SPELLINGS, F.map_from_entries(entries))
+    entries = F.array(*unusual).cast("array<struct<field:string,text:string>>")
+    # Unlike array_compact, this drops the nulls in a way that lets Spark compile the comparisons.
+    spellings = F.map_from_entries(F.array_except(entries, F.array(F.lit(None))))
+    return parsed.select(*values, "*").withColumn(_SPELLINGS, spellings).drop(*texts.values())
 
 
 def _read_as(rows: DataFrame, columns: Sequence[LakeColumn]) -> DataFrame:

@@ -5,14 +5,16 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from changeflow.functions import wire
 from changeflow.functions.times import epoch_ms
-from changeflow.operators import widening
+from changeflow.operators import drift, widening
 from changeflow.plans.ingest.queries import migration_ingest
 from changeflow.shop import ORDERS
 from changeflow.sources.topics import POSITION
 from changeflow.streaming.evolving import EvolvingIngest
-from tests.helpers import assert_rows, dicts, records, tuples
+from tests.helpers import assert_rows, dicts, frame, records, tuples
 
 TABLE = ORDERS.narrowed("quantity", "status", "created_at")
 BEYOND_DOUBLES = 2**53 + 1
@@ -82,6 +84,56 @@ def test_runaway_field_names_stop_the_ingest_aloud(spark, tmp_path, monkeypatch)
         land(spark, tmp_path, [{"a": 1, "b": 1, "c": 1}])
 
 
+def test_flat_records_land_without_being_rewritten_for_the_parser(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wire, "_quote_numbers", lambda text, *_: F.raise_error(text).cast("string"))
+    values = [{"order_id": 1, "status": 'é "a":1,', "rate": None}, '{"rate":1.50,"order_id":2}\n']
+    lake = land(spark, tmp_path, values)
+    assert tuples(lake, "order_id", "status", "rate") == [(1, 'é "a":1,', None), (2, None, 1.5)]
+
+
+def test_a_field_reads_the_same_in_flat_and_in_nested_records(spark):
+    sound = ["-0", "1.50E+1", "7" * 1200, "null", "true", '"null"', '""', '"{"', r'"\\"']
+    sound += [r'"\"b\":1,"', r'"\u00e9\n\/"', r'"\ud83d\ude00"', '\n"é" ', r'1,"\u0061":2']
+    damaged = ["01", "1.", "+1", "NaN", "nul", r'"\x"', '"\t"', "1,", "1 2", "'a'", "\f1", "1}"]
+
+    def fields(opening):
+        values = [f'{opening}"a":{value}}}' for value in (*sound, *damaged)]
+        found = drift.field_values(records(spark, values), keep=["record_offset"])
+        return tuples(found.where("field_name = 'a'").orderBy("record_offset"))
+
+    flat = fields("{")
+    assert [offset for offset, *_ in flat] == list(range(len(sound)))
+    assert flat == fields('{"nested":[{}],')
+
+
+def test_plain_numbers_are_judged_without_casts_that_would_fail(spark, monkeypatch):
+    values = records(spark, [{"created_at": 1747272369000, "price": 22.59, "status": "new"}])
+    expected, exact_value = widening.fitting_types(values, {}), widening.exact_value
+
+    def never_as_int(text, data_type):
+        is_int = data_type.simpleString() == "int"
+        return F.raise_error(text) if is_int else exact_value(text, data_type)
+
+    monkeypatch.setattr(widening, "exact_value", never_as_int)
+    assert widening.fitting_types(values, {}) == expected
+
+
+def test_judging_by_spelling_agrees_with_trying_every_type(spark):
+    edges = [0, 2**31, 10**15, 2**53, 2**63, 10**20, epoch_ms(datetime.max), epoch_ms(datetime.min)]
+    wholes = [str(sign * edge + step) for edge in edges for sign in (1, -1) for step in (-1, 0, 1)]
+    endings = ["", ".0", ".10", ".002", "." + "1" * 18, "." + "1" * 19, "e2"]
+    texts = [whole + ending for whole in (*wholes, "-0", "007") for ending in endings]
+    texts += ["", "-", ":", ".5", " 1", "1\n", "true", "false", "True", "NaN", "1e400"]
+    text = F.col("text")
+    tried = sum(
+        F.when(widening.exact_value(text, data_type).isNotNull(), bit).otherwise(0)
+        for data_type, bit in widening._BITS.items()
+    )
+    rows = frame(spark, "text string", [(each,) for each in texts])
+    judged = tuples(rows, text, widening._holding(text).alias("bits"))
+    assert judged == tuples(rows, text, tried.alias("bits"))
+
+
 def test_a_migrated_topic_lands_with_every_value(spark, data):
     lake = migration_ingest(spark, data.folder)
     widened = {"loyalty_points": "decimal(38,18)", "parcel_no": "string", "postcode": "string"}
