sanitised_spans: shuffle matches, not whole texts

Symptom: On 0.51 GB of documents, sanitising wrote 598 MB of shuffle and read 668 MB.
Evidence: About 330 MB were whole texts, moved six times to drop repeats, add up positions and join; 215 MB were counts of 2.4 million terms, of which only the 96,135 near an entity are judged.
Fix: Thin the rows before each shuffle. Positions are added up where the text is read and only wanted matches travel; terms near no entity are counted under their prefix. What is newly broadcast is Bloom filters of at most 32 MB.
Effect: at 0.6 GB of input CPU 1131 -> 864 s, shuffle 0.36 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.97 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 271 -> 135 MB; at 6 GB of input CPU 8087 -> 4875 s, shuffle 3.38 -> 0.76 GB, spill 2.66 -> 0.00 GB, read 33.05 -> 39.39 GB, longest task 73 -> 53 s, peak JVM execution memory of a task 1479 -> 104 MB; with hot keys, at 0.6 GB of input CPU 633 -> 529 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 270 -> 135 MB.

@@ -42,6 +42,14 @@ def may_contain(bloom: Column, value: Column) -> Column:
     return reduce(operator.and_, tests)
 
 
+def passes(sieve: DataFrame, column: str) -> Column:
+    """Whether the ``bloom_filter`` in ``sieve`` may contain a row's value of ``column``.
+
+    Unlike a join, this never copies the filter into the rows.
+    """
+    return F.broadcast(sieve).where(may_contain(F.col("filter"), F.col(column).outer())).exists()
+
+
 def _place(value: Column, seed: int, size: Column) -> tuple[Column, Column]:
     hashed = F.xxhash64(F.lit(seed), value)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))

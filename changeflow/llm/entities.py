@@ -11,10 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.rows import computed_once
 from changeflow.llm.documents import DOCUMENT_KEY
 
 # The characters that make up a term, for use inside a character class.
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# Matches are measured in runs of so many. Longer runs shuffle fewer rows but take longer to add up.
+RUN_MATCHES = 256
 
 
 @dataclass(frozen=True)
@@ -86,43 +89,75 @@ def named_entities(name: str, phrases: Sequence[str]) -> EntityKind:
     return EntityKind(name, f"(?iu)(?<!{term})(?:{'|'.join(literals)})(?!{term})")
 
 
-def locate_matches(texts: DataFrame, pattern: str) -> DataFrame:
+def locate_matches(
+    texts: DataFrame,
+    pattern: str,
+    wanted: Column | None = None,
+    normalise: Callable[[Column], Column] = lambda match: match,
+) -> DataFrame:
     """Each ``match`` of a pattern with its ``start`` and ``end``, in code points from 0.
 
-    Positions are the running length of the matches and of the gaps between them, which takes one
-    pass over a text however many matches it has.
+    Positions are the running length of the matches and of the gaps between them, which takes
+    linear time however many matches a text has. Within a run of matches, that length is added up
+    where the text is read. So only the wanted matches and the last of each run are shuffled.
 
     Args:
-        texts: One ``text`` for each ``DOCUMENT_KEY``.
+        texts: The ``text`` of each ``DOCUMENT_KEY``. A repeated row gives its matches once.
         pattern: A Java regular expression that never matches the empty text.
+        wanted: A condition on ``match``, if not all matches are to be returned.
+        normalise: Gives the form in which a match is tested and returned.
     """
-    pieces = F.arrays_zip(
-        F.split("text", pattern).alias("gap"),
-        F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"),
+    wanted = F.lit(True) if wanted is None else wanted
+    closes_run = F.col("place") == RUN_MATCHES - 1
+    end_in_run = F.aggregate(F.slice("sizes", 1, F.col("place") + 1), F.lit(0), lambda a, b: a + b)
+    kept = (
+        _matches_in_runs(texts, pattern, normalise)
+        .where(closes_run | wanted)
+        .select(*DOCUMENT_KEY, "run", "place", "match", "length", end_in_run.alias("end_in_run"))
+        .distinct()
     )
-    # Texts are smaller than their pieces, so they are shuffled before they are taken apart.
-    rows = texts.repartition(*DOCUMENT_KEY).select(
-        *DOCUMENT_KEY, F.posexplode_outer(pieces).alias("place", "piece")
-    )
-    sized = rows.where(F.col("piece.match").isNotNull()).select(
-        *DOCUMENT_KEY,
-        "place",
-        "piece.match",
-        (F.length("piece.gap") + F.length("piece.match")).alias("size"),
-    )
-    so_far = Window.partitionBy(*DOCUMENT_KEY).orderBy("place")
-    end = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    return sized.withColumn("end", end).select(
-        *DOCUMENT_KEY, (F.col("end") - F.length("match")).alias("start"), "end", "match"
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("run", "place")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    run_start = F.sum(F.when(closes_run, F.col("end_in_run"))).over(earlier)
+    end = (F.coalesce(run_start, F.lit(0)) + F.col("end_in_run")).cast("int")
+    located = kept.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    return located.where(wanted).select(*DOCUMENT_KEY, "start", "end", "match")
+
+
+def _matches_in_runs(
+    texts: DataFrame, pattern: str, normalise: Callable[[Column], Column]
+) -> DataFrame:
+    """Each ``match`` with its written ``length``, its ``run`` and its ``place`` in that.
+
+    ``sizes`` holds the length of each of the run's matches together with the gap before it.
+    """
+
+    def piece(gap: Column, match: Column) -> Column:
+        length = F.length(match)
+        size = F.length(gap) + length
+        return F.struct(normalise(match).alias("match"), length.alias("length"), size.alias("size"))
+
+    def in_runs(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.array_size(pieces), F.lit(RUN_MATCHES))
+        return F.transform(firsts, lambda first: F.slice(pieces, first, RUN_MATCHES))
+
+    gaps, matches = F.split("text", pattern), F.regexp_extract_all("text", F.lit(pattern), 0)
+    runs = computed_once(F.zip_with(gaps, matches, piece), in_runs)
+    return (
+        texts.select(*DOCUMENT_KEY, F.posexplode(runs).alias("run", "pieces"))
+        .withColumn("sizes", F.col("pieces.size"))
+        .select(*DOCUMENT_KEY, "run", "sizes", F.posexplode("pieces").alias("place", "piece"))
+        .select(*DOCUMENT_KEY, "run", "sizes", "place", "piece.match", "piece.length")
+        .where(F.col("match").isNotNull())
     )
 
 
 def find_entities(texts: DataFrame, kinds: Sequence[EntityKind]) -> DataFrame:
     """The valid matches of all ``kinds`` as ``locate_matches`` gives them, with their ``kind``."""
     found = [
-        locate_matches(texts, kind.pattern)
-        .where(kind.is_valid(F.col("match")))
-        .withColumn("kind", F.lit(kind.name))
+        locate_matches(texts, kind.pattern, kind.is_valid(F.col("match"))).withColumn(
+            "kind", F.lit(kind.name)
+        )
         for kind in kinds
     ]
     return reduce(lambda some, more: some.unionByName(more), found)

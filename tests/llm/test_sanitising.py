@@ -7,11 +7,14 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from changeflow.llm import bloom, queries
-from changeflow.llm.entities import named_entities
+from changeflow.llm import bloom, entities, queries
+from changeflow.llm.documents import document_key
+from changeflow.llm.entities import PERSONAL_DATA, find_entities, locate_matches, named_entities
 from changeflow.llm.sanitising import DisclosurePolicy, sanitise
-from tests.helpers import dicts, tuples
+from changeflow.sources.scratch import materialize
+from tests.helpers import assert_rows, dicts, plan_of, stage_totals, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 
 
@@ -174,6 +177,40 @@ def test_the_terms_treated_are_those_over_the_threshold(spark, without_broadcast
         assert sorted(treated) == sorted(word for word in text.split() if word in expected)
 
 
+def test_entities_are_located_without_shuffling_a_text(spark):
+    texts = materialize(documents(spark, ["ann@mail.example"])).select(*document_key(), "text")
+    plan = plan_of(find_entities(texts, PERSONAL_DATA))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("run_matches", [1, 3, 256])
+def test_wanted_matches_keep_their_positions_across_runs(spark, monkeypatch, run_matches):
+    monkeypatch.setattr(entities, "RUN_MATCHES", run_matches)
+    rng = random.Random(7)
+    # In lower case, İ is two code points long.
+    pieces = ["İx ", "X😀", "other, ", "a  "]
+    rows = [(count, "".join(rng.choices(pieces, k=count))) for count in (0, 1, 3, 256, 257, 600)]
+    rows += [(None, "a x"), (None, "a x"), (3, "x"), (4, None), rows[-1]]
+    texts = documents(spark, rows).select(*document_key(), "text")
+    found = locate_matches(texts, r"\p{L}+", F.col("match").endswith("x"), F.lower)
+    expected = [
+        (doc_id, *match.span(), match[0].lower())
+        for doc_id, text in set(rows)
+        for match in re.finditer("İ?[xX]", text or "")
+    ]
+    assert_rows(found.drop("text_hash"), expected)
+
+
+def test_terms_near_no_entity_are_not_shuffled_but_count_for_their_prefix(spark):
+    tail = [" ".join(f"qwi{text}x{place}" for place in range(1000)) for text in range(30)]
+    texts = ["Qwilp Zorvat ann@mail.example " * 10, "ask Qwilp", None, "", *tail]
+    with stage_totals(spark) as totals:
+        rows = sanitised(spark, texts)
+    assert [row["text"] for row in rows] == ["qwi…  [EMAIL] " * 10, "ask qwi…", *texts[2:]]
+    assert totals["shuffled"] < 3000
+
+
 def test_overlapping_entities_are_both_masked(spark):
     docs = sanitise(documents(spark, ["é +4222222222222 and id4222222222222!"]))
     assert tuples(docs, "text") == [("é [PHONE][CARD] and id[CARD]!",)]
