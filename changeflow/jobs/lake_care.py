@@ -83,11 +83,15 @@ def purge_deleted(
 
 
 def purge_keys(
-    report: DataFrame, targets: Mapping[str, VersionedTable], table: TableSpec = ORDERS
+    report: DataFrame,
+    targets: Mapping[str, VersionedTable],
+    table: TableSpec = ORDERS,
+    found: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Remove the keys of a report from each target, and add ``<name>_rows_removed`` to it.
 
-    Only the files that hold such a row are written again, as a new version of the target.
+    Only the files that hold such a row are written again, as a new version of the target. A caller
+    that has ``found`` these rows in each target's ``read_with_files`` saves the search for them.
     """
     keys = report.select(table.key)
 
@@ -99,7 +103,8 @@ def purge_keys(
 
     for name, target in targets.items():
         column = f"{name}_rows_removed"
-        removed = doomed(target.read()).groupBy(table.key).agg(F.count("*").alias(column))
+        gone = found[name] if found else doomed(target.read())
+        removed = gone.groupBy(table.key).agg(F.count("*").alias(column))
         report = report.join(removed, table.key, "left").fillna(0, [column])
-        target.rewrite(doomed, spared)
+        target.rewrite((lambda _, rows=gone: rows) if found else doomed, spared)
     return report

@@ -36,6 +36,7 @@ MAX_PARTS = 24
 LARGE_PART_BYTES = 2**30
 # A change that touches more files than this writes the whole table anew, so that none is named.
 MAX_TOUCHED_FILES = 10_000
+FILE_COLUMN = "_file"
 _OWN_DATA = "data/"
 
 
@@ -120,6 +121,11 @@ class VersionedTable:
         version = self.version if number is None else self._load(self._version_file(number))
         return self._scan(version.parts, self.schema)
 
+    def read_with_files(self) -> DataFrame:
+        """The rows of the handle's version, each with its file's address as ``FILE_COLUMN``."""
+        file = F.col("_metadata.file_path") if self.version.parts else F.lit("")
+        return self.read().withColumn(FILE_COLUMN, file)
+
     def read_last_part(self) -> DataFrame:
         """The rows that were written last."""
         return self._scan(self.version.parts[-1:], self.schema)
@@ -138,7 +144,8 @@ class VersionedTable:
         """Add ``rows`` and return them read back. With ``skip_empty``, no rows make no version."""
         part = self._write(rows)
         written = self._scan([part], rows.schema)
-        if not (skip_empty and written.isEmpty()):
+        # Taking one row stops at the first file that has any, whereas isEmpty runs every task.
+        if not skip_empty or written.select(F.lit(1)).take(1):
             self._commit([*self.version.parts, part], notes)
         return written
 
@@ -161,7 +168,7 @@ class VersionedTable:
         """Commit a version in which only the files that need it are written again.
 
         Args:
-            affected: Filters the table down to the rows that are to change or go.
+            affected: Filters ``read_with_files`` down to the rows that are to change or go.
             change: Turns all rows of the files that hold such a row into their replacement.
         """
         touched, spared = self._split(affected)
@@ -172,8 +179,8 @@ class VersionedTable:
         parts = self.version.parts
         if len(parts) <= 1 and all(files.is_file(self.spark, each) for each in self.locations()):
             return parts, []
-        located = affected(self.read().withColumn("_file", F.col("_metadata.file_path")))
-        found = located.select("_file").distinct().take(MAX_TOUCHED_FILES + 1)
+        located = affected(self.read_with_files())
+        found = located.select(FILE_COLUMN).distinct().take(MAX_TOUCHED_FILES + 1)
         if len(found) > MAX_TOUCHED_FILES:
             return parts, []
         touched = {_plain_path(uri) for (uri,) in found}

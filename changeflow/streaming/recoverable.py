@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.functions.times import floor_div
 from changeflow.jobs.lake_care import purge_keys
 from changeflow.jobs.merge import with_keys
 from changeflow.operators.decode import decode_records
@@ -17,7 +18,7 @@ from changeflow.operators.star import to_facts
 from changeflow.shop import ORDERS
 from changeflow.sources.scratch import materialize, scratch_scope
 from changeflow.sources.topics import POSITION, POSITION_SCHEMA
-from changeflow.sources.versioned import VersionedTable
+from changeflow.sources.versioned import FILE_COLUMN, VersionedTable
 from changeflow.sources.warehouse import ParquetWarehouse
 from changeflow.spec import schema_of
 from changeflow.streaming.runner import stream_writer
@@ -93,9 +94,14 @@ class RecoverableLake:
         facts = warehouse.table()
         self._refresh(facts)
         deleted = materialize(deleted_keys(records, ORDERS))
-        doomed = with_keys(self._rows.read(), deleted.select(ORDERS.key))
-        self._purged.append(doomed.select(*POSITION), skip_empty=True)
-        return purge_keys(deleted, {"lake": self._rows, "fact": facts})
+
+        def doomed(table: VersionedTable, *columns: str) -> DataFrame:
+            rows = table.read_with_files().select(ORDERS.key, FILE_COLUMN, *columns)
+            return materialize(with_keys(rows, deleted.select(ORDERS.key)))
+
+        found = {"lake": doomed(self._rows, *POSITION), "fact": doomed(facts)}
+        self._purged.append(found["lake"].select(*POSITION), skip_empty=True)
+        return purge_keys(deleted, {"lake": self._rows, "fact": facts}, found=found)
 
     def _refresh(self, *others: VersionedTable) -> None:
         for table in (self._rows, self._purged, *others):
@@ -107,9 +113,9 @@ class RecoverableLake:
         if not self._rows.version.parts:
             return records
         landed = self._rows.read().select(*POSITION).union(self._purged.read())
-        nearby = landed.where(near(records, "record_offset", ID_BLOCK))
-        first = F.min("record_offset").alias("start")
-        starts = materialize(records.groupBy("record_partition").agg(first))
+        ends = materialize(_block_ends(records))
+        nearby = landed.where(near(ends, "record_offset", ID_BLOCK))
+        starts = ends.groupBy("record_partition").agg(F.min("record_offset").alias("start"))
         placed = lookup_join(nearby, starts, ["record_partition"], "inner")
         overlap = materialize(placed.where(F.col("record_offset") >= F.col("start")))
         return records.join(overlap, list(POSITION), "left_anti")
@@ -119,3 +125,11 @@ class RecoverableLake:
         landing = F.lit(self._rows.version.number + 1).cast("bigint").alias("landing")
         rows = decode_records(records, ORDERS.lake_schema, keep=[landing, *POSITION])
         self._rows.append(rows, skip_empty=True)
+
+
+def _block_ends(records: DataFrame) -> DataFrame:
+    """Each partition's first and last position per block of offsets: the same range in few rows."""
+    offset = F.col("record_offset")
+    blocks = records.groupBy("record_partition", floor_div(offset, ID_BLOCK))
+    ends = blocks.agg(F.array(F.min(offset), F.max(offset)).alias("ends"))
+    return ends.select("record_partition", F.explode("ends").alias("record_offset"))

@@ -1,13 +1,23 @@
 """One lake through a lost checkpoint and a purge, into the warehouse's own fact table."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from changeflow.operators.pruning import ID_BLOCK
 from changeflow.sources import versioned
 from changeflow.sources.lake import lake_scan
 from changeflow.sources.topics import FolderTopics
 from changeflow.streaming.recoverable import RecoverableLake
 from changeflow.streaming.runner import wait_for
-from tests.helpers import deliver, fail_commit_once, records, small_warehouse, tuples
+from tests.helpers import (
+    assert_rows,
+    deliver,
+    fail_commit_once,
+    records,
+    small_warehouse,
+    stage_totals,
+    tuples,
+)
 
 
 def test_no_row_is_lost_loaded_twice_or_brought_back(spark, tmp_path, monkeypatch):
@@ -49,3 +59,37 @@ def test_no_row_is_lost_loaded_twice_or_brought_back(spark, tmp_path, monkeypatc
     send(20, (1, 3))
     wait_for(lake().start(topics.stream(), f"{tmp_path}/new"))
     assert loaded() == [1, 2, 2, 3]
+
+
+def test_recovery_reads_the_topic_once_for_its_ranges_and_once_for_its_records(spark, tmp_path):
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    lake = RecoverableLake(spark, f"{tmp_path}/lake")
+
+    def at_position(partition, offset, count):
+        tombstones = records(spark, [None] * count, offset)
+        return tombstones.withColumn("record_partition", F.lit(partition))
+
+    landed = at_position(0, ID_BLOCK - 2, 4).union(at_position(1, 5 * ID_BLOCK, 1))
+    lake.recover(landed)
+    # Copies of landed records make the topic far larger than anything else that is read.
+    copies = landed.crossJoin(spark.range(400)).drop("id")
+    deliver(copies.union(at_position(1, ID_BLOCK - 1, 2)), topics.path)
+    with stage_totals(spark) as totals:
+        assert_rows(lake.recover(topics.read()), [(1, 2, ID_BLOCK - 1, ID_BLOCK)])
+    assert totals["scanned"] < 2.5 * 2000
+
+
+def test_a_purge_reads_each_table_once_to_search_and_once_to_rewrite(spark, tmp_path):
+    warehouse = small_warehouse(spark, tmp_path / "warehouse")
+    lake = RecoverableLake(spark, f"{tmp_path}/lake")
+    deletes = [{"order_id": key, "__ts_ms": 2, "__deleted": "true"} for key in (1, -1, None)]
+    assert_rows(lake.purge(records(spark, deletes), warehouse), [(1, 2, 0, 0), (-1, 2, 0, 0)])
+
+    staying = [None, None, *range(2, 1998)]
+    lake.recover(records(spark, [{"order_id": key} for key in (1, 1, *staying)]).coalesce(1))
+    lake.load(warehouse)
+    with stage_totals(spark) as totals:
+        assert_rows(lake.purge(records(spark, deletes), warehouse), [(1, 2, 2, 2), (-1, 2, 0, 0)])
+    assert totals["scanned"] < 4.5 * 2000
+    for table in (lake_scan(spark, f"{tmp_path}/lake"), warehouse.facts()):
+        assert_rows(table.select("order_id"), [(key,) for key in staying])
